@@ -168,7 +168,9 @@ def _patterns() -> list[Column]:
         "[0-9]",
         F.col("digit_repeats"),
     )
-    term = joined("([0-9]{4})", literally(shape["term_separator"]), "(", F.array_join("codes", "|"), ")")
+    # Where one code starts with the other, as with I and II, the longer must be tried first.
+    codes = F.array_join(F.sort_array("codes", asc=False), "|")
+    term = joined("([0-9]{4})", literally(shape["term_separator"]), "(", codes, ")")
     return [
         header.alias("header_pattern"),
         joined(r"\b", F.array_join("name_ending", r"\s+"), r"\b").alias("name_end_pattern"),

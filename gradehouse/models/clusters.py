@@ -32,5 +32,6 @@ def cluster_students(
         return students.select("student_id", "n_graded", F.lit(0).alias("cluster"))
 
     points = students.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).select("student_id", "n_graded", "cluster")
+    # The block solver fails when there are fewer different profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, tol=1e-3, solver="row", predictionCol="cluster")
+    return k_means.fit(points).transform(points).select("student_id", "n_graded", "cluster")

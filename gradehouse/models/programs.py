@@ -1,63 +1,53 @@
 """Inferring study programs, which no load writes, from the courses students took."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.operators.skew import lookup_table
+from gradehouse.operators.skew import lookup_table, measured_lookup_table
 from gradehouse.sources.scratch import materialize
 from gradehouse.warehouse import Warehouse
 
-# Votes are whole numbers up to this, so their sums do not depend on the order of adding.
-FULL_VOTE = 1_000_000
+# Evidence is added up in whole multiples of this, so sums do not depend on the order of adding.
+RESOLUTION = 1e-6
 
 
 def infer_study_programs(warehouse: Warehouse) -> DataFrame:
     """A ``predicted_program`` beside the stored one, for every student who took a course.
 
-    Each of a student's courses votes for the program commonest among its other students, the more
-    strongly the more that program dominates it. A student's own program is taken out of every
-    count, so comparing the two columns measures the accuracy honestly.
+    This is naive Bayes in sparse form: a course speaks for a program by how many of that program's
+    students took it, relative to the program's size, and adds nothing where none did. A student's
+    own program is taken out of every count, so comparing the two columns measures the accuracy.
     """
-    # All students also take one nameless course, which decides where the others tell nothing.
+    # All students also take one nameless course, through which every program is a candidate.
     courses = F.explode(F.array("course_sk", F.lit(None))).alias("course_sk")
     taken = warehouse.fact_enrollment.dropna(subset=["course_sk"]).select("student_sk", courses)
     taken = materialize(
-        warehouse.describe(taken.distinct(), "student").select(
-            "student_id", "study_program", F.struct("course_sk").alias("course")
-        )
+        warehouse.describe(taken.distinct(), "student").select(*taken.columns, "study_program")
     )
-    leader = F.least(_without_own("leader"), _without_own("runner_up"))
-    n_others = F.col("n_labelled") - F.col("study_program").isNotNull().cast("int")
-    vote = F.ceil(FULL_VOTE * F.pow(leader["minus_count"] / (n_others + 1), 2))
-    program = F.when(leader["minus_count"] < 0, leader["program"])
-    return (
-        taken.join(lookup_table(_leading_programs(taken)), "course", "left")
-        .groupBy("student_id", "study_program", program.alias("program"))
-        .agg((-F.coalesce(F.sum(vote), F.lit(0))).alias("minus_votes"))
-        .groupBy("student_id", "study_program")
-        .agg(F.min(F.struct("minus_votes", "program"))["program"].alias("predicted_program"))
-    )
-
-
-def _leading_programs(taken: DataFrame) -> DataFrame:
-    """Each course's two commonest programs. With any one student taken out, one of these leads."""
-    standing = F.struct((-F.col("count")).alias("minus_count"), F.col("study_program").alias("program"))
-    place = F.row_number().over(Window.partitionBy("course").orderBy(standing))
-    return (
+    counts = lookup_table(
         taken.dropna(subset=["study_program"])
-        .groupBy("course", "study_program")
-        .count()
-        .withColumn("place", place)
-        .groupBy("course")
-        .agg(
-            F.sum("count").alias("n_labelled"),
-            F.min(standing).alias("leader"),
-            F.min(F.when(F.col("place") > 1, standing)).alias("runner_up"),
-        )
+        .groupBy(F.col("course_sk").alias("course"), F.col("study_program").alias("program"))
+        .agg(F.count("*").alias("in_course"))
     )
+    sizes, total = measured_lookup_table(
+        counts.where(F.col("course").isNull()).select("program", F.col("in_course").alias("size")),
+        n_labelled=F.sum("size"),
+    )
+    model = lookup_table(counts.join(sizes, "program"))
 
-
-def _without_own(name: str) -> Column:
-    standing = F.col(name)
-    is_own = standing["program"].eqNullSafe(F.col("study_program"))
-    return standing.withField("minus_count", standing["minus_count"] + is_own.cast("int"))
+    own = F.col("program").eqNullSafe(F.col("study_program")).cast("int")
+    n_others = total["n_labelled"] - F.col("study_program").isNotNull().cast("int")
+    prior = F.try_divide(F.col("size") - own, n_others)
+    evidence = F.when(F.col("course").isNull(), F.log(prior)).otherwise(
+        F.log1p(F.try_divide(F.col("in_course") - own, prior))
+    )
+    scores = (
+        taken.join(model, F.col("course_sk").eqNullSafe(F.col("course")), "left")
+        .groupBy("student_sk", "program")
+        .agg(F.sum((evidence / RESOLUTION).cast("long")).alias("score"))
+    )
+    best = F.max(F.when(F.col("score").isNotNull(), F.struct("score", "program")))
+    predicted = scores.groupBy("student_sk").agg(best["program"].alias("predicted_program"))
+    return warehouse.describe(predicted, "student").select(
+        "student_id", "study_program", "predicted_program"
+    )

@@ -116,6 +116,7 @@ def spread_join(
             rows.join(lanes, F.struct(*keys) == F.col("_key"), "left")
             .select(
                 *rows.columns,
+                f"_{other}_lanes",
                 own_lane.alias(f"_{side}_lane"),
                 F.explode(other_lanes).alias(f"_{other}_lane"),
             )
@@ -124,7 +125,11 @@ def spread_join(
         )
 
     joined = tiled(left, "left", "right").join(tiled(right, "right", "left"), tile, how)
-    return joined.drop("_left_lane", "_right_lane")
+    if keep_unmatched:
+        # A key with several right lanes has right rows, even if one of its tiles got none.
+        is_matched = F.col("_left_lanes").isNotNull()
+        joined = joined.where(is_matched | (F.coalesce("_right_lanes", F.lit(1)) == 1))
+    return joined.drop("_left_lane", "_right_lane", "_left_lanes", "_right_lanes")
 
 
 def _lanes_of_crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
