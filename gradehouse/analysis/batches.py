@@ -5,21 +5,15 @@ Rows that repeat a ``doc_id`` and ``row_no`` are redelivered copies and count on
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.analysis.transcripts import enrollment_listing
-from gradehouse.operators.merge import (
-    last_written,
-    loadable_records,
-    net_enrollments,
-    resolve_keys,
-)
-from gradehouse.operators.skew import SLICE, lookup_table, slice_groups
-from gradehouse.operators.upsert import upsert
-from gradehouse.operators.validation import grade_records
+from gradehouse.operators.merge import last_written, net_enrollments, resolve_keys
+from gradehouse.operators.skew import lookup_table
+from gradehouse.operators.upsert import Upsert
+from gradehouse.operators.validation import grade_records, loadable_records
 from gradehouse.schemas import ENROLLMENT_KEY, GRAIN, MEASURES, RECORD_KEY
-from gradehouse.sources.scratch import materialize
 from gradehouse.warehouse import Warehouse
 
 
@@ -39,14 +33,9 @@ def enrollment_keys(records: DataFrame, warehouse: Warehouse) -> DataFrame:
         "enrollment_pk",
         F.lit(False).alias("in_batch"),
     )
-    keyed = upsert(
-        stored,
-        records.select(*ENROLLMENT_KEY, F.lit(True).alias("in_batch")).distinct(),
-        natural_key=ENROLLMENT_KEY,
-        surrogate_key="enrollment_pk",
-        update=["in_batch"],
-        keys_in_use=warehouse.fact_enrollment,
-    )
+    staged = records.select(*ENROLLMENT_KEY, F.lit(True).alias("in_batch")).distinct()
+    upsert = Upsert(ENROLLMENT_KEY, "enrollment_pk", update=["in_batch"])
+    keyed = upsert.merge(stored, staged, keys_in_use=warehouse.fact_enrollment)
     return keyed.where("in_batch").drop("in_batch")
 
 
@@ -143,74 +132,3 @@ def latest_transcript_findings(records: DataFrame, warehouse: Warehouse) -> Data
             stored["credits"].alias("stored_credits"),
         )
     )
-
-
-def course_history(records: DataFrame) -> DataFrame:
-    """The versions of each course's name and credits, of which a load keeps only the last.
-
-    A version is a run of consecutive records with equal values. A course with too many records for
-    one task is cut into slices; runs are found in each, and those that meet at a cut are joined up.
-    """
-    values = F.struct("course_name", "credits").alias("values")
-    rows = slice_groups(records.select("course_id", *RECORD_KEY, values), ["course_id"], RECORD_KEY)
-    runs = materialize(_runs_in_slices(rows))
-    version = F.col("versions_before") + F.col("run")
-    return (
-        runs.join(lookup_table(_slice_links(runs)), ["course_id", SLICE])
-        .withColumn("to_doc_id", F.coalesce("next_doc_id", "doc_id_after_slice"))
-        .groupBy("course_id", version.alias("version"), "values")
-        .agg(
-            F.sum("n_records").alias("n_records"),
-            F.min("start").alias("start"),
-            F.max("to_doc_id").alias("to_doc_id"),
-        )
-        .select(
-            "course_id",
-            "version",
-            "values.*",
-            "n_records",
-            F.col("start.doc_id").alias("from_doc_id"),
-            F.col("start.row_no").alias("from_row_no"),
-            "to_doc_id",
-        )
-    )
-
-
-def _runs_in_slices(rows: DataFrame) -> DataFrame:
-    """The runs of equal values in each slice of a course, numbered from 1."""
-    in_slice = Window.partitionBy("course_id", SLICE)
-    in_order = in_slice.orderBy(*RECORD_KEY)
-    place = F.struct(*RECORD_KEY)
-    marked = rows.withColumns(
-        {
-            "is_copy": F.lag(place).over(in_order).eqNullSafe(place),
-            "is_change": ~F.lag("values").over(in_order).eqNullSafe(F.col("values")),
-        }
-    )
-    return (
-        marked.where(~F.col("is_copy"))
-        .withColumn("run", F.count_if("is_change").over(in_order))
-        .groupBy("course_id", SLICE, "run", "values")
-        .agg(F.count("*").alias("n_records"), F.min(place).alias("start"))
-        .withColumn("next_doc_id", F.lead("start.doc_id").over(in_slice.orderBy("run")))
-    )
-
-
-def _slice_links(runs: DataFrame) -> DataFrame:
-    """Per slice, the versions that ended before it, and where its last run ends if at the cut."""
-    slices = runs.groupBy("course_id", SLICE).agg(
-        F.max("run").alias("n_runs"),
-        F.min("start.doc_id").alias("first_doc_id"),
-        F.min_by("values", "run").alias("opening"),
-        F.max_by("values", "run").alias("closing"),
-    )
-    in_course = Window.partitionBy("course_id").orderBy(SLICE)
-    continues = F.lag("closing").over(in_course).eqNullSafe(F.col("opening"))
-    begun = F.col("n_runs") - F.col("continues").cast("long")
-    fresh_start = F.when(~F.col("continues"), F.col("first_doc_id"))
-    return slices.withColumn("continues", continues).select(
-        "course_id",
-        SLICE,
-        (F.sum(begun).over(in_course) - F.col("n_runs")).alias("versions_before"),
-        F.lead(fresh_start).over(in_course).alias("doc_id_after_slice"),
-    )

@@ -21,6 +21,11 @@ def joined(*parts: Text) -> Column:
     return F.concat(*map(F.lit, parts))
 
 
+def is_longer(text: Column | str, limit: int) -> Column:
+    """Whether a text has over ``limit`` code points. Its size in bytes usually saves counting."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
 def strip(text: Column) -> Column:
     """Remove all Unicode white space from both ends; a plain ``trim`` removes only spaces."""
     return F.trim(text, F.lit(WHITE_SPACE))

@@ -1,4 +1,8 @@
-"""Jobs that change the stored warehouse. Each change is one new version of a snapshot store."""
+"""Jobs that change the stored warehouse. Each change is one new version of a snapshot store.
+
+A load builds on the warehouse that its store holds. The first load into a store builds on an
+``initial`` warehouse instead, which may lie anywhere and is only read.
+"""
 
 from dataclasses import dataclass
 
@@ -12,7 +16,7 @@ from gradehouse.concurrency import map_concurrently
 from gradehouse.functions.dates import utc_quarter
 from gradehouse.functions.layout import NRP_LAYOUT, Layout
 from gradehouse.operators.extraction import extract_records
-from gradehouse.operators.merge import merge_records
+from gradehouse.operators.merge import grade_scale_of, merge_records
 from gradehouse.operators.validation import document_status, grade_records
 from gradehouse.sources.decoders import Decoder, decode_any, decode_files
 from gradehouse.sources.folders import read_folder
@@ -65,7 +69,7 @@ def ingest_folder(
     spark: SparkSession,
     folder: str,
     target: str,
-    stored: Warehouse | None = None,
+    initial: Warehouse | None = None,
     *,
     decoder: Decoder = decode_any,
     layout: Layout = NRP_LAYOUT,
@@ -73,20 +77,19 @@ def ingest_folder(
 ) -> Reports:
     """Load a folder of transcript files into the store at ``target``, and report on the result.
 
-    The files are merged onto ``stored``: by default the warehouse now at ``target``, or an empty
-    one. Unreadable and invalid files are left out whole, and the ``document_status`` table tells
-    what became of each. Running again, after a stop or not, gives the same warehouse.
+    Unreadable and invalid files are left out whole, and the ``document_status`` table tells what
+    became of each. Running again, after a stop or not, gives the same warehouse.
     """
     draft = SnapshotStore(spark, target).draft()
-    stored = stored or held_warehouse(draft, Warehouse.empty(spark))
     documents = draft.write(DECODED_DOCUMENTS, decode_files(read_folder(spark, folder), decoder))
-    merged = load_documents(draft, stored, documents, layout=layout, replace_grades=replace_grades)
+    initial = initial or Warehouse.empty(spark)
+    merged = load_documents(draft, initial, documents, layout=layout, replace_grades=replace_grades)
     return standard_reports(merged)
 
 
 def load_documents(
     draft: Draft,
-    stored: Warehouse,
+    initial: Warehouse,
     documents: DataFrame,
     *,
     layout: Layout = NRP_LAYOUT,
@@ -94,16 +97,16 @@ def load_documents(
 ) -> Warehouse:
     """Extract and merge decoded transcripts, publishing the warehouse with a status for each."""
     records = draft.write(STAGED_RECORDS, extract_records(documents, layout))
-    status = document_status(documents, grade_records(records, stored.dim_grade))
-    draft.write(DOCUMENT_STATUS, status)
-    return load_records(draft, stored, records, replace_grades=replace_grades)
+    graded = grade_records(records, grade_scale_of(draft, initial))
+    draft.write(DOCUMENT_STATUS, document_status(documents, graded))
+    return load_records(draft, initial, records, replace_grades=replace_grades)
 
 
 def load_records(
-    draft: Draft, stored: Warehouse, records: DataFrame, *, replace_grades: bool = False
+    draft: Draft, initial: Warehouse, records: DataFrame, *, replace_grades: bool = False
 ) -> Warehouse:
-    """Merge course records onto ``stored``, publishing the result and the rejected documents."""
-    merge_records(stored, records, draft.write, replace_grades=replace_grades)
+    """Merge course records, publishing the warehouse with the list of rejected documents."""
+    merge_records(draft, initial, records, replace_grades=replace_grades)
     return Warehouse.from_snapshot(draft.publish())
 
 
@@ -120,11 +123,11 @@ def load_by_quarter(store: SnapshotStore, initial: Warehouse, records: DataFrame
         draft = store.draft()
         finished = draft.notes.get("finished_batches", {})
         if quarter not in finished:
-            draft.notes["finished_batches"] = {**finished, quarter: n_rows}
-            load_records(draft, held_warehouse(draft, initial), batch)
+            merge_records(draft, initial, batch)
+            draft.publish(finished_batches={**finished, quarter: n_rows})
         elif finished[quarter] != n_rows:
             raise ValueError(f"{quarter} was loaded with {finished[quarter]} rows but has {n_rows}")
-    return held_warehouse(store.current(), initial)
+    return Warehouse.from_snapshot(store.current(), initial)
 
 
 def quarterly_batches(records: DataFrame) -> dict[str, tuple[DataFrame, int]]:
@@ -155,8 +158,3 @@ def reset_warehouse(store: SnapshotStore, scale: GradeScale = STANDARD_SCALE) ->
     draft.drop_all()
     draft.write_all(Warehouse.empty(store.spark, scale).tables())
     return draft.publish()
-
-
-def held_warehouse(snapshot: Snapshot, otherwise: Warehouse) -> Warehouse:
-    """The warehouse in a snapshot, or ``otherwise`` if none has been published there yet."""
-    return Warehouse.from_snapshot(snapshot) if "fact_enrollment" in snapshot.tables else otherwise

@@ -65,10 +65,7 @@ def solve_effects(results: DataFrame, penalty: float, tolerance: float) -> Effec
     last_energy = last_stride = float("inf")
     for _ in range(MAX_SOLVER_STEPS):
         state, sums = measured_lookup_table(
-            _through_students(results, state, penalty)
-            .join(state, "course_sk")
-            .withColumn("step_image", diagonal * step - F.col("echo"))
-            .drop("echo"),
+            _with_step_image(results, state, penalty),
             energy=F.sum(diagonal * step * step),
             curvature=F.sum(F.col("step_image") * step),
             worst_residual=F.coalesce(F.max(F.abs(diagonal * step)), F.lit(0.0)),
@@ -89,7 +86,7 @@ def solve_effects(results: DataFrame, penalty: float, tolerance: float) -> Effec
                 "direction": direction,
                 "direction_image": image,
             }
-        )
+        ).drop("step_image")
         last_energy, last_stride = sums["energy"], stride
     raise RuntimeError(f"The effects did not settle within {MAX_SOLVER_STEPS} steps")
 
@@ -142,12 +139,15 @@ def _best_effects(
     return lookup_table(effects)
 
 
-def _through_students(results: DataFrame, courses: DataFrame, penalty: float) -> DataFrame:
-    """Per course, the ``echo`` of all courses' ``step`` values in the effects of its students."""
-    shifts = (
-        results.join(courses, "course_sk")
+def _with_step_image(results: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
+    """Multiply ``step`` by the system: its diagonal part, less its echo in the students' effects."""
+    echoes = (
+        results.join(state, "course_sk")
         .groupBy("student_sk")
-        .agg((F.sum("step") / (F.count("*") + penalty)).alias("shift"))
+        .agg((-F.sum("step") / (F.count("*") + penalty)).alias("step_image"))
     )
-    shifted = results.join(lookup_table(shifts), "student_sk")
-    return shifted.groupBy("course_sk").agg(F.sum("shift").alias("echo"))
+    echoed = results.join(lookup_table(echoes), "student_sk").select("course_sk", "step_image")
+    own = state.withColumn("step_image", (F.col("course_results") + penalty) * F.col("step"))
+    # A course has one row of state, so the same sums that add up its image carry that row along.
+    sums = [F.sum(name).alias(name) for name in own.drop("course_sk").columns]
+    return own.unionByName(echoed, allowMissingColumns=True).groupBy("course_sk").agg(*sums)

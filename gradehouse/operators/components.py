@@ -1,19 +1,31 @@
 """Connected components by randomized contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+import itertools
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.operators.skew import lookup_table
-from gradehouse.sources.scratch import materialize_measuring
+from gradehouse.sources.scratch import materialize_measuring, scratch_table
+
+# Task functions travel with their code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task looks at this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_IN_VIEW = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges ``a``-``b`` with a ``component``: any one node linked to it.
+    """Label each ``node`` of the edges ``a``-``b`` with a ``component``: one of its nodes.
 
-    In each step every node merges into the neighbour, or stays itself, with the lowest hash. That
-    shrinks any graph, even a long chain, by a constant share, so the number of steps grows with the
-    logarithm of the largest component. A hub is never gathered in one task: its choice is an
-    aggregate, and its edges are relabelled by lookups. Nodes linked only to themselves are left out.
+    In each step every node merges into the lowest-hashed node that a task can see it is linked to.
+    That shrinks any graph, even a long chain, by a constant share, so the number of steps grows
+    with the logarithm of its size. A hub is never gathered in one task: its choice is an aggregate,
+    and its edges are relabelled by lookups. Nodes linked only to themselves are left out.
     """
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     merges = []
@@ -23,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, measured = materialize_measuring(simple, n_edges=F.count("*"))
         if measured["n_edges"] == 0:
             break
-        merges.append(lookup_table(_choose_leaders(edges, seed=len(merges))))
+        merges.append(scratch_table(_choose_leaders(edges, seed=len(merges))))
         for end in ("a", "b"):
             leaders = merges[-1].toDF(end, "leader")
             edges = edges.join(leaders, end).withColumn(end, F.col("leader")).drop("leader")
@@ -35,9 +47,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked_ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    offers = ranked.mapInPandas(_offer_leaders, edges.toDF("node", "leader").schema)
+    leader = F.min_by("leader", F.struct(F.xxhash64(F.lit(seed), "leader"), "leader"))
+    return offers.groupBy("node").agg(leader.alias("leader"))
+
+
+def _offer_leaders(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node of the edges in view, the lowest-ranked node that those edges link it to."""
+    for in_view in itertools.batched(batches, BATCHES_IN_VIEW):
+        edges = pd.concat(in_view)
+        by_rank = np.argsort(np.concatenate([edges.rank_a, edges.rank_b]))
+        nodes = pd.Index(pd.unique(np.concatenate([edges.a, edges.b])[by_rank]))
+        a, b = nodes.get_indexer(edges.a), nodes.get_indexer(edges.b)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pd.DataFrame({"node": nodes, "leader": nodes[root]})

@@ -3,13 +3,15 @@
 import functools
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField
 
 from gradehouse.operators.extraction import all_rows, all_tables, full_text
+from gradehouse.schemas import TEXT, struct_of
+from gradehouse.sources.tables import local_table
 
-TOTAL = "decimal(38,2)"
+_COLUMN_NAMES = struct_of(table_name=TEXT, column_name=TEXT)
 
 
 def decoding_summary(documents: DataFrame) -> DataFrame:
@@ -48,25 +50,33 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The total sums numbers, the lengths of texts, or the true values of a flag.
     """
-    profiles = [
-        table.agg(F.array(*map(_profile, table.schema)).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
-        )
-        for name, table in tables.items()
-    ]
-    return functools.reduce(DataFrame.union, profiles)
+    # One narrow aggregate per column is several times faster than many distinct counts in one.
+    tallies = [_tally(name, table, column) for name, table in tables.items() for column in table.schema]
+    names = [(name, column) for name, table in tables.items() for column in table.columns]
+    even_if_empty = local_table(tallies[0].sparkSession, names, _COLUMN_NAMES)
+    figures = ["n_rows", "n_nulls", "n_distinct", "total"]
+    return (
+        functools.reduce(DataFrame.union, tallies)
+        .unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy(_COLUMN_NAMES.names)
+        .agg(*(F.coalesce(F.sum(figure), F.lit(0)).alias(figure) for figure in figures))
+    )
 
 
-def _profile(column: StructField) -> Column:
+def _tally(name: str, table: DataFrame, column: StructField) -> DataFrame:
+    """What each different value of a column adds to the column's figures."""
     value = amount = F.col(column.name)
     if isinstance(column.dataType, StringType):
         amount = F.length(value)
     elif isinstance(column.dataType, BooleanType):
         amount = value.cast("int")
-    return F.struct(
+    n_rows = F.count("*")
+    figures = table.groupBy(value).agg(
+        F.lit(name).alias("table_name"),
         F.lit(column.name).alias("column_name"),
-        F.count("*").alias("n_rows"),
-        F.count_if(value.isNull()).alias("n_nulls"),
-        F.count_distinct(value).alias("n_distinct"),
-        F.coalesce(F.sum(amount.cast(TOTAL)), F.lit(0)).cast(TOTAL).alias("total"),
+        n_rows.alias("n_rows"),
+        F.when(value.isNull(), n_rows).alias("n_nulls"),
+        value.isNotNull().cast("long").alias("n_distinct"),
+        (amount.cast("decimal(21,2)") * n_rows.cast("decimal(16,0)")).alias("total"),
     )
+    return figures.drop(column.name)

@@ -1,62 +1,111 @@
 """Insert-or-update with surrogate keys, for tables that have no MERGE statement."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradehouse.functions.logic import all_of, any_of
+from gradehouse.operators.skew import lookup_table
+from gradehouse.sources.scratch import scratch_table
+from gradehouse.sources.snapshots import Draft, source_file
+
 # Rows are dealt into this many lanes by a hash of their natural key. Each lane hands out its own
 # residue class of surrogate keys, so lanes need no coordination.
 LANES = 1 << 16
 
+# A table with no more files than this is rewritten whole, which is quicker than choosing files.
+SMALL_TABLE_FILES_SETTING = "spark.gradehouse.smallTableFiles"
+DEFAULT_SMALL_TABLE_FILES = 64
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """How incoming rows, one per non-null natural key, are merged into a stored table.
+
+    A stored row with an incoming partner takes the partner's values as described below, nulls
+    included. Everything else stays as stored, also rows with a null in their natural key. Incoming
+    rows without a partner are added, with null for the columns they lack.
 
-def upsert(
-    stored: DataFrame,
-    incoming: DataFrame,
-    *,
-    natural_key: Sequence[str],
-    surrogate_key: str,
-    update: Sequence[str] = (),
-    update_where: Mapping[str, Column] | None = None,
-    keys_in_use: DataFrame | None = None,
-) -> DataFrame:
-    """Merge ``incoming``, which has one row per non-null natural key, into ``stored``.
-
-    A stored row with an incoming partner takes the partner's ``update`` columns, nulls included, and
-    each ``update_where`` column whose condition the stored row meets. Everything else stays as
-    stored, including rows with a null in their natural key. Incoming rows without a partner are
-    added, with null for the columns they lack and with distinct keys above all stored ones. Where
-    ``stored`` is costly to compute, ``keys_in_use`` names a plain table with the same keys.
-
-    The merge is one shuffle and one sort, evenly spread because natural keys are unique. New keys
-    depend on the rows alone, so a recomputed task or a repeated run hands out the same ones.
+    Attributes:
+        natural_key: The columns that pair an incoming row with a stored one.
+        surrogate_key: The column in which added rows get distinct keys above all stored ones.
+        update: The columns that a stored row takes from its partner.
+        update_where: Columns that it takes only if it meets their condition.
     """
-    is_incoming = F.col("_incoming")
-    rows = stored.withColumn("_incoming", F.lit(False)).unionByName(
-        incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True
-    )
-    # Incomplete natural keys may repeat, and never have a partner, so they can go anywhere.
-    is_complete = F.lit(True)
-    for column in natural_key:
-        is_complete &= F.col(column).isNotNull()
-    scatter = F.when(is_complete, F.xxhash64(*natural_key)).otherwise(F.xxhash64(surrogate_key))
-    rows = rows.withColumn("_lane", F.pmod(scatter, F.lit(LANES)))
-
-    # In this order a stored row is directly followed by its partner.
-    lane = Window.partitionBy("_lane").orderBy(*natural_key, is_incoming)
-    so_far = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    has_partner, is_partner = F.lead(is_incoming).over(lane), is_incoming
-    for column in natural_key:
-        has_partner &= F.lead(column).over(lane) == F.col(column)
-        is_partner &= F.lag(column).over(lane).eqNullSafe(F.col(column))
-
-    in_use = stored if keys_in_use is None else keys_in_use
-    highest = in_use.agg(F.greatest(F.max(surrogate_key), F.lit(0))).scalar()
-    turn = F.count_if(is_incoming).over(so_far) - 1
-    merged = {surrogate_key: F.coalesce(surrogate_key, highest + 1 + F.col("_lane") + turn * LANES)}
-    for column, allowed in {**dict.fromkeys(update, F.lit(True)), **(update_where or {})}.items():
-        replacement = F.when(has_partner & allowed, F.lead(column).over(lane))
-        merged[column] = replacement.otherwise(F.col(column))
-
-    resolved = rows.withColumns({**merged, "_absorbed": is_partner})
-    return resolved.where(~F.col("_absorbed")).select(stored.columns)
+
+    natural_key: Sequence[str]
+    surrogate_key: str
+    update: Sequence[str] = ()
+    update_where: Mapping[str, Column] = field(default_factory=dict)
+
+    def merge(
+        self, stored: DataFrame, incoming: DataFrame, keys_in_use: DataFrame | None = None
+    ) -> DataFrame:
+        """The merged rows, with new keys above those in ``keys_in_use``, by default ``stored``.
+
+        This is one shuffle and one sort, evenly spread because natural keys are unique. New keys
+        depend on the rows alone, so a recomputed task or a repeated run hands out the same ones.
+        """
+        is_incoming = F.col("_incoming")
+        natural_key = [F.col(name) for name in self.natural_key]
+        # Incomplete natural keys may repeat, and never have a partner, so they can go anywhere.
+        scatter = F.when(any_of(map(F.isnull, natural_key)), F.xxhash64(self.surrogate_key))
+        rows = (
+            stored.withColumn("_incoming", F.lit(False))
+            .unionByName(incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_lane", F.pmod(scatter.otherwise(F.xxhash64(*natural_key)), LANES))
+        )
+
+        # In this order a stored row is directly followed by its partner.
+        lane = Window.partitionBy("_lane").orderBy(*natural_key, is_incoming)
+        has_partner = all_of(F.lead(part).over(lane) == part for part in natural_key)
+        is_partner = all_of(F.lag(part).over(lane) == part for part in natural_key)
+
+        in_use = stored if keys_in_use is None else keys_in_use
+        highest = in_use.agg(F.greatest(F.max(self.surrogate_key), F.lit(0))).scalar()
+        so_far = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        new_key = highest + 1 + F.col("_lane") + (F.count_if(is_incoming).over(so_far) - 1) * LANES
+        merged = {
+            name: F.when(has_partner & allowed, F.lead(name).over(lane)).otherwise(F.col(name))
+            for name, allowed in self._conditions().items()
+        }
+        merged[self.surrogate_key] = F.coalesce(self.surrogate_key, new_key)
+        merged["_absorbed"] = is_partner.eqNullSafe(True)
+        return rows.withColumns(merged).where(~F.col("_absorbed")).select(stored.columns)
+
+    def write(self, draft: Draft, name: str, incoming: DataFrame, initial: DataFrame) -> DataFrame:
+        """Merge into a table of a draft, or into ``initial`` if it has none yet; return the result.
+
+        Of a large table only the files in which a row really changes are rewritten. A small batch
+        then costs one scan of the table, and neither a shuffle nor a copy of it.
+        """
+        if name not in draft.tables:
+            return draft.write(name, self.merge(initial, incoming))
+        stored, spark = draft.read(name), draft.store.spark
+        small = int(spark.conf.get(SMALL_TABLE_FILES_SETTING, str(DEFAULT_SMALL_TABLE_FILES)))
+        if len(draft.files(name)) <= small:
+            return draft.write(name, self.merge(stored, incoming))
+
+        incoming = scratch_table(incoming)
+        partners = lookup_table(self._partners(stored, incoming))
+        changing = partners.where("_changes").select("_file").distinct()
+        files = [file for (file,) in changing.collect()]
+        news = incoming.join(partners.where(~F.col("_changes")), [*self.natural_key], "left_anti")
+        draft.replace_files(name, files, self.merge(draft.read_files(name, files), news, stored))
+        return draft.read(name)
+
+    def _conditions(self) -> dict[str, Column]:
+        return {**dict.fromkeys(self.update, F.lit(True)), **self.update_where}
+
+    def _partners(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The stored rows that have a partner, with their file and whether they would change."""
+        conditions = self._conditions()
+        offered = incoming.select(*self.natural_key, F.struct(*conditions).alias("_new"))
+        changes = any_of(
+            allowed.eqNullSafe(True) & ~F.col(name).eqNullSafe(F.col("_new")[name])
+            for name, allowed in conditions.items()
+        )
+        paired = stored.withColumn("_file", source_file()).join(offered, [*self.natural_key])
+        return paired.select(*self.natural_key, "_file", changes.alias("_changes"))

@@ -4,16 +4,14 @@ A document is loaded wholly or not at all: one record that does not fit the ware
 rejects it, even if a later record would have overwritten that one.
 """
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse import schemas
+from gradehouse.functions.logic import any_of
 from gradehouse.functions.measures import credits_earned, weighted_points
-from gradehouse.functions.text import fold
-from gradehouse.operators.skew import broadcast_if_small
+from gradehouse.functions.text import fold, is_longer
+from gradehouse.operators.skew import broadcast_if_small, lookup_table
 
 
 def grade_records(records: DataFrame, dim_grade: DataFrame) -> DataFrame:
@@ -63,6 +61,12 @@ def accepted_records(graded: DataFrame, rejected: DataFrame) -> DataFrame:
     return graded.join(rejected.select("doc_id"), "doc_id", "left_anti")
 
 
+def loadable_records(records: DataFrame, dim_grade: DataFrame) -> DataFrame:
+    """The graded records of all documents that a load would accept."""
+    graded = grade_records(records, dim_grade)
+    return accepted_records(graded, lookup_table(rejected_documents(graded).select("doc_id")))
+
+
 def document_status(documents: DataFrame, graded: DataFrame) -> DataFrame:
     """What became of each document, given the graded records extracted from all of them.
 
@@ -88,12 +92,12 @@ def document_status(documents: DataFrame, graded: DataFrame) -> DataFrame:
 def _faults() -> dict[str, Column]:
     has_credits = F.col("credits").isNotNull()
     return {
-        "long_student_name": F.length("student_name") > schemas.MAX_LENGTHS["student_name"],
-        "long_course_name": F.length("course_name") > schemas.MAX_LENGTHS["course_name"],
+        "long_student_name": is_longer("student_name", schemas.MAX_LENGTHS["student_name"]),
+        "long_course_name": is_longer("course_name", schemas.MAX_LENGTHS["course_name"]),
         "null_credits": ~has_credits,
         "points_overflow": has_credits & F.col("weighted_points").isNull(),
     }
 
 
 def _is_faulty() -> Column:
-    return functools.reduce(operator.or_, _faults().values())
+    return any_of(_faults().values())

@@ -8,7 +8,12 @@ from gradehouse.analysis import batches
 from gradehouse.analysis.transcripts import enrollment_listing
 from gradehouse.operators import merge
 from gradehouse.operators.skew import lookup_table
-from gradehouse.operators.validation import accepted_records, document_verdicts, grade_records
+from gradehouse.operators.validation import (
+    accepted_records,
+    document_verdicts,
+    grade_records,
+    loadable_records,
+)
 from gradehouse.sources.snapshots import open_store
 from gradehouse.sources.tables import read_table
 from gradehouse.warehouse import Warehouse
@@ -39,11 +44,10 @@ def build_warehouse_from_documents(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Build and store a warehouse from the decoded transcripts alone, and list its enrollments."""
-    built = ingest.load_documents(
-        open_store(spark, target).draft(),
-        Warehouse.empty(spark),
-        read_table(spark, data_dir, "source_documents"),
-    )
+    draft = open_store(spark, target).draft()
+    draft.drop_all()
+    documents = read_table(spark, data_dir, "source_documents")
+    built = ingest.load_documents(draft, Warehouse.empty(spark), documents)
     listing = enrollment_listing(built, "entry_year", "credits", "semester", "academic_year")
     return listing.withColumnRenamed("credits", "course_credits")
 
@@ -77,24 +81,18 @@ def reject_invalid_documents(
 
 
 def upsert_students(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge and store the student dimension, and tell what happened to each student."""
-    stored = read_table(spark, data_dir, "dim_student")
-    merged = _store(target, "dim_student", merge.upsert_students(stored, _loadable(spark, data_dir)))
-    return merge.dimension_changes(stored, merged)
+    """Merge and store the students: the last name and entry year win, keys and programs stay."""
+    return _upsert_dimension(spark, data_dir, target, "dim_student")
 
 
 def upsert_courses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge and store the course dimension, and tell what happened to each course."""
-    stored = read_table(spark, data_dir, "dim_course")
-    merged = _store(target, "dim_course", merge.upsert_courses(stored, _loadable(spark, data_dir)))
-    return merge.dimension_changes(stored, merged)
+    """Merge and store the courses: the last name and credits win, keys and course types stay."""
+    return _upsert_dimension(spark, data_dir, target, "dim_course")
 
 
 def upsert_terms(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge and store the term dimension, and tell which terms are new."""
-    stored = read_table(spark, data_dir, "dim_term")
-    merged = _store(target, "dim_term", merge.upsert_terms(stored, _loadable(spark, data_dir)))
-    changes = merge.dimension_changes(stored, merged)
+    """Merge and store the terms, splitting each new label into semester and academic year."""
+    changes = _upsert_dimension(spark, data_dir, target, "dim_term")
     return changes.withColumn("is_new", F.col("stored_sk").isNull()).drop("change")
 
 
@@ -103,17 +101,19 @@ def assign_enrollment_keys(
 ) -> DataFrame:
     """Give each staged enrollment its stored key or a new one, and store the assignment."""
     keys = batches.enrollment_keys(_records(spark, data_dir), Warehouse.read(spark, data_dir))
-    return _store(target, "enrollment_keys", keys)
+    return open_store(spark, target).publish({"enrollment_keys": keys}).read("enrollment_keys")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "course_records")
 
 
-def _loadable(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim_grade = read_table(spark, data_dir, "dim_grade")
-    return merge.loadable_records(_records(spark, data_dir), dim_grade)
-
-
-def _store(target: str | None, name: str, rows: DataFrame) -> DataFrame:
-    return open_store(rows.sparkSession, target).publish({name: rows}).read(name)
+def _upsert_dimension(
+    spark: SparkSession, data_dir: str, target: str | None, name: str
+) -> DataFrame:
+    """Publish one merged dimension, and tell how each of its rows differs from the given one."""
+    given = read_table(spark, data_dir, name)
+    accepted = loadable_records(_records(spark, data_dir), read_table(spark, data_dir, "dim_grade"))
+    draft = open_store(spark, target).draft()
+    merge.merge_dimension(draft, name, accepted, given)
+    return merge.dimension_changes(given, draft.publish().read(name))

@@ -6,7 +6,7 @@ Run again on the same ``target``, a job resumes from its checkpoint and reads on
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.analysis.transcripts import enrollment_listing
-from gradehouse.ingest import STAGED_RECORDS, held_warehouse
+from gradehouse.ingest import STAGED_RECORDS
 from gradehouse.sources.folders import packed_transcripts
 from gradehouse.sources.snapshots import open_store
 from gradehouse.sources.tables import read_table, stream_table
@@ -29,7 +29,7 @@ def stream_ingest_documents(
     store, initial = open_store(spark, target), Warehouse.read(spark, data_dir)
     arriving = stream_table(spark, data_dir, "source_documents")
     documents.maintain_warehouse(arriving, store, initial).awaitTermination()
-    return enrollment_listing(held_warehouse(store.current(), initial))
+    return enrollment_listing(Warehouse.from_snapshot(store.current(), initial))
 
 
 def stream_student_gpa(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -15,11 +15,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and store them, so that no later read or lost executor recomputes them."""
+    """Compute ``rows`` now and checkpoint them, so no later read or lost executor repeats that."""
     _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet, read back in ``spark`` or else the rows' own session.
+
+    This takes longer to start, but has a true size. A checkpoint inherits its plan's estimate, and
+    a loop that joins checkpoints to each other multiplies those estimates until planning stalls.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, computing a few aggregates of the rows in the same pass."""
     observation = Observation()

@@ -3,7 +3,7 @@
 A store is a folder on any Hadoop file system::
 
     data/<random>/<table>/...   Parquet, written once and never changed
-    versions/00000007.json      the folders that make up each table in version 7
+    versions/00000007.json      the paths that make up each table in version 7
 
 A writer fills new folders and then publishes one small file. Until then readers see the previous
 version, so a run that stops anywhere leaves the store as it was. Nothing is ever deleted.
@@ -11,23 +11,26 @@ version, so a run that stops anywhere leaves the store as it was. Nothing is eve
 
 from __future__ import annotations
 
-import copy
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradehouse.concurrency import map_concurrently
 from gradehouse.sources.scratch import scratch_folder
 from gradehouse.sources.tables import local_table
 
-# A table that appends have spread over more folders than this is rewritten into one.
+# Once small writes have spread a table over this many folders, all but the oldest become one.
 MAX_FOLDERS = 64
 
+# The parts of data/<random>/<table>/<file>.
+_FILE_DEPTH = 4
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another writer published first. Run the job again to build on that version."""
@@ -45,33 +48,46 @@ class Snapshot:
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def folders(self, name: str) -> list[str]:
-        """Where the files of a table lie."""
-        if name not in self.tables:
-            raise KeyError(f"Version {self.version} of {self.store.root} has no table {name}")
-        return [f"{self.store.root}/{folder}" for folder in self.tables[name]["folders"]]
+    def paths(self, name: str) -> list[str]:
+        """The folders and single files that make up a table, for any Parquet reader."""
+        return [f"{self.store.root}/{path}" for path in self._entry(name)["paths"]]
+
+    def files(self, name: str) -> list[str]:
+        """Every file of a table, named as ``source_file`` names it."""
+        return ["/".join(file.split("/")[-_FILE_DEPTH:]) for file in self.read(name).inputFiles()]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table with ``schema``, by default the one it was written with."""
-        folders = self.folders(name)
-        schema = schema or StructType.fromJson(self.tables[name]["schema"])
-        return self.store.spark.read.schema(schema).parquet(*folders).select(schema.names)
+        return self.read_files(name, self._entry(name)["paths"], schema)
+
+    def read_files(
+        self, name: str, files: Sequence[str], schema: StructType | None = None
+    ) -> DataFrame:
+        """Read some of a table's files."""
+        schema = schema or StructType.fromJson(self._entry(name)["schema"])
+        if not files:
+            return local_table(self.store.spark, [], schema)
+        paths = [f"{self.store.root}/{file}" for file in files]
+        return self.store.spark.read.schema(schema).parquet(*paths).select(schema.names)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Read a table that has no rows until it is first written."""
-        if name in self.tables:
-            return self.read(name, schema)
-        return local_table(self.store.spark, [], schema)
+        return self.read_files(name, self.tables.get(name, {}).get("paths", []), schema)
+
+    def _entry(self, name: str) -> dict[str, Any]:
+        if name not in self.tables:
+            raise KeyError(f"Version {self.version} of {self.store.root} has no table {name}")
+        return self.tables[name]
 
 
 class Draft(Snapshot):
-    """The next version of a store. It starts as a copy of the current one and is private."""
+    """The next version of a store. It starts out equal to the current one and is private."""
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, and return the rows as read from the new files."""
         folder = f"data/{uuid.uuid4().hex}/{name}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
-        self.tables[name] = {"folders": [folder], "schema": rows.schema.jsonValue()}
+        self.tables[name] = {"paths": [folder], "schema": rows.schema.jsonValue()}
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -79,13 +95,14 @@ class Draft(Snapshot):
         return map_concurrently(self.write, tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return only those, as read from the new files."""
-        earlier = self.tables.get(name, {}).get("folders", [])
-        added = self.write(name, rows)
-        self.tables[name]["folders"][:0] = earlier
-        if len(earlier) >= MAX_FOLDERS:
-            self.write(name, self.read(name))
-        return added
+        """Add rows to an unpartitioned table, and return just those, read from the new files."""
+        return self._write_after(self.tables.get(name, {}).get("paths", []), name, rows)
+
+    def replace_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of some of an unpartitioned table's files."""
+        age = {_folder_of(path): place for place, path in enumerate(self._entry(name)["paths"])}
+        kept = set(self.files(name)).difference(files)
+        self._write_after(sorted(kept, key=lambda file: (age[_folder_of(file)], file)), name, rows)
 
     def drop_all(self) -> None:
         """Drop every table and note."""
@@ -98,6 +115,16 @@ class Draft(Snapshot):
         self.store.add_version(self.version, manifest)
         return self.store.snapshot(self.version)
 
+    def _write_after(self, kept: list[str], name: str, rows: DataFrame) -> DataFrame:
+        """Make a table of the paths ``kept``, oldest first, and a new folder with ``rows``."""
+        if len(set(map(_folder_of, kept))) >= MAX_FOLDERS:
+            oldest = [path for path in kept if _folder_of(path) == _folder_of(kept[0])]
+            self.write(name, self.read_files(name, kept[len(oldest) :]))
+            kept = oldest + self.tables[name]["paths"]
+        added = self.write(name, rows)
+        self.tables[name]["paths"] = kept + self.tables[name]["paths"]
+        return added
+
 
 class SnapshotStore:
     """The versions of a set of tables under one root folder."""
@@ -138,7 +165,7 @@ class SnapshotStore:
     def draft(self) -> Draft:
         """Start the next version."""
         base = self.current()
-        return Draft(self, base.version + 1, copy.deepcopy(base.tables), dict(base.notes))
+        return Draft(self, base.version + 1, base.tables, base.notes)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Snapshot:
         """Replace some tables in one new version."""
@@ -165,3 +192,12 @@ class SnapshotStore:
 def open_store(spark: SparkSession, root: str | None = None) -> SnapshotStore:
     """The store at ``root``, or a new one in the shared scratch folder."""
     return SnapshotStore(spark, root or scratch_folder(spark, "store"))
+
+
+def source_file() -> Column:
+    """The file, relative to its store's root, that a row of an unpartitioned table is read from."""
+    return F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH)
+
+
+def _folder_of(path: str) -> str:
+    return path.split("/")[1]

@@ -11,16 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from gradehouse.functions.dates import utc_date
 from gradehouse.functions.layout import NRP_LAYOUT, Layout
 from gradehouse.functions.measures import gpa
-from gradehouse.ingest import STAGED_RECORDS, held_warehouse
+from gradehouse.ingest import STAGED_RECORDS
 from gradehouse.operators.extraction import extract_records
 from gradehouse.operators.merge import (
     REJECTED_DOCUMENTS,
-    first_written,
+    grade_scale_of,
     last_written,
-    merge_accepted,
+    merge_dimensions,
+    merge_enrollments,
     net_enrollments,
 )
-from gradehouse.operators.skew import broadcast_if_small, lookup_table
+from gradehouse.operators.skew import broadcast_if_small
 from gradehouse.operators.validation import (
     accepted_records,
     document_status,
@@ -29,12 +30,12 @@ from gradehouse.operators.validation import (
 )
 from gradehouse.schemas import ENROLLMENT_KEY, MEASURES, RECORDS
 from gradehouse.sources.decoders import Decoder, decode_any, decode_files
+from gradehouse.sources.scratch import scratch_table
 from gradehouse.sources.snapshots import Draft, SnapshotStore
-from gradehouse.streaming.runner import follow, stage
+from gradehouse.streaming.runner import append_with_history, follow
 from gradehouse.warehouse import Warehouse
 
 UNREADABLE_FILES = "unreadable_files"
-DECIDING_RECORDS = "deciding_records"
 ACCEPTED_RECORDS = "accepted_records"
 STUDENT_GPA = "student_gpa"
 DAILY_OUTCOMES = "daily_outcomes"
@@ -51,7 +52,7 @@ def stage_files(
     """Append arriving files' records to ``staged_records``, and failures to ``unreadable_files``."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        documents = stage(batch, draft)
+        documents = scratch_table(batch, store.spark)
         draft.append(STAGED_RECORDS, extract_records(documents, layout, carry=["received_at"]))
         draft.append(UNREADABLE_FILES, documents.where(F.col("error").isNotNull()).drop("pages"))
 
@@ -68,9 +69,9 @@ def maintain_warehouse(
 ) -> StreamingQuery:
     """Merge arriving documents onto ``initial``, publishing the warehouse after each batch.
 
-    The first and last record of each enrollment are kept in ``deciding_records``, where a late
-    document competes with them by ``doc_id``. It can thus never overwrite newer values, but may
-    supply the first grade of an enrollment that the stream itself inserted.
+    Records are logged in ``accepted_records``, where a late document competes with earlier arrivals
+    by ``doc_id``. It can thus never overwrite newer values, but may supply the first grade of an
+    enrollment that the stream itself inserted.
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
@@ -79,16 +80,12 @@ def maintain_warehouse(
             draft.notes["highest_initial_key"] = highest or 0
         inserted_by_stream = F.col("enrollment_pk") > draft.notes["highest_initial_key"]
 
-        arrived = _accept(batch, draft, initial.dim_grade, layout)
-        earlier = draft.read_or_empty(DECIDING_RECORDS, arrived.schema)
-        deciding = draft.write(DECIDING_RECORDS, _first_and_last(earlier.unionByName(arrived)))
-        merge_accepted(
-            held_warehouse(draft, initial),
-            deciding,
-            net_enrollments(deciding),
-            draft.write,
-            regrade=inserted_by_stream,
-        )
+        accepted = _accept(batch, draft, grade_scale_of(draft, initial), layout)
+        arrived, writes = append_with_history(draft, ACCEPTED_RECORDS, accepted, ENROLLMENT_KEY)
+        # Only records from the batch's first document on can be the last to name what it names.
+        is_recent = F.col("doc_id") >= arrived.agg(F.min("doc_id")).first()[0]
+        dimensions = merge_dimensions(draft, initial, draft.read(ACCEPTED_RECORDS).where(is_recent))
+        merge_enrollments(draft, dimensions, net_enrollments(writes), regrade=inserted_by_stream)
 
     return follow(documents, store, update, interval)
 
@@ -108,12 +105,11 @@ def maintain_student_gpa(
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append(ACCEPTED_RECORDS, _accept(batch, draft, dim_grade, layout))
-        affected = lookup_table(arrived.select("student_id").distinct())
-        theirs = draft.read(ACCEPTED_RECORDS).join(affected, "student_id", "left_semi")
-        fresh = _standings(theirs, dim_grade)
-        others = draft.read_or_empty(STUDENT_GPA, fresh.schema).join(affected, "student_id", "left_anti")
-        draft.write(STUDENT_GPA, fresh.unionByName(others))
+        accepted = _accept(batch, draft, dim_grade, layout)
+        arrived, writes = append_with_history(draft, ACCEPTED_RECORDS, accepted, ["student_id"])
+        fresh, affected = _standings(writes, dim_grade), arrived.select("student_id").distinct()
+        earlier = draft.read_or_empty(STUDENT_GPA, fresh.schema)
+        draft.write(STUDENT_GPA, fresh.union(earlier.join(affected, "student_id", "left_anti")))
 
     return follow(documents, store, update, interval)
 
@@ -145,19 +141,12 @@ def monitor_outcomes(
 
 def _accept(documents: DataFrame, draft: Draft, dim_grade: DataFrame, layout: Layout) -> DataFrame:
     """The graded records of a batch's valid documents. The others go to ``rejected_documents``."""
-    graded = grade_records(stage(extract_records(documents, layout), draft), dim_grade)
+    records = scratch_table(extract_records(documents, layout), draft.store.spark)
+    graded = grade_records(records, dim_grade)
     rejected = draft.append(REJECTED_DOCUMENTS, rejected_documents(graded))
     return accepted_records(graded, rejected).select(*RECORDS.names, "grade_sk", *MEASURES)
 
 
-def _first_and_last(records: DataFrame) -> DataFrame:
-    """The records that decide a load. A student's or course's last record is always among them."""
-    details = records.drop(*ENROLLMENT_KEY).columns
-    ends = F.array_distinct(F.array(first_written(*details), last_written(*details)))
-    enrollments = records.groupBy(*ENROLLMENT_KEY).agg(ends.alias("ends"))
-    return enrollments.select(*ENROLLMENT_KEY, F.inline("ends"))
-
-
 def _standings(records: DataFrame, dim_grade: DataFrame) -> DataFrame:
     name = last_written("student_name")["student_name"].alias("student_name")
     passed = (

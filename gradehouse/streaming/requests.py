@@ -10,11 +10,12 @@ from gradehouse.analysis.progress import student_standings
 from gradehouse.operators.skew import lookup_table, spread_join
 from gradehouse.schemas import RECORD_KEY
 from gradehouse.sources.snapshots import Draft, Snapshot, SnapshotStore
-from gradehouse.streaming.runner import follow, stage
+from gradehouse.streaming.runner import follow, unseen_rows
 from gradehouse.warehouse import Warehouse
 
 ANSWERS = "answers"
-EVENTS = "events"
+REQUESTS = "requests"
+RECEIPTS = "receipts"
 MATCHES = "matches"
 
 
@@ -25,12 +26,13 @@ def answer_requests(
     standings = lookup_table(student_standings(warehouse))
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        answers = stage(batch, draft).join(standings, "student_id", "left")
+        unanswered = unseen_rows(draft, ANSWERS, batch, ["request_id"])
+        answers = unanswered.join(standings, "student_id", "left")
         known = F.col("student_name").isNotNull().alias("known")
         standing = standings.drop("student_id").columns
         draft.append(ANSWERS, answers.select(*requests.columns, known, *standing))
 
-    return follow(requests.dropDuplicates(["request_id"]), store, update, interval)
+    return follow(requests, store, update, interval)
 
 
 def watch_outdated_requests(
@@ -41,26 +43,30 @@ def watch_outdated_requests(
     within: datetime.timedelta = datetime.timedelta(hours=720),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Match requests with the same student's records received soon after; see ``outdated_requests``.
+    """Match requests with their student's records received soon after; see ``outdated_requests``.
 
     Spark's stream-to-stream join would hold all of a student's rows in one task and compare every
-    request with every record. Here a document's records are first counted into one event, and each
-    batch joins its events to the stored ones by student and period, spread over tasks.
+    request with every record. Here both sides are logged, and each batch joins what is new on one
+    side to the other by student and period, spread over tasks.
     """
-    asked = requests.dropna(subset=["student_id"]).dropDuplicates(["request_id"])
-    received = records.select(*RECORD_KEY, "student_id", "received_at").dropDuplicates(RECORD_KEY)
-    both = asked.unionByName(received.drop("row_no"), allowMissingColumns=True)
+    asked = requests.select("request_id", "student_id", "requested_at")
+    received = records.select(*RECORD_KEY, "student_id", "received_at")
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        events = batch.groupBy(*batch.columns).agg(F.count("*").alias("n_records"))
-        earlier = draft.read(EVENTS) if EVENTS in draft.tables else None
-        new = draft.append(EVENTS, events)
-        matches = _match(new, draft.read(EVENTS), within)
-        if earlier is not None:
-            matches = matches.unionByName(_match(earlier, new, within))
+        def log(name: str, side: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+            earlier = draft.read_or_empty(name, side.schema)
+            arrived = batch.select(side.columns).dropna()
+            return earlier, draft.append(name, unseen_rows(draft, name, arrived, key))
+
+        old_requests, new_requests = log(REQUESTS, asked, ["request_id"])
+        old_receipts, new_receipts = log(RECEIPTS, received, RECORD_KEY)
+        askers = new_requests.select("student_id").distinct()
+        matches = _match(old_requests.union(new_requests), new_receipts, within).union(
+            _match(new_requests, old_receipts.join(askers, "student_id", "left_semi"), within)
+        )
         draft.append(MATCHES, matches)
 
-    return follow(both, store, update, interval)
+    return follow(asked.unionByName(received, allowMissingColumns=True), store, update, interval)
 
 
 def outdated_requests(snapshot: Snapshot) -> DataFrame:
@@ -72,8 +78,8 @@ def outdated_requests(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _match(asking: DataFrame, arriving: DataFrame, within: datetime.timedelta) -> DataFrame:
-    """Pair the requests among one set of events with the deliveries among another."""
+def _match(requests: DataFrame, receipts: DataFrame, within: datetime.timedelta) -> DataFrame:
+    """Pair requests with deliveries: the records of a document that were received together."""
     span = within // datetime.timedelta(microseconds=1)
     asked_at, received_at = F.unix_micros("requested_at"), F.unix_micros("received_at")
 
@@ -82,9 +88,10 @@ def _match(asking: DataFrame, arriving: DataFrame, within: datetime.timedelta) -
 
     # A match lies in the request's own period or in the next.
     periods = F.explode(F.array(period(asked_at), period(asked_at) + span)).alias("period")
-    requests = asking.select("request_id", "student_id", "requested_at", periods)
-    deliveries = arriving.select(
-        "doc_id", "student_id", "received_at", "n_records", period(received_at).alias("period")
+    deliveries = (
+        receipts.groupBy("doc_id", "student_id", "received_at")
+        .agg(F.count("*").alias("n_records"))
+        .withColumn("period", period(received_at))
     )
-    pairs = spread_join(requests.dropna(), deliveries.dropna(), ["student_id", "period"])
+    pairs = spread_join(requests.select("*", periods), deliveries, ["student_id", "period"])
     return pairs.where((received_at - asked_at).between(1, span)).drop("period")

@@ -8,11 +8,12 @@ from gradehouse.analysis.failures import count_failures, rates_by_course_name
 from gradehouse.functions.text import fold
 from gradehouse.schemas import ENROLLMENT_KEY, RECORD_KEY
 from gradehouse.sources.snapshots import Draft, SnapshotStore
-from gradehouse.streaming.runner import follow, replace_rows
+from gradehouse.streaming.runner import append_with_history, follow, replace_rows, unseen_rows
 from gradehouse.warehouse import Warehouse
 
 COURSE_COUNTS = "course_counts"
 FAILURE_RATES = "failure_rates"
+REPORTED_GRADES = "reported_grades"
 GRADE_CONFLICTS = "grade_conflicts"
 
 
@@ -38,25 +39,27 @@ def watch_grade_conflicts(
 ) -> StreamingQuery:
     """List in ``grade_conflicts`` the enrollments that were reported with different letters.
 
-    Letters are compared ignoring case and accents. An enrollment's state is a count, its different
-    letters and its first and last record, so it stays small however often it is reported.
+    Letters are compared ignoring case and accents. Each record is logged once in
+    ``reported_grades``, and a batch looks again at just the enrollments that it names.
     """
-    report = F.struct(*RECORD_KEY, "grade_letter")
-    enrollments = (
-        records.select(*RECORD_KEY, *ENROLLMENT_KEY, "grade_letter")
-        .dropDuplicates(RECORD_KEY)
-        .groupBy(*ENROLLMENT_KEY)
-        .agg(
-            F.count("*").alias("n_records"),
-            F.size(F.collect_set(fold("grade_letter"))).alias("n_letters"),
-            F.min(report)["doc_id"].alias("first_doc_id"),
-            F.min(report)["grade_letter"].alias("first_letter"),
-            F.max(report)["doc_id"].alias("last_doc_id"),
-            F.max(report)["grade_letter"].alias("last_letter"),
-        )
-    )
 
-    def update(changed: DataFrame, draft: Draft) -> None:
-        replace_rows(draft, GRADE_CONFLICTS, changed, ENROLLMENT_KEY)
+    def update(batch: DataFrame, draft: Draft) -> None:
+        unseen = unseen_rows(draft, REPORTED_GRADES, batch, RECORD_KEY)
+        _, reports = append_with_history(draft, REPORTED_GRADES, unseen, ENROLLMENT_KEY)
+        replace_rows(draft, GRADE_CONFLICTS, _conflicts(reports), ENROLLMENT_KEY)
+
+    reported = records.select(*RECORD_KEY, *ENROLLMENT_KEY, "grade_letter")
+    return follow(reported, store, update, interval)
 
-    return follow(enrollments.where(F.col("n_letters") > 1), store, update, interval)
+
+def _conflicts(reports: DataFrame) -> DataFrame:
+    report = F.struct(*RECORD_KEY, "grade_letter")
+    enrollments = reports.groupBy(*ENROLLMENT_KEY).agg(
+        F.count("*").alias("n_records"),
+        F.count_distinct(fold("grade_letter")).cast("int").alias("n_letters"),
+        F.min(report)["doc_id"].alias("first_doc_id"),
+        F.min(report)["grade_letter"].alias("first_letter"),
+        F.max(report)["doc_id"].alias("last_doc_id"),
+        F.max(report)["grade_letter"].alias("last_letter"),
+    )
+    return enrollments.where(F.col("n_letters") > 1)

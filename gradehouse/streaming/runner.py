@@ -1,24 +1,14 @@
 """Applying each micro-batch of a stream to a snapshot store exactly once."""
 
-import contextlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradehouse.sources.scratch import scratch_folder
+from gradehouse.sources.scratch import scratch_table
 from gradehouse.sources.snapshots import Draft, SnapshotStore
 
-# No job here may drop late rows, so none has a watermark and state only grows. Unless the session
-# says otherwise it is kept in RocksDB, off the heap, and only its changes are checkpointed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def follow(
     stream: DataFrame,
@@ -30,7 +20,7 @@ def follow(
 
     The draft is then published together with the batch number. A batch that is replayed after a
     stop is recognized by that number and changes nothing. The stream's checkpoint lies inside the
-    store, so starting again on the same store resumes.
+    store, so each stream needs a store of its own, and starting again on that store resumes.
 
     With an ``interval`` such as ``"5 minutes"`` the query runs until stopped. Without one it takes
     what has arrived and ends.
@@ -47,39 +37,39 @@ def follow(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _default_state_settings(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{store.root}/checkpoint")
+    return writer.start(checkpointLocation=f"{store.root}/checkpoint")
 
 
-def stage(rows: DataFrame, draft: Draft) -> DataFrame:
-    """Store part of a micro-batch that will be read more than once, or joined.
+def unseen_rows(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The different ``rows`` whose ``key`` a table does not hold yet; equal keys mean equal rows.
 
-    It is read back in the store's session: with a known size, and with the adaptive execution that
-    a stateful stream's own session turns off.
+    A copy may come any time later, so no watermark could ever clear ``dropDuplicates`` state. The
+    table remembers the same keys in far less space, and a flood of copies collapses before it
+    shuffles. Only the part of the table within the batch's range of keys is read.
     """
-    spark = draft.store.spark
-    folder = scratch_folder(spark, "batch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows = rows.distinct()
+    if name not in draft.tables:
+        return rows
+    rows, leading = scratch_table(rows, draft.store.spark), F.col(key[0])
+    in_range = leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
+    seen = draft.read(name).where(in_range).join(rows, [*key], "left_semi")
+    return rows.join(seen, [*key], "left_anti").select(rows.columns)
 
 
 def replace_rows(draft: Draft, name: str, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Write a table with ``changed`` in place of its rows with the same non-null ``key``."""
     if name not in draft.tables:
         return draft.write(name, changed)
-    changed = stage(changed, draft)
-    kept = draft.read(name).join(changed, list(key), "left_anti")
+    changed = scratch_table(changed, draft.store.spark)
+    kept = draft.read(name).join(changed, [*key], "left_anti")
     return draft.write(name, changed.unionByName(kept))
 
 
-@contextlib.contextmanager
-def _default_state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings just while a query starts, which is when it copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def append_with_history(
+    draft: Draft, name: str, rows: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Append rows to a log. Return them as stored, and again with all earlier rows of their keys."""
+    earlier = draft.read_or_empty(name, rows.schema)
+    added = draft.append(name, rows)
+    related = earlier.join(added.select(*key).distinct(), [*key], "left_semi")
+    return added, added.unionByName(related)

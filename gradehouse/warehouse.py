@@ -51,8 +51,10 @@ class Warehouse:
         return cls(*(read_table(spark, data_dir, name) for name in schemas.WAREHOUSE_TABLES))
 
     @classmethod
-    def from_snapshot(cls, snapshot: Snapshot) -> Warehouse:
-        """The warehouse held by one version of a snapshot store."""
+    def from_snapshot(cls, snapshot: Snapshot, initial: Warehouse | None = None) -> Warehouse:
+        """The warehouse in one version of a snapshot store, or ``initial`` if it holds none yet."""
+        if initial and "fact_enrollment" not in snapshot.tables:
+            return initial
         tables = schemas.WAREHOUSE_TABLES.items()
         return cls(*(snapshot.read(name, schema) for name, schema in tables))
 

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from gradehouse.operators.skew import MAX_GROUP_ROWS_SETTING
+from gradehouse.operators.upsert import SMALL_TABLE_FILES_SETTING
 from gradehouse.session import local_session
 from gradehouse.sources.snapshots import SnapshotStore
 from tests.awkward import awkward_tables
@@ -47,6 +48,7 @@ def as_if_large(spark):
     """Make small tables take the paths of large ones: split groups, shuffled joins, many tasks."""
     settings = {
         MAX_GROUP_ROWS_SETTING: "16",
+        SMALL_TABLE_FILES_SETTING: "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Jakarta",

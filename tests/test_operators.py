@@ -10,9 +10,9 @@ from gradehouse import schemas
 from gradehouse.operators import skew
 from gradehouse.operators.components import connected_components
 from gradehouse.operators.numbering import number_rows, number_within
-from gradehouse.operators.upsert import upsert
+from gradehouse.operators.upsert import SMALL_TABLE_FILES_SETTING, Upsert
 from gradehouse.sources.tables import local_table
-from tests.builders import rows_of
+from tests.builders import rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -80,7 +80,7 @@ def test_upsert_updates_inserts_and_keeps(spark):
     incoming = numbers(spark, [(2, None, 9), *((name, 8, 9) for name in range(10, 2010))], *columns[1:])
 
     def merge(batch):
-        return rows_of(upsert(stored, batch, natural_key=["name"], surrogate_key="pk", update=["changing"]))
+        return rows_of(Upsert(["name"], "pk", update=["changing"]).merge(stored, batch))
 
     merged = merge(incoming)
 
@@ -90,6 +90,24 @@ def test_upsert_updates_inserts_and_keeps(spark):
     assert merge(incoming.repartition(7)) == merged
 
 
+@pytest.mark.parametrize(
+    ("batch", "n_rewritten"),
+    [([(3, None), (15, 15), (99, 1)], 1), ([(15, 15), (99, 1)], 0), ([], 0)],
+)
+def test_upsert_rewrites_only_the_files_in_which_a_row_changes(spark, store, batch, n_rewritten):
+    stored = spark.range(40, numPartitions=4).select("id", "id", "id").toDF("pk", "name", "value")
+    before = store.publish({"table": stored})
+    incoming, upsert = numbers(spark, batch, "name", "value"), Upsert(["name"], "pk", ["value"])
+
+    draft = store.draft()
+    with session_settings(spark, {SMALL_TABLE_FILES_SETTING: "3"}):
+        merged = upsert.write(draft, "table", incoming, initial=stored.limit(0))
+
+    assert rows_of(merged) == rows_of(upsert.merge(stored, incoming))
+    assert len(set(before.files("table")) - set(draft.files("table"))) == n_rewritten
+    assert rows_of(before.read("table")) == rows_of(stored)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(1).sample(range(100), 100)
     edges = [

@@ -45,12 +45,12 @@ def test_the_latest_version_is_always_found(store):
 
 
 def test_appended_folders_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 2)
-    for number in range(4):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 3)
+    for number in range(5):
         draft = store.draft()
         assert rows_of(draft.append("log", spark.range(number, number + 1))) == [(number,)]
-        assert len(draft.publish().folders("log")) <= 2
-    assert ids(store.current(), "log") == [0, 1, 2, 3]
+        assert len(draft.publish().paths("log")) <= 3
+    assert ids(store.current(), "log") == [0, 1, 2, 3, 4]
     assert ids(store.snapshot(2), "log") == [0, 1]
 
 
@@ -71,7 +71,7 @@ def test_a_second_export_replaces_the_first(spark, sample_dir, awkward_dir, stor
     exported = export_transcripts(spark, awkward_dir, store.root)
 
     assert rows_of(exported.select("entry_year").distinct()) == [(None,), (2020,), (2021,)]
-    [folder] = store.current().folders("transcripts")
+    [folder] = store.current().paths("transcripts")
     assert sum(name.startswith("entry_year=") for name in os.listdir(folder)) == 3
 
 
