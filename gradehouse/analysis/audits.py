@@ -38,6 +38,14 @@ def stale_grades(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def grade_repairs(warehouse: Warehouse) -> DataFrame:
+    """The stale enrollments whose measures imply one letter, with that letter's ``grade_sk``."""
+    implied = stale_grades(warehouse).select("enrollment_pk", "stored_letter", "implied_letter")
+    grades = broadcast_if_small(warehouse.dim_grade)
+    repairs = implied.join(grades, F.col("implied_letter") == F.col("grade_letter"))
+    return repairs.select(*implied.columns, "grade_sk")
+
+
 def credit_mismatches(warehouse: Warehouse) -> DataFrame:
     """Courses whose current credits differ from those some of their enrollments were loaded with."""
     differs = F.col("credits_taken") != F.col("credits")

@@ -47,7 +47,8 @@ def _runs_in_slices(rows: DataFrame) -> DataFrame:
     Lengths are the distances between the places where runs start, so apart from those only the
     last record of a slice has to be kept.
     """
-    in_order = Window.partitionBy("course_id", SLICE).orderBy(*RECORD_KEY)
+    in_slice = Window.partitionBy("course_id", SLICE)
+    in_order = in_slice.orderBy(*RECORD_KEY)
     is_same = all_of(F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ATTRIBUTES)
     landmarks = rows.withColumns(
         {
@@ -57,6 +58,7 @@ def _runs_in_slices(rows: DataFrame) -> DataFrame:
         }
     ).where(F.col("starts_run") | F.col("ends_slice"))
 
+    in_order = in_slice.orderBy("place", "ends_slice")
     starts_run, place = F.col("starts_run"), F.col("place")
     next_start = F.coalesce(F.lead(place + (~starts_run).cast("int")).over(in_order), place + 1)
     return landmarks.select(

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradehouse.analysis.audits import grade_repairs
 from gradehouse.analysis.failures import course_failure_rates
 from gradehouse.analysis.rankings import gpa_ranking
 from gradehouse.analysis.transcripts import top_student_transcript
@@ -27,6 +28,7 @@ from gradehouse.warehouse import STANDARD_SCALE, GradeScale, Warehouse
 DECODED_DOCUMENTS = "decoded_documents"
 STAGED_RECORDS = "staged_records"
 DOCUMENT_STATUS = "document_status"
+GRADE_REPAIRS = "grade_repairs"
 
 
 @dataclass(frozen=True)
@@ -144,6 +146,25 @@ def quarterly_batches(records: DataFrame) -> dict[str, tuple[DataFrame, int]]:
     return batches
 
 
+def repair_grades(draft: Draft, initial: Warehouse) -> DataFrame:
+    """Give corrected enrollments the grade that their measures imply, and return the changes.
+
+    Until then a failure corrected to a pass stays out of the GPA and still counts as a failure. The
+    changes are published with the warehouse, as ``grade_repairs``.
+    """
+    warehouse = Warehouse.from_snapshot(draft, initial)
+    repairs = draft.write(GRADE_REPAIRS, grade_repairs(warehouse))
+    implied = repairs.select("enrollment_pk", F.col("grade_sk").alias("implied_sk"))
+    facts = (
+        warehouse.fact_enrollment.join(implied, "enrollment_pk", "left")
+        .withColumn("grade_sk", F.coalesce("implied_sk", "grade_sk"))
+        .drop("implied_sk")
+    )
+    missing = {name: rows for name, rows in warehouse.tables().items() if name not in draft.tables}
+    draft.write_all({**missing, "fact_enrollment": facts})
+    return draft.publish().read(GRADE_REPAIRS)
+
+
 def publish_warehouse(store: SnapshotStore, warehouse: Warehouse) -> Warehouse:
     """Store the five tables as the next version, and return them as stored."""
     return Warehouse.from_snapshot(store.publish(warehouse.tables()))

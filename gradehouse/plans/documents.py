@@ -1,15 +1,17 @@
 """Jobs that decode transcripts and read course records out of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradehouse.analysis.layouts import discover_layouts
-from gradehouse.functions.layout import NIM_LAYOUT, NRP_LAYOUT, Layout
+from gradehouse.functions.layout import LAYOUTS, NIM_LAYOUT, NRP_LAYOUT, Layout
 from gradehouse.ingest import DECODED_DOCUMENTS
 from gradehouse.operators import extraction
 from gradehouse.operators.profiles import decoding_summary
 from gradehouse.operators.validation import document_status, grade_records
 from gradehouse.sources.decoders import Decoder, decode_any, decode_files
-from gradehouse.sources.folders import file_manifest, read_folder
+from gradehouse.sources.folders import file_manifest, packed_transcripts, read_folder
+from gradehouse.sources.scratch import scratch_table
 from gradehouse.sources.snapshots import open_store
 from gradehouse.sources.tables import read_table
 
@@ -28,6 +30,25 @@ def decode_folder(
     return decoding_summary(stored.read(DECODED_DOCUMENTS))
 
 
+def decode_pdf_transcripts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Decode a drop folder packed into ``transcript_files``, and summarize the readable files.
+
+    PDFs and JSON exports may be mixed. Readable files go to ``decoded_documents``. The others go to
+    ``corrupt_files`` with their error and their bytes, to be looked at or sent back.
+    """
+    files = packed_transcripts(read_table(spark, data_dir, "transcript_files"))
+    decoded = scratch_table(decode_files(files, decode_any, keep_corrupt_content=True))
+    is_corrupt = F.col("error").isNotNull()
+    tables = {
+        DECODED_DOCUMENTS: decoded.where(~is_corrupt).drop("content"),
+        "corrupt_files": decoded.where(is_corrupt).drop("pages"),
+    }
+    readable = open_store(spark, target).publish(tables).read(DECODED_DOCUMENTS)
+    return decoding_summary(readable).drop("failed", "error")
+
+
 def document_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full text of each decoded transcript."""
     return extraction.document_text(_documents(spark, data_dir))
@@ -53,6 +74,11 @@ def extract_records_custom_layout(spark: SparkSession, data_dir: str) -> DataFra
     return extract_records(spark, data_dir, NIM_LAYOUT)
 
 
+def extract_records_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The course records of a delivery that mixes both layouts, with the layout each was read in."""
+    return extraction.extract_mixed_layouts(_documents(spark, data_dir), LAYOUTS)
+
+
 def dropped_course_rows(spark: SparkSession, data_dir: str, layout: Layout = NRP_LAYOUT) -> DataFrame:
     """The table rows that extraction drops, and why."""
     return extraction.dropped_rows(_documents(spark, data_dir), layout)

@@ -115,6 +115,13 @@ EXTRACT_RECORDS_CUSTOM_LAYOUT = records_of(
     term="([0-9]{4})-([12])",
 )
 
+EXTRACT_RECORDS_MIXED_LAYOUTS = f"""
+    SELECT *, 'nrp' AS layout FROM ({EXTRACT_RECORDS})
+    UNION ALL
+    SELECT *, 'nim' FROM ({EXTRACT_RECORDS_CUSTOM_LAYOUT})
+    WHERE doc_id IN (SELECT doc_id FROM ({STUDENT_HEADERS}) WHERE student_id IS NULL)
+"""
+
 DROPPED_COURSE_ROWS = f"""
     SELECT doc_id, row_no, reason, cells FROM ({_judged_rows()}) WHERE reason IS NOT NULL
 """

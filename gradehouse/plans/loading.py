@@ -52,6 +52,11 @@ def build_warehouse_from_documents(
     return listing.withColumnRenamed("credits", "course_credits")
 
 
+def repair_stale_grades(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the warehouse with grades that match their corrected measures, and list the changes."""
+    return ingest.repair_grades(open_store(spark, target).draft(), Warehouse.read(spark, data_dir))
+
+
 def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the enrollments it would insert or alter. Nothing is changed."""
     return batches.change_feed(_records(spark, data_dir), Warehouse.read(spark, data_dir))

@@ -3,6 +3,7 @@
 Which key a new row gets is free, so the statements ending in ``_WITHOUT_KEYS`` leave that column out.
 """
 
+from gradehouse.plans.audits_sql import STALE_GRADE_AUDIT
 from gradehouse.plans.common_sql import OUTER_STAR, STORED_ENROLLMENTS, accepted, graded
 from gradehouse.plans.documents_sql import EXTRACT_RECORDS
 
@@ -75,6 +76,11 @@ BUILD_WAREHOUSE_FROM_DOCUMENTS = f"""
     FROM results JOIN students USING (student_id) JOIN courses USING (course_id)
 """
 
+REPAIR_STALE_GRADES = f"""
+    SELECT enrollment_pk, stored_letter, implied_letter, grade_sk
+    FROM ({STALE_GRADE_AUDIT}) JOIN dim_grade ON grade_letter = implied_letter
+"""
+
 LOAD_CHANGE_FEED = f"""
     SELECT {ENROLLMENT}, if(enrollment_pk IS NULL, 'insert', 'update') AS change, loaded.grade_letter,
            held.credits_taken AS old_credits_taken, held.credits_earned AS old_credits_earned,

@@ -56,19 +56,23 @@ def decode_any(content: bytes) -> Pages:
     return decoder(content)
 
 
-def decode_files(files: DataFrame, decoder: Decoder = decode_any) -> DataFrame:
+def decode_files(
+    files: DataFrame, decoder: Decoder = decode_any, *, keep_corrupt_content: bool = False
+) -> DataFrame:
     """Replace each file's ``content`` by ``pages`` and ``error``, in a table or a stream.
 
-    A file that the decoder cannot read gets an error and no pages, and affects no other file. A
-    missing decoder library or a lack of memory is no fault of the file, and fails the job.
+    A file that the decoder cannot read gets an error and no pages, and affects no other file. With
+    ``keep_corrupt_content`` it also keeps its bytes. A missing decoder library or a lack of memory
+    is no fault of the file, and fails the job.
     """
     if not callable(decoder):
         raise TypeError(f"The decoder must be a function of a file's bytes, not {decoder!r}")
     decoded = [schemas.DOCUMENTS["pages"], schemas.DOCUMENTS["error"]]
-    return files.mapInArrow(
+    documents = files.mapInArrow(
         functools.partial(_decode_batches, decoder, to_arrow_type(schemas.PAGES)),
-        StructType([*files.drop("content").schema, *decoded]),
+        StructType([*files.drop("content").schema, *decoded, schemas.FILES["content"]]),
     )
+    return documents if keep_corrupt_content else documents.drop("content")
 
 
 def _present(entries: list, kind: type) -> list:
@@ -99,9 +103,12 @@ def _decode_batches(
     for batch in batches:
         for start in range(0, batch.num_rows, FILES_PER_BATCH):
             files = batch.slice(start, FILES_PER_BATCH)
-            pages, errors = zip(*map(decode, files["content"].to_pylist()), strict=True)
+            contents = files["content"].to_pylist()
+            pages, errors = zip(*map(decode, contents), strict=True)
+            corrupt = [data if error else None for data, error in zip(contents, errors, strict=True)]
             yield (
                 files.drop_columns(["content"])
                 .append_column("pages", pa.concat_arrays(pages))
                 .append_column("error", pa.array(errors, pa.string()))
+                .append_column("content", pa.array(corrupt, pa.binary()))
             )

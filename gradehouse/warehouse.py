@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse import schemas
 from gradehouse.operators.skew import broadcast_if_small
-from gradehouse.sources.snapshots import Snapshot
+from gradehouse.sources.snapshots import Snapshot, SnapshotStore
 from gradehouse.sources.tables import local_table, read_table
 
 GradeScale = Sequence[tuple[str, Decimal, bool]]
@@ -47,7 +47,10 @@ class Warehouse:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Warehouse:
-        """The warehouse stored as ``NAME.parquet`` tables in one folder."""
+        """The warehouse in a folder of ``NAME.parquet`` tables, or the current one of a store."""
+        snapshot = SnapshotStore(spark, data_dir).current()
+        if snapshot.version:
+            return cls.from_snapshot(snapshot)
         return cls(*(read_table(spark, data_dir, name) for name in schemas.WAREHOUSE_TABLES))
 
     @classmethod

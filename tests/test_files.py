@@ -1,17 +1,20 @@
 """Listing, reading and decoding files. The corrupt contents here are made up for the tests."""
 
+import contextlib
 import hashlib
 import json
+import sys
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
 from gradehouse import schemas
-from gradehouse.plans.documents import decode_folder, scan_folder
-from gradehouse.sources.decoders import decode_files, decode_json
+from gradehouse.plans.documents import decode_folder, decode_pdf_transcripts, scan_folder
+from gradehouse.sources.decoders import decode_any, decode_files, decode_json
 from gradehouse.sources.folders import read_folder
 from gradehouse.sources.tables import local_table
-from tests.builders import rows_of
+from tests.builders import NEW_YEAR, rows_of, write_tables
 
 
 def files_of(spark, contents):
@@ -79,3 +82,25 @@ def test_a_missing_decoder_fails_the_job_and_not_the_files(spark):
         decode_files(files, needs_a_library).collect()
     with pytest.raises(TypeError):
         decode_files(files, None)
+
+
+def test_files_with_a_pdf_signature_go_to_the_pdf_library(monkeypatch):
+    def open_pdf(file):
+        page = SimpleNamespace(extract_text=file.read().decode, extract_tables=lambda: [[["a"]]])
+        return contextlib.nullcontext(SimpleNamespace(pages=[page]))
+
+    monkeypatch.setitem(sys.modules, "pdfplumber", SimpleNamespace(open=open_pdf))
+    assert decode_any(b"%PDF-1.7") == [{"text": "%PDF-1.7", "tables": [[["a"]]]}]
+    assert decode_any(b'[{"text": "%PDF-1.7"}]') == [{"text": "%PDF-1.7"}]
+
+
+def test_corrupt_files_are_set_aside_with_their_bytes(spark, tmp_path, store):
+    contents = {"good.pdf": b'[{"text": "a"}]', "bad.pdf": b"\xff", "empty.pdf": b"", "x.txt": b""}
+    files = [(path, content, NEW_YEAR) for path, content in contents.items()]
+    data_dir = write_tables(tmp_path, {"transcript_files": files})
+
+    readable = decode_pdf_transcripts(spark, data_dir, store.root)
+
+    assert rows_of(readable) == [("good.pdf", "a", 1, 0, 0, 0)]
+    corrupt = store.current().read("corrupt_files")
+    assert rows_of(corrupt, "doc_id", "content") == [("bad.pdf", b"\xff"), ("empty.pdf", b"")]

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from gradehouse import SnapshotStore, Warehouse
+from gradehouse.__main__ import main
 from gradehouse.analysis.rankings import gpa_report
 from gradehouse.analysis.transcripts import enrollment_listing, student_transcript
 from gradehouse.ingest import DOCUMENT_STATUS, ingest_folder
@@ -147,8 +148,17 @@ def test_ids_and_parameters_are_values_and_never_sql(target):
     assert student_transcript(warehouse, "' OR '1'='1").isEmpty()
 
 
-def test_running_again_changes_no_row_or_key(spark, folder, target):
-    ingest_folder(spark, folder, target.root)
+def test_the_command_line_runs_jobs_on_a_store(spark, target, tmp_path, capsys):
+    main(["transcript", target.root, "5026241003"])
+    assert "Matematika" in capsys.readouterr().out
+
+    main(["run", "gpa_report", target.root, "--output", str(tmp_path / "report")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")))[0] == (1, "1. Sari Utami: 3.12")
+
+
+def test_running_again_changes_no_row_or_key(folder, target):
+    main(["ingest", folder, target.root])
+    assert target.latest_version() == 2
     for name, table in Warehouse.from_snapshot(target.current()).tables().items():
         assert rows_of(table) == rows_of(target.snapshot(1).read(name))
 

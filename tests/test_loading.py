@@ -102,6 +102,17 @@ def test_a_crashed_load_resumes_where_it_stopped(spark, store, monkeypatch):
         ingest.load_by_quarter(store, empty, table(spark, "course_records", [*rows, record("b", 1)]))
 
 
+def test_repairing_grades_leaves_only_what_no_letter_explains(spark, awkward_dir, store):
+    stale = rows_of(audits.stale_grade_audit(spark, awkward_dir))
+
+    loading.repair_stale_grades(spark, awkward_dir, store.root)
+
+    unexplained = [row for row in stale if row[2] is None]
+    assert rows_of(audits.stale_grade_audit(spark, store.root)) == unexplained != stale
+    before, after = (Warehouse.read(spark, at).fact_enrollment for at in (awkward_dir, store.root))
+    assert rows_of(after.drop("grade_sk")) == rows_of(before.drop("grade_sk"))
+
+
 def test_one_bad_record_quarantines_its_whole_document(spark, tmp_path, store):
     rows = [record("bad", 1, credits=None), record("bad", 2), record("good", 1)]
     data_dir = write_tables(tmp_path, {"course_records": rows, "dim_grade": GRADE_BY_LETTER.values()})
