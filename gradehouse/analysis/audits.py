@@ -16,9 +16,10 @@ def stale_grades(warehouse: Warehouse) -> DataFrame:
     """
     credits, earned, points = map(F.col, schemas.MEASURES)
     expected_points = F.coalesce(F.col("grade_points") * credits, F.lit(0))
+    expected_earned = credits_earned(credits, F.col("is_passing"))
     stale = (
         warehouse.enrollments("grade", how="left")
-        .where((points != expected_points) | (earned != credits_earned(credits, F.col("is_passing"))))
+        .where((points != expected_points) | (earned != expected_earned))
         .withColumns({"stored_letter": F.col("grade_letter"), "expected_points": expected_points})
         .drop("grade_points", "is_passing")
     )
@@ -30,8 +31,8 @@ def stale_grades(warehouse: Warehouse) -> DataFrame:
     # Solving for the grade points makes this a lookup instead of a comparison with every grade.
     explains_measures = [
         F.col("grade_points") == F.try_divide(points, credits).try_cast(schemas.GRADE_POINTS),
-        F.col("grade_points") * credits == points,
-        credits_earned(credits, F.col("is_passing")) == earned,
+        expected_points == points,
+        expected_earned == earned,
     ]
     return stale.join(broadcast_if_small(unambiguous), explains_measures, "left").select(
         "enrollment_pk", "stored_letter", "implied_letter", *schemas.MEASURES, "expected_points"
@@ -47,7 +48,7 @@ def grade_repairs(warehouse: Warehouse) -> DataFrame:
 
 
 def credit_mismatches(warehouse: Warehouse) -> DataFrame:
-    """Courses whose current credits differ from those some of their enrollments were loaded with."""
+    """Courses whose credits differ from those that some of their enrollments were loaded with."""
     differs = F.col("credits_taken") != F.col("credits")
     # A course's matching enrollments, nearly all of them, collapse into one row before the shuffle.
     tallies = (

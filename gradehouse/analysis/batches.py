@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gradehouse.analysis.transcripts import enrollment_listing
 from gradehouse.operators.merge import last_written, net_enrollments, resolve_keys
 from gradehouse.operators.skew import lookup_table
-from gradehouse.operators.upsert import Upsert
+from gradehouse.operators.upsert import assign_keys
 from gradehouse.operators.validation import grade_records, loadable_records
 from gradehouse.schemas import ENROLLMENT_KEY, GRAIN, MEASURES, RECORD_KEY
 from gradehouse.warehouse import Warehouse
@@ -26,17 +26,12 @@ def resolve_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def enrollment_keys(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """A key for each enrollment in a batch: its ``stored_pk``, or else one above all stored keys."""
-    stored = warehouse.enrollments("term", "course", "student", how="left").select(
-        *ENROLLMENT_KEY,
-        F.col("enrollment_pk").alias("stored_pk"),
-        "enrollment_pk",
-        F.lit(False).alias("in_batch"),
+    """A key for each enrollment in a batch: its ``stored_pk``, or one above all stored keys."""
+    stored = warehouse.enrollments("term", "course", "student").select(
+        *ENROLLMENT_KEY, F.col("enrollment_pk").alias("stored_pk"), "enrollment_pk"
     )
-    staged = records.select(*ENROLLMENT_KEY, F.lit(True).alias("in_batch")).distinct()
-    upsert = Upsert(ENROLLMENT_KEY, "enrollment_pk", update=["in_batch"])
-    keyed = upsert.merge(stored, staged, keys_in_use=warehouse.fact_enrollment)
-    return keyed.where("in_batch").drop("in_batch")
+    staged = records.select(ENROLLMENT_KEY).distinct().join(stored, ENROLLMENT_KEY, "left")
+    return assign_keys(staged, "enrollment_pk", ENROLLMENT_KEY, in_use=warehouse.fact_enrollment)
 
 
 def change_feed(records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -111,7 +106,8 @@ def latest_transcript_findings(records: DataFrame, warehouse: Warehouse) -> Data
 
     students = warehouse.dim_student.join(latest, "student_id", "left_semi")
     enrollments = enrollment_listing(replace(warehouse, dim_student=students))
-    printed = side(grade_records(results, warehouse.dim_grade), "document", "scale_letter", "credits")
+    graded = grade_records(results, warehouse.dim_grade)
+    printed = side(graded, "document", "scale_letter", "credits")
     held = side(enrollments, "stored", "grade_letter", "credits_taken")
 
     document, stored = F.col("document"), F.col("stored")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.functions.measures import is_failure
 from gradehouse.operators.skew import lookup_table, spread_join
-from gradehouse.sources.scratch import materialize
+from gradehouse.sources.scratch import materialize, scratch_table
 from gradehouse.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ def courses_failed_together(warehouse: Warehouse, min_students: int = 3) -> Data
     The pairs of courses that a student took are never formed. Candidates come from failures alone,
     and each is then counted by looking up the students of its smaller course in the other.
     """
-    taken = materialize(
+    taken = scratch_table(
         warehouse.enrollments("grade")
         .dropna(subset=["student_sk", "course_sk"])
         .groupBy("student_sk", "course_sk")
@@ -71,7 +71,8 @@ def _candidate_pairs(failures: DataFrame, min_students: int) -> DataFrame:
     )
     sides = [prefixes.toDF("student_sk", side) for side in ("smaller", "larger")]
     pairs = spread_join(*sides, ["student_sk"]).where(F.col("smaller") < F.col("larger"))
-    return pairs.select("smaller.course_sk", "larger.course_sk").toDF("smaller", "larger").distinct()
+    keys = pairs.select("smaller.course_sk", "larger.course_sk")
+    return keys.toDF("smaller", "larger").distinct()
 
 
 def _count_shared(pairs: DataFrame, results: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def grade_cube(warehouse: Warehouse, letters: Sequence[str] = STANDARD_LETTERS)
         .groupBy(student, kind, year)
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
         .groupingSets(
-            [[student, kind, year], [student, kind], [student, year], [student]], student, kind, year
+            [[student, kind, year], [student, kind], [student, year], [student]],
+            *(student, kind, year),
         )
         .agg(F.grouping_id().alias("level"), *sums)
     )
@@ -60,7 +61,8 @@ def student_headcounts(records: DataFrame) -> DataFrame:
 
     def sketches(column: str) -> DataFrame:
         return records.groupBy(F.col(column).alias("name")).agg(
-            F.count("*").alias("n_rows"), F.hll_sketch_agg("student_id", SKETCH_BITS).alias("sketch")
+            F.count("*").alias("n_rows"),
+            F.hll_sketch_agg("student_id", SKETCH_BITS).alias("sketch"),
         )
 
     terms = sketches("term_name")
@@ -75,5 +77,6 @@ def student_headcounts(records: DataFrame) -> DataFrame:
         .unionByName(terms.withColumn("level", F.lit("term")))
         .unionByName(overall.withColumn("level", F.lit("all")))
     )
-    estimate = F.hll_sketch_estimate("sketch").alias("n_students")
+    # Until a sketch has been merged, its estimate depends on the order in which rows reached it.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("n_students")
     return levels.select("level", "name", "n_rows", estimate)

@@ -28,7 +28,7 @@ NEVER = "(?!)"
 
 
 def discover_layouts(documents: DataFrame, known: Layout = NRP_LAYOUT) -> DataFrame:
-    """Group the decoded documents in which ``known`` finds no record, and propose patterns for each.
+    """Group the documents in which ``known`` finds no record, and propose patterns for each group.
 
     Documents belong together if their headers have the same label, id length and separator, and
     their codes and terms the same separators. Each proposal is then tried on its own documents:
@@ -72,7 +72,8 @@ def _sketch(documents: DataFrame) -> DataFrame:
         return F.regexp_extract(text, pattern, group)
 
     def row_shape(cells: Column) -> Column:
-        code, history = (clean_cell(F.get(cells, COURSE_CELLS.index(name))) for name in ("course_id", "history"))
+        code = clean_cell(F.get(cells, COURSE_CELLS.index("course_id")))
+        history = clean_cell(F.get(cells, COURSE_CELLS.index("history")))
         return F.struct(
             part(code, ANY_CODE, 2).alias("code_separator"),
             part(history, ANY_TERM, 2).alias("term_separator"),

@@ -32,7 +32,7 @@ def student_standings(warehouse: Warehouse) -> DataFrame:
 
 
 def credit_progress(warehouse: Warehouse) -> DataFrame:
-    """Every student's credits by course type, and the courses they failed and have not yet passed."""
+    """Every student's credits by course type, and the failed courses they have yet to pass."""
     courses = (
         warehouse.enrollments("grade", how="left")
         .groupBy("student_sk", "course_sk")

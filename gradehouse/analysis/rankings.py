@@ -92,7 +92,7 @@ def gpa_under_scales(warehouse: Warehouse, scales: DataFrame) -> DataFrame:
 
 
 def best_attempt_gpa(warehouse: Warehouse) -> DataFrame:
-    """Beside the standard GPA, one that counts each course once by its best attempt, even a fail."""
+    """The standard GPA, and one that counts each course once by its best attempt, even a fail."""
     attempt = F.struct("grade_points", "credits_taken", "weighted_points")
     courses = (
         warehouse.enrollments("grade")

@@ -1,6 +1,5 @@
 """How a transcript prints its header, course codes and terms."""
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -91,26 +90,6 @@ class Layout:
         return joined("(?:", self.term, ")(?:/([A-Za-z]+))?")
 
 
-def layout_named_by(name: Column, layouts: Mapping[str, Layout]) -> Layout:
-    """A layout whose patterns are, row by row, those of the layout that ``name`` names."""
-
-    def chosen(pattern: Callable[[Layout], Text]) -> Column:
-        return F.coalesce(*(F.when(name == key, pattern(each)) for key, each in layouts.items()))
-
-    return Layout(
-        header=chosen(lambda layout: layout.header),
-        name_end=chosen(lambda layout: layout.name_end),
-        course_code=chosen(lambda layout: layout.course_code),
-        term=chosen(lambda layout: layout.term),
-        semester_codes=(
-            chosen(lambda layout: layout.semester_codes[0]),
-            chosen(lambda layout: layout.semester_codes[1]),
-        ),
-        credit_total=chosen(lambda layout: layout.credit_total),
-        entry_digits=chosen(lambda layout: layout.entry_digits),
-    )
-
-
 def _unicode(pattern: Text) -> Column:
     return joined("(?U)", pattern)
 

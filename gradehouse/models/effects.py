@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.operators.skew import lookup_table, measured_lookup_table
-from gradehouse.sources.scratch import materialize_measuring
+from gradehouse.sources.scratch import scratch_table
 from gradehouse.warehouse import Warehouse
 
 MAX_SOLVER_STEPS = 500
@@ -49,28 +49,32 @@ def solve_effects(results: DataFrame, penalty: float, tolerance: float) -> Effec
 
     Student effects follow directly from course effects, which leaves one linear system over the
     courses. It is solved by preconditioned conjugate gradients, in the form that needs one
-    reduction per step (Chronopoulos and Gear, 1989). The system's diagonal exceeds the rest of its
-    row by at least ``penalty``, so no effect is off by more than the largest residual over that.
+    reduction per step (Chronopoulos and Gear, 1989). In each row the system's diagonal exceeds the
+    rest by a ``margin``, so no effect is off by more than the largest residual over its margin.
     """
     results, mean = _centered(results)
-    students = _best_effects(results, "student", penalty)
-    state = _best_effects(results, "course", penalty, given=students).select(
-        "course_sk",
-        "course_results",
-        F.col("course_effect").alias("step"),
-        *(F.lit(0.0).alias(name) for name in ("course_effect", "direction", "direction_image")),
-    )
     # The step is the residual divided by the diagonal; an image is a product with the system.
     step, diagonal = F.col("step"), F.col("course_results") + penalty
+    residual = F.sum(F.col("excess") - F.col("student_effect"))
+    state = lookup_table(
+        results.join(_best_effects(results, "student", penalty), "student_sk")
+        .groupBy("course_sk")
+        .agg(
+            F.count("*").alias("course_results"),
+            (penalty + F.sum(penalty / (F.col("student_results") + penalty))).alias("margin"),
+            (residual / (F.count("*") + penalty)).alias("step"),
+            *(F.lit(0.0).alias(name) for name in ("course_effect", "direction", "direction_image")),
+        )
+    )
     last_energy = last_stride = float("inf")
     for _ in range(MAX_SOLVER_STEPS):
         state, sums = measured_lookup_table(
             _with_step_image(results, state, penalty),
             energy=F.sum(diagonal * step * step),
             curvature=F.sum(F.col("step_image") * step),
-            worst_residual=F.coalesce(F.max(F.abs(diagonal * step)), F.lit(0.0)),
+            error_bound=F.coalesce(F.max(F.abs(diagonal * step) / F.col("margin")), F.lit(0.0)),
         )
-        if sums["worst_residual"] <= tolerance * penalty:
+        if sums["error_bound"] <= tolerance:
             courses = state.select("course_sk", "course_results", "course_effect")
             students = _best_effects(results, "student", penalty, given=courses)
             return Effects(mean, results, students, courses)
@@ -119,8 +123,9 @@ def difficulty_adjusted_grades(
 
 def _centered(results: DataFrame) -> tuple[DataFrame, float | None]:
     """The results stored for repeated reading, each with its ``excess`` over their mean."""
-    stored, measured = materialize_measuring(results, mean=F.avg("points"))
-    return stored.withColumn("excess", F.col("points") - measured["mean"]), measured["mean"]
+    stored = scratch_table(results)
+    mean = stored.agg(F.avg("points")).first()[0]
+    return stored.withColumn("excess", F.col("points") - mean), mean
 
 
 def _best_effects(
@@ -140,7 +145,7 @@ def _best_effects(
 
 
 def _with_step_image(results: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
-    """Multiply ``step`` by the system: its diagonal part, less its echo in the students' effects."""
+    """Multiply ``step`` by the system: its diagonal part, less its echo in student effects."""
     echoes = (
         results.join(state, "course_sk")
         .groupBy("student_sk")

@@ -22,11 +22,13 @@ def predict_grade_points(warehouse: Warehouse, year: int) -> DataFrame:
     """
     effects, upcoming = _fit_before(warehouse, year)
     points = F.col("grade_points").cast("double")
-    lowest, middle, highest = warehouse.dim_grade.agg(F.min(points), F.avg(points), F.max(points)).first()
+    scale = warehouse.dim_grade.agg(F.min(points), F.avg(points), F.max(points))
+    lowest, middle, highest = scale.first()
     expected = _advantage() + (middle if effects.mean is None else effects.mean)
     predicted = F.least(F.greatest(expected, F.lit(lowest)), F.lit(highest))
     return upcoming.select(
-        "enrollment_pk", "student_id", "course_id", "grade_points", predicted.alias("predicted_points")
+        *("enrollment_pk", "student_id", "course_id", "grade_points"),
+        predicted.alias("predicted_points"),
     )
 
 

@@ -37,8 +37,9 @@ def fit_logit(examples: DataFrame, features: Sequence[str], outcome: str) -> Log
     run over a table whose size is bounded by the features' ranges.
     """
     rounded = F.array(*(F.round(F.col(name).cast("double"), 2) for name in features))
+    label = F.col(outcome).cast("double")
     counted, totals = materialize_measuring(
-        examples.groupBy(rounded.alias("values"), F.col(outcome).cast("double").alias("label")).count(),
+        examples.groupBy(rounded.alias("values"), label.alias("label")).count(),
         n_true=F.coalesce(F.sum(F.col("count") * F.col("label")), F.lit(0.0)),
         n_all=F.coalesce(F.sum("count"), F.lit(0)),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.operators.skew import lookup_table, measured_lookup_table
-from gradehouse.sources.scratch import materialize
+from gradehouse.sources.scratch import scratch_table
 from gradehouse.warehouse import Warehouse
 
 # Evidence is added up in whole multiples of this, so sums do not depend on the order of adding.
@@ -21,9 +21,9 @@ def infer_study_programs(warehouse: Warehouse) -> DataFrame:
     # All students also take one nameless course, through which every program is a candidate.
     courses = F.explode(F.array("course_sk", F.lit(None))).alias("course_sk")
     taken = warehouse.fact_enrollment.dropna(subset=["course_sk"]).select("student_sk", courses)
-    taken = materialize(
-        warehouse.describe(taken.distinct(), "student").select(*taken.columns, "study_program")
-    )
+    taken = warehouse.describe(taken.distinct(), "student").select(*taken.columns, "study_program")
+    # With a student's courses side by side, their evidence is added up before it shuffles.
+    taken = scratch_table(taken.hint("rebalance", "student_sk").sortWithinPartitions("student_sk"))
     counts = lookup_table(
         taken.dropna(subset=["study_program"])
         .groupBy(F.col("course_sk").alias("course"), F.col("study_program").alias("program"))
@@ -46,7 +46,7 @@ def infer_study_programs(warehouse: Warehouse) -> DataFrame:
         .groupBy("student_sk", "program")
         .agg(F.sum((evidence / RESOLUTION).cast("long")).alias("score"))
     )
-    best = F.max(F.when(F.col("score").isNotNull(), F.struct("score", "program")))
+    best = F.min(F.when(F.col("score").isNotNull(), F.struct(-F.col("score"), "program")))
     predicted = scores.groupBy("student_sk").agg(best["program"].alias("predicted_program"))
     return warehouse.describe(predicted, "student").select(
         "student_id", "study_program", "predicted_program"

@@ -4,13 +4,14 @@ Documents are rows of ``doc_id``, ``pages`` and ``error``. One with any error, e
 skipped throughout. Everything here but ``reconcile_declared_credits`` also works on a stream.
 """
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse import schemas
-from gradehouse.functions.layout import NRP_LAYOUT, Layout, layout_named_by
+from gradehouse.functions.layout import NRP_LAYOUT, Layout
 from gradehouse.functions.terms import term_label
 from gradehouse.functions.text import clean_cell, clean_cells
 
@@ -83,13 +84,12 @@ def extract_records(
 
 
 def extract_mixed_layouts(documents: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """In one pass, read each document in the first layout whose header it has.
-
-    The records carry that layout's name in ``layout``.
-    """
-    fits = (F.when(each.student_id(full_text()).isNotNull(), name) for name, each in layouts.items())
-    labelled = evaluate_once(documents, layout=F.coalesce(*fits))
-    return extract_records(labelled, layout_named_by(F.col("layout"), layouts), carry=["layout"])
+    """Read each document in the first layout whose header it has, and name that ``layout``."""
+    parts = []
+    for name, layout in layouts.items():
+        parts.append(extract_records(documents, layout).withColumn("layout", F.lit(name)))
+        documents = documents.where(layout.student_id(full_text()).isNull())
+    return functools.reduce(DataFrame.union, parts)
 
 
 def dropped_rows(documents: DataFrame, layout: Layout = NRP_LAYOUT) -> DataFrame:

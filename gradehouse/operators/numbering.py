@@ -13,7 +13,9 @@ from gradehouse.sources.scratch import materialize
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "position"
+) -> DataFrame:
     """Number all rows from 1 by ``order``, which should leave no ties.
 
     The rows are sorted into ranges and stored, each with its place in its range. A row's number is
@@ -52,5 +54,6 @@ def number_within(
 
     through = number_rows(crowded, [*groups, *order], name)
     starts = lookup_table(through.groupBy(*groups).agg(F.min(name).alias("_start")))
-    restarted = through.join(starts, list(groups)).withColumn(name, F.col(name) - F.col("_start") + 1)
+    from_start = F.col(name) - F.col("_start") + 1
+    restarted = through.join(starts, list(groups)).withColumn(name, from_start)
     return numbered.unionByName(restarted.drop("_start")).select(*rows.columns, name)

@@ -51,7 +51,9 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     The total sums numbers, the lengths of texts, or the true values of a flag.
     """
     # One narrow aggregate per column is several times faster than many distinct counts in one.
-    tallies = [_tally(name, table, column) for name, table in tables.items() for column in table.schema]
+    tallies = [
+        _tally(name, table, column) for name, table in tables.items() for column in table.schema
+    ]
     names = [(name, column) for name, table in tables.items() for column in table.columns]
     even_if_empty = local_table(tallies[0].sparkSession, names, _COLUMN_NAMES)
     figures = ["n_rows", "n_nulls", "n_distinct", "total"]

@@ -56,8 +56,12 @@ def measured_lookup_table(rows: DataFrame, **figures: Column) -> tuple[DataFrame
     stored, measured = materialize_measuring(
         rows, n_rows=F.count("*"), n_bytes=F.coalesce(F.sum(width), F.lit(0)), **figures
     )
-    is_small = measured["n_bytes"] <= MAX_BROADCAST_VALUE_BYTES
-    return (F.broadcast(stored) if is_small else stored), measured
+    return (F.broadcast(stored) if fits_broadcast(measured["n_bytes"]) else stored), measured
+
+
+def fits_broadcast(n_bytes: int) -> bool:
+    """Whether a table whose values were measured at this size may be broadcast."""
+    return n_bytes <= MAX_BROADCAST_VALUE_BYTES
 
 
 def split_crowded(

@@ -6,20 +6,34 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.functions.logic import all_of, any_of
-from gradehouse.operators.skew import lookup_table
-from gradehouse.sources.scratch import scratch_table
+from gradehouse.functions.logic import any_of
+from gradehouse.operators.skew import fits_broadcast, measured_lookup_table
+from gradehouse.sources.scratch import materialize_measuring
 from gradehouse.sources.snapshots import Draft, source_file
 
-# Rows are dealt into this many lanes by a hash of their natural key. Each lane hands out its own
-# residue class of surrogate keys, so lanes need no coordination.
-LANES = 1 << 16
+# New rows are dealt into this many lanes, each with its own residue class of surrogate keys.
+KEY_LANES = 1 << 16
 
 # A table with no more files than this is rewritten whole, which is quicker than choosing files.
 SMALL_TABLE_FILES_SETTING = "spark.gradehouse.smallTableFiles"
 DEFAULT_SMALL_TABLE_FILES = 64
 
 
+def assign_keys(
+    rows: DataFrame, surrogate_key: str, natural_key: Sequence[str], in_use: DataFrame
+) -> DataFrame:
+    """Fill each null ``surrogate_key`` with a distinct key above all those in ``in_use``.
+
+    A hash of the natural key picks a row's lane, and lanes count without coordinating, so keys have
+    gaps. They depend on the rows alone: a recomputed task or a repeated run gives the same ones.
+    """
+    highest = in_use.agg(F.greatest(F.max(surrogate_key), F.lit(0))).scalar()
+    lane = F.pmod(F.xxhash64(*natural_key), KEY_LANES)
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key)).cast("long") - 1
+    new_key = highest + 1 + lane + turn * KEY_LANES
+    return rows.withColumn(surrogate_key, F.coalesce(surrogate_key, new_key))
+
+
 @dataclass(frozen=True)
 class Upsert:
     """How incoming rows, one per non-null natural key, are merged into a stored table.
@@ -35,77 +49,70 @@ class Upsert:
         update_where: Columns that it takes only if it meets their condition.
     """
 
-    natural_key: Sequence[str]
+    natural_key: list[str]
     surrogate_key: str
     update: Sequence[str] = ()
     update_where: Mapping[str, Column] = field(default_factory=dict)
 
-    def merge(
-        self, stored: DataFrame, incoming: DataFrame, keys_in_use: DataFrame | None = None
-    ) -> DataFrame:
-        """The merged rows, with new keys above those in ``keys_in_use``, by default ``stored``.
+    def write(self, draft: Draft, name: str, incoming: DataFrame, initial: DataFrame) -> DataFrame:
+        """Merge into a table of a draft, or into ``initial`` if it has none yet; return the result.
 
-        This is one shuffle and one sort, evenly spread because natural keys are unique. New keys
-        depend on the rows alone, so a recomputed task or a repeated run hands out the same ones.
+        Most of a delivery repeats what is stored, so the rows that really change are found first.
+        The other stored rows are merely copied, and of a large table not even that.
         """
-        is_incoming = F.col("_incoming")
-        natural_key = [F.col(name) for name in self.natural_key]
-        # Incomplete natural keys may repeat, and never have a partner, so they can go anywhere.
-        scatter = F.when(any_of(map(F.isnull, natural_key)), F.xxhash64(self.surrogate_key))
-        rows = (
-            stored.withColumn("_incoming", F.lit(False))
-            .unionByName(incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
-            .withColumn("_lane", F.pmod(scatter.otherwise(F.xxhash64(*natural_key)), LANES))
-        )
-
-        # In this order a stored row is directly followed by its partner.
-        lane = Window.partitionBy("_lane").orderBy(*natural_key, is_incoming)
-        has_partner = all_of(F.lead(part).over(lane) == part for part in natural_key)
-        is_partner = all_of(F.lag(part).over(lane) == part for part in natural_key)
+        if name in draft.tables and len(draft.files(name)) > _small_table_files(draft):
+            return self._rewrite_files(draft, name, incoming)
+        stored = draft.read(name) if name in draft.tables else initial
+        changed, outdated = self._changes(stored, incoming, in_use=stored)
+        return draft.write(name, self._apply(stored, changed, outdated))
+
+    def _rewrite_files(self, draft: Draft, name: str, incoming: DataFrame) -> DataFrame:
+        """Rewrite only the files in which a row changes. A small batch shuffles no other row."""
+        stored = draft.read(name)
+        partners = stored.withColumn("_file", source_file())
+        incoming, measured = measured_lookup_table(incoming)
+        if fits_broadcast(measured["n_bytes"]):
+            partners = partners.join(incoming, self.natural_key, "left_semi")
+        changed, outdated = self._changes(partners, incoming, in_use=stored)
+        files = [file for (file,) in changed.select("_file").dropna().distinct().collect()]
+        rewritten = self._apply(draft.read_files(name, files), changed, outdated)
+        draft.replace_files(name, files, rewritten)
+        return draft.read(name)
 
-        in_use = stored if keys_in_use is None else keys_in_use
-        highest = in_use.agg(F.greatest(F.max(self.surrogate_key), F.lit(0))).scalar()
-        so_far = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        new_key = highest + 1 + F.col("_lane") + (F.count_if(is_incoming).over(so_far) - 1) * LANES
+    def _changes(
+        self, stored: DataFrame, incoming: DataFrame, in_use: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The added and altered rows in their new state, and the keys of the altered ones."""
+        offered = [name for name in incoming.columns if name not in self.natural_key]
+        is_new = F.col(self.surrogate_key).isNull()
         merged = {
-            name: F.when(has_partner & allowed, F.lead(name).over(lane)).otherwise(F.col(name))
-            for name, allowed in self._conditions().items()
+            name: F.when(
+                is_new | self.update_where.get(name, name in self.update), F.col("_offer")[name]
+            ).otherwise(F.col(name))
+            for name in offered
         }
-        merged[self.surrogate_key] = F.coalesce(self.surrogate_key, new_key)
-        merged["_absorbed"] = is_partner.eqNullSafe(True)
-        return rows.withColumns(merged).where(~F.col("_absorbed")).select(stored.columns)
-
-    def write(self, draft: Draft, name: str, incoming: DataFrame, initial: DataFrame) -> DataFrame:
-        """Merge into a table of a draft, or into ``initial`` if it has none yet; return the result.
+        differs = any_of(~value.eqNullSafe(F.col(name)) for name, value in merged.items())
+        changed = (
+            incoming.select(*self.natural_key, F.struct(*offered).alias("_offer"))
+            .join(stored, self.natural_key, "left")
+            .where(is_new | differs)
+            .withColumns({**merged, "_altered": ~is_new})
+            .drop("_offer")
+        )
+        changed, counted = materialize_measuring(
+            assign_keys(changed, self.surrogate_key, self.natural_key, in_use),
+            n_altered=F.count_if("_altered"),
+        )
+        keys = changed.where("_altered").select(self.surrogate_key)
+        return changed, F.broadcast(keys) if fits_broadcast(8 * counted["n_altered"]) else keys
 
-        Of a large table only the files in which a row really changes are rewritten. A small batch
-        then costs one scan of the table, and neither a shuffle nor a copy of it.
-        """
-        if name not in draft.tables:
-            return draft.write(name, self.merge(initial, incoming))
-        stored, spark = draft.read(name), draft.store.spark
-        small = int(spark.conf.get(SMALL_TABLE_FILES_SETTING, str(DEFAULT_SMALL_TABLE_FILES)))
-        if len(draft.files(name)) <= small:
-            return draft.write(name, self.merge(stored, incoming))
-
-        incoming = scratch_table(incoming)
-        partners = lookup_table(self._partners(stored, incoming))
-        changing = partners.where("_changes").select("_file").distinct()
-        files = [file for (file,) in changing.collect()]
-        news = incoming.join(partners.where(~F.col("_changes")), [*self.natural_key], "left_anti")
-        draft.replace_files(name, files, self.merge(draft.read_files(name, files), news, stored))
-        return draft.read(name)
+    def _apply(self, stored: DataFrame, changed: DataFrame, outdated: DataFrame) -> DataFrame:
+        kept = stored.join(outdated, self.surrogate_key, "left_anti")
+        # Sorted files compress better, and let a search for one key skip most of their pages.
+        rows = changed.select(stored.columns).unionByName(kept)
+        return rows.sortWithinPartitions(self.natural_key)
 
-    def _conditions(self) -> dict[str, Column]:
-        return {**dict.fromkeys(self.update, F.lit(True)), **self.update_where}
 
-    def _partners(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The stored rows that have a partner, with their file and whether they would change."""
-        conditions = self._conditions()
-        offered = incoming.select(*self.natural_key, F.struct(*conditions).alias("_new"))
-        changes = any_of(
-            allowed.eqNullSafe(True) & ~F.col(name).eqNullSafe(F.col("_new")[name])
-            for name, allowed in conditions.items()
-        )
-        paired = stored.withColumn("_file", source_file()).join(offered, [*self.natural_key])
-        return paired.select(*self.natural_key, "_file", changes.alias("_changes"))
+def _small_table_files(draft: Draft) -> int:
+    settings = draft.store.spark.conf
+    return int(settings.get(SMALL_TABLE_FILES_SETTING, str(DEFAULT_SMALL_TABLE_FILES)))

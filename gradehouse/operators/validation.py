@@ -13,6 +13,9 @@ from gradehouse.functions.measures import credits_earned, weighted_points
 from gradehouse.functions.text import fold, is_longer
 from gradehouse.operators.skew import broadcast_if_small, lookup_table
 
+# No grade is worth ten points, so weighted points cannot overflow with this many credits or fewer.
+SAFE_CREDITS = 100
+
 
 def grade_records(records: DataFrame, dim_grade: DataFrame) -> DataFrame:
     """Look up each record's letter, ignoring case and accents, and compute its measures.
@@ -53,7 +56,9 @@ def document_verdicts(graded: DataFrame) -> DataFrame:
 def rejected_documents(graded: DataFrame) -> DataFrame:
     """The documents that cannot be loaded, with a flag per fault. Only faulty records shuffle."""
     flags = [F.bool_or(test).alias(name) for name, test in _faults().items()]
-    return graded.where(_is_faulty()).groupBy("doc_id").agg(*flags)
+    # This test needs no grade, so it runs first and spares nearly all records the lookup.
+    is_suspect = any_of({**_faults(), "points_overflow": F.col("credits") > SAFE_CREDITS}.values())
+    return graded.where(is_suspect & _is_faulty()).groupBy("doc_id").agg(*flags)
 
 
 def accepted_records(graded: DataFrame, rejected: DataFrame) -> DataFrame:

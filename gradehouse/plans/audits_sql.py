@@ -27,7 +27,8 @@ _WITH_BACKFILL = {
 
 def _is_orphan(dimension: str) -> str:
     key, table = f"{dimension}_sk", _WITH_BACKFILL.get(f"dim_{dimension}", f"dim_{dimension}")
-    return f"({key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL))"
+    known = f"SELECT {key} FROM {table} WHERE {key} IS NOT NULL"
+    return f"({key} IS NOT NULL AND {key} NOT IN ({known}))"
 
 
 def _violations() -> list[str]:
@@ -36,7 +37,8 @@ def _violations() -> list[str]:
         columns = names.split()
         unique = [columns[0], "grain" if table == "fact_enrollment" else columns[1]]
         counts += [(table, "not_null", name, f"count(*) - count({name})") for name in columns]
-        counts += [(table, "unique", key, f"count({key}) - count(DISTINCT {key})") for key in unique]
+        for key in unique:
+            counts.append((table, "unique", key, f"count({key}) - count(DISTINCT {key})"))
         for name, most in _LENGTHS.get(table, {}).items():
             counts.append((table, "length", name, f"count(*) FILTER (length({name}) > {most})"))
     for name in _DIMENSIONS:
@@ -83,7 +85,8 @@ CREDIT_MISMATCH_AUDIT = """
     SELECT course_id, credits, count(*) AS n_enrollments,
            count(*) FILTER (credits_taken <> credits) AS n_mismatched,
            count(DISTINCT student_sk) FILTER (credits_taken <> credits) AS n_students,
-           list_sort(list(DISTINCT credits_taken) FILTER (credits_taken <> credits)) AS other_credits
+           list_sort(list(DISTINCT credits_taken) FILTER (credits_taken <> credits))
+               AS other_credits
     FROM fact_enrollment JOIN dim_course USING (course_sk)
     GROUP BY course_id, credits HAVING n_mismatched > 0
 """
@@ -131,7 +134,7 @@ UNKNOWN_GRADE_REPORT = f"""
 COURSE_ATTRIBUTE_HISTORY = """
     WITH placed AS (
         SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY doc_id, row_no) AS place,
-               row_number() OVER (PARTITION BY course_id, course_name, credits ORDER BY doc_id, row_no)
+               rank() OVER (PARTITION BY course_id, course_name, credits ORDER BY doc_id, row_no)
                    AS place_among_equals
         FROM (SELECT DISTINCT * FROM course_records)
     ), runs AS (
@@ -168,7 +171,8 @@ SUPERSEDED_DOCUMENTS = """
     SELECT doc_id, count(*) AS n_enrollments, count(*) FILTER (doc_id = earliest) AS n_first,
            count(*) FILTER (doc_id = latest) AS n_last, n_last = 0 AS superseded
     FROM (
-        SELECT doc_id, min(doc_id) OVER enrollment AS earliest, max(doc_id) OVER enrollment AS latest
+        SELECT doc_id, min(doc_id) OVER enrollment AS earliest,
+               max(doc_id) OVER enrollment AS latest
         FROM (SELECT DISTINCT doc_id, student_id, course_id, term_name FROM course_records)
         WINDOW enrollment AS (PARTITION BY student_id, course_id, term_name)
     )

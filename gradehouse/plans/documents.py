@@ -75,11 +75,13 @@ def extract_records_custom_layout(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def extract_records_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The course records of a delivery that mixes both layouts, with the layout each was read in."""
+    """The course records of a delivery that mixes both layouts, each with its layout's name."""
     return extraction.extract_mixed_layouts(_documents(spark, data_dir), LAYOUTS)
 
 
-def dropped_course_rows(spark: SparkSession, data_dir: str, layout: Layout = NRP_LAYOUT) -> DataFrame:
+def dropped_course_rows(
+    spark: SparkSession, data_dir: str, layout: Layout = NRP_LAYOUT
+) -> DataFrame:
     """The table rows that extraction drops, and why."""
     return extraction.dropped_rows(_documents(spark, data_dir), layout)
 

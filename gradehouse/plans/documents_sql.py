@@ -13,7 +13,7 @@ TEXT = "coalesce(array_to_string([coalesce(page.text, '') FOR page IN pages], ''
 
 DECODED_FILES = """
     SELECT file_path AS doc_id, received_at,
-           try(from_json(decode(content), '[{"text": "VARCHAR", "tables": [[["VARCHAR"]]]}]')) AS pages,
+           try(from_json(decode(content), '[{"text": "TEXT", "tables": [[["TEXT"]]]}]')) AS pages,
            if(pages IS NULL, 'unreadable', NULL) AS error
     FROM transcript_files
     WHERE NOT contains(file_path, '/') AND ends_with(file_path, '.pdf')
@@ -134,7 +134,9 @@ LISTED_ATTEMPTS = f"""
     SELECT doc_id, row_no, place::INT AS attempt_no, len(attempts)::INT AS n_attempts, student_id,
            course_id, {_term_name("attempt[1:4]", "attempt[6:7] = 'Gs'")} AS term_name,
            nullif(attempt[9:], '') AS attempt_grade, grade_letter
-    FROM (SELECT *, unnest(attempts) AS attempt, generate_subscripts(attempts, 1) AS place FROM listed)
+    FROM (
+        SELECT *, unnest(attempts) AS attempt, generate_subscripts(attempts, 1) AS place FROM listed
+    )
 """
 
 RECONCILE_DECLARED_CREDITS = f"""

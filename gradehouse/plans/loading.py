@@ -70,7 +70,7 @@ def resolve_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_invalid_documents(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Split the staged records into ``loadable`` and ``quarantine``, with a verdict per document."""
+    """Give each document a verdict, and store its records as ``loadable`` or in ``quarantine``."""
     records = _records(spark, data_dir)
     graded = grade_records(records, read_table(spark, data_dir, "dim_grade"))
     draft = open_store(spark, target).draft()

@@ -1,6 +1,6 @@
 """The results of the loading jobs, stated in DuckDB SQL.
 
-Which key a new row gets is free, so the statements ending in ``_WITHOUT_KEYS`` leave that column out.
+Which key a new row gets is free, so the statements ending in ``_WITHOUT_KEYS`` leave it out.
 """
 
 from gradehouse.plans.audits_sql import STALE_GRADE_AUDIT
@@ -26,7 +26,9 @@ def _net_effect(writes: str, order: str = "doc_id, row_no", grade_from: str = "f
 
     return f"""
         writes AS MATERIALIZED ({writes}),
-        students AS (SELECT student_id, {last("student_name", "entry_year")} FROM writes GROUP BY 1),
+        students AS (
+            SELECT student_id, {last("student_name", "entry_year")} FROM writes GROUP BY 1
+        ),
         courses AS (SELECT course_id, {last("course_name", "credits")} FROM writes GROUP BY 1),
         results AS (
             SELECT {ENROLLMENT}, {grade_from}(scale_letter ORDER BY {order}) AS grade_letter,
@@ -82,7 +84,8 @@ REPAIR_STALE_GRADES = f"""
 """
 
 LOAD_CHANGE_FEED = f"""
-    SELECT {ENROLLMENT}, if(enrollment_pk IS NULL, 'insert', 'update') AS change, loaded.grade_letter,
+    SELECT {ENROLLMENT}, if(enrollment_pk IS NULL, 'insert', 'update') AS change,
+           loaded.grade_letter,
            held.credits_taken AS old_credits_taken, held.credits_earned AS old_credits_earned,
            held.weighted_points AS old_weighted_points,
            loaded.credits_taken, loaded.credits_earned, loaded.weighted_points
@@ -93,7 +96,8 @@ LOAD_CHANGE_FEED = f"""
 """
 
 RESOLVE_RECORDS = f"""
-    SELECT DISTINCT doc_id, row_no, student_sk, course_sk, term_sk, grade_sk, points AS grade_points,
+    SELECT DISTINCT doc_id, row_no, student_sk, course_sk, term_sk, grade_sk,
+           points AS grade_points,
            passes AS is_passing, credits_earned, weighted_points
     FROM ({graded("course_records")})
     LEFT JOIN dim_student USING (student_id) LEFT JOIN dim_course USING (course_id)

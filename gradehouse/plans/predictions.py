@@ -1,4 +1,4 @@
-"""Jobs that fit a model on the warehouse. Those that predict a year learn only from earlier ones."""
+"""Jobs that fit a model on the warehouse. A year is predicted from earlier ones only."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,9 @@ def difficulty_adjusted_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.difficulty_adjusted_grades(Warehouse.read(spark, data_dir))
 
 
-def predict_grade_points(spark: SparkSession, data_dir: str, year: int = PREDICTED_YEAR) -> DataFrame:
+def predict_grade_points(
+    spark: SparkSession, data_dir: str, year: int = PREDICTED_YEAR
+) -> DataFrame:
     """The grade points expected for each enrollment from ``year`` on."""
     return grades.predict_grade_points(Warehouse.read(spark, data_dir), year)
 

@@ -24,7 +24,8 @@ PUBLISH_WAREHOUSE_SNAPSHOT = "UNION ALL".join(
 )
 
 PUBLISH_WAREHOUSE_TO_DATABASE = f"""
-    SELECT enrollment_pk, student_id, student_name, study_program, course_id, course_name, term_name,
+    SELECT enrollment_pk, student_id, student_name, study_program,
+           course_id, course_name, term_name,
            grade_letter, credits_taken, credits_earned, weighted_points
     FROM {OUTER_STAR}
 """
@@ -35,5 +36,6 @@ QUERY_WAREHOUSE_WITH_PARAMETERS = f"""
 """
 
 EXPORT_TRANSCRIPTS = f"""
-    SELECT entry_year, lines.* FROM ({transcripts_of(STAR)}) lines JOIN dim_student USING (student_id)
+    SELECT entry_year, lines.*
+    FROM ({transcripts_of(STAR)}) lines JOIN dim_student USING (student_id)
 """

@@ -71,7 +71,8 @@ GPA_RANK_MOVEMENT = f"""
            earlier.position AS old_position, later.position AS new_position,
            old_position - new_position AS places_gained
     FROM ({GPA_RANKING}) earlier
-    FULL JOIN ({ranking_of(f"({merged_facts(accepted('course_records'))})")}) later USING (student_id)
+    FULL JOIN ({ranking_of(f"({merged_facts(accepted('course_records'))})")}) later
+    USING (student_id)
 """
 
 GPA_UNDER_OTHER_SCALES = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.analysis.transcripts import enrollment_listing
 from gradehouse.ingest import STAGED_RECORDS
+from gradehouse.sources.decoders import Decoder, decode_json
 from gradehouse.sources.folders import packed_transcripts
 from gradehouse.sources.snapshots import open_store
 from gradehouse.sources.tables import read_table, stream_table
@@ -14,11 +15,13 @@ from gradehouse.streaming import documents, requests, results
 from gradehouse.warehouse import Warehouse
 
 
-def stream_stage_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_stage_files(
+    spark: SparkSession, data_dir: str, target: str | None = None, decoder: Decoder = decode_json
+) -> DataFrame:
     """Decode arriving files into a staging table of course records, and return that table."""
     store = open_store(spark, target)
     files = packed_transcripts(stream_table(spark, data_dir, "transcript_files"))
-    documents.stage_files(files, store).awaitTermination()
+    documents.stage_files(files, store, decoder=decoder).awaitTermination()
     return store.current().read(STAGED_RECORDS)
 
 
@@ -40,7 +43,9 @@ def stream_student_gpa(spark: SparkSession, data_dir: str, target: str | None =
     return store.current().read(documents.STUDENT_GPA)
 
 
-def stream_ingest_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_ingest_monitor(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Count arriving transcripts by day and outcome, so a broken source or new layout shows."""
     store, dim_grade = open_store(spark, target), read_table(spark, data_dir, "dim_grade")
     arriving = stream_table(spark, data_dir, "source_documents")

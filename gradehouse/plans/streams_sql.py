@@ -63,6 +63,7 @@ STREAM_OUTDATED_REQUESTS = """
            count(*) AS n_records
     FROM (SELECT DISTINCT * FROM transcript_requests)
     JOIN (SELECT DISTINCT * FROM course_records) records USING (student_id)
-    WHERE records.received_at > requested_at AND records.received_at <= requested_at + INTERVAL 720 HOUR
+    WHERE records.received_at > requested_at
+      AND records.received_at <= requested_at + INTERVAL 720 HOUR
     GROUP BY request_id, doc_id, student_id, requested_at
 """

@@ -29,7 +29,8 @@ LOW_GPA_STREAKS = f"""
         SELECT *, number - row_number() OVER (PARTITION BY student_id ORDER BY number) AS streak
         FROM terms WHERE credits_taken > 0 AND weighted_points < 2 * credits_taken
     )
-    SELECT student_id, min(academic_year) AS first_year, arg_min(semester, number) AS first_semester,
+    SELECT student_id,
+           min(academic_year) AS first_year, arg_min(semester, number) AS first_semester,
            max(academic_year) AS last_year, arg_max(semester, number) AS last_semester,
            count(*)::INT AS n_terms, {GPA} AS average
     FROM low GROUP BY student_id, streak HAVING count(*) >= 2
@@ -47,7 +48,8 @@ CREDIT_PROGRESS = """
         FROM dim_student LEFT JOIN fact_enrollment f USING (student_sk)
         LEFT JOIN dim_course USING (course_sk) GROUP BY ALL
     )
-    SELECT * EXCLUDE (student_sk), credits_earned - required_earned - elective_earned AS other_earned,
+    SELECT * EXCLUDE (student_sk),
+           credits_earned - required_earned - elective_earned AS other_earned,
            (SELECT count(*) FROM open_failures WHERE student_sk = credits.student_sk)
                AS n_open_failures
     FROM credits
@@ -115,8 +117,10 @@ GRADE_DISTRIBUTION_CUBE = f"""
     SELECT grouping(study_program, course_type, academic_year)::INT AS rolled_up, study_program,
            course_type, academic_year, count(*) AS n_enrollments,
            count(DISTINCT student_sk) AS n_students,
-           count(*) FILTER (grade_letter = 'A') AS n_a, count(*) FILTER (grade_letter = 'AB') AS n_ab,
-           count(*) FILTER (grade_letter = 'B') AS n_b, count(*) FILTER (grade_letter = 'BC') AS n_bc,
+           count(*) FILTER (grade_letter = 'A') AS n_a,
+           count(*) FILTER (grade_letter = 'AB') AS n_ab,
+           count(*) FILTER (grade_letter = 'B') AS n_b,
+           count(*) FILTER (grade_letter = 'BC') AS n_bc,
            count(*) FILTER (grade_letter = 'C') AS n_c, count(*) FILTER (grade_letter = 'D') AS n_d,
            {FAILED} AS n_e, count(*) FILTER (grade_letter IS NULL) AS n_ungraded
     FROM {OUTER_STAR} GROUP BY CUBE (study_program, course_type, academic_year) HAVING count(*) > 0

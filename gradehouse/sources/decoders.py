@@ -35,11 +35,13 @@ def decode_pdf(content: bytes) -> Pages:
     import pdfplumber
 
     with pdfplumber.open(io.BytesIO(content)) as pdf:
-        return [{"text": page.extract_text(), "tables": page.extract_tables()} for page in pdf.pages]
+        return [
+            {"text": page.extract_text(), "tables": page.extract_tables()} for page in pdf.pages
+        ]
 
 
 def decode_json(content: bytes) -> Pages:
-    """Read pages that were exported as a UTF-8 JSON array. Anything inside may be null or missing."""
+    """Read pages exported as a UTF-8 JSON array. Anything inside may be null or missing."""
     pages = json.loads(content.decode("utf-8"))
     if not isinstance(pages, list):
         raise ValueError("expected an array of pages")
@@ -105,7 +107,7 @@ def _decode_batches(
             files = batch.slice(start, FILES_PER_BATCH)
             contents = files["content"].to_pylist()
             pages, errors = zip(*map(decode, contents), strict=True)
-            corrupt = [data if error else None for data, error in zip(contents, errors, strict=True)]
+            corrupt = [contents[place] if error else None for place, error in enumerate(errors)]
             yield (
                 files.drop_columns(["content"])
                 .append_column("pages", pa.concat_arrays(pages))

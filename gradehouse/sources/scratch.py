@@ -23,8 +23,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet, read back in ``spark`` or else the rows' own session.
 
-    This takes longer to start, but has a true size. A checkpoint inherits its plan's estimate, and
-    a loop that joins checkpoints to each other multiplies those estimates until planning stalls.
+    This takes longer to start, but is far quicker to read many times, and has a true size. A
+    checkpoint inherits its plan's estimate instead, and a loop that joins checkpoints to each other
+    multiplies those estimates until planning stalls.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
@@ -39,16 +40,11 @@ def materialize_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run on the machine that holds the session."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not runs_on_one_machine(spark):
+        if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gradehouse-"))
     return context.getCheckpointDir()

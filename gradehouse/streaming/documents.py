@@ -4,6 +4,8 @@ Results follow ``doc_id`` and ``row_no``, not the order of arrival. However the
 into batches, and however late one comes, the tables end up as one batch load would leave them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from gradehouse.operators.validation import (
     grade_records,
     rejected_documents,
 )
-from gradehouse.schemas import ENROLLMENT_KEY, MEASURES, RECORDS
+from gradehouse.schemas import ENROLLMENT_KEY
 from gradehouse.sources.decoders import Decoder, decode_any, decode_files
 from gradehouse.sources.scratch import scratch_table
 from gradehouse.sources.snapshots import Draft, SnapshotStore
@@ -36,7 +38,6 @@ from gradehouse.streaming.runner import append_with_history, follow
 from gradehouse.warehouse import Warehouse
 
 UNREADABLE_FILES = "unreadable_files"
-ACCEPTED_RECORDS = "accepted_records"
 STUDENT_GPA = "student_gpa"
 DAILY_OUTCOMES = "daily_outcomes"
 
@@ -49,7 +50,7 @@ def stage_files(
     layout: Layout = NRP_LAYOUT,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving files' records to ``staged_records``, and failures to ``unreadable_files``."""
+    """Append each arriving file's records to ``staged_records``, or it to ``unreadable_files``."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
         documents = scratch_table(batch, store.spark)
@@ -69,7 +70,7 @@ def maintain_warehouse(
 ) -> StreamingQuery:
     """Merge arriving documents onto ``initial``, publishing the warehouse after each batch.
 
-    Records are logged in ``accepted_records``, where a late document competes with earlier arrivals
+    Records are logged in ``staged_records``, where a late document competes with earlier arrivals
     by ``doc_id``. It can thus never overwrite newer values, but may supply the first grade of an
     enrollment that the stream itself inserted.
     """
@@ -80,12 +81,15 @@ def maintain_warehouse(
             draft.notes["highest_initial_key"] = highest or 0
         inserted_by_stream = F.col("enrollment_pk") > draft.notes["highest_initial_key"]
 
-        accepted = _accept(batch, draft, grade_scale_of(draft, initial), layout)
-        arrived, writes = append_with_history(draft, ACCEPTED_RECORDS, accepted, ENROLLMENT_KEY)
+        records = extract_records(batch, layout)
+        arrived, history = append_with_history(draft, STAGED_RECORDS, records, ENROLLMENT_KEY)
+        accepted = _judge(draft, arrived, grade_scale_of(draft, initial))
         # Only records from the batch's first document on can be the last to name what it names.
-        is_recent = F.col("doc_id") >= arrived.agg(F.min("doc_id")).first()[0]
-        dimensions = merge_dimensions(draft, initial, draft.read(ACCEPTED_RECORDS).where(is_recent))
-        merge_enrollments(draft, dimensions, net_enrollments(writes), regrade=inserted_by_stream)
+        earliest = arrived.agg(F.min("doc_id")).first()[0]
+        recent = draft.read(STAGED_RECORDS).where(F.col("doc_id") >= earliest)
+        dimensions = merge_dimensions(draft, initial, accepted(recent))
+        enrollments = net_enrollments(accepted(history))
+        merge_enrollments(draft, dimensions, enrollments, regrade=inserted_by_stream)
 
     return follow(documents, store, update, interval)
 
@@ -105,9 +109,11 @@ def maintain_student_gpa(
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        accepted = _accept(batch, draft, dim_grade, layout)
-        arrived, writes = append_with_history(draft, ACCEPTED_RECORDS, accepted, ["student_id"])
-        fresh, affected = _standings(writes, dim_grade), arrived.select("student_id").distinct()
+        records = extract_records(batch, layout)
+        arrived, history = append_with_history(draft, STAGED_RECORDS, records, ["student_id"])
+        accepted = _judge(draft, arrived, dim_grade)
+        fresh = _standings(accepted(history), dim_grade)
+        affected = arrived.select("student_id").distinct()
         earlier = draft.read_or_empty(STUDENT_GPA, fresh.schema)
         draft.write(STUDENT_GPA, fresh.union(earlier.join(affected, "student_id", "left_anti")))
 
@@ -139,12 +145,16 @@ def monitor_outcomes(
     return follow(documents, store, update, interval)
 
 
-def _accept(documents: DataFrame, draft: Draft, dim_grade: DataFrame, layout: Layout) -> DataFrame:
-    """The graded records of a batch's valid documents. The others go to ``rejected_documents``."""
-    records = scratch_table(extract_records(documents, layout), draft.store.spark)
-    graded = grade_records(records, dim_grade)
-    rejected = draft.append(REJECTED_DOCUMENTS, rejected_documents(graded))
-    return accepted_records(graded, rejected).select(*RECORDS.names, "grade_sk", *MEASURES)
+def _judge(
+    draft: Draft, arrived: DataFrame, dim_grade: DataFrame
+) -> Callable[[DataFrame], DataFrame]:
+    """Add a batch's invalid documents to ``rejected_documents``.
+
+    The function returned grades logged records, and leaves out those of any rejected document.
+    """
+    draft.append(REJECTED_DOCUMENTS, rejected_documents(grade_records(arrived, dim_grade)))
+    rejected = draft.read(REJECTED_DOCUMENTS)
+    return lambda records: accepted_records(grade_records(records, dim_grade), rejected)
 
 
 def _standings(records: DataFrame, dim_grade: DataFrame) -> DataFrame:

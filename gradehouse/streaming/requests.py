@@ -60,10 +60,11 @@ def watch_outdated_requests(
 
         old_requests, new_requests = log(REQUESTS, asked, ["request_id"])
         old_receipts, new_receipts = log(RECEIPTS, received, RECORD_KEY)
-        askers = new_requests.select("student_id").distinct()
-        matches = _match(old_requests.union(new_requests), new_receipts, within).union(
-            _match(new_requests, old_receipts.join(askers, "student_id", "left_semi"), within)
-        )
+        matches = _match(old_requests.union(new_requests), new_receipts, within)
+        if MATCHES in draft.tables:
+            askers = lookup_table(new_requests.select("student_id").distinct())
+            theirs = old_receipts.join(askers, "student_id", "left_semi")
+            matches = matches.unionByName(_match(new_requests, theirs, within))
         draft.append(MATCHES, matches)
 
     return follow(asked.unionByName(received, allowMissingColumns=True), store, update, interval)

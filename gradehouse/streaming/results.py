@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradehouse.analysis.failures import count_failures, rates_by_course_name
 from gradehouse.functions.text import fold
+from gradehouse.operators.skew import lookup_table
 from gradehouse.schemas import ENROLLMENT_KEY, RECORD_KEY
 from gradehouse.sources.snapshots import Draft, SnapshotStore
 from gradehouse.streaming.runner import append_with_history, follow, replace_rows, unseen_rows
@@ -53,8 +54,13 @@ def watch_grade_conflicts(
 
 
 def _conflicts(reports: DataFrame) -> DataFrame:
+    # Few enrollments have a conflict, and a light aggregate over numbers finds those first.
+    letter = F.xxhash64(fold("grade_letter"))
+    is_mixed = (F.min(letter) < F.max(letter)).alias("is_mixed")
+    mixed = reports.groupBy(*ENROLLMENT_KEY).agg(is_mixed).where("is_mixed")
+    disputed = reports.join(lookup_table(mixed), ENROLLMENT_KEY, "left_semi")
     report = F.struct(*RECORD_KEY, "grade_letter")
-    enrollments = reports.groupBy(*ENROLLMENT_KEY).agg(
+    return disputed.groupBy(*ENROLLMENT_KEY).agg(
         F.count("*").alias("n_records"),
         F.count_distinct(fold("grade_letter")).cast("int").alias("n_letters"),
         F.min(report)["doc_id"].alias("first_doc_id"),
@@ -62,4 +68,3 @@ def _conflicts(reports: DataFrame) -> DataFrame:
         F.max(report)["doc_id"].alias("last_doc_id"),
         F.max(report)["grade_letter"].alias("last_letter"),
     )
-    return enrollments.where(F.col("n_letters") > 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gradehouse.operators.skew import lookup_table
 from gradehouse.sources.scratch import scratch_table
 from gradehouse.sources.snapshots import Draft, SnapshotStore
 
@@ -68,8 +69,10 @@ def replace_rows(draft: Draft, name: str, changed: DataFrame, key: Sequence[str]
 def append_with_history(
     draft: Draft, name: str, rows: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Append rows to a log. Return them as stored, and again with all earlier rows of their keys."""
-    earlier = draft.read_or_empty(name, rows.schema)
+    """Append rows to a log. Return them as stored, and again with their keys' earlier rows."""
+    earlier = draft.read(name) if name in draft.tables else None
     added = draft.append(name, rows)
-    related = earlier.join(added.select(*key).distinct(), [*key], "left_semi")
+    if earlier is None:
+        return added, added
+    related = earlier.join(lookup_table(added.select(*key).distinct()), [*key], "left_semi")
     return added, added.unionByName(related)

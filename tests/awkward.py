@@ -13,8 +13,8 @@ from tests.builders import GRADES, NEW_YEAR, TERMS, fact, record
 
 STUDENT_IDS = ["0417193200", *(f"00{number:02d}2{number % 3}0001" for number in range(29))]
 COURSE_IDS = ["KU1001", *(f"IF{2000 + number}" for number in range(39))]
-NAMES = ["Sari", "sari", 'Dewi "D", S.T.', "José", "Ｚed", "\U0001d4b5ed"]
-TITLES = ["Etika", "ETIKA", "Étika", "Étika", "Basis Data", "Basis Data", "", "\U0001d4b5"]
+NAMES = ["Sari", "sari", 'Dewi "D", S.T.', "Jose\u0301", "Ｚed", "\U0001d4b5ed"]
+TITLES = ["Etika", "ETIKA", "Étika", "E\u0301tika", "Tata Kota", "Tata\u00a0Kota", "", "\U0001d4b5"]
 LETTERS = ["A", "AB", "B", "BC", "C", "D", "E", "E", "E"]
 PRINTED_LETTERS = [*LETTERS, "ab", "ÀB", "é", "T", "t", "Ж", "DIBATALKAN"]
 ODD_TERMS = [
@@ -110,7 +110,8 @@ def _records(dice):
                 "at": _rarely(dice, at, _instant(dice)),
             }
             letter = dice.choice(PRINTED_LETTERS)
-            rows.append(record(doc_id, row_no, letter, student=student, name=name, course=course, **details))
+            owner = {"student": student, "name": name}
+            rows.append(record(doc_id, row_no, letter, course=course, **owner, **details))
     limits = [
         {"name": "\U0001d4b5" * 255},
         {"name": "n" * 256},
@@ -120,7 +121,8 @@ def _records(dice):
         {"credits": 2_000_000_000, "grade": "T"},
     ]
     for number, values in enumerate(limits):
-        rows += [record(f"z{number}.pdf", 1, **values), record(f"z{number}.pdf", 2, course=f"ZZ100{number}")]
+        rows.append(record(f"z{number}.pdf", 1, **values))
+        rows.append(record(f"z{number}.pdf", 2, course=f"ZZ100{number}"))
     return rows + dice.sample(rows, 60)
 
 
@@ -129,7 +131,7 @@ def _document(dice, doc_id):
     student, name = _skewed(dice, STUDENT_IDS), _rarely(dice, dice.choice(NAMES), "", "n" * 300)
     total = _rarely(dice, dice.randrange(12, 24, 3), "9" * 30, "")
     header = (
-        f"NRP / Nama :\n{student} / {name} SKS Tempuh : {total}\n"
+        f"NRP\u00a0/ Nama :\n{student} / {name}\u2003SKS Tempuh : {total}\n"
         if is_usual
         else f"NIM : {student} - {name} Total SKS {total}\n"
     )
@@ -137,13 +139,16 @@ def _document(dice, doc_id):
 
     def row():
         course, year = _skewed(dice, COURSE_IDS), dice.choice(["2020", "2021", "0099"])
-        history = dice.choice([f"{year}/Gs", f"{year}/Gn/E 2024/Gs/ab"]) if is_usual else f"{year}-2"
+        if is_usual:
+            history = dice.choice([f"{year}/Gs", f"{year}/Gn/E 2024/Gs/ab"])
+        else:
+            course, history = f"{course[:2]}-{course[2:]}", f"{year}-2"
         cells = [
-            _rarely(dice, course if is_usual else f"{course[:2]}-{course[2:]}", "if1001", "IF123", None),
-            _rarely(dice, _title(dice), "\tBasis \nData ", None),
+            _rarely(dice, course, "if1001", "IF123", None),
+            _rarely(dice, _title(dice), "\tBasis \nData\u2003", None),
             _rarely(dice, "3", "3.0", " 03\n", "٣", "9" * 12, "250"),
             _rarely(dice, history, "2023/GS", ""),
-            _rarely(dice, dice.choice(PRINTED_LETTERS), "B+", "", "Á"),
+            _rarely(dice, dice.choice(PRINTED_LETTERS), "B+", "", "A\u0301"),
         ]
         return _rarely(dice, cells, None, [], cells[:4], [*cells, "extra"])
 
@@ -177,5 +182,6 @@ def _backfill(dice, facts):
     rows = []
     for number, row in enumerate(dice.sample(facts, 120)):
         key = _skewed(dice, [7, row[0], *[number + 10] * 8])
-        rows.append(tuple(_rarely(dice, value, None, 9) for value in (key, *row[1:3], 20232, *row[4:])))
+        offered = (key, *row[1:3], 20232, *row[4:])
+        rows.append(tuple(_rarely(dice, value, None, 9) for value in offered))
     return rows + rows[:9]

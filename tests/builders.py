@@ -3,6 +3,7 @@
 import contextlib
 import datetime
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pyarrow as pa
@@ -10,9 +11,21 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gradehouse import schemas
+from gradehouse.operators.skew import MAX_GROUP_ROWS_SETTING
+from gradehouse.operators.upsert import SMALL_TABLE_FILES_SETTING
 from gradehouse.sources.tables import local_table
 from gradehouse.warehouse import STANDARD_SCALE, Warehouse
 
+# Under these settings small tables take the paths of large ones: split groups, partial rewrites,
+# shuffled joins and several tasks. The time zone is one that no result may depend on.
+AS_IF_LARGE = {
+    MAX_GROUP_ROWS_SETTING: "16",
+    SMALL_TABLE_FILES_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Asia/Jakarta",
+}
+
 NEW_YEAR = datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC)
 
 GRADES = [(key, *grade) for key, grade in enumerate(STANDARD_SCALE, start=1)]
@@ -65,7 +78,7 @@ def table(spark, name, rows):
 
 
 def warehouse_of(spark, results):
-    """A warehouse with the given (student, course, term, letter) results, all keys being numbers."""
+    """A warehouse with the given results, each a student, course and term key and a letter."""
     facts = [fact(key, *result) for key, result in enumerate(results, start=1)]
     students, courses = ({row[place] for row in facts} - {None} for place in (1, 2))
     rows = {
@@ -95,6 +108,17 @@ def rows_of(frame, *columns):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def run_ahead(request, test_name, parameter, action):
+    """Run ``action`` for each selected value of a test's parameter, a few at a time.
+
+    Small jobs mostly wait for planning, so this saves much time. It returns the finished futures.
+    """
+    items = (item for item in request.session.items if item.originalname == test_name)
+    values = [item.callspec.params[parameter] for item in items]
+    with ThreadPoolExecutor(4) as pool:
+        return {value: pool.submit(action, value) for value in values}
+
+
 @contextlib.contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -2,12 +2,10 @@ import os
 
 import pytest
 
-from gradehouse.operators.skew import MAX_GROUP_ROWS_SETTING
-from gradehouse.operators.upsert import SMALL_TABLE_FILES_SETTING
 from gradehouse.session import local_session
 from gradehouse.sources.snapshots import SnapshotStore
 from tests.awkward import awkward_tables
-from tests.builders import session_settings, write_tables
+from tests.builders import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +17,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            # Tests run many short plans, for which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -45,13 +41,5 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: split groups, shuffled joins, many tasks."""
-    settings = {
-        MAX_GROUP_ROWS_SETTING: "16",
-        SMALL_TABLE_FILES_SETTING: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Asia/Jakarta",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

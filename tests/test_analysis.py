@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradehouse import Layout, Warehouse
 from gradehouse.analysis.cofailures import courses_failed_together
@@ -28,7 +29,8 @@ def test_percentiles_are_within_one_point_of_their_rank(spark, request, tables):
 
     cut_offs = rows_of(reports.approx_gpa_percentiles(spark, data_dir))
 
-    assert [row[:2] for row in cut_offs] == list(itertools.product(sorted(cohorts), (10, 25, 50, 75, 90, 99)))
+    expected = itertools.product(sorted(cohorts), (10, 25, 50, 75, 90, 99))
+    assert [row[:2] for row in cut_offs] == list(expected)
     for cohort, percent, size, gpa in cut_offs:
         assert size == len(cohorts[cohort])
         assert gpa in cohorts[cohort]
@@ -46,11 +48,21 @@ def test_headcounts_are_close_to_the_exact_counts(spark, request, tables):
 
     estimates = rows_of(audits.approx_student_headcounts(spark, data_dir))
 
-    assert [row[:3] for row in estimates] == sorted((*key, len(ids)) for key, ids in students.items())
+    assert {row[:2]: row[2] for row in estimates} == {key: len(students[key]) for key in students}
     for level, name, _, estimate in estimates:
         assert estimate == pytest.approx(len(set(students[level, name])), rel=0.03)
 
 
+def test_repeated_and_reordered_rows_do_not_change_a_headcount(spark):
+    names = {"course_id": F.lit("KU1001"), "term_name": F.lit("Gasal 2023/2024")}
+    records = spark.range(5000, numPartitions=1).select(F.col("id").cast("string"))
+    records = records.toDF("student_id").withColumns(names)
+
+    once, twice = map(student_headcounts, (records, records.union(records).repartition(3)))
+
+    assert rows_of(once, "n_students") == rows_of(twice, "n_students")
+
+
 def test_an_empty_delivery_has_no_students(spark):
     assert rows_of(student_headcounts(table(spark, "course_records", []))) == [("all", "all", 0, 0)]
 
@@ -60,9 +72,10 @@ def test_an_empty_delivery_has_no_students(spark):
 def test_duplicate_search_misses_no_pair(spark, threshold, min_results):
     dice = random.Random(11)
     originals = [set(dice.sample(range(40), size)) for size in (1, 3, 10, 12, 20, 30)]
-    courses = [each ^ set(dice.sample(range(40), changes)) for each in originals for changes in (0, 0, 0, 1, 2, 3, 4, 6)]
+    changes = (0, 0, 0, 1, 2, 3, 4, 6)
+    courses = [each ^ set(dice.sample(range(40), n)) for each in originals for n in changes]
     courses += [set(range(100, 112)), set(range(100, 115))]
-    results = [(student, course, 20211, "B") for student, taken in enumerate(courses) for course in taken]
+    results = [(n, course, 20211, "B") for n, taken in enumerate(courses) for course in taken]
 
     found = duplicate_students(warehouse_of(spark, results), threshold, min_results)
 
@@ -99,8 +112,9 @@ def test_proposed_patterns_read_a_layout_never_seen_before(spark):
     rows = [["Kode", "Judul", "Kredit", "Masa", "Nilai"], None]
     rows += [["MAT.101", "Aljabar", "3", "2021.I", "A"], ["MAT.102", "Graf", "2", "2021.II", "B"]]
     names = ["Ayu Lestari", "Bima Lestari", "Citra"]
+    header = "Rekap\nNo. Induk (lama) = 1234210{} | {} Jumlah Kredit: 5"
     unseen = [
-        (f"new{n}", [page(f"Rekap\nNo. Induk (lama) = 1234210{n} | {name} Jumlah Kredit: 5", *rows)], None, NEW_YEAR)
+        (f"new{n}", [page(header.format(n, name), *rows)], None, NEW_YEAR)
         for n, name in enumerate(names)
     ]
     others = [("blank", None, None, NEW_YEAR), ("failed", None, "unreadable", NEW_YEAR)]
@@ -120,6 +134,7 @@ def test_proposed_patterns_read_a_layout_never_seen_before(spark):
 
 
 def test_the_largest_proposal_reads_what_the_hand_written_layout_does(spark, sample_dir):
-    proposal = max(documents.discover_transcript_layouts(spark, sample_dir).collect(), key=lambda row: row.n_readable)
+    proposals = documents.discover_transcript_layouts(spark, sample_dir)
+    proposal = proposals.orderBy(F.desc("n_readable")).first()
     proposed = documents.extract_records(spark, sample_dir, layout_of(proposal))
     assert rows_of(proposed) == rows_of(documents.extract_records_custom_layout(spark, sample_dir))

@@ -23,7 +23,7 @@ def files_of(spark, contents):
 
 
 def test_scan_takes_exactly_the_lower_case_pdf_files_at_the_top(spark, tmp_path):
-    taken = {"a.pdf": b"x", "empty.pdf": b"", "_b.pdf": b"y", ".c.pdf": b"y", "d e%20:[1].pdf": b"z"}
+    taken = {"a.pdf": b"x", "nil.pdf": b"", "_b.pdf": b"y", ".c.pdf": b"y", "d e%20:[1].pdf": b"z"}
     left_out = dict.fromkeys(["f.PDF", "g.pdf.bak", "h.txt", "old.pdf/i.pdf"], b"x")
     (tmp_path / "old.pdf").mkdir()
     for name, content in (taken | left_out).items():
@@ -61,7 +61,8 @@ def test_anything_but_an_array_of_pages_fails_only_its_own_file(spark):
         *(b"[1]", b"[[]]", b'[{"text": 1}]', b'[{"text": "\\ud800"}]', b"[" * 100_000),
         *(b'[{"tables": "ab"}]', b'[{"tables": [["ab"]]}]', b'[{"tables": [[[3]]]}]'),
     ]
-    documents = decode_files(files_of(spark, [b'[{"text": "a", "more": 1}]', *unreadable]), decode_json)
+    files = files_of(spark, [b'[{"text": "a", "more": 1}]', *unreadable])
+    documents = decode_files(files, decode_json)
 
     first, *others = documents.orderBy("doc_id").collect()
     assert (first.pages, first.error) == ([("a", None)], None)

@@ -25,17 +25,18 @@ def check(spark):
 def test_header_gives_id_name_and_entry_year(check):
     def header(page):
         student_id = NRP_LAYOUT.student_id(page)
-        return F.struct(student_id, NRP_LAYOUT.student_name(page), NRP_LAYOUT.entry_year(student_id))
+        name = NRP_LAYOUT.student_name(page)
+        return F.struct(student_id, name, NRP_LAYOUT.entry_year(student_id))
 
     check(
         header,
         {
-            "NRP / Nama : 5026231001 / Sari Utami SKS Tempuh 12": ("5026231001", "Sari Utami", 2023),
+            "NRP / Nama : 5026231001 / Sari Ayu SKS Tempuh 12": ("5026231001", "Sari Ayu", 2023),
             "NRP/Nama0026991001/Sari\nStatus Aktif": ("0026991001", "Sari", 2099),
             "NRP / Nama 5026231001 /\nStatus Aktif": ("5026231001", "Status Aktif", 2023),
             "NRP / Nama 5026231001 / SKS Tempuh 12": ("5026231001", "", 2023),
             "NRP/Nama 5026231001/Sari\nNRP/Nama 5026221002/Dewi": ("5026231001", "Sari", 2023),
-            "NRP / Nama 5026231001 / Sari\r\n": ("5026231001", "Sari", 2023),
+            "NRP\u00a0/\u2003Nama 5026231001 / Sari\r\n": ("5026231001", "Sari", 2023),
             "NRP / Nama 5026231001 / JoséSKS Tempuh 1": ("5026231001", "JoséSKS Tempuh 1", 2023),
             "NRP / Nama 502623100 / Sari": (None, "", None),
         },
@@ -44,7 +45,8 @@ def test_header_gives_id_name_and_entry_year(check):
 
 def test_course_code_must_fill_the_cell(check):
     valid = dict.fromkeys(["IF1001", "IF123456"], True)
-    invalid = dict.fromkeys(["IF123", "IF1234567", "if1001", "INF1001", "IF1001\n", "IF-1001"], False)
+    others = ["IF123", "IF1234567", "if1001", "INF1001", "IF1001\n", "IF-1001"]
+    invalid = dict.fromkeys(others, False)
     check(NRP_LAYOUT.is_course_code, valid | invalid)
     either = replace(NRP_LAYOUT, course_code="A1|B2")
     check(either.is_course_code, {"A1": True, "B2": True, "A1x": False, "xB2": False})
@@ -71,13 +73,13 @@ def test_term_label_splits_into_semester_and_year(check):
 
 
 def test_cells_are_put_on_one_line_and_stripped(check):
-    cases = {None: "", " Basis\nData\t": "Basis Data", "a \nb": "a  b", " x　": "x"}
+    cases = {None: "", " Basis\nData\t": "Basis Data", "a \nb": "a  b", "\u00a0x\u3000": "x"}
     check(text.clean_cell, cases)
 
 
 def test_fold_ignores_case_and_accents_but_not_white_space(check):
-    cases = {"ÀB": "ab", "Étika": "etika", "Ж": "ж", "ΟΔΌΣ": "οδοσ", "οδός": "οδοσ", "İ": "i"}
-    check(text.fold, cases | {" a  b": " a  b", None: None})
+    cases = {"ÀB": "ab", "E\u0301tika": "etika", "Ж": "ж", "ΟΔΌΣ": "οδοσ", "οδός": "οδοσ", "İ": "i"}
+    check(text.fold, cases | {" a\u00a0 b": " a\u00a0 b", None: None})
 
 
 def test_points_that_do_not_fit_become_null(check):
@@ -87,7 +89,8 @@ def test_points_that_do_not_fit_become_null(check):
 
 
 def test_ratios_round_exact_halves_up(check):
-    check(lambda whole: measures.rate(F.lit(1), whole), {32: 0.0313, 3: 0.3333, 0: None}, schemas.LONG)
+    shares = {32: 0.0313, 3: 0.3333, 0: None}
+    check(lambda whole: measures.rate(F.lit(1), whole), shares, schemas.LONG)
     check(lambda credits: measures.gpa(F.lit(401), credits), {128: 3.132813, 0: None}, schemas.LONG)
 
 

@@ -92,8 +92,8 @@ def test_every_file_gets_a_status(target):
     ]
 
 
-def test_a_rejected_document_changes_no_dimension(target):
-    counts = [table.count() for table in Warehouse.from_snapshot(target.current()).tables().values()]
+def test_a_rejected_document_changes_no_dimension(spark, target):
+    counts = [table.count() for table in Warehouse.read(spark, target.root).tables().values()]
     assert counts == [4, 6, 5, 7, 10]
 
 

@@ -20,7 +20,7 @@ from gradehouse.plans import (
     trends_sql,
 )
 from gradehouse.sources.tables import read_table
-from tests.builders import rows_of
+from tests.builders import AS_IF_LARGE, rows_of, run_ahead, session_settings
 from tests.comparison import assert_matches_sql
 
 JOBS = [
@@ -50,22 +50,38 @@ KEYING_JOBS = [
 ]
 
 
+def run_jobs(request, test_name, spark, data_dir):
+    return run_ahead(request, test_name, "job", lambda job: job(spark, data_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def realistic_results(request, spark, sample_dir):
+    return run_jobs(request, "test_on_realistic_tables", spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_jobs(request, "test_on_awkward_tables", spark, awkward_dir)
+
+
 @pytest.mark.parametrize(("job", "statement"), JOBS)
-def test_on_realistic_tables(spark, sample_dir, job, statement):
-    assert_matches_sql(job(spark, sample_dir), statement, sample_dir)
+def test_on_realistic_tables(realistic_results, sample_dir, job, statement):
+    assert_matches_sql(realistic_results[job].result(), statement, sample_dir)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("job", "statement"), JOBS)
-def test_on_awkward_tables(spark, awkward_dir, job, statement):
-    result = job(spark, awkward_dir).toArrow()
+def test_on_awkward_tables(awkward_results, awkward_dir, job, statement):
+    result = awkward_results[job].result()
     assert result.num_rows > 0
     assert_matches_sql(result, statement, awkward_dir)
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("job", "statement", "table"), KEYING_JOBS, ids=[job[2] for job in KEYING_JOBS])
-def test_stored_keys_are_kept_and_new_ones_lie_above_them(spark, awkward_dir, job, statement, table):
+@pytest.mark.parametrize(
+    ("job", "statement", "table"), KEYING_JOBS, ids=[table for *_, table in KEYING_JOBS]
+)
+def test_stored_keys_stay_and_new_ones_lie_above_them(spark, awkward_dir, job, statement, table):
     stored = read_table(spark, awkward_dir, table)
     key = stored.columns[0]
     highest = stored.agg(F.max(key)).first()[0]

@@ -11,7 +11,7 @@ from gradehouse.operators.constraints import count_violations
 from gradehouse.operators.merge import REJECTED_DOCUMENTS
 from gradehouse.plans import audits, loading
 from gradehouse.sources.snapshots import Draft, open_store
-from tests.builders import GRADE_BY_LETTER, NEW_YEAR, record, rows_of, table, write_tables
+from tests.builders import GRADE_BY_LETTER, GRADES, NEW_YEAR, record, rows_of, table, write_tables
 
 RECORD_VALUES = st.fixed_dictionaries(
     {
@@ -31,8 +31,11 @@ def written_one_by_one(documents, replace_grades):
     names, titles, grades, measures = {}, {}, {}, {}
     for document in documents:
         unknown = (None, None, Decimal(0), False)
-        graded = [(row, *GRADE_BY_LETTER.get(row["grade"].upper(), unknown)[1:]) for row in document]
-        if any(row["credits"] is None or row["credits"] * points >= 1000 for row, _, points, _ in graded):
+        found = [GRADE_BY_LETTER.get(row["grade"].upper(), unknown) for row in document]
+        graded = [(row, *grade[1:]) for row, grade in zip(document, found, strict=True)]
+        if any(row["credits"] is None for row in document):
+            continue
+        if any(row["credits"] * points >= 1000 for row, _, points, _ in graded):
             continue
         for row, letter, points, passes in graded:
             key, credits = (row["student"], row["course"]), row["credits"]
@@ -40,7 +43,9 @@ def written_one_by_one(documents, replace_grades):
             measures[key] = (credits, credits * passes, credits * points)
             if replace_grades or key not in grades:
                 grades[key] = letter
-    return [(*key, names[key[0]], titles[key[1]], grades[key], *measures[key]) for key in sorted(grades)]
+    return sorted(
+        (*key, names[key[0]], titles[key[1]], grades[key], *measures[key]) for key in grades
+    )
 
 
 @pytest.mark.parametrize("replace_grades", [False, True])
@@ -50,9 +55,10 @@ def test_two_batches_equal_writing_the_records_one_by_one(spark, replace_grades,
     store, warehouse = open_store(spark), Warehouse.empty(spark)
     numbered = list(enumerate(documents))
     for batch in (numbered[:cut], numbered[cut:]):
-        rows = [record(f"d{n}", row_no, **row) for n, rows in batch for row_no, row in enumerate(rows)]
+        rows = [record(f"d{n}", place, **row) for n, doc in batch for place, row in enumerate(doc)]
         records = table(spark, "course_records", rows[::-1] * 2)
-        warehouse = ingest.load_records(store.draft(), warehouse, records, replace_grades=replace_grades)
+        draft = store.draft()
+        warehouse = ingest.load_records(draft, warehouse, records, replace_grades=replace_grades)
 
     listing = enrollment_listing(warehouse).drop("term_name")
     assert rows_of(listing) == written_one_by_one(documents, replace_grades)
@@ -99,7 +105,8 @@ def test_a_crashed_load_resumes_where_it_stopped(spark, store, monkeypatch):
         assert store.latest_version() == 2
 
     with pytest.raises(ValueError, match="2025-Q1"):
-        ingest.load_by_quarter(store, empty, table(spark, "course_records", [*rows, record("b", 1)]))
+        grown = table(spark, "course_records", [*rows, record("b", 1)])
+        ingest.load_by_quarter(store, empty, grown)
 
 
 def test_repairing_grades_leaves_only_what_no_letter_explains(spark, awkward_dir, store):
@@ -115,11 +122,12 @@ def test_repairing_grades_leaves_only_what_no_letter_explains(spark, awkward_dir
 
 def test_one_bad_record_quarantines_its_whole_document(spark, tmp_path, store):
     rows = [record("bad", 1, credits=None), record("bad", 2), record("good", 1)]
-    data_dir = write_tables(tmp_path, {"course_records": rows, "dim_grade": GRADE_BY_LETTER.values()})
+    data_dir = write_tables(tmp_path, {"course_records": rows, "dim_grade": GRADES})
 
     loading.reject_invalid_documents(spark, data_dir, store.root)
 
-    assert rows_of(store.current().read("quarantine"), "doc_id", "row_no") == [("bad", 1), ("bad", 2)]
+    quarantine = store.current().read("quarantine")
+    assert rows_of(quarantine, "doc_id", "row_no") == [("bad", 1), ("bad", 2)]
     assert rows_of(store.current().read("loadable"), "doc_id", "row_no") == [("good", 1)]
 
 

@@ -1,5 +1,6 @@
 """Models against exact solutions and held-out results."""
 
+import itertools
 import random
 from dataclasses import replace
 
@@ -27,7 +28,7 @@ def area_under_curve(outcomes, scores):
 
 def test_adjusted_grades_equal_the_exact_ridge_solution(spark):
     dice = random.Random(5)
-    pairs = [(student, course) for student in range(12) for course in range(8) if dice.random() < 0.5]
+    pairs = [pair for pair in itertools.product(range(12), range(8)) if dice.random() < 0.5]
     pairs += [(0, course) for course in range(8, 20)] + [(12, 20)]
     results = [(*pair, 20211, dice.choice(list(GRADE_BY_LETTER))) for pair in pairs]
     results.append((*pairs[0], 20212, "A"))
@@ -37,7 +38,8 @@ def test_adjusted_grades_equal_the_exact_ridge_solution(spark):
     for row, (student, course, _, _) in enumerate(results):
         design[row, [21 + student, course]] = 1
     points = np.array([float(GRADE_BY_LETTER[result[3]][2]) for result in results])
-    effects = np.linalg.solve(design.T @ design + 5 * np.eye(34), design.T @ (points - points.mean()))
+    excess = points - points.mean()
+    effects = np.linalg.solve(design.T @ design + 5 * np.eye(34), design.T @ excess)
 
     fitted = difficulty_adjusted_grades(warehouse_of(spark, results + unused))
     fitted = fitted.orderBy("kind", "id").toPandas()
@@ -70,7 +72,8 @@ def test_dropout_risk_ranks_well(spark, sample_dir):
         WHERE entry_year >= 2020 GROUP BY student_id HAVING bool_or(academic_year = 2022)
         """
     )
-    assert sorted(zip(rows.student_id, rows.dropped_out, strict=True)) == sorted(expected.fetchall())
+    outcomes = zip(rows.student_id, rows.dropped_out, strict=True)
+    assert sorted(outcomes) == sorted(expected.fetchall())
     assert rows.risk.between(0, 1).all()
     assert area_under_curve(rows.dropped_out, rows.risk) > 0.8
 
@@ -101,7 +104,7 @@ def test_forecast_beats_repeating_the_previous_year(spark, sample_dir):
         (forecast_enrollments, 2023, True),
     ],
 )
-def test_the_predicted_year_does_not_leak_into_predictions(spark, sample_dir, predict, year, drops_rows):
+def test_the_predicted_year_does_not_leak(spark, sample_dir, predict, year, drops_rows):
     warehouse = Warehouse.read(spark, sample_dir)
     future = [term.term_sk for term in warehouse.dim_term.where("academic_year >= 2023").collect()]
     facts, is_future = warehouse.fact_enrollment, F.col("term_sk").isin(future).eqNullSafe(True)
@@ -139,12 +142,14 @@ def test_a_students_own_program_has_no_say(spark, stored, predicted):
     results = [(0, 1, 20211, "A"), (0, 1, 20212, "A"), (1, 1, 20211, None), (2, 2, 20211, "A")]
     results += [(3, 3, 20211, "A"), (4, None, 20211, "A")]
     students = [(key, f"S{key}", "", 2020, program) for key, program in enumerate([*stored, None])]
-    warehouse = replace(warehouse_of(spark, results), dim_student=table(spark, "dim_student", students))
+    dim_student = table(spark, "dim_student", students)
+    warehouse = replace(warehouse_of(spark, results), dim_student=dim_student)
     assert [row[-1] for row in rows_of(infer_study_programs(warehouse))] == predicted
 
 
 def test_clusters_explain_most_of_the_spread_in_profiles(spark, sample_dir):
-    rows = predictions.cluster_student_profiles(spark, sample_dir).toPandas().set_index("student_id")
+    clustered = predictions.cluster_student_profiles(spark, sample_dir)
+    rows = clustered.toPandas().set_index("student_id")
     graded = Warehouse.read(spark, sample_dir).enrollments("grade", "student").toPandas()
     counts = graded.groupby(["student_id", "grade_sk"]).size().unstack(fill_value=0)
     counts = counts[counts.sum(axis=1) >= 10]
@@ -157,8 +162,9 @@ def test_clusters_explain_most_of_the_spread_in_profiles(spark, sample_dir):
 
 
 def test_fewer_profiles_than_clusters_are_still_grouped(spark):
-    results = [(student, course, 20211, "AE"[student % 2]) for student in range(4) for course in range(10)]
-    first, second, third, fourth = (row[-1] for row in rows_of(cluster_students(warehouse_of(spark, results))))
+    results = [(n, course, 20211, "AE"[n % 2]) for n in range(4) for course in range(10)]
+    clustered = rows_of(cluster_students(warehouse_of(spark, results)))
+    first, second, third, fourth = (row[-1] for row in clustered)
     assert first == third != second == fourth
 
 

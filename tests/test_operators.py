@@ -27,7 +27,8 @@ def largest_task(frame):
 
 def test_rows_are_numbered_across_tasks(spark):
     rows = [(None if key % 10 == 0 else key % 3, key) for key in range(400)]
-    numbered = number_rows(numbers(spark, rows, "score", "key"), [F.desc_nulls_last("score"), "key"])
+    order = [F.desc_nulls_last("score"), "key"]
+    numbered = number_rows(numbers(spark, rows, "score", "key"), order)
 
     in_order = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
     assert numbered.collect() == [(*row, place) for place, row in enumerate(in_order, start=1)]
@@ -74,13 +75,16 @@ def test_only_tables_of_a_checked_size_are_broadcast(spark, monkeypatch):
     assert not is_broadcast(skew.lookup_table(spark.range(1).withColumn("text", F.lit("x" * 1000))))
 
 
-def test_upsert_updates_inserts_and_keeps(spark):
+def test_upsert_updates_inserts_and_keeps(spark, store):
     columns = ["pk", "name", "changing", "fixed"]
-    stored = numbers(spark, [(2**40, 1, 1, 1), (5, 2, 2, None), (6, None, 3, 3), (7, None, 4, 4)], *columns)
-    incoming = numbers(spark, [(2, None, 9), *((name, 8, 9) for name in range(10, 2010))], *columns[1:])
+    rows = [(2**40, 1, 1, 1), (5, 2, 2, None), (6, None, 3, 3), (7, None, 4, 4)]
+    stored = numbers(spark, rows, *columns)
+    offered = [(2, None, 9), *((name, 8, 9) for name in range(10, 2010))]
+    incoming = numbers(spark, offered, *columns[1:])
 
     def merge(batch):
-        return rows_of(Upsert(["name"], "pk", update=["changing"]).merge(stored, batch))
+        upsert = Upsert(["name"], "pk", update=["changing"])
+        return rows_of(upsert.write(store.draft(), "table", batch, initial=stored))
 
     merged = merge(incoming)
 
@@ -103,7 +107,7 @@ def test_upsert_rewrites_only_the_files_in_which_a_row_changes(spark, store, bat
     with session_settings(spark, {SMALL_TABLE_FILES_SETTING: "3"}):
         merged = upsert.write(draft, "table", incoming, initial=stored.limit(0))
 
-    assert rows_of(merged) == rows_of(upsert.merge(stored, incoming))
+    assert rows_of(merged) == rows_of(upsert.write(draft, "whole", incoming, initial=stored))
     assert len(set(before.files("table")) - set(draft.files("table"))) == n_rewritten
     assert rows_of(before.read("table")) == rows_of(stored)
 

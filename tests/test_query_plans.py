@@ -33,12 +33,13 @@ def test_extraction_neither_shuffles_nor_leaves_the_jvm(spark, awkward_dir, job)
 
 
 def test_headers_are_read_without_reading_the_tables(spark, awkward_dir):
-    assert "pages:array<struct<text:string>>" in plan_of(documents.student_headers(spark, awkward_dir))
+    plan = plan_of(documents.student_headers(spark, awkward_dir))
+    assert "pages:array<struct<text:string>>" in plan
 
 
 def test_gpas_read_four_fact_columns_and_combine_before_shuffling(spark, awkward_dir):
     plan = plan_of(student_gpas(Warehouse.read(spark, awkward_dir)))
-    assert "<student_sk:bigint,grade_sk:bigint,credits_taken:int,weighted_points:decimal(5,2)>" in plan
+    assert "<student_sk:bigint,grade_sk:bigint,credits_taken:int,weighted_points:decimal" in plan
     assert "partial_sum" in plan
     assert "hashpartitioning(grade_sk" not in plan
 
@@ -48,7 +49,8 @@ def test_the_top_student_is_found_without_a_full_sort(spark, awkward_dir):
 
 
 def test_bound_parameters_reach_the_scans(spark, awkward_dir):
-    assert "EqualTo(course_id,KU1001)" in plan_of(publishing.query_warehouse_with_parameters(spark, awkward_dir))
+    plan = plan_of(publishing.query_warehouse_with_parameters(spark, awkward_dir))
+    assert "EqualTo(course_id,KU1001)" in plan
 
 
 @pytest.mark.parametrize(

@@ -7,11 +7,20 @@ from pyspark.errors import StreamingQueryException
 
 from gradehouse import Warehouse, schemas
 from gradehouse.plans import streams, streams_sql
-from gradehouse.sources.snapshots import Draft
+from gradehouse.sources.snapshots import Draft, open_store
 from gradehouse.sources.tables import stream_table
 from gradehouse.streaming.documents import UNREADABLE_FILES, maintain_warehouse
 from tests.awkward import awkward_tables
-from tests.builders import GRADES, NEW_YEAR, rows_of, transcript, write_tables
+from tests.builders import (
+    AS_IF_LARGE,
+    GRADES,
+    NEW_YEAR,
+    rows_of,
+    run_ahead,
+    session_settings,
+    transcript,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql
 
 ARRIVING_TABLES = {
@@ -26,35 +35,48 @@ ARRIVING_TABLES = {
 }
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", ARRIVING_TABLES)
-def test_shuffled_deliveries_with_crashes_give_the_batch_result(spark, tmp_path, store, monkeypatch, name):
-    job, tables = getattr(streams, name), awkward_tables()
-    arriving = {table: tables.pop(table) for table in ARRIVING_TABLES[name]}
-    data_dir = write_tables(tmp_path, tables)
-    for rows in arriving.values():
-        random.Random(3).shuffle(rows)
+@pytest.fixture(scope="module")
+def troubled_runs(request, spark, tmp_path_factory):
+    """Feed each job two shuffled deliveries, crashing after the first and within the second."""
+    next_crash = {}
     publish = Draft.publish
 
-    def crash_before_publishing(draft, **notes):
-        raise OSError("power cut")
-
-    def crash_after_publishing(draft, **notes):
-        publish(draft, **notes)
-        raise OSError("power cut")
+    def publish_or_crash(draft, **notes):
+        crash = next_crash.pop(draft.store.root, None)
+        published = None if crash == "before publishing" else publish(draft, **notes)
+        if crash:
+            raise OSError(f"power cut {crash}")
+        return published
+
+    def run(name):
+        job, tables, folder = getattr(streams, name), awkward_tables(), folders / name
+        arriving = {table: tables.pop(table) for table in ARRIVING_TABLES[name]}
+        for rows in arriving.values():
+            random.Random(3).shuffle(rows)
+        data_dir, store = write_tables(folder, tables), open_store(spark)
+        for half, crash in enumerate(("after publishing", "before publishing")):
+            write_tables(folder, {table: rows[half::2] for table, rows in arriving.items()})
+            next_crash[store.root] = crash
+            with pytest.raises(StreamingQueryException, match=crash):
+                job(spark, data_dir, store.root)
+        return job(spark, data_dir, store.root).toArrow(), data_dir, store
+
+    folders = tmp_path_factory.mktemp("streams")
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, AS_IF_LARGE):
+        patch.setattr(Draft, "publish", publish_or_crash)
+        return run_ahead(request, "test_disorder_and_crashes_give_the_batch_result", "name", run)
 
-    for half, crash in enumerate((crash_after_publishing, crash_before_publishing)):
-        write_tables(tmp_path, {table: rows[half::2] for table, rows in arriving.items()})
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(Draft, "publish", crash)
-            job(spark, data_dir, store.root)
 
-    assert_matches_sql(job(spark, data_dir, store.root), getattr(streams_sql, name.upper()), data_dir)
+@pytest.mark.parametrize("name", ARRIVING_TABLES)
+def test_disorder_and_crashes_give_the_batch_result(troubled_runs, name):
+    result, data_dir, store = troubled_runs[name].result()
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), data_dir)
     assert store.latest_version() == 2
 
 
 def test_a_late_document_supplies_the_first_grade_and_nothing_else(spark, tmp_path, store):
-    shown = ["enrollment_pk", "student_sk", "student_name", "course_name", "grade_letter", "credits_taken"]
+    keys = ["enrollment_pk", "student_sk"]
+    shown = [*keys, "student_name", "course_name", "grade_letter", "credits_taken"]
 
     def deliver(*documents):
         data_dir = write_tables(tmp_path, {"source_documents": documents})
