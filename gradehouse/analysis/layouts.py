@@ -24,6 +24,9 @@ ANY_TERM = r"([0-9]{4})([^A-Za-z0-9])([A-Za-z]+|[0-9]+)"
 # The words before a number that ends the header line.
 WORDS_BEFORE_TOTAL = r"(?U)((?:\b\p{L}+\s+){0,3}\b\p{L}+)[\s:]*[0-9]+\s*\z"
 
+# This share of the shortest codes, and of the longest, is taken for misprints.
+MISPRINT_SHARE = 0.01
+
 NEVER = "(?!)"
 
 
@@ -40,7 +43,9 @@ def discover_layouts(documents: DataFrame, known: Layout = NRP_LAYOUT) -> DataFr
     sketched = materialize(_sketch(unread.select("doc_id", "pages", "error")))
 
     proposals = lookup_table(
-        _groups(sketched)
+        sketched.groupBy("shape")
+        .agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("example_doc_id"))
+        .join(_code_lengths(sketched), "shape", "left")
         .join(_name_endings(sketched), "shape", "left")
         .join(_semester_codes(sketched, known), "shape", "left")
         .select("shape", "n_documents", "example_doc_id", *_patterns())
@@ -102,18 +107,17 @@ def _sketch(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"shape": shape, "closing_words": closing_words}).drop("text")
 
 
-def _groups(sketched: DataFrame) -> DataFrame:
-    """Per shape, its size and the ranges of its codes' lengths."""
+def _code_lengths(sketched: DataFrame) -> DataFrame:
+    """Per shape, how many letters and digits its codes have, as repeat counts for a pattern."""
 
-    def repeats(counts: str) -> Column:
-        fewest, most = F.min(F.array_min(counts)), F.max(F.array_max(counts))
-        return joined("{", F.concat_ws(",", fewest, F.nullif(most, fewest)), "}")
+    def repeats(count: str) -> Column:
+        bounds = F.percentile_approx(count, [MISPRINT_SHARE, 1 - MISPRINT_SHARE])
+        return joined("{", F.array_join(F.array_distinct(bounds).cast("array<string>"), ","), "}")
 
-    return sketched.groupBy("shape").agg(
-        F.count("*").alias("n_documents"),
-        F.min("doc_id").alias("example_doc_id"),
-        repeats("course_rows.letters").alias("letter_repeats"),
-        repeats("course_rows.digits").alias("digit_repeats"),
+    return (
+        sketched.select("shape", F.inline("course_rows"))
+        .groupBy("shape")
+        .agg(repeats("letters").alias("letter_repeats"), repeats("digits").alias("digit_repeats"))
     )
 
 

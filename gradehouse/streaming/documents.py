@@ -16,7 +16,6 @@ from gradehouse.functions.measures import gpa
 from gradehouse.ingest import STAGED_RECORDS
 from gradehouse.operators.extraction import extract_records
 from gradehouse.operators.merge import (
-    REJECTED_DOCUMENTS,
     grade_scale_of,
     last_written,
     merge_dimensions,
@@ -38,6 +37,8 @@ from gradehouse.streaming.runner import append_with_history, follow
 from gradehouse.warehouse import Warehouse
 
 UNREADABLE_FILES = "unreadable_files"
+STREAMED_RECORDS = "streamed_records"
+REJECTED_ARRIVALS = "rejected_arrivals"
 STUDENT_GPA = "student_gpa"
 DAILY_OUTCOMES = "daily_outcomes"
 
@@ -68,25 +69,25 @@ def maintain_warehouse(
     layout: Layout = NRP_LAYOUT,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Merge arriving documents onto ``initial``, publishing the warehouse after each batch.
+    """Merge arriving documents into the store's warehouse, or ``initial``, batch by batch.
 
-    Records are logged in ``staged_records``, where a late document competes with earlier arrivals
+    Records are logged in ``streamed_records``, where a late document competes with earlier arrivals
     by ``doc_id``. It can thus never overwrite newer values, but may supply the first grade of an
-    enrollment that the stream itself inserted.
+    enrollment that the stream itself inserted. Invalid documents go to ``rejected_arrivals``.
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
         if "highest_initial_key" not in draft.notes:
-            highest = initial.fact_enrollment.agg(F.max("enrollment_pk")).first()[0]
-            draft.notes["highest_initial_key"] = highest or 0
+            facts = Warehouse.from_snapshot(draft, initial).fact_enrollment
+            draft.notes["highest_initial_key"] = facts.agg(F.max("enrollment_pk")).first()[0] or 0
         inserted_by_stream = F.col("enrollment_pk") > draft.notes["highest_initial_key"]
 
         records = extract_records(batch, layout)
-        arrived, history = append_with_history(draft, STAGED_RECORDS, records, ENROLLMENT_KEY)
+        arrived, history = append_with_history(draft, STREAMED_RECORDS, records, ENROLLMENT_KEY)
         accepted = _judge(draft, arrived, grade_scale_of(draft, initial))
         # Only records from the batch's first document on can be the last to name what it names.
         earliest = arrived.agg(F.min("doc_id")).first()[0]
-        recent = draft.read(STAGED_RECORDS).where(F.col("doc_id") >= earliest)
+        recent = draft.read(STREAMED_RECORDS).where(F.col("doc_id") >= earliest)
         dimensions = merge_dimensions(draft, initial, accepted(recent))
         enrollments = net_enrollments(accepted(history))
         merge_enrollments(draft, dimensions, enrollments, regrade=inserted_by_stream)
@@ -110,7 +111,7 @@ def maintain_student_gpa(
 
     def update(batch: DataFrame, draft: Draft) -> None:
         records = extract_records(batch, layout)
-        arrived, history = append_with_history(draft, STAGED_RECORDS, records, ["student_id"])
+        arrived, history = append_with_history(draft, STREAMED_RECORDS, records, ["student_id"])
         accepted = _judge(draft, arrived, dim_grade)
         fresh = _standings(accepted(history), dim_grade)
         affected = arrived.select("student_id").distinct()
@@ -148,12 +149,12 @@ def monitor_outcomes(
 def _judge(
     draft: Draft, arrived: DataFrame, dim_grade: DataFrame
 ) -> Callable[[DataFrame], DataFrame]:
-    """Add a batch's invalid documents to ``rejected_documents``.
+    """Add a batch's invalid documents to ``rejected_arrivals``.
 
     The function returned grades logged records, and leaves out those of any rejected document.
     """
-    draft.append(REJECTED_DOCUMENTS, rejected_documents(grade_records(arrived, dim_grade)))
-    rejected = draft.read(REJECTED_DOCUMENTS)
+    draft.append(REJECTED_ARRIVALS, rejected_documents(grade_records(arrived, dim_grade)))
+    rejected = draft.read(REJECTED_ARRIVALS)
     return lambda records: accepted_records(grade_records(records, dim_grade), rejected)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gradehouse.analysis.progress import student_standings
 from gradehouse.operators.skew import lookup_table, spread_join
 from gradehouse.schemas import RECORD_KEY
+from gradehouse.sources.scratch import materialize
 from gradehouse.sources.snapshots import Draft, Snapshot, SnapshotStore
 from gradehouse.streaming.runner import follow, unseen_rows
 from gradehouse.warehouse import Warehouse
@@ -89,7 +90,7 @@ def _match(requests: DataFrame, receipts: DataFrame, within: datetime.timedelta)
 
     # A match lies in the request's own period or in the next.
     periods = F.explode(F.array(period(asked_at), period(asked_at) + span)).alias("period")
-    deliveries = (
+    deliveries = materialize(
         receipts.groupBy("doc_id", "student_id", "received_at")
         .agg(F.count("*").alias("n_records"))
         .withColumn("period", period(received_at))

@@ -29,12 +29,15 @@ def follow(
 
     def apply(batch: DataFrame, number: int) -> None:
         draft = store.draft()
-        if number > draft.notes.get("last_batch", -1):
+        applied = draft.notes.get("last_batch", -1)
+        if number > applied:
             update(batch, draft)
             draft.publish(last_batch=number)
-        else:
+        elif number == applied:
             # Stateful operators save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{store.root} holds batch {applied}, but its checkpoint is older")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)

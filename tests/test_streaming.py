@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gradehouse import Warehouse, schemas
+from gradehouse import Warehouse, ingest, schemas
 from gradehouse.plans import streams, streams_sql
 from gradehouse.sources.snapshots import Draft, open_store
 from gradehouse.sources.tables import stream_table
-from gradehouse.streaming.documents import UNREADABLE_FILES, maintain_warehouse
+from gradehouse.streaming.documents import REJECTED_ARRIVALS, UNREADABLE_FILES, maintain_warehouse
 from tests.awkward import awkward_tables
 from tests.builders import (
     AS_IF_LARGE,
@@ -18,6 +18,7 @@ from tests.builders import (
     rows_of,
     run_ahead,
     session_settings,
+    table,
     transcript,
     write_tables,
 )
@@ -50,12 +51,12 @@ def troubled_runs(request, spark, tmp_path_factory):
 
     def run(name):
         job, tables, folder = getattr(streams, name), awkward_tables(), folders / name
-        arriving = {table: tables.pop(table) for table in ARRIVING_TABLES[name]}
+        arriving = {source: tables.pop(source) for source in ARRIVING_TABLES[name]}
         for rows in arriving.values():
             random.Random(3).shuffle(rows)
         data_dir, store = write_tables(folder, tables), open_store(spark)
         for half, crash in enumerate(("after publishing", "before publishing")):
-            write_tables(folder, {table: rows[half::2] for table, rows in arriving.items()})
+            write_tables(folder, {source: rows[half::2] for source, rows in arriving.items()})
             next_crash[store.root] = crash
             with pytest.raises(StreamingQueryException, match=crash):
                 job(spark, data_dir, store.root)
@@ -93,7 +94,21 @@ def test_a_late_document_supplies_the_first_grade_and_nothing_else(spark, tmp_pa
 
     assert first[2:] == ("Baru", "Baru", "A", 3)
     assert second == (*first[:2], "Baru", "Baru", "E", 3)
-    assert rows_of(store.current().read("rejected_documents"), "doc_id") == [("3.pdf",)]
+    assert rows_of(store.current().read(REJECTED_ARRIVALS), "doc_id") == [("3.pdf",)]
+
+
+def test_a_stream_comes_after_whatever_its_store_already_holds(spark, tmp_path, store):
+    loaded = transcript("2.pdf", ["IF1001", "Logika", "3", "2023/Gs", "A"])
+    streamed = transcript("1.pdf", ["IF1001", "Logika", "2", "2023/Gs", "E"])
+    empty = Warehouse.empty(spark)
+    ingest.load_documents(store.draft(), empty, table(spark, "source_documents", [loaded]))
+    data_dir = write_tables(tmp_path, {"source_documents": [streamed]})
+
+    arriving = stream_table(spark, data_dir, "source_documents")
+    maintain_warehouse(arriving, store, empty).awaitTermination()
+
+    enrollments = Warehouse.read(spark, store.root).enrollments("grade")
+    assert rows_of(enrollments, "grade_letter", "credits_taken") == [("A", 2)]
 
 
 def test_a_student_whose_only_pass_turns_out_a_failure_loses_their_gpa(spark, tmp_path, store):
