@@ -3,8 +3,6 @@
 Rows that repeat a ``doc_id`` and ``row_no`` are redelivered copies and count once.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,8 +102,7 @@ def latest_transcript_findings(records: DataFrame, warehouse: Warehouse) -> Data
         result = F.struct(F.col(letter).alias("letter"), F.col(credits).alias("credits"))
         return rows.select(*ENROLLMENT_KEY, result.alias(name))
 
-    students = warehouse.dim_student.join(latest, "student_id", "left_semi")
-    enrollments = enrollment_listing(replace(warehouse, dim_student=students))
+    enrollments = enrollment_listing(warehouse.of_students(latest))
     graded = grade_records(results, warehouse.dim_grade)
     printed = side(graded, "document", "scale_letter", "credits")
     held = side(enrollments, "stored", "grade_letter", "credits_taken")

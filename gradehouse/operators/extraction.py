@@ -94,7 +94,7 @@ def extract_mixed_layouts(documents: DataFrame, layouts: Mapping[str, Layout]) -
 
 def dropped_rows(documents: DataFrame, layout: Layout = NRP_LAYOUT) -> DataFrame:
     """The table rows that give no record, each with the first reason that applies."""
-    rows = _judged_rows(_with_header(documents, layout), layout)
+    rows = _checked_rows(_with_header(documents, layout), layout)
     return rows.where(F.col("reason").isNotNull()).select(
         *schemas.RECORD_KEY, "reason", clean_cells(F.col("cells")).alias("cells")
     )
@@ -186,7 +186,7 @@ def _names_a_student() -> Column:
     return F.col("entry_year").isNotNull() & (F.col("student_name") != "")
 
 
-def _judged_rows(documents: DataFrame, layout: Layout) -> DataFrame:
+def _checked_rows(documents: DataFrame, layout: Layout) -> DataFrame:
     """Every table row read as a course row, with the ``reason`` why it is none, or null."""
     # Exploding a plain column keeps the work on each row in generated code.
     listed = documents.withColumn("rows", all_rows()).drop("pages")
@@ -216,4 +216,4 @@ def _judged_rows(documents: DataFrame, layout: Layout) -> DataFrame:
 
 def _course_rows(documents: DataFrame, layout: Layout) -> DataFrame:
     named = _with_header(documents, layout).where(_names_a_student())
-    return _judged_rows(named, layout).where(F.col("reason").isNull())
+    return _checked_rows(named, layout).where(F.col("reason").isNull())

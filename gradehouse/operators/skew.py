@@ -101,7 +101,7 @@ def spread_join(
 ) -> DataFrame:
     """An equi-join whose work stays even when one key has many rows on both sides.
 
-    Adaptive execution judges skew by the size of a join's input, and misses keys whose output is
+    Adaptive execution detects skew by the size of a join's input, and misses keys whose output is
     large. Here such a key is salted on both sides, which cuts its output into tiles of about
     ``max_group_rows`` rows. ``keep_unmatched`` makes it a left join. Both inputs are read twice.
     """

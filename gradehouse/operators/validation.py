@@ -46,7 +46,7 @@ def document_verdicts(graded: DataFrame) -> DataFrame:
         flags.distinct()
         .groupBy("doc_id")
         .agg(
-            (~F.bool_or(F.greatest(*faults))).alias("accepted"),
+            (~F.bool_or(any_of(map(F.col, faults)))).alias("accepted"),
             F.count("*").alias("n_records"),
             *(F.count_if(name).alias(f"n_{name}") for name in faults),
         )

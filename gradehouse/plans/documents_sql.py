@@ -65,7 +65,7 @@ def _headers(documents: str, header: str = NRP_HEADER, name_end: str = "SKS Temp
     """
 
 
-def _judged_rows(
+def _checked_rows(
     documents: str = "source_documents",
     code: str = "[A-Z]{2}[0-9]{4,6}",
     term: str = "([0-9]{4})/(Gs|Gn)",
@@ -90,7 +90,7 @@ def _judged_rows(
 
 def records_of(documents: str, **layout: str) -> str:
     """The course records in a table of decoded documents."""
-    rows = _judged_rows(documents, **layout)
+    rows = _checked_rows(documents, **layout)
     return f"SELECT * EXCLUDE (reason, cells) FROM ({rows}) WHERE reason IS NULL"
 
 
@@ -123,13 +123,13 @@ EXTRACT_RECORDS_MIXED_LAYOUTS = f"""
 """
 
 DROPPED_COURSE_ROWS = f"""
-    SELECT doc_id, row_no, reason, cells FROM ({_judged_rows()}) WHERE reason IS NOT NULL
+    SELECT doc_id, row_no, reason, cells FROM ({_checked_rows()}) WHERE reason IS NOT NULL
 """
 
 LISTED_ATTEMPTS = f"""
     WITH listed AS (
         SELECT *, regexp_extract_all(cells[4], '[0-9]{{4}}/(Gs|Gn)(/[A-Za-z]+)?') AS attempts
-        FROM ({_judged_rows()}) WHERE reason IS NULL
+        FROM ({_checked_rows()}) WHERE reason IS NULL
     )
     SELECT doc_id, row_no, place::INT AS attempt_no, len(attempts)::INT AS n_attempts, student_id,
            course_id, {_term_name("attempt[1:4]", "attempt[6:7] = 'Gs'")} AS term_name,

@@ -84,7 +84,7 @@ def maintain_warehouse(
 
         records = extract_records(batch, layout)
         arrived, history = append_with_history(draft, STREAMED_RECORDS, records, ENROLLMENT_KEY)
-        accepted = _judge(draft, arrived, grade_scale_of(draft, initial))
+        accepted = _screen(draft, arrived, grade_scale_of(draft, initial))
         # Only records from the batch's first document on can be the last to name what it names.
         earliest = arrived.agg(F.min("doc_id")).first()[0]
         recent = draft.read(STREAMED_RECORDS).where(F.col("doc_id") >= earliest)
@@ -112,7 +112,7 @@ def maintain_student_gpa(
     def update(batch: DataFrame, draft: Draft) -> None:
         records = extract_records(batch, layout)
         arrived, history = append_with_history(draft, STREAMED_RECORDS, records, ["student_id"])
-        accepted = _judge(draft, arrived, dim_grade)
+        accepted = _screen(draft, arrived, dim_grade)
         fresh = _standings(accepted(history), dim_grade)
         affected = arrived.select("student_id").distinct()
         earlier = draft.read_or_empty(STUDENT_GPA, fresh.schema)
@@ -146,7 +146,7 @@ def monitor_outcomes(
     return follow(documents, store, update, interval)
 
 
-def _judge(
+def _screen(
     draft: Draft, arrived: DataFrame, dim_grade: DataFrame
 ) -> Callable[[DataFrame], DataFrame]:
     """Add a batch's invalid documents to ``rejected_arrivals``.

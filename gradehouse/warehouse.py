@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse import schemas
-from gradehouse.operators.skew import broadcast_if_small
+from gradehouse.operators.skew import broadcast_if_small, lookup_table
 from gradehouse.sources.snapshots import Snapshot, SnapshotStore
 from gradehouse.sources.tables import local_table, read_table
 
@@ -87,6 +87,19 @@ class Warehouse:
         """The fact table joined to ``dimensions``, in the order given."""
         return self.describe(self.fact_enrollment, *dimensions, how=how)
 
+    def of_students(self, ids: DataFrame) -> Warehouse:
+        """The warehouse cut down to the students whose ``student_id`` occurs in ``ids``.
+
+        Their facts are picked out first, so that nobody else's take part in any later join.
+        """
+        students = self.dim_student.join(ids.select("student_id").distinct(), "student_id")
+        keys = lookup_table(students.select("student_sk"))
+        return replace(
+            self,
+            dim_student=self.dim_student.join(keys, "student_sk", "left_semi"),
+            fact_enrollment=self.fact_enrollment.join(keys, "student_sk", "left_semi"),
+        )
+
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL over the five tables, binding ``:name`` markers to ``parameters`` as values.
 

@@ -132,9 +132,9 @@ def test_one_bad_record_quarantines_its_whole_document(spark, tmp_path, store):
 
 
 def test_backfill_is_split_into_appendable_rows_and_a_quarantine(spark, awkward_dir, store):
-    judged = rows_of(audits.quarantine_backfill_enrollments(spark, awkward_dir, store.root))
+    verdicts = rows_of(audits.quarantine_backfill_enrollments(spark, awkward_dir, store.root))
 
-    assert len({row[-1] for row in judged}) == 5
+    assert len({row[-1] for row in verdicts}) == 5
     clean, quarantine = (rows_of(store.current().read(name)) for name in ("clean", "quarantine"))
-    assert clean == [row[:-1] for row in judged if row[-1] == "clean"]
-    assert quarantine == [row for row in judged if row[-1] != "clean"]
+    assert clean == [row[:-1] for row in verdicts if row[-1] == "clean"]
+    assert quarantine == [row for row in verdicts if row[-1] != "clean"]
