@@ -28,7 +28,7 @@ def is_longer(text: Column | str, limit: int) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove all Unicode white space from both ends; a plain ``trim`` removes only spaces."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def clean_cell(cell: Column) -> Column:

@@ -87,6 +87,21 @@ def test_a_database_returns_exactly_what_was_published_last(spark, awkward_dir):
         assert rows_of(table) == rows_of(warehouse.tables()[name])
 
 
+def test_rows_committed_twice_by_a_retried_task_are_written_afresh(spark, monkeypatch):
+    write, retried = Database._write, {"dim_grade"}
+
+    def write_with_one_retry(database, name, table):
+        rows = table.union(table) if name in retried else table
+        retried.discard(name)
+        return write(database, name, rows)
+
+    monkeypatch.setattr(Database, "_write", write_with_one_retry)
+    database = Database.embedded(spark)
+    database.publish(Warehouse.empty(spark))
+
+    assert database.read_warehouse(spark).dim_grade.count() == 7
+
+
 def test_a_connection_error_fails_the_job(spark):
     # The password is made up for the test.
     database = Database("jdbc:derby:memory:absent", {"password": "made-up"})
