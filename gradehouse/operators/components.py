@@ -1,6 +1,7 @@
 """Connected components by randomized contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
 import itertools
+import math
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -10,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradehouse.operators.skew import salted_lookup
 from gradehouse.sources.scratch import materialize_measuring, scratch_table
 
 # Task functions travel with their code, so executors need not have this package installed.
@@ -18,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task looks at this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_IN_VIEW = 100
 
+# Thin partitions are merged up to this many edges, since a wider view contracts more per step.
+EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``-``b`` with a ``component``: one of its nodes.
@@ -25,9 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node merges into the lowest-hashed node that a task can see it is linked to.
     That shrinks any graph, even a long chain, by a constant share, so the number of steps grows
     with the logarithm of its size. A hub is never gathered in one task: its choice is an aggregate,
-    and its edges are relabelled by lookups. Nodes linked only to themselves are left out.
+    and its edges are relabelled by salted lookups. Nodes linked only to themselves are left out.
     """
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     merges = []
     while True:
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
@@ -35,17 +39,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, measured = materialize_measuring(simple, n_edges=F.count("*"))
         if measured["n_edges"] == 0:
             break
-        merges.append(scratch_table(_choose_leaders(edges, seed=len(merges))))
+        in_view = edges.coalesce(math.ceil(measured["n_edges"] / EDGES_PER_TASK))
+        merges.append(scratch_table(_choose_leaders(in_view, seed=len(merges))))
         for end in ("a", "b"):
-            leaders = merges[-1].toDF(end, "leader")
-            edges = edges.join(leaders, end).withColumn(end, F.col("leader")).drop("leader")
+            led = salted_lookup(edges, merges[-1].toDF(end, "leader"), end)
+            edges = led.withColumn(end, F.col("leader")).drop("leader")
 
+    if not merges:
+        return edges.toDF("node", "component")
+    labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
-        followed = merge.join(labels.toDF("leader", "component"), "leader", "left")
+        followed = salted_lookup(merge, labels.toDF("leader", "component"), "leader")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the sets of ``a[i]`` and ``b[i]``; ``root`` names each set by its lowest member."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root[:] = root[root]
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     offers = ranked.mapInPandas(_offer_leaders, edges.toDF("node", "leader").schema)
@@ -61,8 +77,5 @@ def _offer_leaders(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes = pd.Index(pd.unique(np.concatenate([edges.a, edges.b])[by_rank]))
         a, b = nodes.get_indexer(edges.a), nodes.get_indexer(edges.b)
         root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        unite(root, a, b)
         yield pd.DataFrame({"node": nodes, "leader": nodes[root]})

@@ -64,6 +64,23 @@ def fits_broadcast(n_bytes: int) -> bool:
     return n_bytes <= MAX_BROADCAST_VALUE_BYTES
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals its rows to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join a table with one row per ``key`` to narrow rows, of which one key may have most.
+
+    The rows of each key are dealt into lanes by a hash of all their columns, and the key's lookup
+    row is copied to just the lanes in use. Nothing is broadcast, and ``rows`` are read twice.
+    """
+    lane = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_tasks(rows.sparkSession)))
+    in_lanes = rows.withColumn("_lane", lane)
+    copies = in_lanes.select(key, "_lane").distinct().join(lookup, key)
+    return in_lanes.join(copies, [key, "_lane"], "left").drop("_lane")
+
+
 def split_crowded(
     rows: DataFrame, groups: Sequence[str], census: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -112,7 +129,7 @@ def spread_join(
         return left.join(right, list(keys), how)
 
     tile = [*keys, "_left_lane", "_right_lane"]
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(spark)
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         own_lane = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"_{side}_lanes", F.lit(1)))
