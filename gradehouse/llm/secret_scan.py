@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.llm.frames import or_empty
-from gradehouse.llm.spans import in_text_order, pattern_spans, redact
+from gradehouse.llm.spans import in_text_order, let, pattern_spans, redact
 
 # A value assigned to a telling name, a cloud access key id, and a long run of hex digits.
 ASSIGNMENT = (
@@ -46,16 +46,19 @@ class SecretModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that a token is a random string and not an identifier."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        table = F.expr(f"array({', '.join(f'{ratio}D' for ratio in self.log_ratios)})")
 
-        def walk(state: Column, total: Column) -> Column:
+        def walked(state: Column, total: Column) -> Column:
             return F.struct(state.alias("state"), total.alias("total"))
 
-        def step(so_far: Column, state: Column) -> Column:
-            ratio = F.get(table, so_far["state"] * len(_STATES) + state)
-            return walk(state, so_far["total"] + ratio)
+        def add_up(ratios: Column) -> Column:
+            def step(so_far: Column, state: Column) -> Column:
+                ratio = F.get(ratios, so_far["state"] * len(_STATES) + state)
+                return walked(state, so_far["total"] + ratio)
 
-        return F.aggregate(_states(token), walk(F.lit(0), F.lit(0.0)), step)["total"]
+            return F.aggregate(_states(token), walked(F.lit(0), F.lit(0.0)), step)["total"]
+
+        return let(table, add_up)
 
 
 def fit_secret_model(samples: DataFrame) -> SecretModel:
@@ -73,7 +76,11 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
         counts[bool(is_secret)][source, target] = count
 
     pairs = zip(_step_probabilities(counts[True]), _step_probabilities(counts[False]), strict=True)
-    return SecretModel(tuple(round(math.log(random / ordinary), 2) for random, ordinary in pairs))
+    ratios = [round(math.log(random / ordinary), 2) for random, ordinary in pairs]
+    # Rulers and placeholders are neither kind of string, so a repeated character proves nothing.
+    repeats = slice(None, None, len(_STATES) + 1)
+    ratios[repeats] = [min(ratio, 0.0) for ratio in ratios[repeats]]
+    return SecretModel(tuple(ratios))
 
 
 def secret_spans(text: Column, model: SecretModel, min_evidence: float = 12.0) -> Column:
@@ -113,12 +120,20 @@ def redact_secrets(
     text_col: str = "text",
     min_evidence: float = 12.0,
     mask: str = "[SECRET]",
+    length_col: str | None = None,
 ) -> DataFrame:
-    """Replace what ``scan_secrets`` finds by ``mask``. All else stays, null texts included."""
+    """Replace what ``scan_secrets`` finds by ``mask``, and recount ``length_col`` in those rows.
+
+    All other rows and columns stay as they are, null texts included.
+    """
     spans = secret_spans(or_empty(text_col), model, min_evidence)
     scanned = docs.select(F.struct("*").alias("row"), spans.alias("spans"))
-    clean = redact(F.col("row")[text_col], F.col("spans"), mask)
-    return scanned.select(F.col("row").withField(text_col, clean).alias("row")).select("row.*")
+    masked = scanned.withColumn("clean", redact(F.col("row")[text_col], F.col("spans"), mask))
+    row = F.col("row").withField(text_col, F.col("clean"))
+    if length_col:
+        length = F.when(F.size("spans") > 0, F.length("clean")).otherwise(F.col("row")[length_col])
+        row = row.withField(length_col, length)
+    return masked.select(row.alias("row")).select("row.*")
 
 
 def _states(token: Column) -> Column:

@@ -34,7 +34,7 @@ def pattern_spans(
         found = F.struct(F.lit(kind), end - F.length(match), end, F.lit(learned))
         return F.when(accept(match), found)
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate).cast(SPANS)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate).cast(SPANS)
 
 
 def in_text_order(*spans: Column) -> Column:
@@ -65,10 +65,10 @@ def redact(text: Column, spans: Column, mask: str) -> Column:
         gaps = F.zip_with(covered_to, F.slice(spans["start"], 2, F.size(spans)), gap)
         return F.concat_ws(mask, stretch(F.lit(0), spans[0]["start"]), gaps)
 
-    return F.when(F.size(spans) > 0, _let(F.encode(text, "UTF-32"), splice)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), splice)).otherwise(text)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
@@ -85,4 +85,4 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1), values, widen)
 
-    return _let(numbers, scan)
+    return let(numbers, scan)
