@@ -11,7 +11,6 @@ and very long texts, is stated by the operator that it calls. No documents give
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradehouse.llm import exact_dedup, language, packing, secret_samples, secret_scan, simhash
 from gradehouse.llm.queries import read_corpus_table
@@ -36,10 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` counted anew."""
+    """Keep every document; where there are secrets, mask them and count ``n_chars`` anew."""
     model = secret_scan.fit_secret_model(secret_samples.labelled_samples(docs))
-    masked = secret_scan.redact_secrets(docs, model)
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    return secret_scan.redact_secrets(docs, model, length_col="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
