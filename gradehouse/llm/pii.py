@@ -47,9 +47,12 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ASCII_DIGIT = re.compile(r"[0-9]")
 
-# A feature joins the words and shapes found at some distances from a token.
-WORD, SHAPE = range(2)
+# A feature joins what is found at some distances from a token: the word, its shape, or only its
+# class, which says what to make of shapes that were never seen.
+WORD, SHAPE, CLASS = range(3)
 TEMPLATES = (
+    [(CLASS, 0)],
+    [(CLASS, 0), (CLASS, 1)],
     [(SHAPE, 0)],
     [(WORD, 0)],
     [(SHAPE, -1), (SHAPE, 0)],
@@ -59,6 +62,7 @@ TEMPLATES = (
     [(SHAPE, -2), (SHAPE, 0), (SHAPE, 2)],
     [(WORD, -1), (SHAPE, 0)],
     [(WORD, -2), (SHAPE, -1), (SHAPE, 0)],
+    [(WORD, -2), (WORD, -1), (SHAPE, 0)],
     [(WORD, -3), (WORD, -2), (SHAPE, -1), (SHAPE, 0)],
 )
 _REACH = 3
@@ -110,7 +114,7 @@ def fit_pii_model(examples: DataFrame, *, tolerance: float = 0.002) -> PiiModel:
 
 
 def find_personal_data(
-    docs: DataFrame, model: PiiModel, *, text_col: str = "text", min_probability: float = 0.7
+    docs: DataFrame, model: PiiModel, *, text_col: str = "text", min_probability: float = 0.8
 ) -> DataFrame:
     """Add ``pii``, the spans found in each whole text, without a shuffle.
 
@@ -202,16 +206,17 @@ def _graph(chars: Characters, tokens: Tokens) -> Graph:
 
     detail = np.where(is_word, is_capital + 2 * is_upper.take(end - 1), chars.codes.take(start))
     detail[is_number] = _number_shapes(chars.codes, start[is_number], length[is_number])
-    detail[echoes(tokens, spellings)] = 4
+    detail[echoes(tokens, spellings)] *= 4
     is_attached = start == np.roll(end, 1)
-    shapes = mix(((detail * 4 + kind) * 2 + is_attached).astype(np.uint64))
+    classes = (2 * kind + is_attached).astype(np.uint64)
+    shapes = mix(classes, detail.astype(np.uint64))
     words = np.where(is_number, shapes, spellings)
 
     # Blanks between the texts keep every feature within its own.
     place = np.arange(len(start)) + _REACH * text_no
     width = len(start) + _REACH * len(chars.starts)
-    spaced = np.zeros((2, width + 2 * _REACH), np.uint64)
-    spaced[WORD, place + _REACH], spaced[SHAPE, place + _REACH] = words, shapes
+    spaced = np.zeros((3, width + 2 * _REACH), np.uint64)
+    spaced[:, place + _REACH] = words, shapes, mix(classes)
     features = np.empty((len(TEMPLATES), len(start)), np.uint64)
     for number, template in enumerate(TEMPLATES):
         parts = [spaced[what, _REACH + distance :][:width] for what, distance in template]

@@ -40,8 +40,12 @@ HARMLESS_FORMS = (
     "#|##|###|####|#####|#.#|#.##|##.#|Version #.#|v#.##.#|%.%.%|%.9##.%.%|3##.%.%.%|%.%.%.6##"
     "|####-##-##|##/##/####|##.##.####|##:##|$##.##|#,###,###|####-####|## ## ##|#### ####|(####)"
     '|+##|Order ########|ISBN ###-#-##-######-#|id = "?"|?|www.~.com|~.~|@~|^ ^ ^|^: ^|~. ^|~, ^'
+    "|&|*|/|;|–|•|→|€##|§ #|<~>|[~]|«~»|“^”|~'s|~_~|~…"
 )
 
+# The punctuation around a mention, which stands at the underscore.
+SURROUNDINGS = """_ _ _ _ _ _ _ _ _. _. _. _, _, _, _! _? _; _: (_) <_> "_" _'s"""
+
 # Common words, for the examples that do not come from the corpus.
 FILLER_WORDS = """
     a about after agreed all also and are as asked at be but by came can for from had has he her
@@ -50,7 +54,7 @@ FILLER_WORDS = """
 """
 
 # How often each kind of value is written into a passage. An echo is one word over and over.
-STORY_SHARES = {"evident": 6, "cued": 6, "uncued": 3, "harmless": 6, "echo": 1}
+STORY_SHARES = {"evident": 6, "cued": 12, "uncued": 3, "harmless": 6, "echo": 2}
 
 PASSAGE = r"\S[^\n]{0,300}(?!\S)"
 
@@ -108,12 +112,13 @@ def _mentions(dice: random.Random) -> list[list[tuple[str, str | None]]]:
     """All mentions of one value, each as parts of text with their kind."""
 
     def mention(value: str, kind: str | None, cue: str = "") -> list[tuple[str, str | None]]:
-        return [(cue, None), (value, kind), (dice.choice(["", "", "", ".", ",", "!"]), None)]
+        before, after = dice.choice(SURROUNDINGS.split()).split("_")
+        return [(cue or before, None), (value, kind), (after, None)]
 
     [story] = dice.choices(list(STORY_SHARES), list(STORY_SHARES.values()))
     if story == "echo":
         echoed = _fill(dice.choice(["^", "^.", "^,", "~"]), dice)
-        return [mention(" ".join([echoed] * dice.randint(2, 30)), None)]
+        return [mention(" ".join([echoed] * dice.choice([2, 2, 3, 5, 25])), None)]
     if story == "harmless":
         forms = dice.sample(HARMLESS_FORMS.split("|"), 2)
         return [mention(_fill(form, dice), None) for form in forms]
