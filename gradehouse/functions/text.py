@@ -1,16 +1,18 @@
 """Unicode-aware cleaning and comparison of text."""
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every white-space character lies below this code point, as do the Latin, Greek and Cyrillic
-# alphabets with their accents.
-_CHARACTERS = [chr(code) for code in range(0x3001)]
+# The ideographic space is the last white-space character in Unicode.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
-WHITE_SPACE = "".join(filter(str.isspace, _CHARACTERS))
+# Combining marks whose names start like this are accents. The vowel signs and tone marks of scripts
+# such as Thai or Devanagari are parts of the spelling, and stay.
+_ACCENT_NAMES = ("COMBINING ", "HEBREW ", "ARABIC ")
 
 # Literal text, or a column of text.
 Text = str | Column
@@ -53,13 +55,14 @@ def fold(text: Column | str) -> Column:
 @functools.cache
 def _fold_table() -> tuple[str, str]:
     """Arguments for ``translate``, which deletes the trailing characters that have no partner."""
-    letters, accents = {}, []
-    for character in _CHARACTERS:
-        if unicodedata.combining(character):
-            accents.append(character)
-        elif character.isalpha():
-            base = unicodedata.normalize("NFD", character)[0]
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    marks = filter(unicodedata.combining, everything)
+    accents = "".join(mark for mark in marks if unicodedata.name(mark).startswith(_ACCENT_NAMES))
+    letters = {}
+    for character in filter(str.isprintable, everything):
+        base = unicodedata.normalize("NFD", character).rstrip(accents)
+        if len(base) == 1 and (character.isalpha() or base == character):
             plain = min(base.casefold(), base.lower(), key=len)
             if plain != character:
                 letters[character] = plain
-    return "".join([*letters, *accents]), "".join(letters.values())
+    return "".join(letters) + accents, "".join(letters.values())

@@ -110,3 +110,10 @@ def test_days_and_quarters_are_those_of_utc(check):
     just_before = NEW_YEAR - datetime.timedelta(microseconds=1)
     check(dates.utc_date, {at: at.date() for at in (just_before, NEW_YEAR)}, schemas.TIME)
     check(dates.utc_quarter, {just_before: "2024-Q4", NEW_YEAR: "2025-Q1"}, schemas.TIME)
+
+
+def test_folding_covers_all_of_unicode_and_strips_only_accents(spark):
+    alike = [("Ａ", "ａ"), ("Ꞓ", "ꞓ"), ("Kalkulus Ⅱ", "kalkulus ⅱ"), ("𐐀", "𐐨"), ("É", "e\u0301")]
+    apart = [("ดุ", "ดู"), ("한", "하"), ("a b", "a\u00a0b"), ("a\u2000b", "a\u2002b"), ("≠", "=")]
+    same = [text.fold(F.lit(one)) == text.fold(F.lit(other)) for one, other in alike + apart]
+    assert list(spark.range(1).select(*same).first()) == [True] * 5 + [False] * 5
