@@ -22,10 +22,7 @@ ANY_CODE = r"\A([A-Z]+)([^A-Za-z0-9]?)([0-9]+)\z"
 # A term: a year, a separator and a semester code.
 ANY_TERM = r"([0-9]{4})([^A-Za-z0-9])([A-Za-z]+|[0-9]+)"
 # The words before a number that ends the header line.
-WORDS_BEFORE_TOTAL = r"(?U)((?:\b\p{L}+\s+){0,3}\b\p{L}+)[\s:]*[0-9]+\s*\z"
-
-# This share of the shortest codes, and of the longest, is taken for misprints.
-MISPRINT_SHARE = 0.01
+WORDS_BEFORE_TOTAL = r"(?U)\b(\p{L}[\p{L}\s]*+)[\s:]*[0-9]+\s*\z"
 
 NEVER = "(?!)"
 
@@ -35,20 +32,29 @@ def discover_layouts(documents: DataFrame, known: Layout = NRP_LAYOUT) -> DataFr
 
     Documents belong together if their headers have the same label, id length and separator, and
     their codes and terms the same separators. Each proposal is then tried on its own documents:
-    ``n_readable`` and ``n_records`` tell what adopting it as a ``Layout`` would gain. A pattern is
-    null where the documents show nothing to base it on.
+    ``n_readable`` and ``n_records`` tell what adopting it as a ``Layout`` would gain, and
+    ``n_unread_rows`` how many rows that look like results it would still leave. A pattern is null
+    where the documents show nothing to base it on.
+
+    The code pattern covers every length seen, and ``code_lengths`` counts them, which shows likely
+    misprints. A layout has two semesters; ``semester_codes`` counts all the codes that occur.
     """
     readable = extract_records(documents, known).select("doc_id").distinct()
     unread = documents.where(F.col("error").isNull()).join(readable, "doc_id", "left_anti")
     sketched = materialize(_sketch(unread.select("doc_id", "pages", "error")))
 
+    tallies = ["code_lengths", "semester_codes"]
     proposals = lookup_table(
         sketched.groupBy("shape")
-        .agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("example_doc_id"))
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.min("doc_id").alias("example_doc_id"),
+            F.sum(F.array_size("course_rows")).alias("n_rows"),
+        )
         .join(_code_lengths(sketched), "shape", "left")
         .join(_name_endings(sketched), "shape", "left")
         .join(_semester_codes(sketched, known), "shape", "left")
-        .select("shape", "n_documents", "example_doc_id", *_patterns())
+        .select("shape", "n_documents", "example_doc_id", *_patterns(), *tallies, "n_rows")
     )
     proposed = Layout(
         header=F.col("header_pattern"),
@@ -67,7 +73,9 @@ def discover_layouts(documents: DataFrame, known: Layout = NRP_LAYOUT) -> DataFr
         .groupBy("shape")
         .agg(F.count_distinct("doc_id").alias("n_readable"), F.count("*").alias("n_records"))
     )
-    return proposals.join(gains, "shape", "left").fillna(0).drop("shape")
+    tried = proposals.join(gains, "shape", "left").fillna(0)
+    unread_rows = F.col("n_rows") - F.col("n_records")
+    return tried.withColumn("n_unread_rows", unread_rows).drop("shape", "n_rows")
 
 
 def _sketch(documents: DataFrame) -> DataFrame:
@@ -111,16 +119,27 @@ def _code_lengths(sketched: DataFrame) -> DataFrame:
     """Per shape, how many letters and digits its codes have, as repeat counts for a pattern."""
 
     def repeats(count: str) -> Column:
-        bounds = F.percentile_approx(count, [MISPRINT_SHARE, 1 - MISPRINT_SHARE])
+        bounds = F.array(F.min(count), F.max(count))
         return joined("{", F.array_join(F.array_distinct(bounds).cast("array<string>"), ","), "}")
 
     return (
         sketched.select("shape", F.inline("course_rows"))
+        .groupBy("shape", "letters", "digits")
+        .count()
         .groupBy("shape")
-        .agg(repeats("letters").alias("letter_repeats"), repeats("digits").alias("digit_repeats"))
+        .agg(
+            repeats("letters").alias("letter_repeats"),
+            repeats("digits").alias("digit_repeats"),
+            _tally("letters", "digits").alias("code_lengths"),
+        )
     )
 
 
+def _tally(*columns: str) -> Column:
+    """Aggregate: the counted values of a few columns, sorted."""
+    return F.sort_array(F.collect_list(F.struct(*columns, F.col("count").alias("n_rows"))))
+
+
 def _name_endings(sketched: DataFrame) -> DataFrame:
     """Per shape, the words that follow the name.
 
@@ -136,18 +155,21 @@ def _name_endings(sketched: DataFrame) -> DataFrame:
 
 
 def _semester_codes(sketched: DataFrame, known: Layout) -> DataFrame:
-    """Per shape, its two commonest semester codes: in their known order, or else sorted."""
+    """Per shape, all its semester codes, and the two commonest in their known order or sorted."""
     code = F.col("code")
     commonest = Window.partitionBy("shape").orderBy(F.desc("count"), code)
     known_place = F.array_position(F.array(*map(F.lit, known.semester_codes)), code)
+    proposed = F.when(F.col("place") <= 2, F.struct(known_place, code))
     return (
         sketched.select("shape", F.explode("course_rows.semester_code").alias("code"))
         .groupBy("shape", "code")
         .count()
         .withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= 2)
         .groupBy("shape")
-        .agg(F.sort_array(F.collect_list(F.struct(known_place, code)))["code"].alias("codes"))
+        .agg(
+            F.sort_array(F.collect_list(proposed))["code"].alias("codes"),
+            _tally("code").alias("semester_codes"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from gradehouse import Layout, Warehouse
+from gradehouse import NIM_LAYOUT, Layout, Warehouse
 from gradehouse.analysis.cofailures import courses_failed_together
 from gradehouse.analysis.distributions import student_headcounts
 from gradehouse.analysis.duplicates import duplicate_students
@@ -137,4 +137,24 @@ def test_the_largest_proposal_reads_what_the_hand_written_layout_does(spark, sam
     proposals = documents.discover_transcript_layouts(spark, sample_dir)
     proposal = proposals.orderBy(F.desc("n_readable")).first()
     proposed = documents.extract_records(spark, sample_dir, layout_of(proposal))
-    assert rows_of(proposed) == rows_of(documents.extract_records_custom_layout(spark, sample_dir))
+    by_hand = documents.extract_records_custom_layout(spark, sample_dir)
+    # Beyond that it reads only codes of unusual length, which it reports as rare.
+    usual = proposed.where(NIM_LAYOUT.is_course_code(F.col("course_id")))
+    assert rows_of(usual) == rows_of(by_hand)
+
+
+def test_a_proposal_keeps_rare_codes_and_reports_what_it_leaves(spark):
+    def proposal_for(rows):
+        header = "Induk: 1234210{} | {} Jumlah Kredit Yang Sudah Lulus Semua 5"
+        pages = [page(header.format(n, ["Ayu", "Bima"][n]), *rows[n::2]) for n in range(2)]
+        delivery = [(f"{n}.pdf", [only], None, NEW_YEAR) for n, only in enumerate(pages)]
+        return discover_layouts(table(spark, "source_documents", delivery)).first()
+
+    codes = ["MA.1001"] * 995 + ["MA.10001"] * 5
+    rows = [[code, "Graf", "3", f"2021.{1 + n % 2}", "A"] for n, code in enumerate(codes)]
+    proposal = proposal_for(rows + [["MA.1001", "Graf", "3", "2021.3", "A"]] * 3)
+
+    assert (proposal.n_records, proposal.n_unread_rows) == (1000, 3)
+    assert proposal.code_lengths == [(2, 4, 998), (2, 5, 5)]
+    assert proposal.semester_codes == [("1", 500), ("2", 500), ("3", 3)]
+    assert proposal.name_end_pattern.startswith(r"\bJumlah")
