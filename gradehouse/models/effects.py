@@ -1,16 +1,23 @@
 """Grade points as an overall mean plus a student's ability plus a course's ease.
 
 The effects minimize the squared error plus ``penalty`` times their own squares, which pulls those
-backed by few results towards zero. They are tables throughout: each step joins them to the results
-and aggregates, and only a few sums leave the executors.
+backed by few results towards zero. They are tables throughout: each step moves them to the results,
+which stay where they are, and aggregates. Only a few sums leave the executors.
 """
 
+import contextlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.operators.skew import lookup_table, measured_lookup_table
+from gradehouse.operators.skew import (
+    lookup_table,
+    max_group_rows,
+    measured_lookup_table,
+    shuffle_tasks,
+)
 from gradehouse.sources.scratch import scratch_table
 from gradehouse.warehouse import Warehouse
 
@@ -34,14 +41,46 @@ class Effects:
     courses: DataFrame
 
 
-def estimate_effects(results: DataFrame, penalty: float, sweeps: int) -> Effects:
-    """Fit courses and students in turn. A few sweeps predict as well as the exact minimum does."""
-    results, mean = _centered(results)
-    students = None
-    for _ in range(sweeps):
-        courses = _best_effects(results, "course", penalty, given=students)
-        students = _best_effects(results, "student", penalty, given=courses)
-    return Effects(mean, results, students, courses)
+@dataclass(frozen=True)
+class Layouts:
+    """The results' keys, cached in the partitioning that each kind of effect is joined in.
+
+    A student or course with many results is dealt into lanes, and its effect is copied to each.
+    """
+
+    by_student: DataFrame
+    by_course: DataFrame
+
+    def joined(self, kind: str, effects: DataFrame) -> DataFrame:
+        """Each result with the row of its student or course. Only ``effects`` are shuffled."""
+        every_lane = F.explode(F.sequence(F.lit(0), _lanes(effects, kind) - 1))
+        results = getattr(self, f"by_{kind}")
+        return results.join(effects.withColumn("lane", every_lane), [f"{kind}_sk", "lane"])
+
+
+@contextlib.contextmanager
+def laid_out(results: DataFrame) -> Iterator[Layouts]:
+    """Shuffle stored results once by student and once by course, for the length of a block."""
+
+    def layout(kind: str) -> DataFrame:
+        key = f"{kind}_sk"
+        sizes = results.groupBy(key).agg(F.count("*").alias(f"{kind}_results"))
+        crowded = sizes.select(key, _lanes(sizes, kind).alias("lanes")).where(F.col("lanes") > 1)
+        lane = F.pmod(F.xxhash64("student_sk", "course_sk"), F.coalesce("lanes", F.lit(1)))
+        return (
+            results.join(lookup_table(crowded), key, "left")
+            .select("student_sk", "course_sk", "excess", lane.alias("lane"))
+            .repartition(shuffle_tasks(results.sparkSession), key, "lane")
+            .sortWithinPartitions(key, "lane")
+            .persist()
+        )
+
+    layouts = Layouts(layout("student"), layout("course"))
+    try:
+        yield layouts
+    finally:
+        layouts.by_student.unpersist()
+        layouts.by_course.unpersist()
 
 
 def solve_effects(results: DataFrame, penalty: float, tolerance: float) -> Effects:
@@ -53,11 +92,17 @@ def solve_effects(results: DataFrame, penalty: float, tolerance: float) -> Effec
     rest by a ``margin``, so no effect is off by more than the largest residual over its margin.
     """
     results, mean = _centered(results)
+    with laid_out(results) as layouts:
+        courses = _solve_courses(layouts, penalty, tolerance)
+        return Effects(mean, results, _student_effects(layouts, penalty, courses), courses)
+
+
+def _solve_courses(layouts: Layouts, penalty: float, tolerance: float) -> DataFrame:
     # The step is the residual divided by the diagonal; an image is a product with the system.
     step, diagonal = F.col("step"), F.col("course_results") + penalty
     residual = F.sum(F.col("excess") - F.col("student_effect"))
     state = lookup_table(
-        results.join(_best_effects(results, "student", penalty), "student_sk")
+        layouts.joined("student", _student_effects(layouts, penalty))
         .groupBy("course_sk")
         .agg(
             F.count("*").alias("course_results"),
@@ -69,15 +114,13 @@ def solve_effects(results: DataFrame, penalty: float, tolerance: float) -> Effec
     last_energy = last_stride = float("inf")
     for _ in range(MAX_SOLVER_STEPS):
         state, sums = measured_lookup_table(
-            _with_step_image(results, state, penalty),
+            _with_step_image(layouts, state, penalty),
             energy=F.sum(diagonal * step * step),
             curvature=F.sum(F.col("step_image") * step),
             error_bound=F.coalesce(F.max(F.abs(diagonal * step) / F.col("margin")), F.lit(0.0)),
         )
         if sums["error_bound"] <= tolerance:
-            courses = state.select("course_sk", "course_results", "course_effect")
-            students = _best_effects(results, "student", penalty, given=courses)
-            return Effects(mean, results, students, courses)
+            return state.select("course_sk", "course_results", "course_effect")
 
         momentum = sums["energy"] / last_energy
         stride = sums["energy"] / (sums["curvature"] - momentum * sums["energy"] / last_stride)
@@ -128,30 +171,34 @@ def _centered(results: DataFrame) -> tuple[DataFrame, float | None]:
     return stored.withColumn("excess", F.col("points") - mean), mean
 
 
-def _best_effects(
-    results: DataFrame, kind: str, penalty: float, given: DataFrame | None = None
+def _student_effects(
+    layouts: Layouts, penalty: float, courses: DataFrame | None = None
 ) -> DataFrame:
-    """The best effects of one kind when those of the other kind are ``given``, or else zero."""
-    unexplained = F.col("excess")
-    if given is not None:
-        other = "course" if kind == "student" else "student"
-        results = results.join(given, f"{other}_sk")
-        unexplained -= F.col(f"{other}_effect")
-    effects = results.groupBy(f"{kind}_sk").agg(
-        F.count("*").alias(f"{kind}_results"),
-        (F.sum(unexplained) / (F.count("*") + penalty)).alias(f"{kind}_effect"),
+    """The best student effects for given course effects, which are otherwise zero."""
+    results, unexplained = layouts.by_student, F.col("excess")
+    if courses is not None:
+        results = layouts.joined("course", courses)
+        unexplained -= F.col("course_effect")
+    effects = results.groupBy("student_sk").agg(
+        F.count("*").alias("student_results"),
+        (F.sum(unexplained) / (F.count("*") + penalty)).alias("student_effect"),
     )
     return lookup_table(effects)
 
 
-def _with_step_image(results: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
+def _lanes(sizes: DataFrame, kind: str) -> Column:
+    return F.ceil(F.col(f"{kind}_results") / max_group_rows(sizes.sparkSession))
+
+
+def _with_step_image(layouts: Layouts, state: DataFrame, penalty: float) -> DataFrame:
     """Multiply ``step`` by the system: its diagonal part, less its echo in student effects."""
+    echo = -F.sum("step") / (F.count("*") + penalty)
     echoes = (
-        results.join(state, "course_sk")
+        layouts.joined("course", state)
         .groupBy("student_sk")
-        .agg((-F.sum("step") / (F.count("*") + penalty)).alias("step_image"))
+        .agg(F.count("*").alias("student_results"), echo.alias("step_image"))
     )
-    echoed = results.join(lookup_table(echoes), "student_sk").select("course_sk", "step_image")
+    echoed = layouts.joined("student", echoes).select("course_sk", "step_image")
     own = state.withColumn("step_image", (F.col("course_results") + penalty) * F.col("step"))
     # A course has one row of state, so the same sums that add up its image carry that row along.
     sums = [F.sum(name).alias(name) for name in own.drop("course_sk").columns]

@@ -6,21 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions.measures import is_failure
-from gradehouse.models.effects import Effects, estimate_effects
+from gradehouse.models.effects import Effects, solve_effects
 from gradehouse.models.logistic import chance, fit_logit
 from gradehouse.warehouse import Warehouse
 
 # A student or course counts as average until it has about this many results.
 PENALTY = 2.0
-SWEEPS = 2
 
+# Effects are solved to within this many grade points, far below what a prediction can tell.
+TOLERANCE = 0.05
 
-def predict_grade_points(warehouse: Warehouse, year: int) -> DataFrame:
+
+def predict_grade_points(
+    warehouse: Warehouse, year: int, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Predicted and actual points of each enrollment from ``year`` on, learned from earlier years.
 
     A student or course that was never seen is taken to be average.
     """
-    effects, upcoming = _fit_before(warehouse, year)
+    effects, upcoming = _fit_before(warehouse, year, tolerance)
     points = F.col("grade_points").cast("double")
     scale = warehouse.dim_grade.agg(F.min(points), F.avg(points), F.max(points))
     lowest, middle, highest = scale.first()
@@ -32,13 +36,15 @@ def predict_grade_points(warehouse: Warehouse, year: int) -> DataFrame:
     )
 
 
-def predict_course_failure(warehouse: Warehouse, year: int) -> DataFrame:
+def predict_course_failure(
+    warehouse: Warehouse, year: int, tolerance: float = TOLERANCE
+) -> DataFrame:
     """The ``risk`` that each enrollment from ``year`` on fails, learned from earlier years.
 
     A logistic curve turns the student's and course's effects into a chance. It is fitted on effects
     that leave out the result in question, as those of a future enrollment necessarily do.
     """
-    effects, upcoming = _fit_before(warehouse, year)
+    effects, upcoming = _fit_before(warehouse, year, tolerance)
     weights = [F.col(f"{kind}_results") + PENALTY for kind in ("student", "course")]
     past = _with_effects(effects.results, effects)
     error = F.col("excess") - _advantage()
@@ -54,14 +60,14 @@ def predict_course_failure(warehouse: Warehouse, year: int) -> DataFrame:
     )
 
 
-def _fit_before(warehouse: Warehouse, year: int) -> tuple[Effects, DataFrame]:
+def _fit_before(warehouse: Warehouse, year: int, tolerance: float) -> tuple[Effects, DataFrame]:
     """The effects as of the start of ``year``, and the enrollments from then on with theirs."""
     enrollments = warehouse.enrollments("grade", "term", "course", "student").withColumns(
         {"points": F.col("grade_points").cast("double"), "failed": is_failure()}
     )
     is_past = F.col("academic_year") < year
     past = enrollments.where(is_past).select("student_sk", "course_sk", "points", "failed")
-    effects = estimate_effects(past, PENALTY, SWEEPS)
+    effects = solve_effects(past, PENALTY, tolerance)
     return effects, _with_effects(enrollments.where(~is_past), effects)
 
 

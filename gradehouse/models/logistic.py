@@ -31,23 +31,18 @@ def chance(log_odds: Column) -> Column:
 
 
 def fit_logit(examples: DataFrame, features: Sequence[str], outcome: str) -> Logit:
-    """Fit the chance of a boolean ``outcome``; without examples of both, just its smoothed rate.
-
-    Features are taken to two decimals and equal examples are counted, so that the solver's passes
-    run over a table whose size is bounded by the features' ranges.
-    """
-    rounded = F.array(*(F.round(F.col(name).cast("double"), 2) for name in features))
-    label = F.col(outcome).cast("double")
-    counted, totals = materialize_measuring(
-        examples.groupBy(rounded.alias("values"), label.alias("label")).count(),
-        n_true=F.coalesce(F.sum(F.col("count") * F.col("label")), F.lit(0.0)),
-        n_all=F.coalesce(F.sum("count"), F.lit(0)),
+    """Fit the chance of a boolean ``outcome``; without examples of both, just its smoothed rate."""
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    stored, totals = materialize_measuring(
+        examples.select(values.alias("values"), F.col(outcome).cast("double").alias("label")),
+        n_true=F.coalesce(F.sum("label"), F.lit(0.0)),
+        n_all=F.count("*"),
     )
     n_true, n_false = totals["n_true"], totals["n_all"] - totals["n_true"]
     if not (n_true and n_false):
         return Logit(math.log((n_true + 1) / (n_false + 1)), dict.fromkeys(features, 0.0))
 
     # A ridge worth one example keeps the slopes finite when the outcomes separate perfectly.
-    solver = LogisticRegression(weightCol="count", regParam=1 / totals["n_all"], tol=1e-5)
-    model = solver.fit(counted.withColumn("features", array_to_vector("values")))
+    solver = LogisticRegression(regParam=1 / totals["n_all"], tol=1e-5)
+    model = solver.fit(stored.withColumn("features", array_to_vector("values")))
     return Logit(model.intercept, dict(zip(features, map(float, model.coefficients), strict=True)))

@@ -1,6 +1,6 @@
 """Inferring study programs, which no load writes, from the courses students took."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.operators.skew import lookup_table, measured_lookup_table
@@ -11,43 +11,61 @@ from gradehouse.warehouse import Warehouse
 RESOLUTION = 1e-6
 
 
-def infer_study_programs(warehouse: Warehouse) -> DataFrame:
+def infer_study_programs(warehouse: Warehouse, votes_per_course: int = 4) -> DataFrame:
     """A ``predicted_program`` beside the stored one, for every student who took a course.
 
-    This is naive Bayes in sparse form: a course speaks for a program by how many of that program's
-    students took it, relative to the program's size, and adds nothing where none did. A student's
-    own program is taken out of every count, so comparing the two columns measures the accuracy.
+    This is naive Bayes in sparse form. A course speaks only for the ``votes_per_course`` programs
+    that most of its students are in, by their number relative to the program's size. A student is
+    scored for those programs and the largest of all, so the work follows the enrollments however
+    many programs there are. Their own program is taken out of every count before anything is
+    chosen, so comparing the two columns measures the accuracy.
     """
-    # All students also take one nameless course, through which every program is a candidate.
-    courses = F.explode(F.array("course_sk", F.lit(None))).alias("course_sk")
-    taken = warehouse.fact_enrollment.dropna(subset=["course_sk"]).select("student_sk", courses)
-    taken = warehouse.describe(taken.distinct(), "student").select(*taken.columns, "study_program")
+    taken = warehouse.fact_enrollment.select("student_sk", "course_sk").dropna().distinct()
+    taken = warehouse.describe(taken, "student").select(*taken.columns, "study_program")
     # With a student's courses side by side, their evidence is added up before it shuffles.
     taken = scratch_table(taken.hint("rebalance", "student_sk").sortWithinPartitions("student_sk"))
-    counts = lookup_table(
-        taken.dropna(subset=["study_program"])
-        .groupBy(F.col("course_sk").alias("course"), F.col("study_program").alias("program"))
-        .agg(F.count("*").alias("in_course"))
-    )
+    students = taken.select("student_sk", "study_program").distinct()
+    program = F.col("study_program").alias("program")
     sizes, total = measured_lookup_table(
-        counts.where(F.col("course").isNull()).select("program", F.col("in_course").alias("size")),
-        n_labelled=F.sum("size"),
+        students.dropna().groupBy(program).agg(F.count("*").alias("size")), n_labelled=F.sum("size")
     )
-    model = lookup_table(counts.join(sizes, "program"))
 
-    own = F.col("program").eqNullSafe(F.col("study_program")).cast("int")
-    n_others = total["n_labelled"] - F.col("study_program").isNotNull().cast("int")
-    prior = F.try_divide(F.col("size") - own, n_others)
-    evidence = F.when(F.col("course").isNull(), F.log(prior)).otherwise(
-        F.log1p(F.try_divide(F.col("in_course") - own, prior))
-    )
-    scores = (
-        taken.join(model, F.col("course_sk").eqNullSafe(F.col("course")), "left")
-        .groupBy("student_sk", "program")
-        .agg(F.sum((evidence / RESOLUTION).cast("long")).alias("score"))
+    # Leaving one student out can put only one program behind, so one more than needed is kept.
+    counts = taken.dropna().groupBy("course_sk", program).agg(F.count("*").alias("n_students"))
+    commonest_first = Window.partitionBy("course_sk").orderBy(F.desc("n_students"), "program")
+    leading = lookup_table(
+        counts.withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= votes_per_course + 1)
+        .groupBy("course_sk")
+        .agg(F.collect_list(F.struct("n_students", "program")).alias("leading"))
     )
-    best = F.min(F.when(F.col("score").isNotNull(), F.struct(-F.col("score"), "program")))
-    predicted = scores.groupBy("student_sk").agg(best["program"].alias("predicted_program"))
-    return warehouse.describe(predicted, "student").select(
+    largest = [row.program for row in sizes.orderBy(F.desc("size"), "program").take(2)]
+
+    def by_others(tally: Column) -> Column:
+        fewer = _is_own(tally["program"]) - tally["n_students"]
+        return F.struct(fewer.alias("negated"), tally["program"].alias("program"))
+
+    chosen = F.slice(F.array_sort(F.transform("leading", by_others)), 1, votes_per_course)
+    votes = taken.join(leading, "course_sk").select(*students.columns, F.inline(chosen))
+    fallback = F.explode(F.lit(largest).cast("array<string>"))
+    candidates = votes.union(students.select("*", F.lit(0), fallback)).join(sizes, "program")
+
+    n_others = total["n_labelled"] - F.col("study_program").isNotNull().cast("int")
+    prior = F.try_divide(F.col("size") - _is_own(F.col("program")), n_others)
+    evidence = _whole(F.log1p(F.try_divide(-F.col("negated"), prior)))
+    score = (F.sum(evidence) + F.min(_whole(F.log(prior)))).alias("score")
+    scores = candidates.groupBy("student_sk", "program").agg(score).dropna()
+    best = F.min(F.struct(-F.col("score"), "program"))["program"].alias("predicted_program")
+    predicted = scores.groupBy("student_sk").agg(best)
+    everyone = students.select("student_sk").join(predicted, "student_sk", "left")
+    return warehouse.describe(everyone, "student").select(
         "student_id", "study_program", "predicted_program"
     )
+
+
+def _is_own(program: Column) -> Column:
+    return program.eqNullSafe(F.col("study_program")).cast("int")
+
+
+def _whole(evidence: Column) -> Column:
+    return (evidence / RESOLUTION).cast("long")
