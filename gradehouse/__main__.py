@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradehouse import ingest
+from gradehouse import handover, ingest
 from gradehouse.functions.layout import LAYOUTS
 from gradehouse.plans import (
     audits,
@@ -21,6 +21,8 @@ from gradehouse.plans import (
 from gradehouse.session import build_session
 from gradehouse.sources.snapshots import SnapshotStore
 
+PREVIEW_ROWS = 20
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that read a folder of tables, by name."""
@@ -45,9 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gradehouse")
     commands = parser.add_subparsers(required=True)
 
-    command = commands.add_parser("ingest", help="load a folder of transcripts and show reports")
+    command = commands.add_parser("ingest", help="load a folder of transcripts, write reports")
     command.add_argument("folder")
     command.add_argument("store")
+    command.add_argument("--target", help="where to put the folder of reports; else in the store")
     command.add_argument("--layout", choices=LAYOUTS, default="nrp")
     command.add_argument("--replace-grades", action="store_true", help="let corrections regrade")
     command.set_defaults(command=_ingest)
@@ -56,15 +59,19 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("store")
     command.set_defaults(command=_reset)
 
-    command = commands.add_parser("transcript", help="show one student's transcript")
+    command = commands.add_parser("transcript", help="print one student's whole transcript")
     command.add_argument("store")
     command.add_argument("student_id")
     command.set_defaults(command=_transcript)
 
+    command = commands.add_parser("superseded", help="list what a store's last version can spare")
+    command.add_argument("store")
+    command.set_defaults(command=_superseded)
+
     command = commands.add_parser("run", help="run any job")
     command.add_argument("job", choices=sorted(jobs()), metavar="job")
-    command.add_argument("data_dir", help="a folder of tables or, for the warehouse alone, a store")
-    command.add_argument("--target", help="the store for a job that writes tables")
+    command.add_argument("data_dir", help="a folder of tables, or a store")
+    command.add_argument("--target", help="the store or folder that a writing job needs")
     command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     command.set_defaults(command=_run)
     return parser
@@ -78,11 +85,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         layout=LAYOUTS[options.layout],
         replace_grades=options.replace_grades,
     )
+    folder = handover.write_reports(results, options.target or options.store)
     statuses = SnapshotStore(spark, options.store).current().read(ingest.DOCUMENT_STATUS)
     statuses.groupBy("status").count().show()
-    for report in (results.gpa_ranking, results.failure_rates):
-        report.show(truncate=False)
-    _show_transcript(results.top_transcript)
+    for report in (results.gpa_ranking, results.failure_rates, results.top_transcript):
+        _preview(report, f"all are in {folder}")
 
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,22 +97,35 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _transcript(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show_transcript(reports.student_transcript(spark, options.store, options.student_id))
+    transcript = reports.student_transcript(spark, options.store, options.student_id)
+    print(*transcript.columns, sep="\t")
+    for (line,) in handover.text_lines(transcript).toLocalIterator():
+        print(line)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = SnapshotStore(spark, options.store)
+    for name in store.superseded():
+        print(f"{store.root}/{name}")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, target = jobs()[options.job], {"target": options.target} if options.target else {}
-    if target and "target" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes no tables, so it takes no --target")
+    writes = "target" in inspect.signature(job).parameters
+    if writes and not target:
+        raise SystemExit(f"{options.job} writes tables or files, so it needs a --target")
+    if target and not writes:
+        raise SystemExit(f"{options.job} writes nothing, so it takes no --target")
     result = job(spark, options.data_dir, **target)
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=False)
+        _preview(result, "--output writes all")
 
 
-def _show_transcript(lines: DataFrame) -> None:
-    lines.show(500, truncate=False)
+def _preview(rows: DataFrame, remark: str) -> None:
+    print(f"A preview of up to {PREVIEW_ROWS} rows; {remark}")
+    rows.show(PREVIEW_ROWS, truncate=False)
 
 
 if __name__ == "__main__":

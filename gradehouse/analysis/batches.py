@@ -23,13 +23,31 @@ def resolve_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     return resolved.select(*RECORD_KEY, *GRAIN, *grade, "credits_earned", "weighted_points")
 
 
-def enrollment_keys(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """A key for each enrollment in a batch: its ``stored_pk``, or one above all stored keys."""
+def enrollment_keys(records: DataFrame, warehouse: Warehouse, assigned: DataFrame) -> DataFrame:
+    """A key for each enrollment in a batch: its ``stored_pk``, its ``assigned`` one, or a new one.
+
+    New keys lie above all stored and all assigned ones.
+    """
     stored = warehouse.enrollments("term", "course", "student").select(
-        *ENROLLMENT_KEY, F.col("enrollment_pk").alias("stored_pk"), "enrollment_pk"
+        *ENROLLMENT_KEY, F.col("enrollment_pk").alias("stored_pk")
+    )
+    staged = (
+        records.select(ENROLLMENT_KEY)
+        .distinct()
+        .join(stored, ENROLLMENT_KEY, "left")
+        .join(assigned, ENROLLMENT_KEY, "left")
+        .withColumn("enrollment_pk", F.coalesce("stored_pk", "enrollment_pk"))
     )
-    staged = records.select(ENROLLMENT_KEY).distinct().join(stored, ENROLLMENT_KEY, "left")
-    return assign_keys(staged, "enrollment_pk", ENROLLMENT_KEY, in_use=warehouse.fact_enrollment)
+    in_use = warehouse.fact_enrollment.unionByName(assigned, allowMissingColumns=True)
+    return assign_keys(staged, "enrollment_pk", ENROLLMENT_KEY, in_use)
+
+
+def key_conflicts(warehouse: Warehouse, assigned: DataFrame) -> DataFrame:
+    """The assignments whose enrollment the warehouse keys otherwise, or whose key it uses so."""
+    stored = warehouse.enrollments("term", "course", "student", how="left")
+    open_claims = assigned.join(stored, assigned.columns, "left_anti")
+    by_enrollment = open_claims.join(stored, ENROLLMENT_KEY, "left_semi")
+    return by_enrollment.unionByName(open_claims.join(stored, "enrollment_pk", "left_semi"))
 
 
 def change_feed(records: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,6 @@
 """Submitting independent Spark jobs at the same time."""
 
+import contextvars
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,12 +18,12 @@ def map_concurrently(
 ) -> dict[Key, Result]:
     """Run ``action(key, value)`` for a few items at once, so that small jobs share the cluster.
 
-    The jobs stay in the caller's job group. A failure is raised once all actions have ended.
+    The jobs stay in the caller's job group and context. A failure is raised once all have ended.
     """
-    session = SparkSession.active()
+    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = {
-            key: pool.submit(inheritable_thread_target(session)(action), key, value)
+            key: pool.submit(contextvars.copy_context().run, inherit(action), key, value)
             for key, value in items.items()
         }
     return {key: future.result() for key, future in running.items()}

@@ -4,24 +4,31 @@ A load builds on the warehouse that its store holds. The first load into a store
 ``initial`` warehouse instead, which may lie anywhere and is only read.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradehouse import schemas
 from gradehouse.analysis.audits import grade_repairs
+from gradehouse.analysis.batches import enrollment_keys, key_conflicts
 from gradehouse.analysis.failures import course_failure_rates
+from gradehouse.analysis.people import merge_people
 from gradehouse.analysis.rankings import gpa_ranking
 from gradehouse.analysis.transcripts import top_student_transcript
 from gradehouse.concurrency import map_concurrently
 from gradehouse.functions.dates import utc_quarter
 from gradehouse.functions.layout import NRP_LAYOUT, Layout
 from gradehouse.operators.extraction import extract_records
-from gradehouse.operators.merge import grade_scale_of, merge_records
-from gradehouse.operators.validation import document_status, grade_records
+from gradehouse.operators.merge import REJECTED_DOCUMENTS, grade_scale_of, merge_records
+from gradehouse.operators.migration import sort_enrollments, sort_students
+from gradehouse.operators.validation import LIMITED_TEXTS, document_status, grade_records
+from gradehouse.sources.database import Database
 from gradehouse.sources.decoders import Decoder, decode_any, decode_files
 from gradehouse.sources.folders import read_folder
-from gradehouse.sources.snapshots import Draft, Snapshot, SnapshotStore
+from gradehouse.sources.scratch import scratch_folder
+from gradehouse.sources.snapshots import Draft, Snapshot, SnapshotStore, open_store
 from gradehouse.warehouse import STANDARD_SCALE, GradeScale, Warehouse
 
 # Tables that a run stores beside the warehouse.
@@ -29,6 +36,11 @@ DECODED_DOCUMENTS = "decoded_documents"
 STAGED_RECORDS = "staged_records"
 DOCUMENT_STATUS = "document_status"
 GRADE_REPAIRS = "grade_repairs"
+ENROLLMENT_KEYS = "enrollment_keys"
+BATCH_KEYS = "batch_keys"
+QUARANTINED_STUDENTS = "quarantined_students"
+QUARANTINED_ENROLLMENTS = "quarantined_enrollments"
+MERGED_STUDENTS = "merged_students"
 
 
 @dataclass(frozen=True)
@@ -99,9 +111,13 @@ def load_documents(
 ) -> Warehouse:
     """Extract and merge decoded transcripts, publishing the warehouse with a status for each."""
     records = draft.write(STAGED_RECORDS, extract_records(documents, layout))
-    graded = grade_records(records, grade_scale_of(draft, initial))
-    draft.write(DOCUMENT_STATUS, document_status(documents, graded))
-    return load_records(draft, initial, records, replace_grades=replace_grades)
+    statuses = document_status(documents, grade_records(records, grade_scale_of(draft, initial)))
+    steps = {
+        "status": lambda: draft.write(DOCUMENT_STATUS, statuses),
+        "merge": lambda: merge_records(draft, initial, records, replace_grades=replace_grades),
+    }
+    map_concurrently(lambda _, step: step(), steps)
+    return Warehouse.from_snapshot(draft.publish())
 
 
 def load_records(
@@ -112,6 +128,22 @@ def load_records(
     return Warehouse.from_snapshot(draft.publish())
 
 
+def load_into_database(database: Database, records: DataFrame) -> DataFrame:
+    """Merge course records into a database's warehouse, and return the rejected documents.
+
+    The merge runs on a copy in the scratch folder. Only the rows that it changes are sent back, and
+    become visible in one transaction. An id or a term too long for its column rejects a document.
+    """
+    spark = records.sparkSession
+    copy = open_store(spark)
+    before = publish_warehouse(copy, database.read_warehouse(spark))
+    draft = copy.draft()
+    merge_records(draft, before, records, limited=[*LIMITED_TEXTS, *schemas.ENROLLMENT_KEY])
+    changes = (draft.read(name).subtract(rows) for name, rows in before.tables().items())
+    database.upsert(Warehouse(*changes))
+    return draft.read(REJECTED_DOCUMENTS)
+
+
 def load_by_quarter(store: SnapshotStore, initial: Warehouse, records: DataFrame) -> Warehouse:
     """Load records in batches by the UTC quarter of ``received_at``, oldest first.
 
@@ -121,29 +153,66 @@ def load_by_quarter(store: SnapshotStore, initial: Warehouse, records: DataFrame
     Raises:
         ValueError: If a finished quarter has gained or lost rows, which skipping it would hide.
     """
-    for quarter, (batch, n_rows) in quarterly_batches(records).items():
-        draft = store.draft()
-        finished = draft.notes.get("finished_batches", {})
-        if quarter not in finished:
-            merge_records(draft, initial, batch)
-            draft.publish(finished_batches={**finished, quarter: n_rows})
-        elif finished[quarter] != n_rows:
+    sizes, finished = quarter_sizes(records), store.current().notes.get("finished_batches", {})
+    for quarter in sizes.keys() & finished.keys():
+        if (n_rows := sizes[quarter]) != finished[quarter]:
             raise ValueError(f"{quarter} was loaded with {finished[quarter]} rows but has {n_rows}")
+
+    if missing := sorted(sizes.keys() - finished.keys()):
+        batches = scratch_folder(store.spark, "quarters")
+        dated = records.withColumn("quarter", utc_quarter(F.col("received_at")))
+        dated.where(F.col("quarter").isin(missing)).write.partitionBy("quarter").parquet(batches)
+        for quarter in missing:
+            batch = store.spark.read.schema(records.schema).parquet(f"{batches}/quarter={quarter}")
+            draft = store.draft()
+            merge_records(draft, initial, batch)
+            finished[quarter] = sizes[quarter]
+            draft.publish(finished_batches=finished)
     return Warehouse.from_snapshot(store.current(), initial)
 
 
-def quarterly_batches(records: DataFrame) -> dict[str, tuple[DataFrame, int]]:
-    """The records of each UTC quarter and their number, oldest quarter first."""
-    received = F.col("received_at")
-    quarters = records.groupBy(utc_quarter(received)).agg(
-        F.count("*"), F.unix_micros(F.min(received)), F.unix_micros(F.max(received))
-    )
-    batches = {}
-    for quarter, n_rows, *instants in sorted(quarters.collect()):
-        # A plain range, unlike the quarter's name, lets the scan skip other quarters' files.
-        span = [F.timestamp_micros(F.lit(instant)) for instant in instants]
-        batches[quarter] = records.where(received.between(*span)), n_rows
-    return batches
+def quarter_sizes(records: DataFrame) -> dict[str, int]:
+    """The number of records received in each UTC quarter."""
+    return dict(records.groupBy(utc_quarter(F.col("received_at"))).count().collect())
+
+
+def assign_enrollment_keys(draft: Draft, warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Key a batch's enrollments, and add them to ``enrollment_keys``, whose rows never change.
+
+    Raises:
+        ValueError: If the warehouse has come to contradict a key that was assigned earlier.
+    """
+    key = schemas.ENROLLMENT_KEY
+    schema = schemas.struct_of(**dict.fromkeys(key, schemas.TEXT), enrollment_pk=schemas.LONG)
+    assigned = draft.read_or_empty(ENROLLMENT_KEYS, schema)
+    if ENROLLMENT_KEYS in draft.tables and (conflict := key_conflicts(warehouse, assigned).first()):
+        raise ValueError(f"The warehouse contradicts the earlier assignment {conflict}")
+    keys = draft.write(BATCH_KEYS, enrollment_keys(records, warehouse, assigned))
+    draft.append(ENROLLMENT_KEYS, keys.join(assigned, key, "left_anti").select(schema.names))
+    return draft.publish().read(BATCH_KEYS)
+
+
+def migrate(
+    draft: Draft, initial: Warehouse, students: DataFrame, enrollments: DataFrame
+) -> Warehouse:
+    """Add another system's rows, and publish the warehouse with a quarantine for each kind."""
+    warehouse = Warehouse.from_snapshot(draft, initial)
+    people = sort_students(warehouse, students, enrollments)
+    results = sort_enrollments(warehouse, students, people.added, enrollments)
+    changed = {
+        "dim_student": warehouse.dim_student.unionByName(people.added),
+        "fact_enrollment": warehouse.fact_enrollment.unionByName(results.added),
+        QUARANTINED_STUDENTS: people.quarantine,
+        QUARANTINED_ENROLLMENTS: results.quarantine,
+    }
+    return Warehouse.from_snapshot(_publish_changed(draft, warehouse, changed))
+
+
+def merge_students(draft: Draft, initial: Warehouse) -> Snapshot:
+    """Publish the warehouse with every person stored once, and ``merged_students`` beside it."""
+    merged, fates = merge_people(Warehouse.from_snapshot(draft, initial))
+    changed = {"dim_student": merged.dim_student, "fact_enrollment": merged.fact_enrollment}
+    return _publish_changed(draft, merged, {**changed, MERGED_STUDENTS: fates})
 
 
 def repair_grades(draft: Draft, initial: Warehouse) -> DataFrame:
@@ -160,9 +229,7 @@ def repair_grades(draft: Draft, initial: Warehouse) -> DataFrame:
         .withColumn("grade_sk", F.coalesce("implied_sk", "grade_sk"))
         .drop("implied_sk")
     )
-    missing = {name: rows for name, rows in warehouse.tables().items() if name not in draft.tables}
-    draft.write_all({**missing, "fact_enrollment": facts})
-    return draft.publish().read(GRADE_REPAIRS)
+    return _publish_changed(draft, warehouse, {"fact_enrollment": facts}).read(GRADE_REPAIRS)
 
 
 def publish_warehouse(store: SnapshotStore, warehouse: Warehouse) -> Warehouse:
@@ -173,9 +240,25 @@ def publish_warehouse(store: SnapshotStore, warehouse: Warehouse) -> Warehouse:
 def reset_warehouse(store: SnapshotStore, scale: GradeScale = STANDARD_SCALE) -> Snapshot:
     """Drop every table in the store and create the five afresh, empty but for the grade scale.
 
-    Like any other change this is a new version, so a reset by mistake loses nothing.
+    The new tables are published first. Everything that the store held before, a stream's progress
+    included, then moves to ``_replaced``, so a reset by mistake loses nothing.
+
+    Raises:
+        ValueError: If the folder holds ``NAME.parquet`` tables, which the store does not own.
     """
+    if foreign := [name for name in store.names() if name.endswith(".parquet")]:
+        raise ValueError(f"{store.root} holds tables that no store wrote, such as {min(foreign)}")
     draft = store.draft()
     draft.drop_all()
     draft.write_all(Warehouse.empty(store.spark, scale).tables())
+    fresh = draft.publish()
+    if fresh.version > 1:
+        store.archive_history()
+    return fresh
+
+
+def _publish_changed(draft: Draft, base: Warehouse, changed: Mapping[str, DataFrame]) -> Snapshot:
+    """Publish some tables, together with those of ``base`` that the store does not hold yet."""
+    missing = {name: rows for name, rows in base.tables().items() if name not in draft.tables}
+    draft.write_all({**missing, **changed})
     return draft.publish()

@@ -5,7 +5,7 @@ skipped throughout. Everything here but ``reconcile_declared_credits`` also work
 """
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,28 @@ def extract_records(
     return _course_rows(documents, layout).select(*schemas.RECORDS.names, *carry)
 
 
+def records_by_document(documents: DataFrame, layout: Layout = NRP_LAYOUT) -> DataFrame:
+    """The rows of ``extract_records`` as one array of ``records`` per document.
+
+    This is slower, but lets a stream judge a document as a whole without keeping any state.
+    """
+
+    def cleaned(cells: Column, index: Column) -> Column:
+        named = (clean_cell(F.get(cells, at)).alias(name) for at, name in enumerate(COURSE_CELLS))
+        header = ("doc_id", "student_id", "student_name", "entry_year")
+        return F.struct(index.alias("index"), cells.alias("cells"), *named, *header)
+
+    def record(row: Column) -> Column:
+        semester = layout.semester(row["history"])
+        read = _readings(lambda name: semester if name == "semester" else row[name], layout)
+        fields = (read.get(name, row[name]).alias(name) for name in schemas.RECORDS.names)
+        return F.when(read["reason"].isNull(), F.struct(*fields))
+
+    records = F.array_compact(F.transform(F.transform(all_rows(), cleaned), record))
+    named = _with_header(documents, layout).where(_names_a_student())
+    return evaluate_once(named, records=records).select("records")
+
+
 def extract_mixed_layouts(documents: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     """Read each document in the first layout whose header it has, and name that ``layout``."""
     parts = []
@@ -196,22 +218,26 @@ def _checked_rows(documents: DataFrame, layout: Layout) -> DataFrame:
         **{name: clean_cell(F.get("cells", place)) for place, name in enumerate(COURSE_CELLS)},
     )
     rows = evaluate_once(rows, semester=layout.semester(F.col("history")))
+    return rows.withColumns(_readings(F.col, layout))
+
+
+def _readings(field: Callable[[str], Column], layout: Layout) -> dict[str, Column]:
+    """What is made of a table row's ``index``, ``cells``, cleaned course cells and ``semester``."""
+    n_cells = F.coalesce(F.array_size(field("cells")), F.lit(0))
     reason = (
-        F.when(F.coalesce(F.array_size("cells"), F.lit(0)) < len(COURSE_CELLS), "too_few_cells")
-        .when(~layout.is_course_code(F.col("course_id")), "bad_code")
-        .when(~F.col("credits_text").rlike(r"\A[0-9]+\z"), "bad_credits")
-        .when(~F.col("grade_letter").rlike(r"\A\p{L}+\z"), "bad_grade")
-        .when(F.col("semester").isNull(), "no_term")
+        F.when(n_cells < len(COURSE_CELLS), "too_few_cells")
+        .when(~layout.is_course_code(field("course_id")), "bad_code")
+        .when(~field("credits_text").rlike(r"\A[0-9]+\z"), "bad_credits")
+        .when(~field("grade_letter").rlike(r"\A\p{L}+\z"), "bad_grade")
+        .when(field("semester").isNull(), "no_term")
         .when(~_names_a_student(), "no_student")
     )
-    return rows.withColumns(
-        {
-            "row_no": F.col("index") + 1,
-            "credits": F.col("credits_text").try_cast("int"),
-            "term_name": term_label(layout.term_year(F.col("history")), F.col("semester")),
-            "reason": reason,
-        }
-    )
+    return {
+        "row_no": field("index") + 1,
+        "credits": field("credits_text").try_cast("int"),
+        "term_name": term_label(layout.term_year(field("history")), field("semester")),
+        "reason": reason,
+    }
 
 
 def _course_rows(documents: DataFrame, layout: Layout) -> DataFrame:

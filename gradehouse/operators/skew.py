@@ -101,15 +101,15 @@ def split_crowded(
 def slice_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``SLICE`` number that cuts each crowded group into task-sized stretches of ``order``.
 
-    Slice numbers rise with the order, and rows that tie in it share a slice. A crowded group loses
-    its repeated rows, since no cut could come between them.
+    Slice numbers rise with the order, and rows that tie in it share a slice. Repeated rows count
+    once in every group, since no cut could come between them.
     """
-    ordinary, crowded = split_crowded(rows, groups)
+    ordinary, crowded = split_crowded(rows.distinct(), groups, census=rows)
     whole = ordinary.withColumn(SLICE, F.lit(0))
     if crowded is None:
         return whole
     # Range boundaries are sampled, so only stored slices are the same on every read.
-    in_ranges = crowded.distinct().repartitionByRange(*groups, *order)
+    in_ranges = crowded.repartitionByRange(*groups, *order)
     return whole.unionByName(materialize(in_ranges.withColumn(SLICE, F.spark_partition_id())))
 
 

@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 
 from gradehouse.functions.logic import any_of
 from gradehouse.operators.skew import fits_broadcast, measured_lookup_table
+from gradehouse.sources.partitions import PartitionedTable
 from gradehouse.sources.scratch import materialize_measuring
-from gradehouse.sources.snapshots import Draft, source_file
+from gradehouse.sources.snapshots import Draft
 
 # New rows are dealt into this many lanes, each with its own residue class of surrogate keys.
 KEY_LANES = 1 << 16
 
-# A table with no more files than this is rewritten whole, which is quicker than choosing files.
-SMALL_TABLE_FILES_SETTING = "spark.gradehouse.smallTableFiles"
-DEFAULT_SMALL_TABLE_FILES = 64
+
+def highest_key(surrogate_key: str) -> Column:
+    """Aggregate: the highest key in use, and at least 0."""
+    return F.greatest(F.max(surrogate_key), F.lit(0))
 
 
 def assign_keys(
-    rows: DataFrame, surrogate_key: str, natural_key: Sequence[str], in_use: DataFrame
+    rows: DataFrame, surrogate_key: str, natural_key: Sequence[str], in_use: DataFrame | int
 ) -> DataFrame:
-    """Fill each null ``surrogate_key`` with a distinct key above all those in ``in_use``.
+    """Fill each null ``surrogate_key`` with a distinct key above ``in_use``, or all those in it.
 
     A hash of the natural key picks a row's lane, and lanes count without coordinating, so keys have
     gaps. They depend on the rows alone: a recomputed task or a repeated run gives the same ones.
     """
-    highest = in_use.agg(F.greatest(F.max(surrogate_key), F.lit(0))).scalar()
+    highest = in_use if isinstance(in_use, int) else in_use.agg(highest_key(surrogate_key)).scalar()
     lane = F.pmod(F.xxhash64(*natural_key), KEY_LANES)
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key)).cast("long") - 1
     new_key = highest + 1 + lane + turn * KEY_LANES
@@ -43,7 +45,7 @@ class Upsert:
     rows without a partner are added, with null for the columns they lack.
 
     Attributes:
-        natural_key: The columns that pair an incoming row with a stored one.
+        natural_key: The columns that pair the rows. The table is partitioned by the first.
         surrogate_key: The column in which added rows get distinct keys above all stored ones.
         update: The columns that a stored row takes from its partner.
         update_where: Columns that it takes only if it meets their condition.
@@ -55,34 +57,41 @@ class Upsert:
     update_where: Mapping[str, Column] = field(default_factory=dict)
 
     def write(self, draft: Draft, name: str, incoming: DataFrame, initial: DataFrame) -> DataFrame:
-        """Merge into a table of a draft, or into ``initial`` if it has none yet; return the result.
+        """Merge into a table of a draft, or into ``initial`` if it has none yet.
 
-        Most of a delivery repeats what is stored, so the rows that really change are found first.
-        The other stored rows are merely copied, and of a large table not even that.
+        Only the partitions that the incoming rows fall into are read, and only those in which a row
+        really changes are rewritten. Returns a part of the result that has every incoming key.
         """
-        if name in draft.tables and len(draft.files(name)) > _small_table_files(draft):
-            return self._rewrite_files(draft, name, incoming)
-        stored = draft.read(name) if name in draft.tables else initial
-        changed, outdated = self._changes(stored, incoming, in_use=stored)
-        return draft.write(name, self._apply(stored, changed, outdated))
-
-    def _rewrite_files(self, draft: Draft, name: str, incoming: DataFrame) -> DataFrame:
-        """Rewrite only the files in which a row changes. A small batch shuffles no other row."""
-        stored = draft.read(name)
-        partners = stored.withColumn("_file", source_file())
-        incoming, measured = measured_lookup_table(incoming)
-        if fits_broadcast(measured["n_bytes"]):
-            partners = partners.join(incoming, self.natural_key, "left_semi")
-        changed, outdated = self._changes(partners, incoming, in_use=stored)
-        files = [file for (file,) in changed.select("_file").dropna().distinct().collect()]
-        rewritten = self._apply(draft.read_files(name, files), changed, outdated)
-        draft.replace_files(name, files, rewritten)
-        return draft.read(name)
-
-    def _changes(
-        self, stored: DataFrame, incoming: DataFrame, in_use: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The added and altered rows in their new state, and the keys of the altered ones."""
+        table = PartitionedTable(draft, name, self.natural_key[0], initial)
+        n_partitions, is_small = table.n_partitions, False
+        if n_partitions > 1:
+            incoming, measured = measured_lookup_table(incoming)
+            is_small = fits_broadcast(measured["n_bytes"])
+        touched = table.touched_by(incoming)
+        stored = table.read(touched)
+        n_stored, highest = stored.agg(F.count("*"), highest_key(self.surrogate_key)).first()
+        highest = max(highest, table.entry.get("highest_key", 0))
+
+        partners = stored.join(incoming, self.natural_key, "left_semi") if is_small else stored
+        changed, found = materialize_measuring(
+            self._changes(partners, incoming, highest),
+            n_added=F.count_if(~F.col("_altered")),
+            n_altered=F.count_if("_altered"),
+            highest=highest_key(self.surrogate_key),
+            partitions=F.collect_set(table.partition()),
+        )
+        if found["partitions"] or not table.entry:
+            outdated = changed.where("_altered").select(self.surrogate_key)
+            if fits_broadcast(8 * found["n_altered"]):
+                outdated = F.broadcast(outdated)
+            kept = table.read(found["partitions"]).join(outdated, self.surrogate_key, "left_anti")
+            rows = changed.select(stored.columns).unionByName(kept)
+            table.replace(found["partitions"], rows, n_stored + found["n_added"])
+        table.entry["highest_key"] = max(highest, found["highest"])
+        return table.read(touched if table.n_partitions == n_partitions else None)
+
+    def _changes(self, stored: DataFrame, incoming: DataFrame, highest: int) -> DataFrame:
+        """The added and the ``_altered`` rows in their new state."""
         offered = [name for name in incoming.columns if name not in self.natural_key]
         is_new = F.col(self.surrogate_key).isNull()
         merged = {
@@ -99,20 +108,22 @@ class Upsert:
             .withColumns({**merged, "_altered": ~is_new})
             .drop("_offer")
         )
-        changed, counted = materialize_measuring(
-            assign_keys(changed, self.surrogate_key, self.natural_key, in_use),
-            n_altered=F.count_if("_altered"),
-        )
-        keys = changed.where("_altered").select(self.surrogate_key)
-        return changed, F.broadcast(keys) if fits_broadcast(8 * counted["n_altered"]) else keys
+        return assign_keys(changed, self.surrogate_key, self.natural_key, highest)
 
-    def _apply(self, stored: DataFrame, changed: DataFrame, outdated: DataFrame) -> DataFrame:
-        kept = stored.join(outdated, self.surrogate_key, "left_anti")
-        # Sorted files compress better, and let a search for one key skip most of their pages.
-        rows = changed.select(stored.columns).unionByName(kept)
-        return rows.sortWithinPartitions(self.natural_key)
 
+def replace_rows(
+    draft: Draft, name: str, rows: DataFrame, key: Sequence[str], outdated: DataFrame | None = None
+) -> DataFrame:
+    """Put stored ``rows`` in place of a table's rows with their non-null ``key``.
 
-def _small_table_files(draft: Draft) -> int:
-    settings = draft.store.spark.conf
-    return int(settings.get(SMALL_TABLE_FILES_SETTING, str(DEFAULT_SMALL_TABLE_FILES)))
+    ``outdated`` may list those keys and more, whose rows then just go. Only their partitions, by
+    the key's first column, are read and rewritten, and at least those are returned.
+    """
+    table = PartitionedTable(draft, name, key[0], rows.limit(0))
+    keys, measured = measured_lookup_table((rows if outdated is None else outdated).select(*key))
+    n_partitions, touched = table.n_partitions, table.touched_by(keys)
+    if measured["n_rows"] or not table.entry:
+        stored = table.read(touched)
+        kept = stored.join(keys, list(key), "left_anti")
+        table.replace(touched, rows.unionByName(kept), stored.count() + measured["n_rows"])
+    return table.read(touched if table.n_partitions == n_partitions else None)

@@ -4,18 +4,25 @@ A document is loaded wholly or not at all: one record that does not fit the ware
 rejects it, even if a later record would have overwritten that one.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse import schemas
+from gradehouse.functions.layout import Layout
 from gradehouse.functions.logic import any_of
 from gradehouse.functions.measures import credits_earned, weighted_points
 from gradehouse.functions.text import fold, is_longer
+from gradehouse.operators.extraction import evaluate_once, records_by_document
 from gradehouse.operators.skew import broadcast_if_small, lookup_table
 
 # No grade is worth ten points, so weighted points cannot overflow with this many credits or fewer.
 SAFE_CREDITS = 100
 
+# The texts whose length a load checks, unless it is told of more.
+LIMITED_TEXTS = ("student_name", "course_name")
+
 
 def grade_records(records: DataFrame, dim_grade: DataFrame) -> DataFrame:
     """Look up each record's letter, ignoring case and accents, and compute its measures.
@@ -53,12 +60,13 @@ def document_verdicts(graded: DataFrame) -> DataFrame:
     )
 
 
-def rejected_documents(graded: DataFrame) -> DataFrame:
+def rejected_documents(graded: DataFrame, limited: Sequence[str] = LIMITED_TEXTS) -> DataFrame:
     """The documents that cannot be loaded, with a flag per fault. Only faulty records shuffle."""
-    flags = [F.bool_or(test).alias(name) for name, test in _faults().items()]
+    faults = _faults(limited=limited)
+    flags = [F.bool_or(test).alias(name) for name, test in faults.items()]
     # This test needs no grade, so it runs first and spares nearly all records the lookup.
-    is_suspect = any_of({**_faults(), "points_overflow": F.col("credits") > SAFE_CREDITS}.values())
-    return graded.where(is_suspect & _is_faulty()).groupBy("doc_id").agg(*flags)
+    is_suspect = any_of({**faults, "points_overflow": F.col("credits") > SAFE_CREDITS}.values())
+    return graded.where(is_suspect & any_of(faults.values())).groupBy("doc_id").agg(*flags)
 
 
 def accepted_records(graded: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -72,6 +80,28 @@ def loadable_records(records: DataFrame, dim_grade: DataFrame) -> DataFrame:
     return accepted_records(graded, lookup_table(rejected_documents(graded).select("doc_id")))
 
 
+def screened_records(documents: DataFrame, dim_grade: DataFrame, layout: Layout) -> DataFrame:
+    """The graded records of a table or stream of documents, judged without a shuffle.
+
+    ``faults`` holds the flags of ``rejected_documents``, and is null for an accepted document.
+    """
+    scale = dim_grade.select(fold("grade_letter"), "grade_points").collect()
+    points_of = F.create_map(*(F.lit(value) for grade in scale for value in grade))
+
+    def faults_of(record: Column) -> Column:
+        points = F.try_element_at(points_of, fold(record["grade_letter"])) if scale else F.lit(None)
+        product = weighted_points(record["credits"], F.coalesce(points, F.lit(0)))
+        faults = _faults(lambda name: product if name == "weighted_points" else record[name])
+        return F.struct(*(test.alias(name) for name, test in faults.items()))
+
+    listed = records_by_document(documents, layout)
+    tested = evaluate_once(listed, tests=F.transform("records", faults_of))
+    flags = {name: F.array_contains(F.col("tests")[name], True) for name in _faults()}
+    faults = F.when(any_of(flags.values()), F.struct(*(f.alias(name) for name, f in flags.items())))
+    judged = evaluate_once(tested, faults=faults).select("faults", F.inline("records"))
+    return grade_records(judged, dim_grade)
+
+
 def document_status(documents: DataFrame, graded: DataFrame) -> DataFrame:
     """What became of each document, given the graded records extracted from all of them.
 
@@ -94,13 +124,14 @@ def document_status(documents: DataFrame, graded: DataFrame) -> DataFrame:
     )
 
 
-def _faults() -> dict[str, Column]:
-    has_credits = F.col("credits").isNotNull()
+def _faults(
+    field: Callable[[str], Column] = F.col, limited: Sequence[str] = LIMITED_TEXTS
+) -> dict[str, Column]:
+    has_credits = field("credits").isNotNull()
     return {
-        "long_student_name": is_longer("student_name", schemas.MAX_LENGTHS["student_name"]),
-        "long_course_name": is_longer("course_name", schemas.MAX_LENGTHS["course_name"]),
+        **{f"long_{name}": is_longer(field(name), schemas.MAX_LENGTHS[name]) for name in limited},
         "null_credits": ~has_credits,
-        "points_overflow": has_credits & F.col("weighted_points").isNull(),
+        "points_overflow": has_credits & field("weighted_points").isNull(),
     }
 
 

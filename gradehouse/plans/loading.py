@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gradehouse import ingest
 from gradehouse.analysis import batches
+from gradehouse.analysis.rankings import gpa_ranking
 from gradehouse.analysis.transcripts import enrollment_listing
 from gradehouse.operators import merge
 from gradehouse.operators.skew import lookup_table
@@ -14,6 +15,7 @@ from gradehouse.operators.validation import (
     grade_records,
     loadable_records,
 )
+from gradehouse.schemas import ENROLLMENT_KEY, MEASURES
 from gradehouse.sources.snapshots import open_store
 from gradehouse.sources.tables import read_table
 from gradehouse.warehouse import Warehouse
@@ -57,6 +59,34 @@ def repair_stale_grades(spark: SparkSession, data_dir: str, target: str | None =
     return ingest.repair_grades(open_store(spark, target).draft(), Warehouse.read(spark, data_dir))
 
 
+def migrate_legacy_records(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Add an older system's students and enrollments, and list each enrollment's origin."""
+    draft = open_store(spark, target).draft()
+    stored = Warehouse.from_snapshot(draft, Warehouse.read(spark, data_dir))
+    students = read_table(spark, data_dir, "backfill_student")
+    enrollments = read_table(spark, data_dir, "backfill_enrollment")
+    merged = ingest.migrate(draft, stored, students, enrollments)
+    highest = stored.fact_enrollment.agg(F.max("enrollment_pk")).scalar()
+    origin = F.when(F.col("enrollment_pk") <= highest, "stored").otherwise("migrated")
+    return enrollment_listing(merged, "enrollment_pk").select(
+        *ENROLLMENT_KEY, origin.alias("origin"), "student_name", "grade_letter", *MEASURES
+    )
+
+
+def merge_duplicate_students(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store each person under one id, and tell every former id where it went and how that ranks."""
+    draft = open_store(spark, target).draft()
+    published = ingest.merge_students(draft, Warehouse.read(spark, data_dir))
+    ranking = gpa_ranking(Warehouse.from_snapshot(published))
+    standings = ranking.select(F.col("student_id").alias("kept_id"), "gpa", "position")
+    fates = published.read(ingest.MERGED_STUDENTS)
+    return fates.join(standings, "kept_id", "left").select(*fates.columns, "gpa", "position")
+
+
 def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the enrollments it would insert or alter. Nothing is changed."""
     return batches.change_feed(_records(spark, data_dir), Warehouse.read(spark, data_dir))
@@ -104,9 +134,9 @@ def upsert_terms(spark: SparkSession, data_dir: str, target: str | None = None)
 def assign_enrollment_keys(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Give each staged enrollment its stored key or a new one, and store the assignment."""
-    keys = batches.enrollment_keys(_records(spark, data_dir), Warehouse.read(spark, data_dir))
-    return open_store(spark, target).publish({"enrollment_keys": keys}).read("enrollment_keys")
+    """Give each staged enrollment its stored key or a new one, which ``target`` keeps for good."""
+    draft, warehouse = open_store(spark, target).draft(), Warehouse.read(spark, data_dir)
+    return ingest.assign_enrollment_keys(draft, warehouse, _records(spark, data_dir))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +150,5 @@ def _upsert_dimension(
     given = read_table(spark, data_dir, name)
     accepted = loadable_records(_records(spark, data_dir), read_table(spark, data_dir, "dim_grade"))
     draft = open_store(spark, target).draft()
-    merge.merge_dimension(draft, name, accepted, given)
+    merge.DIMENSION_UPSERTS[name].write(draft, name, merge.dimension_rows(name, accepted), given)
     return merge.dimension_changes(given, draft.publish().read(name))

@@ -3,8 +3,15 @@
 Which key a new row gets is free, so the statements ending in ``_WITHOUT_KEYS`` leave it out.
 """
 
-from gradehouse.plans.audits_sql import STALE_GRADE_AUDIT
-from gradehouse.plans.common_sql import OUTER_STAR, STORED_ENROLLMENTS, accepted, graded
+from gradehouse.plans.audits_sql import DUPLICATE_STUDENT_CANDIDATES, STALE_GRADE_AUDIT
+from gradehouse.plans.common_sql import (
+    GPA,
+    OUTER_STAR,
+    STORED_ENROLLMENTS,
+    accepted,
+    folded,
+    graded,
+)
 from gradehouse.plans.documents_sql import EXTRACT_RECORDS
 
 ENROLLMENT = "student_id, course_id, term_name"
@@ -144,3 +151,58 @@ ASSIGN_ENROLLMENT_KEYS_WITHOUT_KEYS = f"""
     SELECT DISTINCT {ENROLLMENT}, enrollment_pk AS stored_pk
     FROM course_records LEFT JOIN ({STORED_ENROLLMENTS}) USING ({ENROLLMENT})
 """
+
+MIGRATE_LEGACY_RECORDS = f"""
+    WITH offered AS (
+        FROM backfill_student
+        WHERE length(student_id) <= 20 AND length(student_name) <= 255
+          AND coalesce(length(study_program), 0) <= 100
+    ), names AS (
+        SELECT student_id, student_name FROM dim_student
+        UNION ALL SELECT student_id, min(student_name)
+        FROM offered ANTI JOIN dim_student USING (student_id) GROUP BY 1
+    ), meanings AS (
+        SELECT student_sk, student_id FROM dim_student
+        UNION ALL SELECT student_sk, min(student_id)
+        FROM offered ANTI JOIN dim_student USING (student_sk)
+        GROUP BY 1 HAVING count(DISTINCT student_id) = 1
+    ), usable AS (
+        SELECT DISTINCT {ENROLLMENT}, student_name, grade_letter, {MEASURES}
+        FROM backfill_enrollment JOIN meanings USING (student_sk) JOIN names USING (student_id)
+        JOIN dim_course USING (course_sk) JOIN dim_term USING (term_sk)
+        LEFT JOIN dim_grade USING (grade_sk)
+        WHERE (grade_sk IS NULL OR grade_letter IS NOT NULL) AND credits_taken IS NOT NULL
+          AND credits_earned IS NOT NULL AND weighted_points IS NOT NULL
+    ), held AS ({STORED_ENROLLMENTS})
+    SELECT {ENROLLMENT}, 'stored' AS origin, student_name, grade_letter, {MEASURES} FROM held
+    UNION ALL SELECT {ENROLLMENT}, 'migrated', student_name, grade_letter, {MEASURES}
+    FROM usable ANTI JOIN held USING ({ENROLLMENT})
+    QUALIFY count(*) OVER (PARTITION BY {ENROLLMENT}) = 1
+"""
+
+MERGE_DUPLICATE_STUDENTS = f"""
+    WITH RECURSIVE pairs AS (
+        SELECT student_a, student_b FROM ({DUPLICATE_STUDENT_CANDIDATES})
+        JOIN dim_student a ON a.student_id = student_a
+        JOIN dim_student b ON b.student_id = student_b
+        WHERE {folded("a.student_name")} = {folded("b.student_name")}
+    ), links AS (FROM pairs UNION SELECT student_b, student_a FROM pairs),
+    reached AS (
+        SELECT student_id, student_id AS other FROM dim_student
+        UNION SELECT student_id, student_b FROM reached JOIN links ON other = student_a
+    ), people AS (SELECT student_id, min(other) AS kept_id FROM reached GROUP BY 1),
+    judged AS (
+        SELECT *, course_sk IS NULL OR term_sk IS NULL OR 1 = row_number() OVER (
+            PARTITION BY kept_id, course_sk, term_sk ORDER BY grade_sk IS NULL, student_id
+        ) AS stays
+        FROM fact_enrollment JOIN dim_student USING (student_sk) JOIN people USING (student_id)
+    ), ranking AS (
+        SELECT kept_id, {GPA} AS gpa,
+               row_number() OVER (ORDER BY gpa DESC NULLS LAST, kept_id) AS position
+        FROM judged JOIN dim_grade USING (grade_sk) WHERE stays AND is_passing GROUP BY kept_id
+    )
+    SELECT student_id, kept_id, count(*) FILTER (stays) AS n_kept,
+           count(*) FILTER (NOT stays) AS n_dropped, gpa, position
+    FROM people LEFT JOIN judged USING (student_id, kept_id) LEFT JOIN ranking USING (kept_id)
+    GROUP BY ALL
+"""

@@ -3,7 +3,12 @@
 from pyspark.sql.types import StructField
 
 from gradehouse.plans.common_sql import OUTER_STAR, STAR, STORED_ENROLLMENTS
-from gradehouse.plans.reports_sql import transcripts_of
+from gradehouse.plans.reports_sql import (
+    COURSE_FAILURE_RATES,
+    GPA_REPORT,
+    TOP_STUDENT_TRANSCRIPT,
+    transcripts_of,
+)
 from gradehouse.schemas import WAREHOUSE_TABLES
 
 
@@ -39,3 +44,12 @@ EXPORT_TRANSCRIPTS = f"""
     SELECT entry_year, lines.*
     FROM ({transcripts_of(STAR)}) lines JOIN dim_student USING (student_id)
 """
+
+WRITE_COMPLETE_REPORTS = f"""
+    SELECT 'gpa' AS report, position, [line] AS cells FROM ({GPA_REPORT})
+    UNION ALL SELECT 'failure', position, [course_name, failure_text] FROM ({COURSE_FAILURE_RATES})
+    UNION ALL SELECT 'transcript', position, [
+        student_id, student_name, term_name, course_name, credits::VARCHAR, grade_letter,
+        weighted_points::VARCHAR
+    ] FROM ({TOP_STUDENT_TRANSCRIPT})
+"""

@@ -1,16 +1,18 @@
 """Streaming jobs, each run until it has caught up with its input.
 
 Run again on the same ``target``, a job resumes from its checkpoint and reads only the new files.
+Until a file has arrived, its result is empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradehouse import schemas
 from gradehouse.analysis.transcripts import enrollment_listing
 from gradehouse.ingest import STAGED_RECORDS
 from gradehouse.sources.decoders import Decoder, decode_json
 from gradehouse.sources.folders import packed_transcripts
-from gradehouse.sources.snapshots import open_store
-from gradehouse.sources.tables import read_table, stream_table
+from gradehouse.sources.snapshots import SnapshotStore, open_store
+from gradehouse.sources.tables import read_table, stream_table, table_paths
 from gradehouse.streaming import documents, requests, results
 from gradehouse.warehouse import Warehouse
 
@@ -20,9 +22,9 @@ def stream_stage_files(
 ) -> DataFrame:
     """Decode arriving files into a staging table of course records, and return that table."""
     store = open_store(spark, target)
-    files = packed_transcripts(stream_table(spark, data_dir, "transcript_files"))
+    files = packed_transcripts(_arriving(store, data_dir, "transcript_files"))
     documents.stage_files(files, store, decoder=decoder).awaitTermination()
-    return store.current().read(STAGED_RECORDS)
+    return store.current().read_or_empty(STAGED_RECORDS, schemas.TABLES["course_records"])
 
 
 def stream_ingest_documents(
@@ -30,7 +32,7 @@ def stream_ingest_documents(
 ) -> DataFrame:
     """Merge arriving transcripts into the warehouse, and list its enrollments."""
     store, initial = open_store(spark, target), Warehouse.read(spark, data_dir)
-    arriving = stream_table(spark, data_dir, "source_documents")
+    arriving = _arriving(store, data_dir, "source_documents")
     documents.maintain_warehouse(arriving, store, initial).awaitTermination()
     return enrollment_listing(Warehouse.from_snapshot(store.current(), initial))
 
@@ -38,9 +40,9 @@ def stream_ingest_documents(
 def stream_student_gpa(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each student's GPA current from arriving transcripts."""
     store, dim_grade = open_store(spark, target), read_table(spark, data_dir, "dim_grade")
-    arriving = stream_table(spark, data_dir, "source_documents")
+    arriving = _arriving(store, data_dir, "source_documents")
     documents.maintain_student_gpa(arriving, store, dim_grade).awaitTermination()
-    return store.current().read(documents.STUDENT_GPA)
+    return store.current().read_or_empty(documents.STUDENT_GPA, documents.STUDENT_GPA_SCHEMA)
 
 
 def stream_ingest_monitor(
@@ -48,9 +50,9 @@ def stream_ingest_monitor(
 ) -> DataFrame:
     """Count arriving transcripts by day and outcome, so a broken source or new layout shows."""
     store, dim_grade = open_store(spark, target), read_table(spark, data_dir, "dim_grade")
-    arriving = stream_table(spark, data_dir, "source_documents")
+    arriving = _arriving(store, data_dir, "source_documents")
     documents.monitor_outcomes(arriving, store, dim_grade).awaitTermination()
-    return store.current().read(documents.DAILY_OUTCOMES)
+    return store.current().read_or_empty(documents.DAILY_OUTCOMES, documents.DAILY_OUTCOMES_SCHEMA)
 
 
 def stream_course_failure_rates(
@@ -58,9 +60,9 @@ def stream_course_failure_rates(
 ) -> DataFrame:
     """Keep each course name's failure rate current as enrollments arrive."""
     store, warehouse = open_store(spark, target), Warehouse.read(spark, data_dir)
-    arriving = stream_table(spark, data_dir, "fact_enrollment")
+    arriving = _arriving(store, data_dir, "fact_enrollment")
     results.maintain_failure_rates(arriving, store, warehouse).awaitTermination()
-    return store.current().read(results.FAILURE_RATES)
+    return store.current().read_or_empty(results.FAILURE_RATES, results.FAILURE_RATES_SCHEMA)
 
 
 def stream_grade_corrections(
@@ -68,9 +70,9 @@ def stream_grade_corrections(
 ) -> DataFrame:
     """Watch the staged records for enrollments that are reported with conflicting grades."""
     store = open_store(spark, target)
-    arriving = stream_table(spark, data_dir, "course_records")
+    arriving = _arriving(store, data_dir, "course_records")
     results.watch_grade_conflicts(arriving, store).awaitTermination()
-    return store.current().read(results.GRADE_CONFLICTS)
+    return store.current().read_or_empty(results.GRADE_CONFLICTS, results.GRADE_CONFLICTS_SCHEMA)
 
 
 def stream_transcript_requests(
@@ -78,9 +80,9 @@ def stream_transcript_requests(
 ) -> DataFrame:
     """Answer each arriving request once, with the student's standing in the warehouse."""
     store, warehouse = open_store(spark, target), Warehouse.read(spark, data_dir)
-    arriving = stream_table(spark, data_dir, "transcript_requests")
+    arriving = _arriving(store, data_dir, "transcript_requests")
     requests.answer_requests(arriving, store, warehouse).awaitTermination()
-    return store.current().read(requests.ANSWERS)
+    return requests.answers(store.current())
 
 
 def stream_outdated_requests(
@@ -88,7 +90,19 @@ def stream_outdated_requests(
 ) -> DataFrame:
     """Find requests followed within 30 days by a new document for the same student."""
     store = open_store(spark, target)
-    asked = stream_table(spark, data_dir, "transcript_requests")
-    received = stream_table(spark, data_dir, "course_records")
+    asked = _arriving(store, data_dir, "transcript_requests")
+    received = _arriving(store, data_dir, "course_records")
     requests.watch_outdated_requests(asked, received, store).awaitTermination()
     return requests.outdated_requests(store.current())
+
+
+def _arriving(target: SnapshotStore, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream. One in a store can be followed only until a load rewrites its files."""
+    paths = table_paths(target.spark, data_dir, name)
+    if paths != [f"{name}.parquet"]:
+        draft, note = target.draft(), f"followed_{name}"
+        if not set(draft.notes.get(note, ())) <= set(paths):
+            raise ValueError(f"{name} has been rewritten and would count twice; use a new target")
+        if draft.notes.get(note) != paths:
+            draft.publish(**{note: paths})
+    return stream_table(target.spark, data_dir, name)

@@ -2,12 +2,13 @@
 
 A transcript is any file directly in the folder whose name ends in lower-case ``.pdf``. Spark's
 ``binaryFile`` source silently skips empty files and names that start with ``_`` or ``.``, and every
-file here must be accounted for, so tasks list and read the folder through Arrow's file systems.
+file here must be accounted for, so the folder is listed here and tasks read it through Arrow.
 """
 
 import functools
 import itertools
 import math
+import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
@@ -19,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse import schemas
-from gradehouse.sources.scratch import materialize_measuring
+from gradehouse.sources.places import Place
+from gradehouse.sources.scratch import materialize_measuring, scratch_folder
+from gradehouse.sources.tables import local_table
 
 # Task functions travel with their code, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,18 +33,21 @@ BYTES_PER_TASK = 128 * 1024 * 1024
 FILES_PER_TASK = 10_000
 FILES_PER_BATCH = 64
 
+# No process holds more of a folder's listing than this many names.
+FILES_PER_PAGE = 100_000
+
+_LISTING = schemas.struct_of(doc_id=schemas.TEXT, n_bytes=schemas.LONG)
+
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``doc_id`` (file name) and ``content`` of each transcript in a folder all executors see.
 
-    The folder is listed once, now. Only names pass through that step: they are then spread over as
-    many tasks as the files' number and size call for, and those tasks read the bytes. A file that
-    has since vanished, or may not be opened, has null content.
+    The folder is listed once, now, a page at a time. Only names pass through that step: they are
+    then spread over as many tasks as the files' number and size call for, and those tasks read the
+    bytes. A file that has since vanished, or may not be opened, has null content.
     """
     listing, total = materialize_measuring(
-        spark.range(1, numPartitions=1).mapInArrow(
-            functools.partial(_list_files, folder), "doc_id string, n_bytes long"
-        ),
+        list_mounted(spark, folder) if _is_mounted(folder) else list_remote(spark, folder),
         files=F.count("*"),
         size=F.coalesce(F.sum("n_bytes"), F.lit(0)),
     )
@@ -50,6 +56,35 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return names.mapInArrow(functools.partial(_read_files, folder), schemas.FILES)
 
 
+def list_mounted(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``doc_id`` and ``n_bytes`` of the transcripts in a mounted folder, streamed by a task."""
+
+    def pages(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with os.scandir(_open_folder(folder)[1]) as entries:
+            transcripts = (
+                {"doc_id": entry.name, "n_bytes": entry.stat().st_size}
+                for entry in entries
+                if entry.name.endswith(TRANSCRIPT_SUFFIX) and entry.is_file()
+            )
+            for page in itertools.batched(transcripts, FILES_PER_PAGE):
+                yield pa.RecordBatch.from_pylist(list(page))
+
+    return spark.range(1, numPartitions=1).mapInArrow(pages, _LISTING)
+
+
+def list_remote(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for any Hadoop file system. Each page is stored before the next is fetched."""
+    transcripts = (
+        (name, entry.getLen())
+        for entry in Place(spark, folder).entries()
+        if (name := entry.getPath().getName()).endswith(TRANSCRIPT_SUFFIX) and entry.isFile()
+    )
+    stored = scratch_folder(spark, "listing")
+    for page in itertools.chain([()], itertools.batched(transcripts, FILES_PER_PAGE)):
+        local_table(spark, page, _LISTING).write.mode("append").parquet(stored)
+    return spark.read.schema(_LISTING).parquet(stored)
+
+
 def packed_transcripts(packed: DataFrame) -> DataFrame:
     """The transcripts in a table or stream of files, with ``file_path`` turned into ``doc_id``.
 
@@ -70,23 +105,16 @@ def file_manifest(files: DataFrame) -> DataFrame:
     )
 
 
+def _is_mounted(folder: str) -> bool:
+    return folder.startswith("file:") or "://" not in folder
+
+
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:") or "://" not in folder:
+    if _is_mounted(folder):
         return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", folder)
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
 
 
-def _list_files(folder: str, _: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, path = _open_folder(folder)
-    transcripts = (
-        {"doc_id": entry.base_name, "n_bytes": entry.size}
-        for entry in files.get_file_info(fs.FileSelector(path))
-        if entry.is_file and entry.base_name.endswith(TRANSCRIPT_SUFFIX)
-    )
-    for entries in itertools.batched(transcripts, FILES_PER_TASK):
-        yield pa.RecordBatch.from_pylist(list(entries))
-
-
 def _read_files(folder: str, listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, path = _open_folder(folder)
 

@@ -1,13 +1,20 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from gradehouse.sources.places import Place
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TO_RELEASE: ContextVar[list[str]] = ContextVar("scratch tables to release")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach."""
@@ -29,10 +36,24 @@ def scratch_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFra
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
+    _TO_RELEASE.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextlib.contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, exactly the scratch tables that the block itself has made."""
+    made: list[str] = []
+    outer = _TO_RELEASE.set(made)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(outer)
+        for table in (Place(spark, folder) for folder in made):
+            table.files.delete(table.path(""), True)
+
+
 def materialize_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, computing a few aggregates of the rows in the same pass."""
     observation = Observation()

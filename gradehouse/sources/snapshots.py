@@ -3,7 +3,7 @@
 A store is a folder on any Hadoop file system::
 
     data/<random>/<table>/...   Parquet, written once and never changed
-    versions/00000007.json      the paths that make up each table in version 7
+    versions/00000007.json      the folders that make up each table in version 7
 
 A writer fills new folders and then publishes one small file. Until then readers see the previous
 version, so a run that stops anywhere leaves the store as it was. Nothing is ever deleted.
@@ -12,24 +12,24 @@ version, so a run that stops anywhere leaves the store as it was. Nothing is eve
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gradehouse.concurrency import map_concurrently
+from gradehouse.sources.places import REPLACED, Place, without_wildcards
 from gradehouse.sources.scratch import scratch_folder
-from gradehouse.sources.tables import local_table
 
-# Once small writes have spread a table over this many folders, all but the oldest become one.
-MAX_FOLDERS = 64
+# The subfolder in which a stream that writes to a store keeps its progress and state.
+STREAM_CHECKPOINT = "checkpoint"
 
-# The parts of data/<random>/<table>/<file>.
-_FILE_DEPTH = 4
+_MANIFEST = re.compile(r"[0-9]{8}\.json")
+_DATA_FOLDER = re.compile(r"[0-9a-f]{32}")
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -49,30 +49,24 @@ class Snapshot:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def paths(self, name: str) -> list[str]:
-        """The folders and single files that make up a table, for any Parquet reader."""
+        """The folders that make up a table, for any Parquet reader."""
         return [f"{self.store.root}/{path}" for path in self._entry(name)["paths"]]
 
-    def files(self, name: str) -> list[str]:
-        """Every file of a table, named as ``source_file`` names it."""
-        return ["/".join(file.split("/")[-_FILE_DEPTH:]) for file in self.read(name).inputFiles()]
-
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table with ``schema``, by default the one it was written with."""
-        return self.read_files(name, self._entry(name)["paths"], schema)
+        return self.read_folders(name, self._entry(name)["paths"], schema)
 
-    def read_files(
-        self, name: str, files: Sequence[str], schema: StructType | None = None
+    def read_folders(
+        self, name: str, folders: Sequence[str], schema: StructType | None = None
     ) -> DataFrame:
-        """Read some of a table's files."""
+        """Read some of a table's folders."""
         schema = schema or StructType.fromJson(self._entry(name)["schema"])
-        if not files:
-            return local_table(self.store.spark, [], schema)
-        paths = [f"{self.store.root}/{file}" for file in files]
+        paths = [f"{self.store.root}/{folder}" for folder in folders]
         return self.store.spark.read.schema(schema).parquet(*paths).select(schema.names)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Read a table that has no rows until it is first written."""
-        return self.read_files(name, self.tables.get(name, {}).get("paths", []), schema)
+        return self.read_folders(name, self.tables.get(name, {}).get("paths", []), schema)
 
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self.tables:
@@ -96,13 +90,10 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an unpartitioned table, and return just those, read from the new files."""
-        return self._write_after(self.tables.get(name, {}).get("paths", []), name, rows)
-
-    def replace_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
-        """Put ``rows`` in place of some of an unpartitioned table's files."""
-        age = {_folder_of(path): place for place, path in enumerate(self._entry(name)["paths"])}
-        kept = set(self.files(name)).difference(files)
-        self._write_after(sorted(kept, key=lambda file: (age[_folder_of(file)], file)), name, rows)
+        earlier = self.tables.get(name, {}).get("paths", [])
+        added = self.write(name, rows)
+        self.tables[name]["paths"][:0] = earlier
+        return added
 
     def drop_all(self) -> None:
         """Drop every table and note."""
@@ -115,48 +106,21 @@ class Draft(Snapshot):
         self.store.add_version(self.version, manifest)
         return self.store.snapshot(self.version)
 
-    def _write_after(self, kept: list[str], name: str, rows: DataFrame) -> DataFrame:
-        """Make a table of the paths ``kept``, oldest first, and a new folder with ``rows``."""
-        if len(set(map(_folder_of, kept))) >= MAX_FOLDERS:
-            oldest = [path for path in kept if _folder_of(path) == _folder_of(kept[0])]
-            self.write(name, self.read_files(name, kept[len(oldest) :]))
-            kept = oldest + self.tables[name]["paths"]
-        added = self.write(name, rows)
-        self.tables[name]["paths"] = kept + self.tables[name]["paths"]
-        return added
-
 
-class SnapshotStore:
+class SnapshotStore(Place):
     """The versions of a set of tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
     def latest_version(self) -> int:
-        """The number of the current version, found by bisection since versions have no gaps."""
-        present, absent = 0, 1
-        while self._files.exists(self._manifest(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._files.exists(self._manifest(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
+        """The number of the highest version there is, whichever earlier ones have expired."""
+        pattern = f"{without_wildcards(self.root)}/versions/{'[0-9]' * 8}.json"
+        in_order = self.files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(pattern))
+        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
 
     def snapshot(self, version: int) -> Snapshot:
-        """A published version; all of them stay readable."""
+        """A published version; all of them stay readable until a reset."""
         if version == 0:
             return Snapshot(self)
-        stream = self._files.open(self._manifest(version))
-        try:
-            return Snapshot(self, version, **json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return Snapshot(self, version, **json.loads(self.read_bytes(_manifest(version))))
 
     def current(self) -> Snapshot:
         """The version published last."""
@@ -175,29 +139,38 @@ class SnapshotStore:
 
     def add_version(self, version: int, manifest: Mapping[str, Any]) -> None:
         """Write a manifest under another name and rename it, so that it appears complete."""
-        pending = self._path(f"{self.root}/versions/_{uuid.uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
+        pending = f"versions/_{uuid.uuid4().hex}.pending"
+        self.create(pending, json.dumps(manifest, indent=1).encode())
         try:
-            stream.write(json.dumps(manifest, indent=1).encode())
-        finally:
-            stream.close()
-        final = self._manifest(version)
-        if self._files.exists(final) or not self._files.rename(pending, final):
-            raise ConcurrentPublishError(f"Version {version} of {self.root} already exists")
-
-    def _manifest(self, version: int) -> Any:
-        return self._path(f"{self.root}/versions/{version:08d}.json")
+            self.move(pending, _manifest(version))
+        except FileExistsError as error:
+            raise ConcurrentPublishError(f"{self.root} already has version {version}") from error
+
+    def superseded(self) -> list[str]:
+        """The manifests and data folders, relative to the root, that the current version can spare.
+
+        The folders of a job that is still writing are among them, so ask while none is.
+        """
+        current = self.current()
+        used = {path.split("/")[1] for table in current.tables.values() for path in table["paths"]}
+        manifests = sorted(filter(_MANIFEST.fullmatch, self.names("versions")))
+        folders = set(filter(_DATA_FOLDER.fullmatch, self.names("data"))) if manifests else set()
+        return [
+            *(f"versions/{name}" for name in manifests[:-1]),
+            *(f"data/{name}" for name in sorted(folders - used)),
+        ]
+
+    def archive_history(self) -> None:
+        """Move all but the current version to ``_replaced``, where it opens as a store itself."""
+        archive = f"{REPLACED}/before-version-{self.latest_version()}"
+        for name in [*self.superseded(), *filter(self.exists, [STREAM_CHECKPOINT])]:
+            self.move(name, f"{archive}/{name}")
 
 
 def open_store(spark: SparkSession, root: str | None = None) -> SnapshotStore:
-    """The store at ``root``, or a new one in the shared scratch folder."""
+    """The store at ``root``, or a new one in the shared scratch folder for a trial run."""
     return SnapshotStore(spark, root or scratch_folder(spark, "store"))
 
 
-def source_file() -> Column:
-    """The file, relative to its store's root, that a row of an unpartitioned table is read from."""
-    return F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH)
-
-
-def _folder_of(path: str) -> str:
-    return path.split("/")[1]
+def _manifest(version: int) -> str:
+    return f"versions/{version:08d}.json"

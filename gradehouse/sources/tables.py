@@ -1,6 +1,5 @@
-"""Parquet tables named ``NAME.parquet`` in a folder, each a single file or a directory."""
+"""The tables of a data folder: ``NAME.parquet`` files or directories, or those of a store."""
 
-import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,11 +8,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradehouse import schemas
+from gradehouse.sources.places import without_wildcards
+from gradehouse.sources.snapshots import SnapshotStore
+
+
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where in the folder a table lies: as its current version says, or else ``NAME.parquet``."""
+    stored = SnapshotStore(spark, data_dir).current().tables
+    return stored[name]["paths"] if name in stored else [f"{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    paths = [f"{data_dir}/{path}" for path in table_paths(spark, data_dir, name)]
+    return spark.read.schema(schemas.TABLES[name]).parquet(*paths)
 
 
 def stream_table(
@@ -26,8 +34,8 @@ def stream_table(
     # By default a file is ignored if it is a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
     # A plain path must be a directory, whereas a pattern may also match a single file.
-    folder = re.sub(r"([*?\[\]{}])", r"\\\1", data_dir)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    folder = without_wildcards(data_dir)
+    return reader.parquet(f"{folder}/{{{','.join(table_paths(spark, data_dir, name))}}}")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -4,11 +4,10 @@ Results follow ``doc_id`` and ``row_no``, not the order of arrival. However the
 into batches, and however late one comes, the tables end up as one batch load would leave them.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, DoubleType
 
 from gradehouse.functions.dates import utc_date
 from gradehouse.functions.layout import NRP_LAYOUT, Layout
@@ -16,32 +15,41 @@ from gradehouse.functions.measures import gpa
 from gradehouse.ingest import STAGED_RECORDS
 from gradehouse.operators.extraction import extract_records
 from gradehouse.operators.merge import (
-    grade_scale_of,
+    DIMENSION_UPSERTS,
+    dimension_rows,
+    first_written,
     last_written,
     merge_dimensions,
     merge_enrollments,
-    net_enrollments,
-)
-from gradehouse.operators.skew import broadcast_if_small
-from gradehouse.operators.validation import (
-    accepted_records,
-    document_status,
-    grade_records,
-    rejected_documents,
 )
-from gradehouse.schemas import ENROLLMENT_KEY
+from gradehouse.operators.skew import broadcast_if_small, lookup_table
+from gradehouse.operators.upsert import replace_rows
+from gradehouse.operators.validation import document_status, grade_records, screened_records
+from gradehouse.schemas import ENROLLMENT_KEY, LONG, MEASURES, RECORD_KEY, TEXT, struct_of
 from gradehouse.sources.decoders import Decoder, decode_any, decode_files
-from gradehouse.sources.scratch import scratch_table
 from gradehouse.sources.snapshots import Draft, SnapshotStore
-from gradehouse.streaming.runner import append_with_history, follow
+from gradehouse.streaming.runner import follow
 from gradehouse.warehouse import Warehouse
 
 UNREADABLE_FILES = "unreadable_files"
-STREAMED_RECORDS = "streamed_records"
 REJECTED_ARRIVALS = "rejected_arrivals"
+NET_ENROLLMENTS = "net_enrollments"
 STUDENT_GPA = "student_gpa"
 DAILY_OUTCOMES = "daily_outcomes"
 
+STUDENT_GPA_SCHEMA = struct_of(
+    student_id=TEXT, student_name=TEXT, n_passed=LONG, credits=LONG, gpa=DoubleType()
+)
+DAILY_OUTCOMES_SCHEMA = struct_of(day=DateType(), status=TEXT, n_documents=LONG, n_records=LONG)
+
+# What a record says something about: the columns that name each kind of subject, and describe it.
+_SUBJECTS = {
+    "enrollment": (ENROLLMENT_KEY, MEASURES),
+    "dim_student": (["student_id"], DIMENSION_UPSERTS["dim_student"].update),
+    "dim_course": (["course_id"], DIMENSION_UPSERTS["dim_course"].update),
+    "rejection": (["rejected_id"], ["faults"]),
+}
+
 
 def stage_files(
     files: DataFrame,
@@ -53,8 +61,7 @@ def stage_files(
 ) -> StreamingQuery:
     """Append each arriving file's records to ``staged_records``, or it to ``unreadable_files``."""
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        documents = scratch_table(batch, store.spark)
+    def update(documents: DataFrame, draft: Draft) -> None:
         draft.append(STAGED_RECORDS, extract_records(documents, layout, carry=["received_at"]))
         draft.append(UNREADABLE_FILES, documents.where(F.col("error").isNotNull()).drop("pages"))
 
@@ -71,28 +78,26 @@ def maintain_warehouse(
 ) -> StreamingQuery:
     """Merge arriving documents into the store's warehouse, or ``initial``, batch by batch.
 
-    Records are logged in ``streamed_records``, where a late document competes with earlier arrivals
-    by ``doc_id``. It can thus never overwrite newer values, but may supply the first grade of an
-    enrollment that the stream itself inserted. Invalid documents go to ``rejected_arrivals``.
+    The stream's state holds the first and last write to each key, with which a late document
+    competes by ``doc_id``. It can thus never overwrite newer values, but may supply the first grade
+    of an enrollment that the stream itself inserted. Invalid documents go to ``rejected_arrivals``.
     """
 
-    def update(batch: DataFrame, draft: Draft) -> None:
+    def update(changed: DataFrame, draft: Draft) -> None:
         if "highest_initial_key" not in draft.notes:
             facts = Warehouse.from_snapshot(draft, initial).fact_enrollment
             draft.notes["highest_initial_key"] = facts.agg(F.max("enrollment_pk")).first()[0] or 0
         inserted_by_stream = F.col("enrollment_pk") > draft.notes["highest_initial_key"]
 
-        records = extract_records(batch, layout)
-        arrived, history = append_with_history(draft, STREAMED_RECORDS, records, ENROLLMENT_KEY)
-        accepted = _screen(draft, arrived, grade_scale_of(draft, initial))
-        # Only records from the batch's first document on can be the last to name what it names.
-        earliest = arrived.agg(F.min("doc_id")).first()[0]
-        recent = draft.read(STREAMED_RECORDS).where(F.col("doc_id") >= earliest)
-        dimensions = merge_dimensions(draft, initial, accepted(recent))
-        enrollments = net_enrollments(accepted(history))
+        _report_rejections(draft, changed)
+        enrollments = _subjects(changed, "enrollment", "grade_sk")
+        incoming = {name: _subjects(changed, name) for name in ("dim_student", "dim_course")}
+        incoming["dim_term"] = dimension_rows("dim_term", enrollments)
+        dimensions = merge_dimensions(draft, initial, incoming)
         merge_enrollments(draft, dimensions, enrollments, regrade=inserted_by_stream)
 
-    return follow(documents, store, update, interval)
+    dim_grade = Warehouse.from_snapshot(store.current(), initial).dim_grade
+    return follow(_net_writes(documents, dim_grade, layout), store, update, interval)
 
 
 def maintain_student_gpa(
@@ -109,16 +114,25 @@ def maintain_student_gpa(
     loaded as a failure.
     """
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        records = extract_records(batch, layout)
-        arrived, history = append_with_history(draft, STREAMED_RECORDS, records, ["student_id"])
-        accepted = _screen(draft, arrived, dim_grade)
-        fresh = _standings(accepted(history), dim_grade)
-        affected = arrived.select("student_id").distinct()
-        earlier = draft.read_or_empty(STUDENT_GPA, fresh.schema)
-        draft.write(STUDENT_GPA, fresh.union(earlier.join(affected, "student_id", "left_anti")))
+    def update(changed: DataFrame, draft: Draft) -> None:
+        _report_rejections(draft, changed)
+        enrollments = _subjects(changed, "enrollment", "grade_sk")
+        affected = lookup_table(_subjects(changed, "dim_student"))
+        standings = (
+            replace_rows(draft, NET_ENROLLMENTS, enrollments, ENROLLMENT_KEY)
+            .join(broadcast_if_small(dim_grade).where("is_passing"), "grade_sk")
+            .groupBy("student_id")
+            .agg(
+                F.count("*").alias("n_passed"),
+                F.sum("credits_taken").alias("credits"),
+                gpa(F.sum("weighted_points"), F.sum("credits_taken")).alias("gpa"),
+            )
+            .join(affected, "student_id")
+            .select(STUDENT_GPA_SCHEMA.names)
+        )
+        replace_rows(draft, STUDENT_GPA, standings, ["student_id"], outdated=affected)
 
-    return follow(documents, store, update, interval)
+    return follow(_net_writes(documents, dim_grade, layout), store, update, interval)
 
 
 def monitor_outcomes(
@@ -146,28 +160,36 @@ def monitor_outcomes(
     return follow(documents, store, update, interval)
 
 
-def _screen(
-    draft: Draft, arrived: DataFrame, dim_grade: DataFrame
-) -> Callable[[DataFrame], DataFrame]:
-    """Add a batch's invalid documents to ``rejected_arrivals``.
+def _net_writes(documents: DataFrame, dim_grade: DataFrame, layout: Layout) -> DataFrame:
+    """A streaming aggregate with the first grade and the last description of every subject.
 
-    The function returned grades logged records, and leaves out those of any rejected document.
+    A stream can hold only one aggregate, so all kinds of subject share it, each with nulls in the
+    columns of the others. Its state is one small row per subject, however often that is written.
     """
-    draft.append(REJECTED_ARRIVALS, rejected_documents(grade_records(arrived, dim_grade)))
-    rejected = draft.read(REJECTED_ARRIVALS)
-    return lambda records: accepted_records(grade_records(records, dim_grade), rejected)
-
-
-def _standings(records: DataFrame, dim_grade: DataFrame) -> DataFrame:
-    name = last_written("student_name")["student_name"].alias("student_name")
-    passed = (
-        net_enrollments(records)
-        .join(broadcast_if_small(dim_grade).where("is_passing"), "grade_sk")
-        .groupBy("student_id")
-        .agg(
-            F.count("*").alias("n_passed"),
-            F.sum("credits_taken").alias("credits"),
-            gpa(F.sum("weighted_points"), F.sum("credits_taken")).alias("gpa"),
-        )
+    names = list(dict.fromkeys(name for key, _ in _SUBJECTS.values() for name in key))
+    details = [name for _, description in _SUBJECTS.values() for name in description]
+
+    def if_relevant(name: str) -> Column:
+        kinds = [kind for kind, (key, more) in _SUBJECTS.items() if name in (*key, *more)]
+        return F.when(F.col("kind").isin(kinds), F.col(name)).alias(name)
+
+    *accepted, rejected = _SUBJECTS
+    kinds = F.when(F.col("faults").isNull(), F.lit(accepted)).otherwise(F.lit([rejected]))
+    return (
+        screened_records(documents, dim_grade, layout)
+        .withColumns({"kind": F.explode(kinds), "rejected_id": F.col("doc_id")})
+        .select("kind", *RECORD_KEY, "grade_sk", *map(if_relevant, names + details))
+        .groupBy("kind", *names)
+        .agg(first_written("grade_sk").alias("first"), last_written(*details).alias("last"))
+        .select("kind", *names, "first.*", "last.*")
     )
-    return records.groupBy("student_id").agg(name).join(passed, "student_id")
+
+
+def _subjects(changed: DataFrame, kind: str, *more: str) -> DataFrame:
+    key, description = _SUBJECTS[kind]
+    return changed.where(F.col("kind") == kind).select(*key, *description, *more)
+
+
+def _report_rejections(draft: Draft, changed: DataFrame) -> None:
+    rejected = _subjects(changed, "rejection").withColumnRenamed("rejected_id", "doc_id")
+    draft.append(REJECTED_ARRIVALS, rejected.select("doc_id", "faults.*"))

@@ -1,4 +1,8 @@
-"""Streams of transcript requests. A request that arrives again is ignored, however much later."""
+"""Streams of transcript requests.
+
+A row that arrives again is ignored and a late one still counts, however much later. These streams
+therefore have no watermark, and Spark's state store remembers every key.
+"""
 
 import datetime
 
@@ -7,18 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradehouse.analysis.progress import student_standings
-from gradehouse.operators.skew import lookup_table, spread_join
-from gradehouse.schemas import RECORD_KEY
-from gradehouse.sources.scratch import materialize
+from gradehouse.operators.skew import lookup_table
+from gradehouse.schemas import LONG, RECORD_KEY, TABLES, TEXT, TIME, struct_of
 from gradehouse.sources.snapshots import Draft, Snapshot, SnapshotStore
-from gradehouse.streaming.runner import follow, unseen_rows
+from gradehouse.sources.tables import local_table
+from gradehouse.streaming.runner import follow
 from gradehouse.warehouse import Warehouse
 
 ANSWERS = "answers"
-REQUESTS = "requests"
-RECEIPTS = "receipts"
 MATCHES = "matches"
 
+_MATCH_KEY = {"request_id": LONG, "doc_id": TEXT, "student_id": TEXT, "requested_at": TIME}
+_MATCH_SCHEMA = struct_of(**_MATCH_KEY, received_at=TIME, n_records=LONG)
+
 
 def answer_requests(
     requests: DataFrame, store: SnapshotStore, warehouse: Warehouse, interval: str | None = None
@@ -26,14 +31,19 @@ def answer_requests(
     """Append one row per request to ``answers``, with the student's standing in the warehouse."""
     standings = lookup_table(student_standings(warehouse))
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        unanswered = unseen_rows(draft, ANSWERS, batch, ["request_id"])
-        answers = unanswered.join(standings, "student_id", "left")
-        known = F.col("student_name").isNotNull().alias("known")
-        standing = standings.drop("student_id").columns
-        draft.append(ANSWERS, answers.select(*requests.columns, known, *standing))
+    def update(unanswered: DataFrame, draft: Draft) -> None:
+        draft.append(ANSWERS, _answer(unanswered, standings))
+
+    return follow(requests.dropDuplicates(["request_id"]), store, update, interval)
 
-    return follow(requests, store, update, interval)
+
+def answers(snapshot: Snapshot) -> DataFrame:
+    """The answers given so far."""
+    if ANSWERS in snapshot.tables:
+        return snapshot.read(ANSWERS)
+    spark = snapshot.store.spark
+    nobody = local_table(spark, [], TABLES["transcript_requests"])
+    return _answer(nobody, student_standings(Warehouse.empty(spark)))
 
 
 def watch_outdated_requests(
@@ -42,58 +52,53 @@ def watch_outdated_requests(
     store: SnapshotStore,
     *,
     within: datetime.timedelta = datetime.timedelta(hours=720),
+    lanes: int = 8,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Match requests with their student's records received soon after; see ``outdated_requests``.
 
-    Spark's stream-to-stream join would hold all of a student's rows in one task and compare every
-    request with every record. Here both sides are logged, and each batch joins what is new on one
-    side to the other by student and period, spread over tasks.
+    The two streams are joined by student and period, so an arrival meets only the other side's rows
+    of about its own time. Records are dealt into ``lanes`` and the far fewer requests are copied to
+    each, which spreads a busy student. Both parameters must stay the same for the life of a store.
     """
-    asked = requests.select("request_id", "student_id", "requested_at")
-    received = records.select(*RECORD_KEY, "student_id", "received_at")
+    span = within // datetime.timedelta(microseconds=1)
+    asked_at, received_at = F.unix_micros("requested_at"), F.unix_micros("received_at")
+
+    def period(instant: Column) -> Column:
+        return instant - F.pmod(instant, F.lit(span))
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        def log(name: str, side: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-            earlier = draft.read_or_empty(name, side.schema)
-            arrived = batch.select(side.columns).dropna()
-            return earlier, draft.append(name, unseen_rows(draft, name, arrived, key))
+    asked = (
+        requests.select("request_id", "student_id", "requested_at")
+        .dropDuplicates(["request_id"])
+        .withColumn("period", F.explode(F.array(period(asked_at), period(asked_at) + span)))
+        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    )
+    received = (
+        records.select(*RECORD_KEY, "student_id", "received_at")
+        .dropDuplicates(RECORD_KEY)
+        .withColumns({"period": period(received_at), "lane": F.pmod(F.hash(*RECORD_KEY), lanes)})
+    )
+    pairs = asked.join(received, ["student_id", "period", "lane"])
 
-        old_requests, new_requests = log(REQUESTS, asked, ["request_id"])
-        old_receipts, new_receipts = log(RECEIPTS, received, RECORD_KEY)
-        matches = _match(old_requests.union(new_requests), new_receipts, within)
-        if MATCHES in draft.tables:
-            askers = lookup_table(new_requests.select("student_id").distinct())
-            theirs = old_receipts.join(askers, "student_id", "left_semi")
-            matches = matches.unionByName(_match(new_requests, theirs, within))
-        draft.append(MATCHES, matches)
+    def update(matched: DataFrame, draft: Draft) -> None:
+        draft.append(MATCHES, _per_document(matched.withColumn("n_records", F.lit(1))))
 
-    return follow(asked.unionByName(received, allowMissingColumns=True), store, update, interval)
+    soon_after = pairs.where((received_at - asked_at).between(1, span))
+    return follow(soon_after, store, update, interval, output_mode="append")
 
 
 def outdated_requests(snapshot: Snapshot) -> DataFrame:
     """One row per request and later document, even if the document came in several batches."""
-    return (
-        snapshot.read(MATCHES)
-        .groupBy("request_id", "doc_id", "student_id", "requested_at")
-        .agg(F.min("received_at").alias("received_at"), F.sum("n_records").alias("n_records"))
-    )
+    return _per_document(snapshot.read_or_empty(MATCHES, _MATCH_SCHEMA))
 
 
-def _match(requests: DataFrame, receipts: DataFrame, within: datetime.timedelta) -> DataFrame:
-    """Pair requests with deliveries: the records of a document that were received together."""
-    span = within // datetime.timedelta(microseconds=1)
-    asked_at, received_at = F.unix_micros("requested_at"), F.unix_micros("received_at")
+def _per_document(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(*_MATCH_KEY).agg(
+        F.min("received_at").alias("received_at"), F.sum("n_records").alias("n_records")
+    )
 
-    def period(instant: Column) -> Column:
-        return instant - F.pmod(instant, F.lit(span))
 
-    # A match lies in the request's own period or in the next.
-    periods = F.explode(F.array(period(asked_at), period(asked_at) + span)).alias("period")
-    deliveries = materialize(
-        receipts.groupBy("doc_id", "student_id", "received_at")
-        .agg(F.count("*").alias("n_records"))
-        .withColumn("period", period(received_at))
-    )
-    pairs = spread_join(requests.select("*", periods), deliveries, ["student_id", "period"])
-    return pairs.where((received_at - asked_at).between(1, span)).drop("period")
+def _answer(requests: DataFrame, standings: DataFrame) -> DataFrame:
+    known = F.col("student_name").isNotNull().alias("known")
+    answered = requests.join(standings, "student_id", "left")
+    return answered.select(*requests.columns, known, *standings.drop("student_id").columns)

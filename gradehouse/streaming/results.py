@@ -3,20 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType
 
 from gradehouse.analysis.failures import count_failures, rates_by_course_name
 from gradehouse.functions.text import fold
-from gradehouse.operators.skew import lookup_table
-from gradehouse.schemas import ENROLLMENT_KEY, RECORD_KEY
+from gradehouse.operators.upsert import replace_rows
+from gradehouse.schemas import ENROLLMENT_KEY, INT, LONG, RECORD_KEY, TEXT, struct_of
 from gradehouse.sources.snapshots import Draft, SnapshotStore
-from gradehouse.streaming.runner import append_with_history, follow, replace_rows, unseen_rows
+from gradehouse.streaming.runner import follow
 from gradehouse.warehouse import Warehouse
 
 COURSE_COUNTS = "course_counts"
 FAILURE_RATES = "failure_rates"
-REPORTED_GRADES = "reported_grades"
 GRADE_CONFLICTS = "grade_conflicts"
 
+FAILURE_RATES_SCHEMA = struct_of(
+    course_name=TEXT, n_graded=LONG, n_failed=LONG, failure_rate=DoubleType()
+)
+GRADE_CONFLICTS_SCHEMA = struct_of(
+    **dict.fromkeys(ENROLLMENT_KEY, TEXT),
+    n_records=LONG,
+    n_letters=INT,
+    **dict.fromkeys(["first_doc_id", "first_letter", "last_doc_id", "last_letter"], TEXT),
+)
+
 
 def maintain_failure_rates(
     enrollments: DataFrame, store: SnapshotStore, warehouse: Warehouse, interval: str | None = None
@@ -28,8 +38,8 @@ def maintain_failure_rates(
     """
 
     def update(changed: DataFrame, draft: Draft) -> None:
-        counts = replace_rows(draft, COURSE_COUNTS, changed, ["course_sk"])
-        draft.write(FAILURE_RATES, rates_by_course_name(counts, warehouse))
+        replace_rows(draft, COURSE_COUNTS, changed, ["course_sk"])
+        draft.write(FAILURE_RATES, rates_by_course_name(draft.read(COURSE_COUNTS), warehouse))
 
     graded = warehouse.describe(enrollments.where(F.col("course_sk").isNotNull()), "grade")
     return follow(count_failures(graded, "course_sk"), store, update, interval)
@@ -40,31 +50,26 @@ def watch_grade_conflicts(
 ) -> StreamingQuery:
     """List in ``grade_conflicts`` the enrollments that were reported with different letters.
 
-    Letters are compared ignoring case and accents. Each record is logged once in
-    ``reported_grades``, and a batch looks again at just the enrollments that it names.
+    Letters are compared ignoring case and accents. The state is the key of each record, since a
+    copy may come any time later, and a summary of each enrollment. A batch writes only those it
+    changes.
     """
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        unseen = unseen_rows(draft, REPORTED_GRADES, batch, RECORD_KEY)
-        _, reports = append_with_history(draft, REPORTED_GRADES, unseen, ENROLLMENT_KEY)
-        replace_rows(draft, GRADE_CONFLICTS, _conflicts(reports), ENROLLMENT_KEY)
-
-    reported = records.select(*RECORD_KEY, *ENROLLMENT_KEY, "grade_letter")
-    return follow(reported, store, update, interval)
-
+    def update(conflicts: DataFrame, draft: Draft) -> None:
+        replace_rows(draft, GRADE_CONFLICTS, conflicts, ENROLLMENT_KEY)
 
-def _conflicts(reports: DataFrame) -> DataFrame:
-    # Few enrollments have a conflict, and a light aggregate over numbers finds those first.
-    letter = F.xxhash64(fold("grade_letter"))
-    is_mixed = (F.min(letter) < F.max(letter)).alias("is_mixed")
-    mixed = reports.groupBy(*ENROLLMENT_KEY).agg(is_mixed).where("is_mixed")
-    disputed = reports.join(lookup_table(mixed), ENROLLMENT_KEY, "left_semi")
     report = F.struct(*RECORD_KEY, "grade_letter")
-    return disputed.groupBy(*ENROLLMENT_KEY).agg(
-        F.count("*").alias("n_records"),
-        F.count_distinct(fold("grade_letter")).cast("int").alias("n_letters"),
-        F.min(report)["doc_id"].alias("first_doc_id"),
-        F.min(report)["grade_letter"].alias("first_letter"),
-        F.max(report)["doc_id"].alias("last_doc_id"),
-        F.max(report)["grade_letter"].alias("last_letter"),
+    summaries = (
+        records.select(*RECORD_KEY, *ENROLLMENT_KEY, "grade_letter")
+        .dropDuplicates(RECORD_KEY)
+        .groupBy(*ENROLLMENT_KEY)
+        .agg(
+            F.count("*").alias("n_records"),
+            F.size(F.collect_set(fold("grade_letter"))).alias("n_letters"),
+            F.min(report)["doc_id"].alias("first_doc_id"),
+            F.min(report)["grade_letter"].alias("first_letter"),
+            F.max(report)["doc_id"].alias("last_doc_id"),
+            F.max(report)["grade_letter"].alias("last_letter"),
+        )
     )
+    return follow(summaries.where(F.col("n_letters") > 1), store, update, interval)

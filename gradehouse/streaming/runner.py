@@ -1,14 +1,12 @@
 """Applying each micro-batch of a stream to a snapshot store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradehouse.operators.skew import lookup_table
-from gradehouse.sources.scratch import scratch_table
-from gradehouse.sources.snapshots import Draft, SnapshotStore
+from gradehouse.sources.scratch import releasing_scratch, scratch_table
+from gradehouse.sources.snapshots import STREAM_CHECKPOINT, Draft, SnapshotStore
 
 
 def follow(
@@ -16,12 +14,15 @@ def follow(
     store: SnapshotStore,
     update: Callable[[DataFrame, Draft], None],
     interval: str | None = None,
+    *,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Start calling ``update`` with the new or changed rows of each micro-batch and a draft.
 
-    The draft is then published together with the batch number. A batch that is replayed after a
-    stop is recognized by that number and changes nothing. The stream's checkpoint lies inside the
-    store, so each stream needs a store of its own, and starting again on that store resumes.
+    The rows are stored, so ``update`` may read them often. The draft is then published together
+    with the batch number, and the batch's scratch tables are released. A batch that is replayed
+    after a stop is recognized by that number and changes nothing. The stream's checkpoint lies
+    inside the store, so each stream needs a store of its own, and starting again there resumes.
 
     With an ``interval`` such as ``"5 minutes"`` the query runs until stopped. Without one it takes
     what has arrived and ends.
@@ -31,8 +32,9 @@ def follow(
         draft = store.draft()
         applied = draft.notes.get("last_batch", -1)
         if number > applied:
-            update(batch, draft)
-            draft.publish(last_batch=number)
+            with releasing_scratch(store.spark):
+                update(scratch_table(batch, store.spark), draft)
+                draft.publish(last_batch=number)
         elif number == applied:
             # Stateful operators save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
@@ -40,42 +42,5 @@ def follow(
             raise RuntimeError(f"{store.root} holds batch {applied}, but its checkpoint is older")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{store.root}/checkpoint")
-
-
-def unseen_rows(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The different ``rows`` whose ``key`` a table does not hold yet; equal keys mean equal rows.
-
-    A copy may come any time later, so no watermark could ever clear ``dropDuplicates`` state. The
-    table remembers the same keys in far less space, and a flood of copies collapses before it
-    shuffles. Only the part of the table within the batch's range of keys is read.
-    """
-    rows = rows.distinct()
-    if name not in draft.tables:
-        return rows
-    rows, leading = scratch_table(rows, draft.store.spark), F.col(key[0])
-    in_range = leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
-    seen = draft.read(name).where(in_range).join(rows, [*key], "left_semi")
-    return rows.join(seen, [*key], "left_anti").select(rows.columns)
-
-
-def replace_rows(draft: Draft, name: str, changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Write a table with ``changed`` in place of its rows with the same non-null ``key``."""
-    if name not in draft.tables:
-        return draft.write(name, changed)
-    changed = scratch_table(changed, draft.store.spark)
-    kept = draft.read(name).join(changed, [*key], "left_anti")
-    return draft.write(name, changed.unionByName(kept))
-
-
-def append_with_history(
-    draft: Draft, name: str, rows: DataFrame, key: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Append rows to a log. Return them as stored, and again with their keys' earlier rows."""
-    earlier = draft.read(name) if name in draft.tables else None
-    added = draft.append(name, rows)
-    if earlier is None:
-        return added, added
-    related = earlier.join(lookup_table(added.select(*key).distinct()), [*key], "left_semi")
-    return added, added.unionByName(related)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{store.root}/{STREAM_CHECKPOINT}")

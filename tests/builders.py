@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gradehouse import schemas
 from gradehouse.operators.skew import MAX_GROUP_ROWS_SETTING
-from gradehouse.operators.upsert import SMALL_TABLE_FILES_SETTING
+from gradehouse.sources.partitions import PARTITION_ROWS_SETTING
 from gradehouse.sources.tables import local_table
 from gradehouse.warehouse import STANDARD_SCALE, Warehouse
 
@@ -20,7 +20,7 @@ from gradehouse.warehouse import STANDARD_SCALE, Warehouse
 # shuffled joins and several tasks. The time zone is one that no result may depend on.
 AS_IF_LARGE = {
     MAX_GROUP_ROWS_SETTING: "16",
-    SMALL_TABLE_FILES_SETTING: "1",
+    PARTITION_ROWS_SETTING: "30",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Asia/Jakarta",
@@ -132,3 +132,19 @@ def session_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextlib.contextmanager
+def executed_plans(spark):
+    """Collect the physical plan of every action in a block, those behind checkpoints included."""
+
+    def latest(count):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        status = spark._jsparkSession.sharedState().statusStore()
+        found = status.executionsList(max(status.executionsCount() - count, 0), count)
+        return [found.apply(place) for place in range(found.size())]
+
+    first, plans = max((run.executionId() for run in latest(1)), default=-1), []
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        yield plans
+    plans += [run.physicalPlanDescription() for run in latest(200) if run.executionId() > first]

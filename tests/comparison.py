@@ -1,13 +1,11 @@
 """Comparing a DataFrame with what DuckDB computes from the same Parquet files."""
 
-import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gradehouse import schemas
-
 # Doubles that were reached by different arithmetic are compared to this many decimals.
 DECIMALS = 10
 
@@ -15,11 +13,9 @@ DECIMALS = 10
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in schemas.TABLES:
-        path = f"{data_dir}/{name}.parquet"
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.read_parquet(files).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

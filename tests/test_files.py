@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 
 from gradehouse import schemas
 from gradehouse.plans.documents import decode_folder, decode_pdf_transcripts, scan_folder
+from gradehouse.sources import folders
 from gradehouse.sources.decoders import decode_any, decode_files, decode_json
 from gradehouse.sources.folders import read_folder
 from gradehouse.sources.tables import local_table
@@ -22,7 +23,8 @@ def files_of(spark, contents):
     return local_table(spark, rows, schemas.FILES)
 
 
-def test_scan_takes_exactly_the_lower_case_pdf_files_at_the_top(spark, tmp_path):
+def test_scan_takes_exactly_the_lower_case_pdf_files_at_the_top(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "FILES_PER_PAGE", 2)
     taken = {"a.pdf": b"x", "nil.pdf": b"", "_b.pdf": b"y", ".c.pdf": b"y", "d e%20:[1].pdf": b"z"}
     left_out = dict.fromkeys(["f.PDF", "g.pdf.bak", "h.txt", "old.pdf/i.pdf"], b"x")
     (tmp_path / "old.pdf").mkdir()
@@ -32,6 +34,7 @@ def test_scan_takes_exactly_the_lower_case_pdf_files_at_the_top(spark, tmp_path)
     expected = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in taken.items()]
     assert rows_of(scan_folder(spark, str(tmp_path))) == sorted(expected)
     assert rows_of(scan_folder(spark, f"file:{tmp_path}")) == sorted(expected)
+    assert rows_of(folders.list_remote(spark, str(tmp_path))) == sorted(row[:2] for row in expected)
 
 
 def test_a_missing_folder_fails_the_job(spark, tmp_path):

@@ -4,14 +4,29 @@ from decimal import Decimal
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from gradehouse import Warehouse, ingest
+from gradehouse import Warehouse, ingest, schemas
 from gradehouse.analysis.transcripts import enrollment_listing
 from gradehouse.operators.constraints import count_violations
 from gradehouse.operators.merge import REJECTED_DOCUMENTS
 from gradehouse.plans import audits, loading
+from gradehouse.sources.partitions import PARTITION_ROWS_SETTING
 from gradehouse.sources.snapshots import Draft, open_store
-from tests.builders import GRADE_BY_LETTER, GRADES, NEW_YEAR, record, rows_of, table, write_tables
+from gradehouse.sources.tables import read_table
+from tests.builders import (
+    GRADE_BY_LETTER,
+    GRADES,
+    NEW_YEAR,
+    executed_plans,
+    fact,
+    record,
+    rows_of,
+    session_settings,
+    table,
+    warehouse_of,
+    write_tables,
+)
 
 RECORD_VALUES = st.fixed_dictionaries(
     {
@@ -138,3 +153,102 @@ def test_backfill_is_split_into_appendable_rows_and_a_quarantine(spark, awkward_
     clean, quarantine = (rows_of(store.current().read(name)) for name in ("clean", "quarantine"))
     assert clean == [row[:-1] for row in verdicts if row[-1] == "clean"]
     assert quarantine == [row for row in verdicts if row[-1] != "clean"]
+
+
+def test_a_load_scans_its_batch_twice_and_rewrites_only_its_students(spark, tmp_path, store):
+    def transcripts(students, grade):
+        return [
+            record(f"{grade}{n}.pdf", row, grade, student=f"502623{n:04d}", course=f"IF100{row}")
+            for n in students
+            for row in range(8)
+        ]
+
+    def load(name, rows):
+        data_dir = write_tables(tmp_path / name, {"course_records": rows})
+        records = read_table(spark, data_dir, "course_records")
+        return ingest.load_records(store.draft(), Warehouse.empty(spark), records)
+
+    with session_settings(spark, {PARTITION_ROWS_SETTING: "100"}):
+        load("first", transcripts(range(300), "A"))
+        with executed_plans(spark) as plans:
+            facts = load("second", transcripts(range(5), "B")).fact_enrollment
+
+    before, after = (set(store.snapshot(version).paths("fact_enrollment")) for version in (1, 2))
+    assert len(before) == 24 and 1 <= len(before - after) <= 5
+    assert rows_of(facts.groupBy("weighted_points").count()) == [(9, 5 * 8), (12, 295 * 8)]
+    assert sum("second/course_records.parquet" in plan for plan in plans) == 2
+
+
+def test_assigned_keys_never_change_vanish_or_get_reused(spark, tmp_path, store):
+    def assign(name, numbers, **stored):
+        rows = [record("a", n, student=f"502623{n:04d}") for n in numbers]
+        tables = {**dict.fromkeys(schemas.WAREHOUSE_TABLES, []), "course_records": rows, **stored}
+        data_dir = write_tables(tmp_path / name, tables)
+        keys = loading.assign_enrollment_keys(spark, data_dir, store.root)
+        return set(rows_of(keys, "student_id", "enrollment_pk"))
+
+    # With this many rows, hundreds share a lane with a row of the other batch.
+    first, both = assign("a", range(5000, 9000)), assign("ab", range(9000))
+    second = assign("b", range(5000))
+
+    assert first | second == both
+    assert len({key for _, key in both}) == 9000
+    kept = store.current().read(ingest.ENROLLMENT_KEYS)
+    assert rows_of(kept, "student_id", "enrollment_pk") == sorted(both)
+    with pytest.raises(ValueError, match="contradicts"):
+        assign("c", [1], fact_enrollment=[fact(min(both)[1], None, None, None, "A")])
+
+
+def test_migration_uses_new_keys_gives_reasons_and_can_be_repeated(spark, store):
+    stored = warehouse_of(spark, [(1, 1, 20201, "A")])
+    people = [(1, "N1", "Bima"), (50, "N1", "Ayu"), (51, "S001", "Other"), (52, "N2", None)]
+    people += [(53, "N3", "Citra"), (53, "N4", "Dewi"), (54, "N" * 21, "Eka")]
+    students = table(spark, "backfill_student", [(*person, None, None) for person in people])
+    results = [(50, 1, 20201, "B"), (50, 1, 20201, "B"), (51, 1, 20201, "E"), (1, 1, 20202, None)]
+    results += [(50, 1, 20202, "A"), (50, 1, 20202, "C"), (53, 1, 20201, "A"), (1, 9, 20201, "A")]
+    offered = table(spark, "backfill_enrollment", [fact(70 + n, *r) for n, r in enumerate(results)])
+
+    merged = ingest.migrate(store.draft(), stored, students, offered)
+
+    listed = enrollment_listing(merged, "enrollment_pk")
+    assert rows_of(listed, "student_name", "grade_letter", F.col("enrollment_pk") > 77) == [
+        ("Ayu", "B", True),
+        ("Student 1", None, True),
+        ("Student 1", "A", False),
+    ]
+    assert merged.dim_student.where("student_sk > 54").count() == 3
+    assert count_violations(merged).where("n_violations > 0").isEmpty()
+    aside = store.current().read(ingest.QUARANTINED_ENROLLMENTS)
+    assert rows_of(aside, "enrollment_pk", "reason") == [
+        *[(74, "disagreement"), (75, "disagreement")],
+        *[(76, "unknown_student"), (77, "unknown_course")],
+    ]
+    aside = store.current().read(ingest.QUARANTINED_STUDENTS)
+    assert rows_of(aside, "student_sk", "reason") == [(52, "missing_value"), (54, "too_long")]
+    again = ingest.migrate(store.draft(), stored, students, offered)
+    assert all(rows_of(again.tables()[name]) == rows_of(t) for name, t in merged.tables().items())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_namesakes_with_chained_results_become_one_person(spark, tmp_path, store):
+    # Students 1 and 4 are too unlike to link, but 2 and 3 lie between them. 5 has another name.
+    first_courses = {1: 0, 2: 1, 3: 1, 4: 2, 5: 0}
+    results = [(s, first + n, 20201, "B") for s, first in first_courses.items() for n in range(10)]
+    tables = warehouse_of(spark, [*results, (1, 11, 20201, None), (4, None, 20201, "A")]).tables()
+    rows = {name: rows_of(frame) for name, frame in tables.items()}
+    names = enumerate(["Réza", "REZA", "reza", "Reza", "Re za"], start=1)
+    rows["dim_student"] = [(key, f"S{key}", name, 2020, None) for key, name in names]
+
+    data_dir = write_tables(tmp_path / "tables", rows)
+    fates = loading.merge_duplicate_students(spark, data_dir, store.root)
+
+    assert rows_of(fates) == [
+        ("S1", "S1", 10, 1, 3.076923, 1),
+        ("S2", "S1", 1, 9, 3.076923, 1),
+        ("S3", "S1", 0, 10, 3.076923, 1),
+        ("S4", "S1", 2, 9, 3.076923, 1),
+        ("S5", "S5", 10, 0, 3.0, 2),
+    ]
+    merged = Warehouse.read(spark, store.root)
+    assert rows_of(merged.dim_student, "student_name") == [("Re za",), ("Réza",)]
+    assert count_violations(merged).where("n_violations > 0").isEmpty()

@@ -10,7 +10,7 @@ from gradehouse import schemas
 from gradehouse.operators import skew
 from gradehouse.operators.components import connected_components
 from gradehouse.operators.numbering import number_rows, number_within
-from gradehouse.operators.upsert import SMALL_TABLE_FILES_SETTING, Upsert
+from gradehouse.operators.upsert import Upsert, replace_rows
 from gradehouse.sources.tables import local_table
 from tests.builders import rows_of, session_settings
 
@@ -96,22 +96,48 @@ def test_upsert_updates_inserts_and_keeps(spark, store):
 
 @pytest.mark.parametrize(
     ("batch", "n_rewritten"),
-    [([(3, None), (15, 15), (99, 1)], 1), ([(15, 15), (99, 1)], 0), ([], 0)],
+    [([(3, None), (15, 15)], 1), ([(999, 1)], 1), ([(15, 15)], 0), ([], 0)],
 )
-def test_upsert_rewrites_only_the_files_in_which_a_row_changes(spark, store, batch, n_rewritten):
-    stored = spark.range(40, numPartitions=4).select("id", "id", "id").toDF("pk", "name", "value")
-    before = store.publish({"table": stored})
+def test_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, store, batch, n_rewritten):
+    stored = spark.range(200).select("id", "id", "id").toDF("pk", "name", "value")
     incoming, upsert = numbers(spark, batch, "name", "value"), Upsert(["name"], "pk", ["value"])
+    draft = store.draft()
+    upsert.write(draft, "table", incoming.limit(0), initial=stored)
+    before = draft.publish()
 
     draft = store.draft()
-    with session_settings(spark, {SMALL_TABLE_FILES_SETTING: "3"}):
-        merged = upsert.write(draft, "table", incoming, initial=stored.limit(0))
+    upsert.write(draft, "table", incoming, initial=stored.limit(0))
 
-    assert rows_of(merged) == rows_of(upsert.write(draft, "whole", incoming, initial=stored))
-    assert len(set(before.files("table")) - set(draft.files("table"))) == n_rewritten
+    assert rows_of(draft.read("table")) == rows_of(upsert.write(draft, "whole", incoming, stored))
+    assert len(set(before.paths("table")) - set(draft.paths("table"))) == n_rewritten
     assert rows_of(before.read("table")) == rows_of(stored)
 
 
+def test_a_growing_table_is_dealt_into_more_partitions(spark, store):
+    draft, sizes = store.draft(), []
+    for n_rows in (10, 90, 100, 400):
+        replace_rows(draft, "table", spark.range(n_rows), ["id"])
+        assert rows_of(draft.read("table")) == rows_of(spark.range(n_rows))
+        sizes.append(len(draft.paths("table")))
+    assert sizes == [1, 4, 4, 17]
+
+
+@pytest.mark.parametrize("threshold", ["2", "1000"])
+def test_slices_hold_the_same_rows_at_any_threshold(spark, threshold):
+    rows = [(1, order) for order in range(10)]
+    with session_settings(spark, {skew.MAX_GROUP_ROWS_SETTING: threshold}):
+        sliced = skew.slice_groups(numbers(spark, rows * 2, "key", "order"), ["key"], ["order"])
+    assert rows_of(sliced, "key", "order") == rows
+
+
+def test_a_salted_lookup_spreads_its_hot_key(spark):
+    rows = numbers(spark, [(min(n, 3) or None, n) for n in range(400)], "key", "value")
+    lookup = numbers(spark, [(1, 10), (3, 30), (4, 40)], "key", "found")
+    joined = skew.salted_lookup(rows, lookup, "key")
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+    assert largest_task(joined) < 300
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(1).sample(range(100), 100)
     edges = [

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradehouse import Warehouse
 from gradehouse.analysis.rankings import student_gpas, top_student
+from gradehouse.models.effects import laid_out
 from gradehouse.plans import audits, documents, loading, publishing, reports, trends
-from tests.builders import session_settings
+from gradehouse.sources.scratch import scratch_table
+from tests.builders import executed_plans, session_settings, warehouse_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -70,4 +73,19 @@ def test_bound_parameters_reach_the_scans(spark, awkward_dir):
     ],
 )
 def test_no_cross_join_and_no_step_in_a_single_task(spark, awkward_dir, job):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, awkward_dir)))
+    with executed_plans(spark) as plans:
+        job(spark, awkward_dir).write.format("noop").mode("append").save()
+    assert any(".parquet" in plan for plan in plans)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", "".join(plans))
+
+
+@pytest.mark.parametrize("kind", ["student", "course"])
+def test_solver_steps_shuffle_the_effects_and_not_the_results(spark, kind):
+    facts = warehouse_of(spark, [(n, 1, 20201, "A") for n in range(40)]).fact_enrollment
+    results = scratch_table(facts.withColumn("excess", F.lit(0.0)))
+    sizes = results.groupBy(f"{kind}_sk").count()
+    effects = scratch_table(sizes.withColumnRenamed("count", f"{kind}_results"))
+    with laid_out(results) as layouts:
+        assert layouts.joined(kind, effects).count() == 40
+        plan = plan_of(layouts.joined(kind, effects))
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]

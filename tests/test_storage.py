@@ -1,16 +1,32 @@
+import dataclasses
 import os
+import shutil
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow.dataset import dataset
+from pyspark.sql import functions as F
 
-from gradehouse import Warehouse, ingest, schemas
-from gradehouse.plans.publishing import export_transcripts
+from gradehouse import Warehouse, handover, ingest, schemas
+from gradehouse.plans.publishing import export_transcripts, write_complete_reports
 from gradehouse.sources import snapshots
 from gradehouse.sources.database import Database
 from gradehouse.sources.scratch import scratch_folder
-from tests.builders import rows_of
+from gradehouse.sources.tables import read_table
+from tests.builders import (
+    AS_IF_LARGE,
+    GRADES,
+    fact,
+    record,
+    rows_of,
+    session_settings,
+    table,
+    warehouse_of,
+    write_tables,
+)
 
 
 def ids(snapshot, name):
@@ -44,16 +60,32 @@ def test_the_latest_version_is_always_found(store):
         store.draft().publish()
 
 
-def test_appended_folders_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 3)
+def test_appending_leaves_earlier_versions_as_they_were(spark, store):
     for number in range(5):
         draft = store.draft()
         assert rows_of(draft.append("log", spark.range(number, number + 1))) == [(number,)]
-        assert len(draft.publish().paths("log")) <= 3
+        draft.publish()
     assert ids(store.current(), "log") == [0, 1, 2, 3, 4]
     assert ids(store.snapshot(2), "log") == [0, 1]
 
 
+def test_a_store_works_without_what_it_calls_superseded(spark, store, tmp_path):
+    store.publish({"a": spark.range(1), "b": spark.range(2)})
+    store.publish({"a": spark.range(3)})
+    spare = [name.split("/")[1] for name in store.superseded()]
+    assert len(spare) == 2
+
+    thinned = shutil.copytree(store.root, tmp_path / "thin", ignore=shutil.ignore_patterns(*spare))
+    latest = snapshots.SnapshotStore(spark, str(thinned)).draft().publish()
+
+    assert (latest.version, ids(latest, "a"), ids(latest, "b")) == (3, [0, 1, 2], [0, 1])
+
+
+def test_single_tables_are_found_in_a_store(spark, store):
+    ingest.reset_warehouse(store)
+    assert read_table(spark, store.root, "dim_grade").count() == 7
+
+
 def test_reset_leaves_five_tables_with_only_the_scale_in_them(spark, awkward_dir, store):
     store.publish({**Warehouse.read(spark, awkward_dir).tables(), "leftover": spark.range(1)})
     store.draft().publish(finished_batches={"2025-Q1": 1})
@@ -64,15 +96,50 @@ def test_reset_leaves_five_tables_with_only_the_scale_in_them(spark, awkward_dir
     assert [after.read(name).count() for name in schemas.WAREHOUSE_TABLES] == [0, 0, 0, 2, 0]
     assert rows_of(after.read("dim_grade")) == [(1, "P", 1, True), (2, "F", 0, False)]
     assert after.notes == {}
+    on_disk = sorted(folder.name for folder in Path(store.root).glob("data/*/*"))
+    assert on_disk == sorted(schemas.WAREHOUSE_TABLES)
+    [archive] = Path(store.root).glob("_replaced/*")
+    assert not Warehouse.read(spark, str(archive)).dim_student.isEmpty()
 
 
-def test_a_second_export_replaces_the_first(spark, sample_dir, awkward_dir, store):
-    export_transcripts(spark, sample_dir, store.root)
-    exported = export_transcripts(spark, awkward_dir, store.root)
+def test_reset_refuses_tables_that_it_does_not_own(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"dim_grade": GRADES})
+    with pytest.raises(ValueError, match="dim_grade.parquet"):
+        ingest.reset_warehouse(snapshots.SnapshotStore(spark, data_dir))
+    assert os.listdir(data_dir) == ["dim_grade.parquet"]
+
+
+def test_a_plain_reader_sees_only_the_second_export(spark, sample_dir, awkward_dir, tmp_path):
+    export_transcripts(spark, sample_dir, str(tmp_path))
+    exported = export_transcripts(spark, awkward_dir, str(tmp_path))
 
     assert rows_of(exported.select("entry_year").distinct()) == [(None,), (2020,), (2021,)]
-    [folder] = store.current().paths("transcripts")
-    assert sum(name.startswith("entry_year=") for name in os.listdir(folder)) == 3
+    assert len(list(tmp_path.glob("transcripts/entry_year=*"))) == 3
+    assert dataset(tmp_path).count_rows() == exported.count()
+
+
+def test_an_export_leaves_a_foreign_folder_alone(spark, awkward_dir, tmp_path):
+    (tmp_path / "transcripts").mkdir()
+    with pytest.raises(FileExistsError):
+        export_transcripts(spark, awkward_dir, str(tmp_path))
+
+
+def test_reports_are_complete_ordered_and_replace_earlier_ones(spark, sample_dir, tmp_path):
+    def positions():
+        files = sorted(tmp_path.glob("reports/gpa/part-*"))
+        return [int(line.split("\t")[0]) for file in files for line in file.open(newline="\n")]
+
+    with session_settings(spark, AS_IF_LARGE):
+        n_ranked = write_complete_reports(spark, sample_dir, str(tmp_path)).where("report = 'gpa'")
+        assert positions() == list(range(1, n_ranked.count() + 1))
+
+    name = 'a\tb\r\nc \\t\\\\n "d", '
+    warehouse = warehouse_of(spark, [(1, 1, 20201, "E")])
+    courses = warehouse.dim_course.withColumn("course_name", F.lit(name))
+    reports = ingest.standard_reports(dataclasses.replace(warehouse, dim_course=courses))
+    folder = handover.write_reports(reports, str(tmp_path))
+    assert rows_of(handover.read_reports(spark, folder)) == [("failure", 1, [name, "100.00%"])]
+    assert positions() == []
 
 
 def test_a_database_returns_exactly_what_was_published_last(spark, awkward_dir):
@@ -82,24 +149,54 @@ def test_a_database_returns_exactly_what_was_published_last(spark, awkward_dir):
 
     database.publish(warehouse)
 
-    for name, table in database.read_warehouse(spark).tables().items():
-        assert table.dtypes == warehouse.tables()[name].dtypes
-        assert rows_of(table) == rows_of(warehouse.tables()[name])
+    for name, rows in database.read_warehouse(spark).tables().items():
+        assert rows.dtypes == warehouse.tables()[name].dtypes
+        assert rows_of(rows) == rows_of(warehouse.tables()[name])
+
+
+def test_rows_committed_twice_by_a_retried_task_count_once(spark, monkeypatch):
+    write = Database._write
+    monkeypatch.setattr(Database, "_write", lambda db, to, rows: write(db, to, rows.union(rows)))
+    database = Database.embedded(spark)
+    database.publish(Warehouse.empty(spark))
+    database.upsert(Warehouse.empty(spark))
+
+    assert database.read_warehouse(spark).dim_grade.count() == 7
+
 
+def test_the_database_enforces_the_rules_and_a_refused_publish_changes_nothing(spark):
+    database, good = Database.embedded(spark), warehouse_of(spark, [(1, 1, 20201, "A")])
+    longest = table(spark, "dim_student", [(7, "S001 ", "😀" * 255, None, None)])
+    good = dataclasses.replace(good, dim_student=good.dim_student.union(longest))
+    database.publish(good)
 
-def test_rows_committed_twice_by_a_retried_task_are_written_afresh(spark, monkeypatch):
-    write, retried = Database._write, {"dim_grade"}
+    for name, row in (
+        ("fact_enrollment", fact(2, 1, 1, 20201, "B")),
+        ("fact_enrollment", fact(2, 99, 1, 20201, "B")),
+        ("dim_student", (2, "S002", "x" * 256, None, None)),
+        ("dim_student", (2, "S002", None, None, None)),
+    ):
+        broken = {name: good.tables()[name].union(table(spark, name, [row]))}
+        with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
+            database.publish(dataclasses.replace(good, **broken))
 
-    def write_with_one_retry(database, name, table):
-        rows = table.union(table) if name in retried else table
-        retried.discard(name)
-        return write(database, name, rows)
+    for name, rows in database.read_warehouse(spark).tables().items():
+        assert rows_of(rows) == rows_of(good.tables()[name])
 
-    monkeypatch.setattr(Database, "_write", write_with_one_retry)
+
+def test_loading_into_a_database_keeps_keys_and_reports_what_does_not_fit(spark):
     database = Database.embedded(spark)
     database.publish(Warehouse.empty(spark))
 
-    assert database.read_warehouse(spark).dim_grade.count() == 7
+    def load(*records):
+        rejected = ingest.load_into_database(database, table(spark, "course_records", records))
+        enrollments = database.read_warehouse(spark).enrollments("student")
+        shown = rows_of(enrollments, "enrollment_pk", "student_name", "credits_taken")
+        return shown, rows_of(rejected, "doc_id", "long_course_id")
+
+    [(key, *_)], _ = load(record("a", 1))
+    second = record("b", 1, name="Dewi", credits=2), record("c", 1, course="X" * 21)
+    assert load(*second) == ([(key, "Dewi", 2)], [("c", True)])
 
 
 def test_a_connection_error_fails_the_job(spark):

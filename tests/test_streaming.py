@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,11 +17,14 @@ from tests.builders import (
     AS_IF_LARGE,
     GRADES,
     NEW_YEAR,
+    executed_plans,
+    record,
     rows_of,
     run_ahead,
     session_settings,
     table,
     transcript,
+    warehouse_of,
     write_tables,
 )
 from tests.comparison import assert_matches_sql
@@ -129,3 +134,72 @@ def test_unreadable_files_are_listed_beside_the_staging_table(spark, tmp_path, s
     assert staged.isEmpty()
     assert staged.schema == schemas.TABLES["course_records"]
     assert rows_of(store.current().read(UNREADABLE_FILES), "doc_id") == [("torn.pdf",)]
+
+
+def test_streams_without_any_file_give_empty_results(spark, tmp_path, troubled_runs):
+    for name in schemas.TABLES:
+        (tmp_path / f"{name}.parquet").mkdir()
+    for name, run in troubled_runs.items():
+        result = getattr(streams, name)(spark, str(tmp_path)).toArrow()
+        usual = run.result()[0].schema
+        assert (result.num_rows, result.schema.names) == (0, usual.names)
+        assert result.schema.types == usual.types
+
+
+@pytest.fixture(scope="module")
+def long_history():
+    """Deliveries for 200 students, and a later one for a single student."""
+
+    def delivery(students, letter, credits):
+        ids = {n: f"502623{n:04d}" for n in students}
+        rows = [[f"IF100{n}", "Logika", credits, "2023/Gs", letter] for n in range(2)]
+        return {
+            "source_documents": [transcript(f"{letter}{n}", *rows, student=ids[n]) for n in ids],
+            "course_records": [
+                record(f"{letter}{n}", row, grade, student=ids[n])
+                for n in ids
+                for row, grade in enumerate([letter, "E"])
+            ],
+        }
+
+    return delivery(range(200), "A", "3"), delivery([7], "B", "2")
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("name", "result"),
+    [
+        ("stream_ingest_documents", "fact_enrollment"),
+        ("stream_student_gpa", "student_gpa"),
+        ("stream_grade_corrections", "grade_conflicts"),
+    ],
+)
+def test_a_tiny_batch_reads_and_rewrites_one_partition_and_frees_its_scratch(
+    spark, tmp_path, store, long_history, name, result
+):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    in_use = set(scratch.glob("*/table-*"))
+    empty = {**dict.fromkeys(schemas.WAREHOUSE_TABLES, []), "dim_grade": GRADES}
+    job, data_dir = getattr(streams, name), write_tables(tmp_path, {**empty, **long_history[0]})
+    job(spark, data_dir, store.root)
+
+    with executed_plans(spark) as plans:
+        job(spark, write_tables(tmp_path, long_history[1]), store.root)
+
+    before, after = (set(store.snapshot(version).paths(result)) for version in (1, 2))
+    read = {path for path in before if re.search(rf"{re.escape(path)}\b", "".join(plans))}
+    assert len(before) > 5 and len(before - after) == 1
+    assert read == before - after
+    assert set(scratch.glob("*/table-*")) == in_use
+
+
+def test_a_store_can_be_followed_until_it_is_rewritten(spark, store):
+    source, warehouse = open_store(spark), warehouse_of(spark, [(1, 1, 20201, "E")])
+    ingest.publish_warehouse(source, warehouse)
+    for _ in range(2):
+        rates = streams.stream_course_failure_rates(spark, source.root, store.root)
+        assert rows_of(rates) == [("Course 1", 1, 1, 1.0)]
+
+    ingest.publish_warehouse(source, warehouse)
+    with pytest.raises(ValueError, match="rewritten"):
+        streams.stream_course_failure_rates(spark, source.root, store.root)
