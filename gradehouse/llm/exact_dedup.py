@@ -77,9 +77,9 @@ def deduplicate(
     an empty delivery gives no rows.
     """
     digests = scratch_table(docs.select(_identity(id_col, text_col)).distinct())
-    groups = digests.groupBy("digest").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
+    figures = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    # Unless the groups are stored, the anti-join is moved below the aggregate and meets every copy.
+    groups = scratch_table(digests.groupBy("digest").agg(*figures))
     index.add(groups)
 
     sizes = groups.drop("keep_id").repartition(index.buckets, "digest")
