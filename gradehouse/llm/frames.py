@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gradehouse.operators.skew import shuffle_tasks
 
 _HASH_RANGE = 2**48
+_MANY_TASKS = 32_768
 
 
 def or_empty(text_col: str) -> Column:
@@ -22,6 +23,13 @@ def in_tasks(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)
 
 
+def in_shards(rows: DataFrame, n_shards: int) -> GroupedData:
+    """Group rows into a ``shard`` by their hash ``draw``, with equally many in every task."""
+    dealt = rows.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+    n_tasks = min(n_shards, max(shuffle_tasks(rows.sparkSession), _MANY_TASKS))
+    return dealt.repartitionById(n_tasks, "shard").groupBy("shard")
+
+
 def keep_one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each value of the struct ``key`` that ``wanted`` lists.
 
@@ -61,9 +69,8 @@ def averaged_weights(
         )
 
     draw = F.xxhash64(F.lit("shuffle"), *examples.columns)
-    dealt = examples.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(n_shards))})
     totals = (
-        in_tasks(dealt, "shard")
+        in_shards(examples.withColumn("draw", draw), n_shards)
         .applyInArrow(train_shard, "key long, weight double")
         .groupBy("key")
         .agg(F.sum("weight").alias("weight"))

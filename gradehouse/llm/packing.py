@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from gradehouse.llm.frames import in_tasks, or_empty
+from gradehouse.llm.frames import in_shards, or_empty
 
 SHARD_BYTES = 8 * 1024 * 1024
 
@@ -137,18 +137,16 @@ def _pack(docs: DataFrame, cut: Column, costs: Mapping[int, float], n_shards: in
     longest = max(costs)
     parts = docs.select("doc_id", "copy", "total", F.posexplode(cut).alias("part", "content"))
     start = F.col("part") * longest
-    draw = F.xxhash64("doc_id", "copy", "part", "content")
     pieces = parts.select(
-        draw.alias("draw"),
-        F.pmod(draw, F.lit(n_shards)).alias("shard"),
+        F.xxhash64("doc_id", "copy", "part", "content").alias("draw"),
         "doc_id",
         start.alias("start"),
         F.least(F.col("total") - start, F.lit(longest)).alias("n_tokens"),
         "content",
     )
     schema = StructType.fromDDL("sequence_id long, capacity int, n_tokens int")
-    schema.add("pieces", ArrayType(pieces.drop("draw", "shard").schema.toNullable()))
-    packed = in_tasks(pieces, "shard").applyInArrow(lambda shard: _pack_shard(shard, costs), schema)
+    schema.add("pieces", ArrayType(pieces.drop("draw").schema.toNullable()))
+    packed = in_shards(pieces, n_shards).applyInArrow(lambda own: _pack_shard(own, costs), schema)
     return packed.withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
