@@ -32,7 +32,7 @@ _WALK_VALUES = 128 * 1024
 _COSINE_SLACK = 1e-9
 _DISTANCE_SLACK = 1e-6
 
-_INDEX = "dim int, shard long, slot long, ids array<long>, vector array<double>, radius double"
+_TREE_COLUMNS = "dim int, shard long, slot long, ids array<long>, radius double"
 
 
 def build_index(
@@ -51,7 +51,8 @@ def build_index(
     """
     usable, n_tiles = _usable(vectors, id_col, vector_col, tile_values)
     sharded = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(max(n_tiles, MIN_SHARDS))))
-    return scratch_table(in_tasks(sharded, "dim", "shard").applyInArrow(_build_tree, _INDEX))
+    schema = f"{_TREE_COLUMNS}, vector {dict(usable.dtypes)['vector']}"
+    return scratch_table(in_tasks(sharded, "dim", "shard").applyInArrow(_build_tree, schema))
 
 
 def search_index(
@@ -112,7 +113,10 @@ def _usable(
     rows: DataFrame, id_col: str, vector_col: str, tile_values: int
 ) -> tuple[DataFrame, int]:
     """The stored ``id``, ``vector`` and ``dim`` of the usable rows, and the tiles they fill."""
-    typed = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>"))
+    # Single precision halves what is stored and moved; tasks widen it before they compute.
+    is_single = rows.select(vector_col).dtypes[0][1] == "array<float>"
+    vector = F.col(vector_col).cast("array<float>" if is_single else "array<double>")
+    typed = rows.select(F.col(id_col).cast("long"), vector)
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_usable = F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)
     once = typed.toDF("id", "vector").where(is_usable).groupBy("id").agg(F.min("vector"))
@@ -125,7 +129,8 @@ class _Vectors:
     """The vectors of a table. Scaling by a power of two prevents overflow and changes no cosine."""
 
     def __init__(self, rows: pa.Table) -> None:
-        values = rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+        flat = rows["vector"].combine_chunks().flatten()
+        values = flat.to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
         self.scaled = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
         self.norm = np.sqrt((self.scaled * self.scaled).sum(axis=1))
         self.unit = self.scaled / self.norm[:, None]
