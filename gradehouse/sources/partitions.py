@@ -62,9 +62,9 @@ class PartitionedTable:
         """Put at most ``n_rows`` rows in place of the partitions that they belong to."""
         others = self._folders(set(range(self.n_partitions)).difference(partitions))
         n_partitions = self.n_partitions
-        if self._partitions_for(n_rows) >= 2 * max(len(partitions), 1):
+        if self._partitions_for(n_rows) > 2 * max(len(partitions), 1):
             rest = self.draft.read_folders(self.name, others, rows.schema)
-            if (needed := self._partitions_for(n_rows + rest.count())) >= 2 * n_partitions:
+            if (needed := self._partitions_for(n_rows + rest.count())) > 2 * n_partitions:
                 n_partitions, rows, others = needed, rows.union(rest), []
 
         # Sorted files compress better, and let a search for one key skip most of their pages.

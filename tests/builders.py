@@ -147,4 +147,5 @@ def executed_plans(spark):
     first, plans = max((run.executionId() for run in latest(1)), default=-1), []
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
         yield plans
-    plans += [run.physicalPlanDescription() for run in latest(200) if run.executionId() > first]
+    runs = (run for run in latest(200) if run.executionId() > first)
+    plans += filter(None, (run.physicalPlanDescription() for run in runs))
