@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.llm import skip_chain
 from gradehouse.llm.frames import averaged_weights
-from gradehouse.llm.skip_chain import OUTSIDE, Field, Graph, train_field
+from gradehouse.llm.skip_chain import OUTSIDE, PREVIOUS_MENTION, Field, Graph, ties, train_field
 from gradehouse.llm.spans import SPANS
 from gradehouse.llm.texts import (
     DIGIT,
     LETTER,
+    SYMBOL,
     Characters,
     Tokens,
     characters,
@@ -119,9 +119,10 @@ def find_personal_data(
     """Add ``pii``, the spans found in each whole text, without a shuffle.
 
     Every match of a pattern stays. Beside them come learned spans: runs of other tokens whose label
-    has at least ``min_probability``. Spans that start together are in the order of ``LABELS``. Null
-    and empty texts have none. Every row is kept, repeated ones too, with all its columns but an
-    earlier ``pii``. An empty table stays empty. Pass the result to ``spans.redact`` to mask it.
+    has at least ``min_probability``, unless they are mere punctuation. Spans that start together
+    are in the order of ``LABELS``. Null and empty texts have none. Every row is kept, repeated ones
+    too, with all its columns but an earlier ``pii``. An empty table stays empty. Pass the result to
+    ``spans.redact`` to mask it.
     """
     if not 0.5 < min_probability <= 1:
         raise ValueError("min_probability must be above one half and at most 1")
@@ -181,7 +182,8 @@ def _find_spans(
     for (text_no, kind, _), members in itertools.groupby(labelled, key=lambda each: each[:3]):
         numbers = [member[3] for member in members]
         start, end = (tokens.start[numbers[0]], tokens.end[numbers[-1]]) - chars.starts[text_no]
-        found[text_no].append((LABELS[kind], start, end, True))
+        if (tokens.kind[numbers] != SYMBOL).any():
+            found[text_no].append((LABELS[kind], start, end, True))
     return [sorted(own, key=lambda span: (span[1], LABELS.index(span[0]))) for own in found]
 
 
@@ -196,46 +198,45 @@ def _token_labels(chars: Characters, tokens: Tokens, spans: Sequence[Sequence[Sp
 
 def _graph(chars: Characters, tokens: Tokens) -> Graph:
     """The tokens' ties, and their features as hashes."""
-    start, end, kind, text_no = tokens
-    length = end - start
+    start, end, kind, _ = tokens
     is_word, is_number = kind == LETTER, kind == DIGIT
     is_upper = chars.map(str.isupper, bool)
     is_capital = is_upper.take(start)
+    is_attached = start == np.roll(end, 1)
+    continues = is_attached & (kind != SYMBOL) & (np.roll(kind, 1) != SYMBOL)
+    in_identifier = continues | np.roll(continues, -1)
     hash_of = span_hasher(chars.map(_plain_letter, np.uint32))
     spellings = hash_of(start, end)
 
     detail = np.where(is_word, is_capital + 2 * is_upper.take(end - 1), chars.codes.take(start))
-    detail[is_number] = _number_shapes(chars.codes, start[is_number], length[is_number])
+    detail[is_number] = _number_shapes(chars.codes, start[is_number], (end - start)[is_number])
     detail[echoes(tokens, spellings)] *= 4
-    is_attached = start == np.roll(end, 1)
-    classes = (2 * kind + is_attached).astype(np.uint64)
+    classes = mix((4 * kind + 2 * in_identifier + is_attached).astype(np.uint64))
     shapes = mix(classes, detail.astype(np.uint64))
     words = np.where(is_number, shapes, spellings)
-
-    # Blanks between the texts keep every feature within its own.
-    place = np.arange(len(start)) + _REACH * text_no
-    width = len(start) + _REACH * len(chars.starts)
-    spaced = np.zeros((3, width + 2 * _REACH), np.uint64)
-    spaced[:, place + _REACH] = words, shapes, mix(classes)
-    features = np.empty((len(TEMPLATES), len(start)), np.uint64)
+    features = _features(tokens, np.stack([words, shapes, classes]))
+
+    is_mention = (is_capital | is_number) & (end - start >= MIN_MENTION_LENGTH) & ~in_identifier
+    mentions = np.flatnonzero(is_mention)
+    stem_end = np.where(is_word, np.minimum(end, start + STEM_LENGTH), end)
+    neighbours = ties(tokens.text_no, mentions, hash_of(start[mentions], stem_end[mentions]))
+    is_tied = neighbours[PREVIOUS_MENTION:].max(axis=0) >= 0
+    shared_label = np.where(is_number, LABELS.index("phone"), LABELS.index("name"))
+    return Graph(features, neighbours, np.where(is_tied, shared_label, OUTSIDE))
+
+
+def _features(tokens: Tokens, attributes: np.ndarray) -> np.ndarray:
+    """A hash for each template and token. Blanks between the texts keep each within its own."""
+    place = np.arange(len(tokens.start)) + _REACH * tokens.text_no
+    width = place.max(initial=0) + 1
+    spaced = np.zeros((len(attributes), width + 2 * _REACH), np.uint64)
+    spaced[:, place + _REACH] = attributes
+    features = np.empty((len(TEMPLATES), len(place)), np.int64)
     for number, template in enumerate(TEMPLATES):
-        parts = [spaced[what, _REACH + distance :][:width] for what, distance in template]
-        features[number] = mix(parts[0] + np.uint64(number), *parts[1:]).take(place)
-
-    neighbours = np.full((len(skip_chain.SIDES), len(start)), -1)
-    followed = np.flatnonzero(np.diff(text_no) == 0)
-    neighbours[skip_chain.NEXT, followed] = followed + 1
-    neighbours[skip_chain.PREVIOUS, followed + 1] = followed
-
-    mentions = np.flatnonzero((is_capital | is_number) & (length >= MIN_MENTION_LENGTH))
-    stem_end = np.where(is_word, np.minimum(end, start + STEM_LENGTH), end)[mentions]
-    stems = hash_of(start[mentions], stem_end)
-    by_stem = np.argsort(stems, kind="stable")
-    mentions, stems = mentions[by_stem], stems[by_stem]
-    repeated = np.flatnonzero((stems[1:] == stems[:-1]) & (np.diff(text_no[mentions]) == 0))
-    neighbours[skip_chain.NEXT_MENTION, mentions[repeated]] = mentions[repeated + 1]
-    neighbours[skip_chain.PREVIOUS_MENTION, mentions[repeated + 1]] = mentions[repeated]
-    return Graph(features.view(np.int64) & (-1 << _LABEL_BITS), neighbours)
+        first, *more = (spaced[what, _REACH + distance :][:width] for what, distance in template)
+        hashes = mix(first + np.uint64(number), *more).take(place)
+        features[number] = hashes.view(np.int64) & (-1 << _LABEL_BITS)
+    return features
 
 
 def _plain_letter(character: str) -> int:
@@ -251,7 +252,7 @@ def _number_shapes(codes: np.ndarray, start: np.ndarray, length: np.ndarray) ->
 
 def _numbered(graph: Graph, known: pd.Index) -> Graph:
     numbers = known.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
-    return Graph(numbers, graph.neighbours)
+    return graph._replace(features=numbers)
 
 
 def _learn_shard(tolerance: float, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:

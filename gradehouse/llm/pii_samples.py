@@ -8,6 +8,7 @@ without a cue and unlabelled, so only the ties between mentions can explain the
 import random
 import re
 import string
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ CUED_FORMS = {
 }
 CUES = {
     "name": "Mr.|Mrs.|Ms.|Dr.|Prof.|Dear|My name is|Name:|Signed by|Regards,|Sincerely,"
-    "|Herr|Frau|Monsieur|Madame|Señor|Señora",
+    "|Dear Mr.|Dear Ms.|Signed by Dr.|Herr|Frau|Monsieur|Madame|Señor|Señora",
     "phone": "Call|Call me at|Call us on|Phone:|Phone|Tel.|Tel:|Mobile:|Fax:|Telefon:|Teléfono:",
 }
 
@@ -54,7 +55,9 @@ FILLER_WORDS = """
 """
 
 # How often each kind of value is written into a passage. An echo is one word over and over.
-STORY_SHARES = {"evident": 6, "cued": 12, "uncued": 3, "harmless": 6, "echo": 2}
+STORY_SHARES = {"evident": 6, "cued": 9, "uncued": 3, "harmless": 6, "echo": 2}
+
+MOST_BARE_MENTIONS = 2
 
 PASSAGE = r"\S[^\n]{0,300}(?!\S)"
 
@@ -93,18 +96,22 @@ def _example(passage: str) -> tuple[str, list[tuple]]:
     """The passage with values written into it. A mere number seeds a passage of filler words."""
     dice = random.Random(passage)
     words = _filler(dice) if passage.isdigit() else passage.split()
-    phrases = [[(word, None)] for word in words]
-    for _ in range(dice.randint(1, 3)):
-        for phrase in _mentions(dice):
-            phrases.insert(dice.randint(0, len(phrases)), phrase)
+    mentions = [mention for _ in range(dice.randint(1, 3)) for mention in _mentions(dice)]
+    gaps = defaultdict(list)
+    for mention in dice.sample(mentions, len(mentions)):
+        gap = gaps[dice.randint(0, len(words))]
+        if gap:
+            # Without a word between them, the model would learn that mentions attract each other.
+            gap.append((_fill(dice.choice(["~ ", "^ ~ "]), dice), None))
+        gap += [*mention, (" ", None)]
 
     text, spans = "", []
-    for phrase in phrases:
-        for part, kind in phrase:
+    for place, word in enumerate([*words, ""]):
+        for part, kind in gaps[place]:
             if kind:
                 spans.append((kind, len(text), len(text) + len(part), False))
             text += part
-        text += " "
+        text += f"{word} "
     return text.rstrip(), spans
 
 
@@ -117,7 +124,7 @@ def _mentions(dice: random.Random) -> list[list[tuple[str, str | None]]]:
 
     [story] = dice.choices(list(STORY_SHARES), list(STORY_SHARES.values()))
     if story == "echo":
-        echoed = _fill(dice.choice(["^", "^.", "^,", "~"]), dice)
+        echoed = _fill(dice.choice(["^", "^.", "^,", "~", "~.~"]), dice)
         return [mention(" ".join([echoed] * dice.choice([2, 2, 3, 5, 25])), None)]
     if story == "harmless":
         forms = dice.sample(HARMLESS_FORMS.split("|"), 2)
@@ -131,12 +138,17 @@ def _mentions(dice: random.Random) -> list[list[tuple[str, str | None]]]:
     kind = dice.choice(["name", "name", "phone"])
     value = _fill(dice.choice(CUED_FORMS[kind]), dice)
     shortened = [value, value.split()[-1]] if kind == "name" else [value]
-    again = dice.choices(shortened, k=dice.randint(0, 3))
+    again = dice.choices(shortened, k=dice.randint(0, MOST_BARE_MENTIONS))
+
+    def bare(form: str, label: str | None) -> list[tuple[str, str | None]]:
+        end_of_sentence = f"{dice.choice(FILLER_WORDS.split())}. "
+        return mention(form, label, dice.choice(["", "", end_of_sentence]))
+
     if story == "uncued":
-        return [mention(form, None) for form in [value, *again]]
+        return [bare(form, None) for form in [value, *again]]
     cue = dice.choice(CUES[kind].split("|")) + " "
     first = mention(value, kind, dice.choice([cue, cue, cue.lower()]))
-    return [first, *(mention(form, kind) for form in again)]
+    return [first, *(bare(form, kind) for form in again)]
 
 
 def _fill(form: str, dice: random.Random) -> str:

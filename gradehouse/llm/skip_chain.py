@@ -3,6 +3,10 @@
 Each token is tied to the tokens beside it by one matrix of potentials, and to the previous and next
 mention of the same word, however distant, by another. The second kind of tie makes loops, so
 marginals come from loopy belief propagation. Label 0 means outside any entity.
+
+Most mentions of a name have no cue beside them, so the lack of one says little. A tied mention's
+own context can therefore speak for its label without limit, but only faintly against it: one clear
+mention carries many bare ones, while bare ones alone stay below even odds.
 """
 
 from collections.abc import Sequence
@@ -20,15 +24,22 @@ PREVIOUS, NEXT, PREVIOUS_MENTION, NEXT_MENTION = SIDES = range(4)
 TOLERANCE = 0.02
 MAX_SWEEPS = 60
 
+# The most, in nats, that a bare mention counts against the label of its fellows.
+DOUBT = 0.2
+
 # Scores are held to this distance from the outside label's, so that single precision suffices.
 _MAX_SCORE = 30.0
 
 
 class Graph(NamedTuple):
-    """A row of feature numbers per template, and a row of neighbours, or -1, per side."""
+    """A row of feature numbers per template, and a row of neighbours, or -1, per side.
+
+    ``open_to`` is the label that each token may take over from its other mentions, or 0.
+    """
 
     features: np.ndarray
     neighbours: np.ndarray
+    open_to: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,14 +52,14 @@ class Field:
 
     def marginals(self, graph: Graph, observed: np.ndarray) -> np.ndarray:
         """Each token's label probabilities, given the ``observed`` labels that are not 0."""
-        evidence = self._evidence(graph)
-        known = np.flatnonzero(observed)
-        evidence[known] = np.eye(len(self.chain))[observed[known]]
+        evidence = self._evidence(graph, observed)
         return _normalised(evidence * self._propagate(evidence, graph.neighbours).prod(axis=0))
 
     def gradient(self, graph: Graph, labels: np.ndarray) -> tuple["Field", float]:
         """Expected less observed counts, the unary ones by token, and the tokens' log loss."""
-        evidence = self._evidence(graph).astype(np.float64)
+        # Ordinary words get no benefit of the doubt here, since they must teach what is ordinary.
+        strict = graph._replace(open_to=np.where(graph.open_to == labels, labels, OUTSIDE))
+        evidence = self._evidence(strict, np.zeros_like(labels)).astype(np.float64)
         inbox = self._propagate(evidence, graph.neighbours)
         beliefs = _normalised(evidence * inbox.prod(axis=0))
         truth = np.eye(len(self.chain))[labels]
@@ -67,9 +78,27 @@ class Field:
         loss = -np.log((beliefs * truth).sum(axis=1)).sum()
         return Field(beliefs - truth, surplus(NEXT), skip + skip.T), loss
 
-    def _evidence(self, graph: Graph) -> np.ndarray:
+    def _evidence(self, graph: Graph, observed: np.ndarray) -> np.ndarray:
+        """Each token's own potential for each label."""
         scores = sum(self.unary.take(features, axis=0) for features in graph.features)
-        return np.exp((scores - scores[:, :1]).clip(-_MAX_SCORE, _MAX_SCORE))
+        scores = (scores - scores[:, :1]).clip(-_MAX_SCORE, _MAX_SCORE)
+        known = np.flatnonzero(observed)
+        scores[known] = -np.inf
+        scores[known, observed[known]] = 0
+
+        open_to = np.where(observed == OUTSIDE, graph.open_to, OUTSIDE)
+        token = np.flatnonzero(open_to)
+        label, floor = open_to[token], -DOUBT
+        # The floor makes up for what it costs to leave the likeliest labels on either side.
+        for side, steps in ((PREVIOUS, self.chain), (NEXT, self.chain.T)):
+            beside = graph.neighbours[side, token]
+            other = scores[beside].argmax(axis=1)
+            other[other == label] = OUTSIDE
+            border = steps[other, label] - steps[other, OUTSIDE]
+            shared = (steps[label, label] - steps[OUTSIDE, OUTSIDE]) / 2
+            floor = floor - (beside >= 0) * np.where(open_to[beside] == label, shared, border)
+        scores[token, label] = np.maximum(scores[token, label], floor)
+        return np.exp(scores)
 
     def _potentials(self) -> np.ndarray:
         return np.exp([self.chain.T, self.chain, self.skip, self.skip])
@@ -106,6 +135,20 @@ class Field:
         return inbox
 
 
+def ties(text_no: np.ndarray, mentions: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    """The neighbours of all tokens. Those ``mentions`` of a text that share a stem form a chain."""
+    neighbours = np.full((len(SIDES), len(text_no)), -1)
+    followed = np.flatnonzero(np.diff(text_no) == 0)
+    neighbours[NEXT, followed], neighbours[PREVIOUS, followed + 1] = followed + 1, followed
+
+    by_stem = np.argsort(stems, kind="stable")
+    mentions = mentions[by_stem]
+    repeated = np.flatnonzero((np.diff(stems[by_stem]) == 0) & (np.diff(text_no[mentions]) == 0))
+    earlier, later = mentions[repeated], mentions[repeated + 1]
+    neighbours[NEXT_MENTION, earlier], neighbours[PREVIOUS_MENTION, later] = later, earlier
+    return neighbours
+
+
 def train_field(
     batches: Sequence[tuple[Graph, np.ndarray]],
     n_features: int,

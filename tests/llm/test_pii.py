@@ -73,7 +73,8 @@ def test_marginals_are_close_to_a_full_enumeration(skip, error):
         score += sum(field.skip[labels[a], labels[b]] for a, b in skip)
         exact[range(6), labels] += np.exp(score)
 
-    found = field.marginals(Graph(np.arange(6)[None], neighbours), np.zeros(6, int))
+    nothing = np.zeros(6, int)
+    found = field.marginals(Graph(np.arange(6)[None], neighbours, nothing), observed=nothing)
     assert found == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=error)
 
 
@@ -87,6 +88,13 @@ def test_a_label_travels_to_distant_mentions_of_the_same_document(spark, model):
     assert learned(spark, without_ties, *texts) == [[("name", "Okafor")], []]
 
 
+def test_one_clear_mention_carries_many_bare_ones_and_bare_ones_carry_nothing(spark, model):
+    bare = " ".join(f"{prose(n, 8)}. Whitfield saw New York." for n in range(8))
+    with_cue, without = learned(spark, model, f"{bare} We met Dr. John Whitfield there.", bare)
+    assert with_cue == [("name", "Whitfield")] * 8 + [("name", "John Whitfield")]
+    assert without == []
+
+
 def test_similar_words_and_pattern_matches_share_their_labels(spark, model):
     assert learned(
         spark,
@@ -103,8 +111,8 @@ def test_held_out_accuracy(spark, model):
     rows = pii.find_personal_data(examples, model).collect()
     truth = {(row.text, *span[:3]) for row in rows for span in row.spans}
     found = {(row.text, *span[:3]) for row in rows for span in row.pii}
-    assert len(found & truth) >= 0.85 * len(found)
-    assert len(found & truth) >= 0.75 * len(truth) > 100
+    assert len(found & truth) >= 0.9 * len(found)
+    assert len(found & truth) >= 0.9 * len(truth) > 100
 
 
 def test_odd_rows(spark, model):
