@@ -55,11 +55,11 @@ def fold(text: Column | str) -> Column:
 @functools.cache
 def _fold_table() -> tuple[str, str]:
     """Arguments for ``translate``, which deletes the trailing characters that have no partner."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
-    marks = filter(unicodedata.combining, everything)
+    assigned = list(filter(str.isprintable, map(chr, range(sys.maxunicode + 1))))
+    marks = filter(unicodedata.combining, assigned)
     accents = "".join(mark for mark in marks if unicodedata.name(mark).startswith(_ACCENT_NAMES))
     letters = {}
-    for character in filter(str.isprintable, everything):
+    for character in assigned:
         base = unicodedata.normalize("NFD", character).rstrip(accents)
         if len(base) == 1 and (character.isalpha() or base == character):
             plain = min(base.casefold(), base.lower(), key=len)
