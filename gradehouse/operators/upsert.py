@@ -84,7 +84,10 @@ class Upsert:
             outdated = changed.where("_altered").select(self.surrogate_key)
             if fits_broadcast(8 * found["n_altered"]):
                 outdated = F.broadcast(outdated)
-            kept = table.read(found["partitions"]).join(outdated, self.surrogate_key, "left_anti")
+            if set(found["partitions"]) != touched:
+                stored = table.read(found["partitions"])
+                n_stored = stored.count()
+            kept = stored.join(outdated, self.surrogate_key, "left_anti")
             rows = changed.select(stored.columns).unionByName(kept)
             table.replace(found["partitions"], rows, n_stored + found["n_added"])
         table.entry["highest_key"] = max(highest, found["highest"])
