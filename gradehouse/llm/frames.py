@@ -35,6 +35,8 @@ def keep_one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFr
 
     Structs are equal even where their fields are null, so rows without an id are found too.
     """
+    # If the sides differed in nullability, the join would cast its key and shuffle the rows again.
+    key = key.cast(wanted.schema[0].dataType.simpleString())
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
     return keyed.join(wanted.toDF("key"), "key", "left_semi").select("row.*")
 
