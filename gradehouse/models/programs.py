@@ -11,14 +11,14 @@ from gradehouse.warehouse import Warehouse
 RESOLUTION = 1e-6
 
 
-def infer_study_programs(warehouse: Warehouse, votes_per_course: int = 4) -> DataFrame:
+def infer_study_programs(warehouse: Warehouse, votes_per_course: int = 6) -> DataFrame:
     """A ``predicted_program`` beside the stored one, for every student who took a course.
 
     This is naive Bayes in sparse form. A course speaks only for the ``votes_per_course`` programs
-    that most of its students are in, by their number relative to the program's size. A student is
-    scored for those programs and the largest of all, so the work follows the enrollments however
-    many programs there are. Their own program is taken out of every count before anything is
-    chosen, so comparing the two columns measures the accuracy.
+    that most of its students are in, by their lead over the next one, relative to the program's
+    size. A student is scored for those programs and the largest of all, so the work follows the
+    enrollments however many programs there are. Their own program is taken out of every count
+    before anything is chosen, so comparing the two columns measures the accuracy.
     """
     taken = warehouse.fact_enrollment.select("student_sk", "course_sk").dropna().distinct()
     taken = warehouse.describe(taken, "student").select(*taken.columns, "study_program")
@@ -35,7 +35,7 @@ def infer_study_programs(warehouse: Warehouse, votes_per_course: int = 4) -> Dat
     commonest_first = Window.partitionBy("course_sk").orderBy(F.desc("n_students"), "program")
     leading = lookup_table(
         counts.withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= votes_per_course + 1)
+        .where(F.col("place") <= votes_per_course + 2)
         .groupBy("course_sk")
         .agg(F.collect_list(F.struct("n_students", "program")).alias("leading"))
     )
@@ -45,14 +45,17 @@ def infer_study_programs(warehouse: Warehouse, votes_per_course: int = 4) -> Dat
         fewer = _is_own(tally["program"]) - tally["n_students"]
         return F.struct(fewer.alias("negated"), tally["program"].alias("program"))
 
-    chosen = F.slice(F.array_sort(F.transform("leading", by_others)), 1, votes_per_course)
-    votes = taken.join(leading, "course_sk").select(*students.columns, F.inline(chosen))
+    ranked = F.array_sort(F.transform("leading", by_others))
+    runner_up = F.coalesce(-F.get(ranked, votes_per_course)["negated"], F.lit(0)).alias("runner_up")
+    chosen = F.inline(F.slice(ranked, 1, votes_per_course))
+    votes = taken.join(leading, "course_sk").select(*students.columns, runner_up, chosen)
     fallback = F.explode(F.lit(largest).cast("array<string>"))
-    candidates = votes.union(students.select("*", F.lit(0), fallback)).join(sizes, "program")
+    unsupported = students.select("*", F.lit(0), F.lit(0), fallback)
+    candidates = votes.union(unsupported).join(sizes, "program")
 
     n_others = total["n_labelled"] - F.col("study_program").isNotNull().cast("int")
     prior = F.try_divide(F.col("size") - _is_own(F.col("program")), n_others)
-    evidence = _whole(F.log1p(F.try_divide(-F.col("negated"), prior)))
+    evidence = _whole(F.log(F.try_divide(prior - F.col("negated"), prior + F.col("runner_up"))))
     score = (F.sum(evidence) + F.min(_whole(F.log(prior)))).alias("score")
     scores = candidates.groupBy("student_sk", "program").agg(score).dropna()
     best = F.min(F.struct(-F.col("score"), "program"))["program"].alias("predicted_program")
