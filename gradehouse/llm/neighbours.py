@@ -1,38 +1,54 @@
-"""Nearest neighbours by cosine, with a vantage-point tree per shard (Yianilos, 1993).
+"""Nearest neighbours by cosine, with a vantage-point tree per shard.
 
-The distance between vectors scaled to unit length is a metric that falls as their cosine rises.
-Each node of a tree splits its vectors by their distance from a vantage point, and by the triangle
-inequality a query at some gap from that boundary has no neighbour across it nearer than the gap.
-
-A tree is stored as plain rows in ``slot`` order. A node is a stretch of slots: its vantage point,
-then the half outside the ``radius``, then the half inside.
+One small tree, grown on a sample and broadcast, divides the space into cells. A cell is a shard, or
+several if it is crowded. A query first searches its own cell, and what it finds there decides, by
+the same triangle inequality as within a tree, which other cells it need be sent to at all.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.llm.frames import in_tasks
-from gradehouse.sources.scratch import materialize_measuring, scratch_table
-
-LEAF_ROWS = 64
-MIN_SHARDS = 8
+from gradehouse.llm.frames import bounded_sample, in_tasks
+from gradehouse.llm.vantage_tree import Tree, Vectors, grow, search
+from gradehouse.operators.skew import lookup_table
+from gradehouse.sources.scratch import materialize, materialize_measuring, scratch_table
 
-# A shard of the index, and a block of queries, holds about this many components.
+# A shard of the index, a block of queries and the sample each hold about this many components.
 TILE_VALUES = 4 * 1024 * 1024
 
+# A table that would fit one shard still gets a few cells, as long as each is worth a task.
+FEW_CELLS = 8
+MIN_CELL_ROWS = 200
+SAMPLE_ROWS_PER_CELL = 32
+
 # Queries with this many components in all walk a tree together.
 _WALK_VALUES = 128 * 1024
 
-# Allowances for rounding, so that no vector is ruled out on the strength of its last bits.
-_COSINE_SLACK = 1e-9
-_DISTANCE_SLACK = 1e-6
+_CELL = ["dim", "cell"]
+_FOUND = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "score": pa.float64()})
+
 
-_TREE_COLUMNS = "dim int, shard long, slot long, ids array<long>, radius double"
+@dataclass(frozen=True)
+class VectorIndex:
+    """A built index.
+
+    Attributes:
+        cells: For each length of vector, the tree whose leaves are the cells.
+        n_shards: The number of ``shards`` of each cell.
+        slots: The shards' trees, with a row for each distinct vector and its ``ids``.
+    """
+
+    cells: Broadcast
+    n_shards: DataFrame
+    slots: DataFrame
 
 
 def build_index(
@@ -41,22 +57,42 @@ def build_index(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     tile_values: int = TILE_VALUES,
-) -> DataFrame:
-    """Index every usable vector. The result is a stored table that may be written and read back.
+) -> VectorIndex:
+    """Index every usable vector. The cells are drawn from a sample of at most ``tile_values``.
 
     Rows without an id, and vectors that are null, empty or zero or hold a null or non-finite
-    component, take no part. A repeated id counts once, with its smallest vector. Shards are dealt
-    by id, so copies of one vector crowd none; within a shard they share a slot. Other columns are
-    ignored, and an empty table gives an empty index.
+    component, take no part. A repeated id counts once, with its smallest vector. A cell is dealt
+    into shards by id, so copies of one vector crowd none; within a shard they share a slot. Other
+    columns are ignored, and an empty table gives an empty index.
     """
-    usable, n_tiles = _usable(vectors, id_col, vector_col, tile_values)
-    sharded = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(max(n_tiles, MIN_SHARDS))))
-    schema = f"{_TREE_COLUMNS}, vector {dict(usable.dtypes)['vector']}"
-    return scratch_table(in_tasks(sharded, "dim", "shard").applyInArrow(_build_tree, schema))
+    usable, size = materialize_measuring(
+        _usable(vectors, id_col, vector_col),
+        n_rows=F.count("*"),
+        n_values=F.coalesce(F.sum("dim"), F.lit(0)),
+        longest=F.coalesce(F.max("dim"), F.lit(1)),
+    )
+    worthwhile = min(size["n_rows"] // MIN_CELL_ROWS, FEW_CELLS)
+    n_cells = max(math.ceil(size["n_values"] / tile_values), worthwhile)
+    n_sampled = min(n_cells * SAMPLE_ROWS_PER_CELL, tile_values // size["longest"])
+    sample = bounded_sample(usable, n_sampled).toArrow()
+    cells = vectors.sparkSession.sparkContext.broadcast(
+        {
+            dim: tuple(grow(Vectors(rows["vector"]).unit, SAMPLE_ROWS_PER_CELL)[1])
+            for dim, rows in _by_length(sample)
+        }
+    )
+
+    placed = materialize(_route(usable, cells))
+    n_shards = _tiles_per_cell(placed, tile_values, "shards")
+    sharded = placed.join(n_shards, _CELL).withColumn("shard", _own("shards"))
+    columns = "dim int, cell long, shard long, slot long, ids array<long>, radius double, vector"
+    schema = f"{columns} {dict(usable.dtypes)['vector']}"
+    slots = in_tasks(sharded, *_CELL, "shard").applyInArrow(_build_shard, schema)
+    return VectorIndex(cells, n_shards, scratch_table(slots))
 
 
 def search_index(
-    index: DataFrame,
+    index: VectorIndex,
     queries: DataFrame,
     k: int = 5,
     factor: float = 2.0,
@@ -68,38 +104,40 @@ def search_index(
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    A branch is skipped unless it could hold a vector ``factor`` times nearer than the k-th so far.
-    With factor 1 the search is exact; with more it is quicker, and each neighbour returned is at
-    most that many times as distant as the true one of its rank. Scores are always exact cosines in
-    double precision, and ties go to the smaller id. Blocks of queries meet the shards in tasks of
-    bounded size.
+    A cell or a branch is skipped unless it could hold a vector ``factor`` times nearer than the
+    k-th so far. With factor 1 the search is exact; with more it is quicker, and each neighbour
+    returned is at most that many times as distant as the true one of its rank. Scores are always
+    exact cosines in double precision, and ties go to the smaller id.
 
     Queries are usable under the rules of ``build_index``. They are compared only with vectors of
     their own length, and get fewer than ``k`` rows, or none, if there are fewer of those.
     """
     if k < 1 or factor < 1:
         raise ValueError("Both k and the pruning factor must be at least 1")
-    usable, n_blocks = _usable(queries, id_col, vector_col, tile_values)
-    last_shard = index.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0]
-
-    def up_to(last: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last)))
-
-    def search_tile(tree: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_tree(tree, block, k + exclude_self, factor)
-
-    tile = ("dim", "shard", "block")
-    blocks = usable.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-    found = (
-        in_tasks(index.withColumn("block", up_to(n_blocks - 1)), *tile)
-        .cogroup(in_tasks(blocks.withColumn("shard", up_to(last_shard)), *tile))
-        .applyInArrow(search_tile, "query_id long, ids array<long>, score double")
-        .select("query_id", F.explode("ids").alias("vec_id"), "score")
-    )
-    if exclude_self:
-        found = found.where(F.col("vec_id") != F.col("query_id"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, k + exclude_self, factor)
+
+    def search_cells(routed: DataFrame) -> DataFrame:
+        """Every block of a cell's queries meets every shard of that cell, in a task of its own."""
+        n_blocks, tile = _tiles_per_cell(routed, tile_values, "blocks"), [*_CELL, "shard", "block"]
+        shards = index.slots.join(n_blocks, _CELL).withColumn("block", _every("blocks"))
+        blocks = routed.join(n_blocks, _CELL).withColumn("block", _own("blocks")).drop("blocks")
+        blocks = blocks.join(index.n_shards, _CELL).withColumn("shard", _every("shards"))
+        found = (
+            in_tasks(shards, *tile)
+            .cogroup(in_tasks(blocks, *tile))
+            .applyInArrow(search_tile, "query_id long, ids array<long>, score double")
+            .select("query_id", F.explode("ids").alias("vec_id"), "score")
+        )
+        return found.where(F.col("vec_id") != F.col("query_id")) if exclude_self else found
+
+    at_home = materialize(_route(_usable(queries, id_col, vector_col), index.cells))
+    nearby = scratch_table(_best(search_cells(at_home.withColumn("bar", F.lit(-math.inf))), k))
+    bars = nearby.where(F.col("rank") == k).select("query_id", "score").toDF("id", "bar")
+    onward = at_home.withColumnRenamed("cell", "home").join(bars, "id", "left").fillna(-1.0, "bar")
+    elsewhere = _route(onward, index.cells, factor).where(F.col("cell") != F.col("home"))
+    return _best(nearby.drop("rank").union(search_cells(materialize(elsewhere))), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -109,145 +147,92 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0))), F.lit(1.0))).first()[0]
 
 
-def _usable(
-    rows: DataFrame, id_col: str, vector_col: str, tile_values: int
-) -> tuple[DataFrame, int]:
-    """The stored ``id``, ``vector`` and ``dim`` of the usable rows, and the tiles they fill."""
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     # Single precision halves what is stored and moved; tasks widen it before they compute.
     is_single = rows.select(vector_col).dtypes[0][1] == "array<float>"
     vector = F.col(vector_col).cast("array<float>" if is_single else "array<double>")
-    typed = rows.select(F.col(id_col).cast("long"), vector)
+    typed = rows.select(F.col(id_col).cast("long"), vector).toDF("id", "vector")
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_usable = F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)
-    once = typed.toDF("id", "vector").where(is_usable).groupBy("id").agg(F.min("vector"))
-    sized = once.toDF("id", "vector").withColumn("dim", F.size("vector"))
-    usable, measured = materialize_measuring(sized, n_values=F.coalesce(F.sum("dim"), F.lit(1)))
-    return usable, math.ceil(measured["n_values"] / tile_values)
+    once = typed.where(is_usable).groupBy("id").agg(F.min("vector").alias("vector"))
+    return once.withColumn("dim", F.size("vector"))
+
 
+def _route(rows: DataFrame, cells: Broadcast, factor: float | None = None) -> DataFrame:
+    """Each row with its own ``cell`` or, given a factor, with all that might beat its ``bar``."""
 
-class _Vectors:
-    """The vectors of a table. Scaling by a power of two prevents overflow and changes no cosine."""
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dim, alike in _by_length(pa.table(batch)):
+                tree = Tree(*cells.value.get(dim, (0, {})))
+                bar = alike["bar"].to_numpy() if factor else None
+                unit = Vectors(alike["vector"]).unit
+                for low, _, active, _ in tree.descend(unit, bar, factor or 1):
+                    if low not in tree.splits:
+                        cell = pa.repeat(low, len(active))
+                        yield from alike.take(active).append_column("cell", cell).to_batches()
 
-    def __init__(self, rows: pa.Table) -> None:
-        flat = rows["vector"].combine_chunks().flatten()
-        values = flat.to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
-        self.scaled = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        self.norm = np.sqrt((self.scaled * self.scaled).sum(axis=1))
-        self.unit = self.scaled / self.norm[:, None]
+    return rows.mapInArrow(route, rows.withColumn("cell", F.lit(0).cast("long")).schema)
 
 
-def _distance(cosine: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
+def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    for dim in pc.unique(rows["dim"]).to_pylist():
+        yield dim, rows.filter(pc.equal(rows["dim"], dim))
 
 
-def _halves(low: int, high: int) -> tuple[tuple[int, int], tuple[int, int]]:
-    middle = (low + 1 + high) // 2
-    return (low + 1, middle), (middle, high)
+def _tiles_per_cell(rows: DataFrame, tile_values: int, name: str) -> DataFrame:
+    return lookup_table(rows.groupBy(*_CELL).agg(F.ceil(F.sum("dim") / tile_values).alias(name)))
 
 
-def _build_tree(shard: pa.Table) -> pa.Table:
+def _own(count: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(count))
+
+
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _build_shard(shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("id")
-    vectors = _Vectors(shard)
+    vectors = Vectors(shard["vector"])
     as_bytes = vectors.scaled.view(f"V{vectors.scaled[0].nbytes}").ravel()
     _, firsts, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
     ids = pa.ListArray.from_arrays(
         np.cumsum([0, *np.bincount(copy_of)], dtype=np.int32),
         shard["id"].to_numpy()[np.argsort(copy_of, kind="stable")],
     )
+    order, tree = grow(vectors.unit[firsts])
+    radii = {slot: radius for slot, (_, radius) in tree.splits.items()}
+    return (
+        shard.select([*_CELL, "shard", "vector"])
+        .take(firsts[order])
+        .append_column("slot", pa.array(np.arange(tree.n_slots)))
+        .append_column("ids", ids.take(order))
+        .append_column("radius", pa.array(map(radii.get, range(tree.n_slots)), pa.float64()))
+    )
+
 
-    order, radius = np.arange(len(firsts)), np.zeros(len(firsts))
-    nodes = [(0, len(order))]
-    while nodes:
-        low, high = nodes.pop()
-        if high - low > LEAF_ROWS:
-            members = vectors.unit[firsts[order[low:high]]]
-            distances = _distance(members[1:] @ members[0])
-            # Each half then starts with its most remote vector, which makes a good vantage point.
-            farthest_first = np.argsort(-distances, kind="stable")
-            order[low + 1 : high] = order[low + 1 : high][farthest_first]
-            outer, inner = _halves(low, high)
-            radius[low] = distances[farthest_first[inner[0] - outer[0]]]
-            nodes += [outer, inner]
-
-    rows = shard.take(firsts[order])
-    placed = {"slot": np.arange(len(order)), "ids": ids.take(order), "radius": radius}
-    return pa.table({**{name: rows[name] for name in ("dim", "shard", "vector")}, **placed})
-
-
-def _search_tree(tree: pa.Table, block: pa.Table, k: int, factor: float) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, factor: float) -> pa.Table:
     """The ``k`` best slots for each query, each with its ``k`` smallest ids."""
-    schema = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "score": pa.float64()})
-    if tree.num_rows == 0 or block.num_rows == 0:
-        return schema.empty_table()
-    tree = tree.sort_by("slot")
-    ids = pc.list_slice(tree["ids"].combine_chunks(), 0, k)
+    found = [_FOUND.empty_table()]
+    if shard.num_rows == 0:
+        return found[0]
+    shard = shard.sort_by("slot")
+    ids = pc.list_slice(shard["ids"].combine_chunks(), 0, k)
     first_ids = pc.list_element(ids, 0).to_numpy()
-    points, radius = _Vectors(tree), tree["radius"].to_numpy()
+    points, radii = Vectors(shard["vector"]), shard["radius"].to_numpy()
+    inner_nodes = np.flatnonzero(~np.isnan(radii)).tolist()
+    tree = Tree(len(radii), {slot: (points.unit[slot], radii[slot]) for slot in inner_nodes})
 
-    found = []
     step = max(_WALK_VALUES // points.unit.shape[1], 1)
     for first in range(0, block.num_rows, step):
-        queries = block.slice(first, step)
-        walk = _Walk(points, radius, first_ids, _Vectors(queries), k, factor)
-        query, place = np.nonzero(walk.scores > -np.inf)
-        slots, scores = walk.slots[query, place], walk.scores[query, place]
-        found.append(pa.table([queries["id"].take(query), ids.take(slots), scores], schema=schema))
+        asked = block.slice(first, step)
+        queries, bars = Vectors(asked["vector"]), asked["bar"].to_numpy()
+        query, slot, score = search(tree, points, first_ids, queries, bars, k, factor)
+        found.append(pa.table([asked["id"].take(query), ids.take(slot), score], schema=_FOUND))
     return pa.concat_tables(found)
-
-
-class _Walk:
-    """Many queries' way through one tree, leaving their best ``slots`` and ``scores``.
-
-    Every query first descends to its own leaf, which gives it a radius to prune with. A second pass
-    takes it into the other branches that it cannot rule out.
-    """
-
-    def __init__(
-        self,
-        points: _Vectors,
-        radius: np.ndarray,
-        ids: np.ndarray,
-        queries: _Vectors,
-        k: int,
-        factor: float,
-    ) -> None:
-        self.points, self.radius, self.ids = points, radius, ids
-        self.queries, self.k, self.factor = queries, k, factor
-        everyone = np.arange(len(queries.unit))
-        self.scores = np.full((len(everyone), k), -np.inf)
-        self.slots = np.zeros((len(everyone), k), np.intp)
-        for explore in (False, True):
-            self._visit(0, len(radius), everyone, np.zeros(len(everyone), bool), explore)
-
-    def _visit(
-        self, low: int, high: int, active: np.ndarray, strayed: np.ndarray, explore: bool
-    ) -> None:
-        is_leaf = high - low <= LEAF_ROWS
-        self._offer(active[strayed == explore], low, high if is_leaf else low + 1)
-        if is_leaf:
-            return
-        beyond = _distance(self.queries.unit[active] @ self.points.unit[low]) - self.radius[low]
-        relaxed_gap = (np.abs(beyond) - _DISTANCE_SLACK) * self.factor
-        for half, is_across in zip(_halves(low, high), (beyond <= 0, beyond > 0), strict=True):
-            in_reach = relaxed_gap <= _distance(self.scores[active, -1])
-            enter = ~is_across | (in_reach & explore)
-            if enter.any():
-                self._visit(*half, active[enter], (strayed | is_across)[enter], explore)
-
-    def _offer(self, active: np.ndarray, low: int, high: int) -> None:
-        """Screen some slots by a matrix product, and score the promising pairs one by one."""
-        rough = self.queries.unit[active] @ self.points.unit[low:high].T
-        row, column = np.nonzero(rough >= self.scores[active, -1:] - _COSINE_SLACK)
-        if len(row) == 0:
-            return
-        query, slot = active[row], low + column
-        products = (self.queries.scaled[query] * self.points.scaled[slot]).sum(axis=1)
-        score = products / (self.queries.norm[query] * self.points.norm[slot])
-
-        touched = np.unique(query)
-        query = np.concatenate([query, np.repeat(touched, self.k)])
-        slot = np.concatenate([slot, self.slots[touched].ravel()])
-        score = np.concatenate([score, self.scores[touched].ravel()])
-        ranking = np.lexsort((self.ids[slot], -score, query))
-        best = ranking[np.searchsorted(query[ranking], touched)[:, None] + np.arange(self.k)]
-        self.slots[touched], self.scores[touched] = slot[best], score[best]

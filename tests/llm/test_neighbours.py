@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gradehouse.llm import queries
 from gradehouse.llm.neighbours import build_index, recall, search_index
+from gradehouse.llm.vantage_tree import Tree
 from tests.llm.rows import table, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -35,12 +37,12 @@ def cloud(spark):
     dice = np.random.default_rng(1)
     vectors = dict(enumerate((dice.normal(size=(6000, 5)) @ dice.normal(size=(5, 12))).tolist()))
     rows = table(spark, list(vectors.items()), SCHEMA)
-    return vectors, build_index(rows), rows.where("vec_id % 50 = 0")
+    return vectors, build_index(rows, tile_values=5000), rows.where("vec_id % 50 = 0")
 
 
 def test_factor_one_is_exact_however_queries_are_blocked(cloud):
     vectors, index, asked = cloud
-    found = search_index(index, asked, factor=1, tile_values=500)
+    found = search_index(index, asked, factor=1, tile_values=100)
     assert_same(found, brute_force(vectors, range(0, 6000, 50)))
 
 
@@ -55,6 +57,24 @@ def test_a_larger_factor_trades_recall_within_its_bound(cloud):
         assert math.sqrt(1 - row.score) <= 2 * math.sqrt(1 - truth[row.query_id, row.rank]) + 1e-6
 
 
+def test_queries_are_sent_to_only_some_of_the_cells(cloud):
+    vectors, index, _ = cloud
+    truth = [row for row in brute_force(vectors, range(0, 6000, 50)) if row[1] == 5]
+    asked = np.array([vectors[row[0]] for row in truth])
+    unit, bars = asked / np.linalg.norm(asked, axis=1)[:, None], np.array([row[3] for row in truth])
+    cells = Tree(*index.cells.value[12])
+    reached = cells.descend(unit, bars)
+    visits = [len(active) for low, _, active, _ in reached if low not in cells.splits]
+    assert sum(visits) < len(visits) * len(truth) / 2
+
+
+def test_a_crowd_of_copies_is_dealt_into_several_shards(spark):
+    rows = table(spark, [(n, [1.0, 0.0 if n % 3 == 0 else n / 100]) for n in range(3000)], SCHEMA)
+    slots = build_index(rows, tile_values=400).slots
+    sizes = [row[-1] for row in slots.groupBy("cell", "shard").agg(F.sum(F.size("ids"))).collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 300
+
+
 def test_copies_and_ties_go_to_the_smaller_id(spark):
     axes = np.eye(40).tolist()
     vectors = {number: axes[0] if number % 3 == 0 else axes[number % 40] for number in range(150)}
