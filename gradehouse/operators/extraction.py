@@ -84,25 +84,27 @@ def extract_records(
 
 
 def records_by_document(documents: DataFrame, layout: Layout = NRP_LAYOUT) -> DataFrame:
-    """The rows of ``extract_records`` as one array of ``records`` per document.
+    """Every document with its rows of ``extract_records``, as ``records``, in place of its pages.
 
-    This is slower, but lets a stream judge a document as a whole without keeping any state.
+    A document can then be judged as a whole without a shuffle, and in a stream without any state.
     """
 
     def cleaned(cells: Column, index: Column) -> Column:
         named = (clean_cell(F.get(cells, at)).alias(name) for at, name in enumerate(COURSE_CELLS))
-        header = ("doc_id", "student_id", "student_name", "entry_year")
-        return F.struct(index.alias("index"), cells.alias("cells"), *named, *header)
+        history = clean_cell(F.get(cells, COURSE_CELLS.index("history")))
+        more = {"index": index, "cells": cells, "semester": layout.semester(history)}
+        return F.struct("doc_id", *_header(layout), *named, *(more[n].alias(n) for n in more))
 
     def record(row: Column) -> Column:
-        semester = layout.semester(row["history"])
-        read = _readings(lambda name: semester if name == "semester" else row[name], layout)
+        read = _readings(row.getField, layout)
         fields = (read.get(name, row[name]).alias(name) for name in schemas.RECORDS.names)
         return F.when(read["reason"].isNull(), F.struct(*fields))
 
     records = F.array_compact(F.transform(F.transform(all_rows(), cleaned), record))
-    named = _with_header(documents, layout).where(_names_a_student())
-    return evaluate_once(named, records=records).select("records")
+    if_any = F.when(F.col("error").isNull() & _names_a_student(), records)
+    headed = evaluate_once(documents, **_header(layout))
+    listed = evaluate_once(headed, records=F.coalesce(if_any, F.array()))
+    return listed.select(*documents.drop("pages").columns, "records")
 
 
 def extract_mixed_layouts(documents: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
@@ -194,14 +196,17 @@ def _decoded(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("error").isNull())
 
 
-def _with_header(documents: DataFrame, layout: Layout) -> DataFrame:
+def _header(layout: Layout) -> dict[str, Column]:
     student_id = layout.student_id(full_text())
-    return evaluate_once(
-        _decoded(documents),
-        student_id=student_id,
-        student_name=layout.student_name(full_text()),
-        entry_year=layout.entry_year(student_id),
-    )
+    return {
+        "student_id": student_id,
+        "student_name": layout.student_name(full_text()),
+        "entry_year": layout.entry_year(student_id),
+    }
+
+
+def _with_header(documents: DataFrame, layout: Layout) -> DataFrame:
+    return evaluate_once(_decoded(documents), **_header(layout))
 
 
 def _names_a_student() -> Column:

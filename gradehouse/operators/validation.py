@@ -85,25 +85,20 @@ def screened_records(documents: DataFrame, dim_grade: DataFrame, layout: Layout)
 
     ``faults`` holds the flags of ``rejected_documents``, and is null for an accepted document.
     """
-    scale = dim_grade.select(fold("grade_letter"), "grade_points").collect()
-    points_of = F.create_map(*(F.lit(value) for grade in scale for value in grade))
+    judged = _judged_documents(documents, dim_grade, layout)
+    return grade_records(judged.select("faults", F.inline("records")), dim_grade)
 
-    def faults_of(record: Column) -> Column:
-        points = F.try_element_at(points_of, fold(record["grade_letter"])) if scale else F.lit(None)
-        product = weighted_points(record["credits"], F.coalesce(points, F.lit(0)))
-        faults = _faults(lambda name: product if name == "weighted_points" else record[name])
-        return F.struct(*(test.alias(name) for name, test in faults.items()))
 
-    listed = records_by_document(documents, layout)
-    tested = evaluate_once(listed, tests=F.transform("records", faults_of))
-    flags = {name: F.array_contains(F.col("tests")[name], True) for name in _faults()}
-    faults = F.when(any_of(flags.values()), F.struct(*(f.alias(name) for name, f in flags.items())))
-    judged = evaluate_once(tested, faults=faults).select("faults", F.inline("records"))
-    return grade_records(judged, dim_grade)
+def expected_status(documents: DataFrame, dim_grade: DataFrame, layout: Layout) -> DataFrame:
+    """``document_status`` for a table or stream of documents alone, without a shuffle."""
+    n_records = F.size("records").cast("long").alias("n_records")
+    status = _status(n_records, F.col("faults").isNotNull())
+    judged = _judged_documents(documents, dim_grade, layout)
+    return judged.select(*documents.drop("pages", "error").columns, status, n_records)
 
 
 def document_status(documents: DataFrame, graded: DataFrame) -> DataFrame:
-    """What became of each document, given the graded records extracted from all of them.
+    """What became of each document, given the stored, graded records of all of them.
 
     ``status`` is ``extract_error``, ``no_data``, ``load_error`` or ``loaded``. It and ``n_records``
     take the place of the document's pages and error.
@@ -111,17 +106,39 @@ def document_status(documents: DataFrame, graded: DataFrame) -> DataFrame:
     found = graded.groupBy("doc_id").agg(
         F.count("*").alias("n_records"), F.bool_or(_is_faulty()).alias("faulty")
     )
-    status = (
+    n_records = F.coalesce("n_records", F.lit(0)).alias("n_records")
+    return documents.join(found, "doc_id", "left").select(
+        *documents.drop("pages", "error").columns, _status(n_records, F.col("faulty")), n_records
+    )
+
+
+def _status(n_records: Column, is_faulty: Column) -> Column:
+    return (
         F.when(F.col("error").isNotNull(), "extract_error")
-        .when(F.col("n_records").isNull(), "no_data")
-        .when(F.col("faulty"), "load_error")
+        .when(n_records == 0, "no_data")
+        .when(is_faulty, "load_error")
         .otherwise("loaded")
+        .alias("status")
     )
-    return documents.join(found, "doc_id", "left").select(
-        *documents.drop("pages", "error").columns,
-        status.alias("status"),
-        F.coalesce("n_records", F.lit(0)).alias("n_records"),
-    )
+
+
+def _judged_documents(documents: DataFrame, dim_grade: DataFrame, layout: Layout) -> DataFrame:
+    """The documents with their ``records`` and ``faults``. The few grades become a literal."""
+    scale = dim_grade.select(fold("grade_letter"), "grade_points").collect()
+    points_of = F.create_map(*(F.lit(value) for grade in scale for value in grade))
+
+    def faults_of(record: Column) -> Column:
+        points = F.try_element_at(points_of, fold(record["grade_letter"])) if scale else F.lit(None)
+        if_needed = F.coalesce(F.when(record["credits"] > SAFE_CREDITS, points), F.lit(0))
+        product = weighted_points(record["credits"], if_needed)
+        faults = _faults(lambda name: product if name == "weighted_points" else record[name])
+        return F.struct(*(test.alias(name) for name, test in faults.items()))
+
+    listed = records_by_document(documents, layout)
+    tested = evaluate_once(listed, tests=F.transform("records", faults_of))
+    flags = {name: F.array_contains(F.col("tests")[name], True) for name in _faults()}
+    faults = F.when(any_of(flags.values()), F.struct(*(f.alias(name) for name, f in flags.items())))
+    return evaluate_once(tested, faults=faults)
 
 
 def _faults(

@@ -8,7 +8,7 @@ from gradehouse.functions.layout import LAYOUTS, NIM_LAYOUT, NRP_LAYOUT, Layout
 from gradehouse.ingest import DECODED_DOCUMENTS
 from gradehouse.operators import extraction
 from gradehouse.operators.profiles import decoding_summary
-from gradehouse.operators.validation import document_status, grade_records
+from gradehouse.operators.validation import expected_status
 from gradehouse.sources.decoders import Decoder, decode_any, decode_files
 from gradehouse.sources.folders import file_manifest, packed_transcripts, read_folder
 from gradehouse.sources.scratch import scratch_table
@@ -100,9 +100,8 @@ def reconcile_declared_credits(
 
 def ingest_status(spark: SparkSession, data_dir: str, layout: Layout = NRP_LAYOUT) -> DataFrame:
     """For each transcript, whether decoding fails, nothing is found, it is rejected or it loads."""
-    records = extract_records(spark, data_dir, layout)
-    graded = grade_records(records, read_table(spark, data_dir, "dim_grade"))
-    return document_status(_documents(spark, data_dir), graded)
+    dim_grade = read_table(spark, data_dir, "dim_grade")
+    return expected_status(_documents(spark, data_dir), dim_grade, layout)
 
 
 def discover_transcript_layouts(

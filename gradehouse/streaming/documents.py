@@ -24,7 +24,7 @@ from gradehouse.operators.merge import (
 )
 from gradehouse.operators.skew import broadcast_if_small, lookup_table
 from gradehouse.operators.upsert import replace_rows
-from gradehouse.operators.validation import document_status, grade_records, screened_records
+from gradehouse.operators.validation import expected_status, screened_records
 from gradehouse.schemas import ENROLLMENT_KEY, LONG, MEASURES, RECORD_KEY, TEXT, struct_of
 from gradehouse.sources.decoders import Decoder, decode_any, decode_files
 from gradehouse.sources.snapshots import Draft, SnapshotStore
@@ -145,8 +145,7 @@ def monitor_outcomes(
 ) -> StreamingQuery:
     """Count documents and records in ``daily_outcomes``, by status and the UTC day received."""
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        statuses = document_status(batch, grade_records(extract_records(batch, layout), dim_grade))
+    def update(statuses: DataFrame, draft: Draft) -> None:
         arrived = statuses.select(
             utc_date(F.col("received_at")).alias("day"),
             "status",
@@ -157,7 +156,7 @@ def monitor_outcomes(
         sums = [F.sum(name).alias(name) for name in ("n_documents", "n_records")]
         draft.write(DAILY_OUTCOMES, counts.groupBy("day", "status").agg(*sums))
 
-    return follow(documents, store, update, interval)
+    return follow(expected_status(documents, dim_grade, layout), store, update, interval)
 
 
 def _net_writes(documents: DataFrame, dim_grade: DataFrame, layout: Layout) -> DataFrame:

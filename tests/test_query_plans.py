@@ -29,6 +29,7 @@ def plan_of(frame):
         documents.extract_records,
         documents.dropped_course_rows,
         documents.listed_attempts,
+        documents.ingest_status,
     ],
 )
 def test_extraction_neither_shuffles_nor_leaves_the_jvm(spark, awkward_dir, job):
