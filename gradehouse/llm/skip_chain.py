@@ -6,7 +6,7 @@ marginals come from loopy belief propagation. Label 0 means outside any entity.
 
 Most mentions of a name have no cue beside them, so the lack of one says little. A tied mention's
 own context can therefore speak for its label without limit, but only faintly against it: one clear
-mention carries many bare ones, while bare ones alone stay below even odds.
+mention carries a dozen or more bare ones, while bare ones alone stay below even odds.
 """
 
 from collections.abc import Sequence
