@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.llm.frames import averaged_weights
-from gradehouse.llm.skip_chain import OUTSIDE, PREVIOUS_MENTION, Field, Graph, ties, train_field
+from gradehouse.llm.skip_chain import OUTSIDE, Field, Graph, connect, train_field
 from gradehouse.llm.spans import SPANS
 from gradehouse.llm.texts import (
     DIGIT,
@@ -219,10 +219,10 @@ def _graph(chars: Characters, tokens: Tokens) -> Graph:
     is_mention = (is_capital | is_number) & (end - start >= MIN_MENTION_LENGTH) & ~in_identifier
     mentions = np.flatnonzero(is_mention)
     stem_end = np.where(is_word, np.minimum(end, start + STEM_LENGTH), end)
-    neighbours = ties(tokens.text_no, mentions, hash_of(start[mentions], stem_end[mentions]))
-    is_tied = neighbours[PREVIOUS_MENTION:].max(axis=0) >= 0
+    stems = hash_of(start[mentions], stem_end[mentions])
+    neighbours, group = connect(tokens.text_no, mentions, stems)
     shared_label = np.where(is_number, LABELS.index("phone"), LABELS.index("name"))
-    return Graph(features, neighbours, np.where(is_tied, shared_label, OUTSIDE))
+    return Graph(features, neighbours, group, np.where(group >= 0, shared_label, OUTSIDE))
 
 
 def _features(tokens: Tokens, attributes: np.ndarray) -> np.ndarray:

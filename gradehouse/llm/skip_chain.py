@@ -1,12 +1,13 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) over a task's tokens.
 
-Each token is tied to the tokens beside it by one matrix of potentials, and to the previous and next
-mention of the same word, however distant, by another. The second kind of tie makes loops, so
-marginals come from loopy belief propagation. Label 0 means outside any entity.
+Each token is tied to the tokens beside it by one matrix of potentials. By another, every mention
+of a word is tied, however distant, to the word's anchor: its clearest mention in the text. The
+second kind of tie makes loops, so marginals come from loopy belief propagation, which passes
+messages along the text and across the ties in turn. Label 0 means outside any entity.
 
 Most mentions of a name have no cue beside them, so the lack of one says little. A tied mention's
 own context can therefore speak for its label without limit, but only faintly against it: one clear
-mention carries a dozen or more bare ones, while bare ones alone stay below even odds.
+mention carries any number of bare ones, while bare ones alone stay below even odds.
 """
 
 from collections.abc import Sequence
@@ -17,16 +18,24 @@ import numpy as np
 
 OUTSIDE = 0
 
-# The four sides of a token. A message sent from one side arrives at side ``side ^ 1``.
-PREVIOUS, NEXT, PREVIOUS_MENTION, NEXT_MENTION = SIDES = range(4)
+# A token hears from the two sides next to it, and from its word's other mentions. A message sent
+# to one side arrives from side ``side ^ 1``.
+PREVIOUS, NEXT = SIDES = range(2)
+AFAR = 2
 
 # Propagation ends when no message moves by this share. On a loop it may circle for ever instead.
 TOLERANCE = 0.02
-MAX_SWEEPS = 60
+MAX_CROSSINGS = 30
+
+# Repeats are no independent evidence, so together they weigh with their anchor as at most so many.
+VOICES = 3
 
 # The most, in nats, that a bare mention counts against the label of its fellows.
 DOUBT = 0.2
 
+# An anchor this sure of its label, from its own surroundings, speaks for it from the start.
+CLEAR = 0.75
+
 # Scores are held to this distance from the outside label's, so that single precision suffices.
 _MAX_SCORE = 30.0
 
@@ -34,14 +43,53 @@ _MAX_SCORE = 30.0
 class Graph(NamedTuple):
     """A row of feature numbers per template, and a row of neighbours, or -1, per side.
 
+    The tied mentions of one word share a ``group``, numbered from 0; other tokens have -1.
     ``open_to`` is the label that each token may take over from its other mentions, or 0.
     """
 
     features: np.ndarray
     neighbours: np.ndarray
+    group: np.ndarray
     open_to: np.ndarray
 
 
+class Ties:
+    """Each tied ``mention`` with its ``anchor``, and the messages ``up`` and ``down`` between."""
+
+    def __init__(self, graph: Graph, beliefs: np.ndarray, potential: np.ndarray) -> None:
+        tied = np.flatnonzero(graph.group >= 0)
+        tied = tied[np.lexsort((-beliefs[tied, graph.open_to[tied]], graph.group[tied]))]
+        is_anchor = np.diff(graph.group[tied], prepend=-1) > 0
+        self.anchors, self.mention = tied[is_anchor], tied[~is_anchor]
+        self.tokens = np.concatenate([self.anchors, self.mention])
+        self.group = graph.group[self.mention]
+        self.anchor = self.anchors[self.group]
+        sizes = np.bincount(self.group)
+        self.firsts = np.cumsum(sizes) - sizes
+        self.weight = np.minimum(VOICES / sizes, 1).astype(beliefs.dtype)[self.group, None]
+        self.potential = potential
+
+        # A loop can settle either way, so it starts as if each anchor's label were certain.
+        label = graph.open_to[self.anchor]
+        start = np.where(beliefs[self.anchor, label] >= CLEAR, label, OUTSIDE)
+        self.down = _normalised(potential[start])
+        self.up = np.ones_like(self.down)
+
+    def received(self) -> np.ndarray:
+        """What each of ``tokens`` hears from afar."""
+        return np.vstack([self._pooled(), self.down])
+
+    def cross(self, nearby: np.ndarray) -> None:
+        """Pass messages to the anchors and back, given all else that ``tokens`` believe."""
+        at_anchors, at_mentions = np.split(_normalised(nearby), [len(self.anchors)])
+        self.up = _normalised(at_mentions @ self.potential) ** self.weight
+        others = (at_anchors * self._pooled()).take(self.group, axis=0) / self.up
+        self.down = _normalised(others @ self.potential)
+
+    def _pooled(self) -> np.ndarray:
+        return _normalised(np.multiply.reduceat(self.up, self.firsts))
+
+
 @dataclass(frozen=True, eq=False)
 class Field:
     """Log-potentials of each feature and label, of adjacent labels and of two mentions' labels."""
@@ -53,30 +101,33 @@ class Field:
     def marginals(self, graph: Graph, observed: np.ndarray) -> np.ndarray:
         """Each token's label probabilities, given the ``observed`` labels that are not 0."""
         evidence = self._evidence(graph, observed)
-        return _normalised(evidence * self._propagate(evidence, graph.neighbours).prod(axis=0))
+        inbox, _ = self._propagate(evidence, graph)
+        return _normalised(evidence * inbox.prod(axis=0))
 
     def gradient(self, graph: Graph, labels: np.ndarray) -> tuple["Field", float]:
         """Expected less observed counts, the unary ones by token, and the tokens' log loss."""
         # Ordinary words get no benefit of the doubt here, since they must teach what is ordinary.
         strict = graph._replace(open_to=np.where(graph.open_to == labels, labels, OUTSIDE))
         evidence = self._evidence(strict, np.zeros_like(labels)).astype(np.float64)
-        inbox = self._propagate(evidence, graph.neighbours)
+        inbox, ties = self._propagate(evidence, graph)
         beliefs = _normalised(evidence * inbox.prod(axis=0))
         truth = np.eye(len(self.chain))[labels]
 
-        def surplus(side: int) -> np.ndarray:
-            potential = self._potentials()[side]
-            one = np.flatnonzero(graph.neighbours[side] >= 0)
-            other = graph.neighbours[side, one]
-            left, right = beliefs[one] / inbox[side, one], beliefs[other] / inbox[side ^ 1, other]
+        def surplus(potential: np.ndarray, *ends: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+            """For edges whose two ends are given as tokens and what they heard over the edge."""
+            (one, _), (other, _) = ends
+            left, right = (beliefs[tokens] / heard for tokens, heard in ends)
             left /= ((left @ potential) * right).sum(axis=1, keepdims=True)
             return potential * (left.T @ right) - truth[one].T @ truth[other]
 
+        first = np.flatnonzero(graph.neighbours[NEXT] >= 0)
+        second = graph.neighbours[NEXT, first]
+        ends = (first, inbox[NEXT, first]), (second, inbox[PREVIOUS, second])
+        skip = surplus(ties.potential, (ties.mention, ties.down), (ties.anchor, ties.up))
         # Agreeing mentions score zero whatever their label, so repetition alone makes no entity.
-        skip = surplus(NEXT_MENTION)
         np.fill_diagonal(skip, 0)
         loss = -np.log((beliefs * truth).sum(axis=1)).sum()
-        return Field(beliefs - truth, surplus(NEXT), skip + skip.T), loss
+        return Field(beliefs - truth, surplus(np.exp(self.chain), *ends), skip + skip.T), loss
 
     def _evidence(self, graph: Graph, observed: np.ndarray) -> np.ndarray:
         """Each token's own potential for each label."""
@@ -96,47 +147,43 @@ class Field:
             other[other == label] = OUTSIDE
             border = steps[other, label] - steps[other, OUTSIDE]
             shared = (steps[label, label] - steps[OUTSIDE, OUTSIDE]) / 2
+            # Two open tokens with one between them, as in 1999-2004, may also take that one along.
+            beyond = graph.neighbours[side, beside]
+            bridged = np.maximum(border, 2 * shared + scores[beside, label] / 2)
+            is_bridge = (beyond >= 0) & (open_to[beyond] == label) & (observed[beside] == OUTSIDE)
+            border = np.where(is_bridge, bridged, border)
             floor = floor - (beside >= 0) * np.where(open_to[beside] == label, shared, border)
         scores[token, label] = np.maximum(scores[token, label], floor)
         return np.exp(scores)
 
-    def _potentials(self) -> np.ndarray:
-        return np.exp([self.chain.T, self.chain, self.skip, self.skip])
+    def _propagate(self, evidence: np.ndarray, graph: Graph) -> tuple[np.ndarray, Ties]:
+        """What each token hears from either side and from afar once all has settled, and the ties.
 
-    def _propagate(self, evidence: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-        """The messages that each token has received on each side, once they have settled.
-
-        They start as if every neighbour were outside. After the first sweep only the tokens whose
-        messages have moved send again, so the cost of later sweeps follows the entities.
+        Messages along the text start as if every neighbour were outside.
         """
-        potentials = self._potentials().astype(evidence.dtype)
-        ones = np.ones(len(self.chain), evidence.dtype)
-        at_first = [np.stack([ones, *_normalised(potentials[side ^ 1, :1])]) for side in SIDES]
-        inbox = np.stack([at_first[side].take(neighbours[side] >= 0, axis=0) for side in SIDES])
-
-        senders = np.arange(len(evidence))
-        for _ in range(MAX_SWEEPS):
-            received = inbox.take(senders, axis=1)
-            beliefs = evidence.take(senders, axis=0) * received.prod(axis=0)
-            woken = []
-            for side in SIDES:
-                targets = neighbours[side].take(senders)
-                tied = np.flatnonzero(targets >= 0)
-                targets = targets.take(tied)
-                others = beliefs.take(tied, axis=0) / received[side].take(tied, axis=0)
-                messages = _normalised(others @ potentials[side])
-                change = np.abs(messages / inbox[side ^ 1].take(targets, axis=0) - 1) @ ones
-                moved = np.flatnonzero(change > TOLERANCE)
-                inbox[side ^ 1, targets[moved]] = messages[moved]
-                woken.append(targets[moved])
-            senders = np.unique(np.concatenate(woken))
-            if len(senders) == 0:
+        steps = np.exp([self.chain.T, self.chain]).astype(evidence.dtype)
+        inbox = np.ones((AFAR + 1, *evidence.shape), evidence.dtype)
+        for side in SIDES:
+            inbox[side] = _normalised(steps[side ^ 1, :1])
+            inbox[side, graph.neighbours[side] < 0] = 1
+        _pass_along(evidence, inbox, graph.neighbours, steps, np.arange(len(evidence)))
+
+        alone = _normalised(evidence * inbox[PREVIOUS] * inbox[NEXT])
+        ties = Ties(graph, alone, np.exp(self.skip).astype(evidence.dtype))
+        for _ in range(MAX_CROSSINGS):
+            woken = _deliver(inbox[AFAR], ties.tokens, ties.received())
+            if len(woken) == 0:
                 break
-        return inbox
+            _pass_along(evidence, inbox, graph.neighbours, steps, woken)
+            beside = inbox[:AFAR].take(ties.tokens, axis=1).prod(axis=0)
+            ties.cross(evidence.take(ties.tokens, axis=0) * beside)
+        return inbox, ties
 
 
-def ties(text_no: np.ndarray, mentions: np.ndarray, stems: np.ndarray) -> np.ndarray:
-    """The neighbours of all tokens. Those ``mentions`` of a text that share a stem form a chain."""
+def connect(
+    text_no: np.ndarray, mentions: np.ndarray, stems: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens' neighbours and groups. A text's ``mentions`` that share a stem form a group."""
     neighbours = np.full((len(SIDES), len(text_no)), -1)
     followed = np.flatnonzero(np.diff(text_no) == 0)
     neighbours[NEXT, followed], neighbours[PREVIOUS, followed + 1] = followed + 1, followed
@@ -144,9 +191,10 @@ def ties(text_no: np.ndarray, mentions: np.ndarray, stems: np.ndarray) -> np.nda
     by_stem = np.argsort(stems, kind="stable")
     mentions = mentions[by_stem]
     repeated = np.flatnonzero((np.diff(stems[by_stem]) == 0) & (np.diff(text_no[mentions]) == 0))
-    earlier, later = mentions[repeated], mentions[repeated + 1]
-    neighbours[NEXT_MENTION, earlier], neighbours[PREVIOUS_MENTION, later] = later, earlier
-    return neighbours
+    group = np.full(len(text_no), -1)
+    numbers = np.cumsum(np.diff(repeated, prepend=-2) > 1) - 1
+    group[mentions[repeated]] = group[mentions[repeated + 1]] = numbers
+    return neighbours, group
 
 
 def train_field(
@@ -184,5 +232,33 @@ def train_field(
     return field
 
 
+def _pass_along(
+    evidence: np.ndarray,
+    inbox: np.ndarray,
+    neighbours: np.ndarray,
+    steps: np.ndarray,
+    senders: np.ndarray,
+) -> None:
+    """Settle the messages along the texts. Only tokens that have heard news send again."""
+    while len(senders):
+        received = inbox.take(senders, axis=1)
+        own = evidence.take(senders, axis=0) * received[AFAR]
+        woken = []
+        for side in SIDES:
+            targets = neighbours[side].take(senders)
+            linked = np.flatnonzero(targets >= 0)
+            messages = _normalised((own * received[side ^ 1]).take(linked, axis=0) @ steps[side])
+            woken.append(_deliver(inbox[side ^ 1], targets.take(linked), messages))
+        senders = np.unique(np.concatenate(woken))
+
+
+def _deliver(box: np.ndarray, tokens: np.ndarray, messages: np.ndarray) -> np.ndarray:
+    """Store the messages that differ from the last ones, and return the tokens that got them."""
+    change = np.abs(messages / box.take(tokens, axis=0) - 1) @ np.ones(box.shape[1], box.dtype)
+    moved = np.flatnonzero(change > TOLERANCE)
+    box[tokens[moved]] = messages[moved]
+    return tokens[moved]
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / (rows @ np.ones((rows.shape[1],) * 2, rows.dtype))

@@ -63,9 +63,10 @@ def test_patterns_match_a_plain_search(parts):
 def test_marginals_are_close_to_a_full_enumeration(skip, error):
     dice = np.random.default_rng(2)
     field = Field(dice.normal(size=(6, 3)), dice.normal(size=(3, 3)) / 2, np.eye(3) - 1)
-    neighbours = np.array([[-1, 0, 1, 2, 3, 4], [1, 2, 3, 4, 5, -1], [-1] * 6, [-1] * 6])
-    for earlier, later in skip:
-        neighbours[3, earlier], neighbours[2, later] = later, earlier
+    neighbours = np.array([[-1, 0, 1, 2, 3, 4], [1, 2, 3, 4, 5, -1]])
+    group = np.full(6, -1)
+    for number, mentions in enumerate(skip):
+        group[list(mentions)] = number
 
     exact = np.zeros((6, 3))
     for labels in itertools.product(range(3), repeat=6):
@@ -74,7 +75,7 @@ def test_marginals_are_close_to_a_full_enumeration(skip, error):
         exact[range(6), labels] += np.exp(score)
 
     nothing = np.zeros(6, int)
-    found = field.marginals(Graph(np.arange(6)[None], neighbours, nothing), observed=nothing)
+    found = field.marginals(Graph(np.arange(6)[None], neighbours, group, nothing), observed=nothing)
     assert found == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=error)
 
 
@@ -95,6 +96,21 @@ def test_one_clear_mention_carries_many_bare_ones_and_bare_ones_carry_nothing(sp
     assert without == []
 
 
+@pytest.mark.parametrize("n_bare", [8, 100, 2000])
+@pytest.mark.parametrize("name", ["Okafor", "John Whitfield"])
+def test_a_label_reaches_every_mention_however_many(spark, model, name, n_bare):
+    bare = " ".join(f"{prose(n, 8)}. we told {name} about New York City." for n in range(n_bare))
+    with_cue, without = learned(spark, model, f"{bare} We met Dr. {name} there.", bare)
+    assert with_cue == [("name", name)] * (n_bare + 1)
+    assert without == []
+
+
+@pytest.mark.parametrize("number", ["555-0142", "1999-2004", "100 000", "250,000", "800-1200"])
+def test_repetition_alone_makes_no_phone_number(spark, model, number):
+    text = " ".join(f"{prose(n, 8)} or {number} later." for n in range(20))
+    assert learned(spark, model, text) == [[]]
+
+
 def test_similar_words_and_pattern_matches_share_their_labels(spark, model):
     assert learned(
         spark,
