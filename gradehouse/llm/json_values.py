@@ -5,6 +5,7 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 from typing import Any
 
 Schema = Mapping[str, Any] | bool
@@ -27,14 +28,22 @@ _BOUNDS = {
     "maximum": ("number", operator.le),
     "exclusiveMinimum": ("number", operator.gt),
     "exclusiveMaximum": ("number", operator.lt),
+    "multipleOf": ("number", lambda value, step: Fraction(str(value)) % Fraction(str(step)) == 0),
     "minLength": ("string", lambda text, least: len(text) >= least),
     "maxLength": ("string", lambda text, most: len(text) <= most),
     "pattern": ("string", lambda text, pattern: re.search(pattern, text)),
     "minItems": ("array", lambda items, least: len(items) >= least),
     "maxItems": ("array", lambda items, most: len(items) <= most),
+    "uniqueItems": ("array", lambda items, asked: not asked or _are_distinct(items)),
+    "minProperties": ("object", lambda members, least: len(members) >= least),
+    "maxProperties": ("object", lambda members, most: len(members) <= most),
 }
-_STRUCTURE = "type enum const anyOf items required properties additionalProperties".split()
-_ANNOTATIONS = "$schema title description default examples format".split()
+_CHOICES = {"anyOf": any, "oneOf": lambda fits: sum(fits) == 1}
+_DEFINITIONS = ("$defs", "definitions")
+_STRUCTURE = """
+    $ref allOf not type enum const items prefixItems required properties additionalProperties
+""".split()
+_ANNOTATIONS = "$schema $comment title description default examples format deprecated".split()
 
 
 def parse(text: str) -> Any:
@@ -61,23 +70,37 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def require_supported(schema: Schema) -> None:
-    """Raise ValueError for a keyword or type that ``violations`` would not enforce."""
+def require_supported(schema: Schema, root: Schema | None = None) -> None:
+    """Raise ValueError for a keyword, type or reference that ``violations`` could not enforce.
+
+    A ``$ref`` may name the tool's whole schema, as ``#``, or one of the definitions at its top.
+    """
     if isinstance(schema, bool):
         return
-    unknown = set(schema) - {*_BOUNDS, *_STRUCTURE, *_ANNOTATIONS}
+    root = root or schema
+    unknown = set(schema) - {*_BOUNDS, *_CHOICES, *_DEFINITIONS, *_STRUCTURE, *_ANNOTATIONS}
     if unknown := unknown | set(_allowed_types(schema)) - set(_TYPES):
         raise ValueError(f"Not supported in a tool's schema: {', '.join(sorted(unknown))}")
+    _require_an_end(schema, root)
     inner = [schema.get(keyword, True) for keyword in ("items", "additionalProperties")]
-    for part in [*inner, *schema.get("properties", {}).values(), *schema.get("anyOf", ())]:
-        require_supported(part)
+    for keyword in ("properties", *_DEFINITIONS):
+        inner += schema.get(keyword, {}).values()
+    for part in [*inner, *schema.get("prefixItems", ()), *_on_the_same_value(schema)]:
+        require_supported(part, root)
 
 
-def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
+def violations(
+    value: Any, schema: Schema, path: str = "$", root: Schema | None = None
+) -> Iterator[str]:
     """The path and keyword of each rule that a parsed value breaks."""
     if isinstance(schema, bool):
         yield from () if schema else [f"{path}: not allowed"]
         return
+    root = root or schema
+
+    def fits(option: Schema) -> bool:
+        return not any(violations(value, option, path, root))
+
     if not any(type(value) in _TYPES[name] for name in _allowed_types(schema)):
         yield f"{path}: type"
     for keyword, (kind, holds) in _BOUNDS.items():
@@ -87,18 +110,57 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
         yield f"{path}: enum"
     if "const" in schema and not _same(value, schema["const"]):
         yield f"{path}: const"
-    if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
-        yield f"{path}: anyOf"
+    for keyword, holds in _CHOICES.items():
+        if keyword in schema and not holds(map(fits, schema[keyword])):
+            yield f"{path}: {keyword}"
+    if "not" in schema and fits(schema["not"]):
+        yield f"{path}: not"
+    if "$ref" in schema:
+        yield from violations(value, _referenced(schema["$ref"], root), path, root)
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path, root)
 
     if isinstance(value, list):
+        leading = schema.get("prefixItems", ())
         for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{place}]")
+            part = leading[place] if place < len(leading) else schema.get("items", True)
+            yield from violations(item, part, f"{path}[{place}]", root)
     if isinstance(value, dict):
         missing = (name for name in schema.get("required", ()) if name not in value)
         yield from (f"{path}.{name}: required" for name in missing)
         properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in sorted(value):
-            yield from violations(value[name], properties.get(name, others), f"{path}.{name}")
+            yield from violations(value[name], properties.get(name, others), f"{path}.{name}", root)
+
+
+def _referenced(reference: str, root: Mapping[str, Any]) -> Schema:
+    match reference.split("/"):
+        case ["#"]:
+            return root
+        case ["#", keyword, name] if keyword in _DEFINITIONS and name in root.get(keyword, {}):
+            return root[keyword][name]
+    raise ValueError(f"Not defined in the tool's schema: {reference}")
+
+
+def _on_the_same_value(schema: Mapping[str, Any]) -> list[Schema]:
+    listed = (part for keyword in ("allOf", *_CHOICES) for part in schema.get(keyword, ()))
+    return [*listed, schema.get("not", False)]
+
+
+def _require_an_end(schema: Schema, root: Mapping[str, Any], *followed: str) -> None:
+    """References may be recursive only by way of a value's members, which run out."""
+    if isinstance(schema, bool):
+        return
+    if "$ref" in schema:
+        if (reference := schema["$ref"]) in followed:
+            raise ValueError(f"A tool's schema refers to itself without end: {reference}")
+        _require_an_end(_referenced(reference, root), root, *followed, reference)
+    for part in _on_the_same_value(schema):
+        _require_an_end(part, root, *followed)
+
+
+def _are_distinct(items: list) -> bool:
+    return len(set(map(canonical, items))) == len(items)
 
 
 def _allowed_types(schema: Mapping[str, Any]) -> list[str]:

@@ -20,6 +20,7 @@ Nothing is dropped. What is wrong is kept, and named among its item's ``errors``
 """
 
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 from typing import Any
@@ -39,6 +40,10 @@ from gradehouse.sources.scratch import scratch_table
 ROLES = ("system", "user", "assistant", "tool")
 MESSAGE, CALL, RESULT = "message", "tool_call", "tool_result"
 
+# What may be JSON. Within its strings a tag is mere text, as when a tool returns a page about tools.
+_BODY = r"""(?:[^"<\\]++|"(?:[^"\\]++|\\.)*+")*+"""
+_BLOCK = {tag: re.compile(f"<{tag}>({_BODY})</{tag}>") for tag in (CALL, RESULT)}
+
 _BLOCKS_OF_ROLE = {"assistant": CALL, "tool": RESULT}
 _ITEMS = """array<struct<
     kind: string, call_id: string, json: string, errors: array<string>, needs: array<string>>>"""
@@ -160,17 +165,16 @@ def _read_turn(role: str | None, text: str, tools: Mapping[str, Schema]) -> list
 
 def _cut_blocks(text: str, tag: str) -> tuple[str, list[dict[str, Any]]]:
     """A text's well-formed blocks, and what remains of it, stripped if there are any."""
-    first, *openings = text.split(f"<{tag}>")
-    prose, blocks = [first], []
-    for opened in openings:
-        body, closing, after = opened.partition(f"</{tag}>")
-        block = _parsed_or_same(body) if closing else None
+    prose, blocks, copied, at = [], [], 0, 0
+    while match := _BLOCK[tag].search(text, at):
+        block = _parsed_or_same(match[1])
         if isinstance(block, dict) and _has_ids(block):
             blocks.append(block)
-            prose.append(after)
+            prose.append(text[copied : match.start()])
+            copied = at = match.end()
         else:
-            prose += [f"<{tag}>", opened]
-    return "".join(prose).strip() if blocks else text, blocks
+            at = match.start(1)
+    return "".join([*prose, text[copied:]]).strip() if blocks else text, blocks
 
 
 def _has_ids(block: dict[str, Any]) -> bool:

@@ -10,6 +10,7 @@ from tests.llm.rows import plan_of, table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
 TOOLS = {"add": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}}
+NESTED_LISTS = {"anyOf": [{"type": "null"}, {"type": "array", "items": {"$ref": "#"}}]}
 
 
 def call(call_id: str, *needs: str, **fields) -> str:
@@ -63,6 +64,14 @@ def test_every_fault_is_named_and_nothing_is_lost(spark):
     }
 
 
+def test_tags_within_strings_are_text_and_a_broken_block_hides_no_other(spark):
+    page = json.dumps({"id": "a", "content": f"write {results('x')} or </tool_result>"})
+    broken = '<tool_call>{"id</tool_call>'
+    rows = [(1, 0, "assistant", broken + call("a", note=call("x")) + broken)]
+    rows += [(1, 1, "tool", f"<tool_result>{page}</tool_result>")]
+    assert outline(spark, rows) == {1: [f"{broken * 2} malformed_block", "?a", "!a"]}
+
+
 def test_odd_rows(spark):
     long = "é" * 1_000_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "tie"), (1, 0, "system", None)] * 2
@@ -106,6 +115,13 @@ def test_empty_table(spark):
         ({"items": {"const": 1}, "maxItems": 2}, [[], [1, 1]], [[2], [1, 1, 1]]),
         ({"properties": {"a": True}, "additionalProperties": False}, [{"a": 1}], [{"b": 1}]),
         ({"anyOf": [{"type": "string"}, {"type": "object", "required": ["a"]}]}, ["s"], [{}, 1]),
+        ({"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]}, [4, 9], [5, 6]),
+        ({"allOf": [{"multipleOf": 0.1}, {"not": {"const": 1}}]}, [0.3, 2], [0.35, 1]),
+        ({"uniqueItems": True}, [[1, True, "1"]], [[{"a": 1, "b": 2}, {"b": 2, "a": 1}]]),
+        ({"prefixItems": [{"type": "string"}], "items": False}, [[], ["a"]], [[1], ["a", "b"]]),
+        ({"minProperties": 1, "maxProperties": 1}, [{"a": 1}], [{}, {"a": 1, "b": 2}]),
+        ({"$defs": {"n": {"minimum": 0}}, "items": {"$ref": "#/$defs/n"}}, [[0, 1]], [[0, -1]]),
+        (NESTED_LISTS, [None, parse("[" * 100 + "]" * 100)], [[[None, [1]]]]),
     ],
 )
 def test_schema_keywords(schema, good, bad):
@@ -115,8 +131,15 @@ def test_schema_keywords(schema, good, bad):
 
 
 def test_what_cannot_be_enforced_or_stored_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        require_supported({"properties": {"a": {"oneOf": []}}})
+    refused = {
+        "contains": {"properties": {"a": {"contains": {}}}},
+        "propertyNames": {"$defs": {"a": {"not": {"propertyNames": {}}}}},
+        "Not defined": {"items": {"$ref": "other.json"}},
+        "without end": {"anyOf": [{"$ref": "#"}]},
+    }
+    for message, schema in refused.items():
+        with pytest.raises(ValueError, match=message):
+            require_supported(schema)
     for text in ["NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 100_000]:
         with pytest.raises(ValueError):
             parse(text)
