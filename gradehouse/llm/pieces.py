@@ -6,6 +6,7 @@ valid encoding, though not always the one that applying the merges gives.
 """
 
 import itertools
+from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -30,6 +31,8 @@ UNKNOWN_PENALTY = 10.0
 # Each distinct word of a chunk is segmented once, so larger chunks repeat less work.
 CHUNK_BYTES = 1024 * 1024
 
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+
 _EDITS = "array<struct<start: int, end: int, ids: array<int>>>"
 _ALTERNATIVES = f"array<struct<score: double, edits: {_EDITS}>>"
 _ENCODING = f"struct<ids: array<int>, score: double, alternatives: {_ALTERNATIVES}>"
@@ -37,12 +40,15 @@ _ENCODING = f"struct<ids: array<int>, score: double, alternatives: {_ALTERNATIVE
 
 @dataclass(frozen=True, eq=False)
 class PieceModel:
-    """A SentencePiece model. ``normaliser`` is None if it leaves texts as they are."""
+    """A SentencePiece model. ``normaliser`` is None if it leaves texts as they are.
+
+    ``is_seam`` tells for each pair of bytes, as ``first << 8 | second``, that no piece spans them.
+    """
 
     vocabulary: Vocabulary
     surfaces: pa.LargeBinaryArray
     prefix: bytes
-    splits_at_spaces: bool
+    is_seam: np.ndarray
     normaliser: SentencePieceProcessor | None
 
     def normalise(self, text: bytes) -> bytes:
@@ -93,7 +99,7 @@ def load_piece_model(path: str | Path) -> PieceModel:
         vocabulary,
         pa.array(surfaces, pa.large_binary()),
         prefix.encode(),
-        splits_at_spaces=not any(b" " in surfaces[number].lstrip(b" ") for number in ordinary),
+        _seams(surfaces[number] for number in ordinary),
         normaliser=reader if rewrites else None,
     )
 
@@ -161,6 +167,16 @@ def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     return np.log(weights / weights.sum())
 
 
+def _seams(pieces: Iterable[bytes]) -> np.ndarray:
+    """Every segmentation has a boundary between two characters that no piece holds in a row."""
+    is_seam = np.ones((256, 256), bool)
+    is_seam[:, _CONTINUATION_BYTES] = False
+    for piece in pieces:
+        for pair in itertools.pairwise(piece):
+            is_seam[pair] = False
+    return is_seam.ravel()
+
+
 def _encode(texts: list[bytes], model: PieceModel, n_best: int) -> pa.StructArray:
     words, first_words = _split_words([model.normalise(text) for text in texts], model)
     lattice = Lattice(words.dictionary, model.vocabulary)
@@ -183,9 +199,8 @@ def _split_words(texts: list[bytes], model: PieceModel) -> tuple[pa.DictionaryAr
     joined = b"".join(texts)
     bounds = np.cumsum([0, *map(len, texts)])
     is_cut = np.zeros(len(joined) + 1, bool)
-    if model.splits_at_spaces:
-        is_space = np.frombuffer(joined, np.uint8) == ord(" ")
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    data = np.frombuffer(joined, np.uint8).astype(np.uint16)
+    is_cut[1:-1] = model.is_seam[data[:-1] << 8 | data[1:]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]

@@ -1,7 +1,10 @@
+import base64
+import dataclasses
 import os
 import random
 import struct
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -44,6 +47,15 @@ def test_n_best_matches_a_full_enumeration(spark, model):
         assert len({tuple(path) for _, path in found}) == len(found)
 
 
+def test_cutting_texts_at_seams_changes_no_result(spark, model):
+    blob = base64.b64encode(random.Random(5).randbytes(300)).decode()
+    texts = [blob, "東京都に住んでいます。" * 9, "привет,мир", "f(x)=a_b[0]->c;//é🧪", prose(2, 30, "de")]
+    uncut = dataclasses.replace(model, is_seam=np.zeros_like(model.is_seam))
+    for cut, whole in zip(*(n_best(spark, each, texts, 6) for each in (model, uncut)), strict=True):
+        assert [score for score, _ in cut] == [score for score, _ in whole]
+        assert cut[0] == whole[0]
+
+
 def test_a_unigram_model_agrees_with_the_sentencepiece_library(spark, tmp_path):
     def piece(text: str, score: float, kind: int = 1) -> bytes:
         spelt = text.encode()
