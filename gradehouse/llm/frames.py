@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gradehouse.operators.skew import shuffle_tasks
+from gradehouse.operators.skew import fits_broadcast, measured_lookup_table, shuffle_tasks
 
 _HASH_RANGE = 2**48
 _MANY_TASKS = 32_768
@@ -30,6 +30,22 @@ def in_shards(rows: DataFrame, n_shards: int) -> GroupedData:
     return dealt.repartitionById(n_tasks, "shard").groupBy("shard")
 
 
+def split_repeated(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that are surely alone with their values of ``columns``, and all the others.
+
+    Only a hash of each row is shuffled. If too many repeat to broadcast, no row counts as alone.
+    """
+    mark = F.xxhash64(*columns)
+    counts = rows.groupBy(mark.alias("_mark")).count()
+    marks, measured = measured_lookup_table(counts.where("count > 1").select("_mark"))
+    if measured["n_rows"] == 0:
+        return rows, rows.limit(0)
+    if not fits_broadcast(measured["n_bytes"]):
+        return rows.limit(0), rows
+    is_marked = mark == F.col("_mark")
+    return rows.join(marks, is_marked, "left_anti"), rows.join(marks, is_marked, "left_semi")
+
+
 def keep_one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each value of the struct ``key`` that ``wanted`` lists.
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gradehouse.llm.frames import or_empty
+from gradehouse.llm.frames import or_empty, split_repeated
 from gradehouse.llm.json_values import Schema, canonical, parse, require_supported, violations
 from gradehouse.operators.numbering import number_within
 from gradehouse.operators.skew import salted_lookup
@@ -61,9 +61,39 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives
     no rows.
     """
+    return _linked(turns, tools).select("chat.conv_id", "position", "kind", "json", "errors")
+
+
+def format_conversations(
+    turns: DataFrame, tools: Mapping[str, Schema], part_items: int = 1000
+) -> DataFrame:
+    """The items of ``link_tool_calls`` as one canonical JSON array per conversation.
+
+    Returns ``conv_id``, ``part``, ``json``, ``n_items``, ``n_calls`` and the sorted ``errors``. A
+    conversation of more than ``part_items`` items continues in parts 1, 2 and so on, which bounds
+    the size of a row. A call is never parted from its result.
+    """
+    is_answer = (F.col("kind") == RESULT) & ~F.array_contains("errors", "orphan_result")
+    part = F.floor((F.col("position") - 1 - is_answer.cast("int")) / part_items).alias("part")
+    texts = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
+    # The items were numbered by chat, so grouping by that very column moves them no further.
+    parts = _linked(turns, tools).groupBy("chat", part)
+    formatted = parts.agg(
+        F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("json"),
+        F.count("*").alias("n_items"),
+        F.count_if(F.col("kind") == CALL).alias("n_calls"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors"),
+    )
+    return formatted.select("chat.conv_id", *formatted.columns[1:])
+
+
+def _linked(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     items = scratch_table(_items(turns, tools))
-    by_id = items.where(F.col("kind") != MESSAGE)
-    numbered = number_within(by_id, ["chat", "call_id", "kind"], ["place"], "occurrence")
+    same_id = ["chat", "call_id", "kind"]
+    alone, repeated = split_repeated(items.where(F.col("kind") != MESSAGE), *same_id)
+    numbered = alone.withColumn("occurrence", F.lit(1).cast("long")).unionByName(
+        number_within(repeated, same_id, ["place"], "occurrence")
+    )
     keyed = numbered.select(
         F.struct("chat", "call_id", "occurrence").alias("key"),
         F.struct("place", "kind", "json", "errors").alias("item"),
@@ -89,29 +119,7 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         F.concat("item.errors", errors).alias("errors"),
     )
     everything = linked.unionByName(items.where(F.col("kind") == MESSAGE).select(linked.columns))
-    in_order = number_within(everything, ["chat"], ["place", "kind"], census=items)
-    return in_order.select("chat.conv_id", "position", "kind", "json", "errors")
-
-
-def format_conversations(
-    turns: DataFrame, tools: Mapping[str, Schema], part_items: int = 1000
-) -> DataFrame:
-    """The items of ``link_tool_calls`` as one canonical JSON array per conversation.
-
-    Returns ``conv_id``, ``part``, ``json``, ``n_items``, ``n_calls`` and the sorted ``errors``. A
-    conversation of more than ``part_items`` items continues in parts 1, 2 and so on, which bounds
-    the size of a row. A call is never parted from its result.
-    """
-    is_answer = (F.col("kind") == RESULT) & ~F.array_contains("errors", "orphan_result")
-    part = F.floor((F.col("position") - 1 - is_answer.cast("int")) / part_items).alias("part")
-    texts = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    parts = link_tool_calls(turns, tools).groupBy("conv_id", part)
-    return parts.agg(
-        F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("json"),
-        F.count("*").alias("n_items"),
-        F.count_if(F.col("kind") == CALL).alias("n_calls"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors"),
-    )
+    return number_within(everything, ["chat"], ["place", "kind"], census=items)
 
 
 def _items(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -126,8 +134,10 @@ def _items(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         return pa.array([_read_turn(role, text, tools) for role, text in rows], arrow_type)
 
     text = F.make_valid_utf8(or_empty("text")).alias("text")
-    turn = F.struct(F.isnull("turn").alias("last"), "turn", "role", F.md5("text").alias("tie"))
-    read = turns.select("conv_id", "turn", "role", text).distinct().select(
+    turn = F.struct(F.isnull("turn").alias("last"), "turn", "role", F.xxhash64("text").alias("tie"))
+    given = turns.select("conv_id", "turn", "role", text)
+    alone, repeated = split_repeated(given, *given.columns)
+    read = alone.union(repeated.distinct()).select(
         F.struct("conv_id").alias("chat"),
         turn.alias("turn"),
         F.posexplode(F.arrow_udf(read_turns, spark_type)("role", "text")).alias("step", "item"),

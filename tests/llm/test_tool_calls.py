@@ -6,6 +6,7 @@ import pytest
 
 from gradehouse.llm.json_values import canonical, parse, require_supported, violations
 from gradehouse.llm.tool_calls import format_conversations, link_tool_calls
+from gradehouse.operators import skew
 from tests.llm.rows import plan_of, table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -72,7 +73,9 @@ def test_tags_within_strings_are_text_and_a_broken_block_hides_no_other(spark):
     assert outline(spark, rows) == {1: [f"{broken * 2} malformed_block", "?a", "!a"]}
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_VALUE_BYTES, 0])
+def test_odd_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_VALUE_BYTES", broadcast_bytes)
     long = "é" * 1_000_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "tie"), (1, 0, "system", None)] * 2
     rows += [(None, 0, None, long), (None, 1, "assistant", call("a"))]
