@@ -1,7 +1,7 @@
 """Tools that keep one key from putting a large share of a table into a single task.
 
-Aggregates combine before they shuffle, and adaptive execution splits the hot side of a lookup join.
-What is left to handle here are ordered work within a group and many-to-many joins.
+Aggregates combine before they shuffle. What is left to handle here are ordered work within a group,
+lookups on a key that is known to be crowded, and many-to-many joins.
 """
 
 import math
@@ -34,8 +34,17 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its size allows; otherwise Spark picks the join."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= MAX_BROADCAST_FILE_BYTES else table
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def join_crowded(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of a stored table to rows of which one ``key`` may have most.
+
+    A small table is broadcast. For any other the rows are counted first, and crowded keys salted.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return spread_join(rows, table, [key], keep_unmatched=how == "left")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -154,6 +163,11 @@ def spread_join(
     return joined.drop("_left_lane", "_right_lane", "_left_lanes", "_right_lanes")
 
 
+def _is_small(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= MAX_BROADCAST_FILE_BYTES
+
+
 def _lanes_of_crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     limit = max_group_rows(left.sparkSession)
     # Structs are equal even where their fields are null, so a crowd of null keys is spread too.

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse import schemas
-from gradehouse.operators.skew import broadcast_if_small, lookup_table
+from gradehouse.operators.skew import broadcast_if_small, join_crowded, lookup_table
 from gradehouse.sources.snapshots import Snapshot, SnapshotStore
 from gradehouse.sources.tables import local_table, read_table
 
@@ -74,13 +74,17 @@ class Warehouse:
 
         An inner join drops rows whose key is null or unknown; ``how="left"`` keeps them. Terms and
         grades have so few keys that a shuffle on them would use only a few tasks, so they are
-        broadcast. Students and courses grow with the data and are left to adaptive execution.
+        broadcast. A course may be taken by everybody, so its key is salted in rows about students.
+        A student has few rows by comparison, and is left to adaptive execution.
         """
         for dimension in dimensions:
-            table = getattr(self, f"dim_{dimension}")
+            table, key = getattr(self, f"dim_{dimension}"), f"{dimension}_sk"
             if dimension in ("term", "grade"):
-                table = broadcast_if_small(table)
-            rows = rows.join(table, f"{dimension}_sk", how)
+                rows = rows.join(broadcast_if_small(table), key, how)
+            elif dimension == "course" and "student_sk" in rows.columns:
+                rows = join_crowded(rows, table, key, how)
+            else:
+                rows = rows.join(table, key, how)
         return rows
 
     def enrollments(self, *dimensions: str, how: str = "inner") -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gradehouse import Warehouse
 from gradehouse.analysis.rankings import student_gpas, top_student
 from gradehouse.models.effects import laid_out
+from gradehouse.operators import skew
 from gradehouse.plans import audits, documents, loading, publishing, reports, trends
 from gradehouse.sources.scratch import scratch_table
-from tests.builders import executed_plans, session_settings, warehouse_of
+from tests.builders import executed_plans, rows_of, session_settings, warehouse_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -80,6 +81,26 @@ def test_no_cross_join_and_no_step_in_a_single_task(spark, awkward_dir, job):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", "".join(plans))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.enrollment_details,
+        reports.student_failure_share,
+        loading.resolve_records,
+        loading.load_records,
+        trends.credit_progress,
+        trends.grade_distribution_cube,
+    ],
+)
+def test_courses_too_many_to_broadcast_are_salted(spark, awkward_dir, monkeypatch, job):
+    broadcast = rows_of(job(spark, awkward_dir))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_FILE_BYTES", -1)
+    tiny_groups = {skew.MAX_GROUP_ROWS_SETTING: "2"}
+    with session_settings(spark, tiny_groups), executed_plans(spark) as plans:
+        assert rows_of(job(spark, awkward_dir)) == broadcast
+    assert re.search(r"hashpartitioning\(course_\w+#\w+, _left_lane", "".join(plans))
+
+
 @pytest.mark.parametrize("kind", ["student", "course"])
 def test_solver_steps_shuffle_the_effects_and_not_the_results(spark, kind):
     facts = warehouse_of(spark, [(n, 1, 20201, "A") for n in range(40)]).fact_enrollment
