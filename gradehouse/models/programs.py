@@ -1,9 +1,9 @@
 """Inferring study programs, which no load writes, from the courses students took."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.operators.skew import lookup_table, measured_lookup_table
+from gradehouse.operators.skew import join_crowded, measured_lookup_table
 from gradehouse.sources.scratch import scratch_table
 from gradehouse.warehouse import Warehouse
 
@@ -11,14 +11,14 @@ from gradehouse.warehouse import Warehouse
 RESOLUTION = 1e-6
 
 
-def infer_study_programs(warehouse: Warehouse, votes_per_course: int = 6) -> DataFrame:
+def infer_study_programs(warehouse: Warehouse) -> DataFrame:
     """A ``predicted_program`` beside the stored one, for every student who took a course.
 
-    This is naive Bayes in sparse form. A course speaks only for the ``votes_per_course`` programs
-    that most of its students are in, by their lead over the next one, relative to the program's
-    size. A student is scored for those programs and the largest of all, so the work follows the
-    enrollments however many programs there are. Their own program is taken out of every count
-    before anything is chosen, so comparing the two columns measures the accuracy.
+    This is naive Bayes in sparse form. A course speaks for every program that any of its students
+    are in, by their number relative to the program's size. A student is scored for those programs
+    and the largest of all, which no other program without evidence can beat. Their own program is
+    taken out of every count before anything is chosen, so comparing the two columns measures the
+    accuracy.
     """
     taken = warehouse.fact_enrollment.select("student_sk", "course_sk").dropna().distinct()
     taken = warehouse.describe(taken, "student").select(*taken.columns, "study_program")
@@ -30,32 +30,19 @@ def infer_study_programs(warehouse: Warehouse, votes_per_course: int = 6) -> Dat
         students.dropna().groupBy(program).agg(F.count("*").alias("size")), n_labelled=F.sum("size")
     )
 
-    # Leaving one student out can put only one program behind, so one more than needed is kept.
     counts = taken.dropna().groupBy("course_sk", program).agg(F.count("*").alias("n_students"))
-    commonest_first = Window.partitionBy("course_sk").orderBy(F.desc("n_students"), "program")
-    leading = lookup_table(
-        counts.withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= votes_per_course + 2)
-        .groupBy("course_sk")
-        .agg(F.collect_list(F.struct("n_students", "program")).alias("leading"))
-    )
+    votes = join_crowded(taken, scratch_table(counts), "course_sk")
+    n_peers = (F.col("n_students") - _is_own(F.col("program"))).alias("n_peers")
+    votes = votes.select(*students.columns, n_peers, "program")
+    # Leaving one student out can put only one program behind, so one more than needed is kept.
     largest = [row.program for row in sizes.orderBy(F.desc("size"), "program").take(2)]
-
-    def by_others(tally: Column) -> Column:
-        fewer = _is_own(tally["program"]) - tally["n_students"]
-        return F.struct(fewer.alias("negated"), tally["program"].alias("program"))
-
-    ranked = F.array_sort(F.transform("leading", by_others))
-    runner_up = F.coalesce(-F.get(ranked, votes_per_course)["negated"], F.lit(0)).alias("runner_up")
-    chosen = F.inline(F.slice(ranked, 1, votes_per_course))
-    votes = taken.join(leading, "course_sk").select(*students.columns, runner_up, chosen)
     fallback = F.explode(F.lit(largest).cast("array<string>"))
-    unsupported = students.select("*", F.lit(0), F.lit(0), fallback)
+    unsupported = students.select("*", F.lit(0), fallback)
     candidates = votes.union(unsupported).join(sizes, "program")
 
     n_others = total["n_labelled"] - F.col("study_program").isNotNull().cast("int")
     prior = F.try_divide(F.col("size") - _is_own(F.col("program")), n_others)
-    evidence = _whole(F.log(F.try_divide(prior - F.col("negated"), prior + F.col("runner_up"))))
+    evidence = _whole(F.log(F.try_divide(prior + F.col("n_peers"), prior)))
     score = (F.sum(evidence) + F.min(_whole(F.log(prior)))).alias("score")
     scores = candidates.groupBy("student_sk", "program").agg(score).dropna()
     best = F.min(F.struct(-F.col("score"), "program"))["program"].alias("predicted_program")

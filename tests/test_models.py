@@ -15,6 +15,7 @@ from gradehouse.models.dropout import predict_dropout
 from gradehouse.models.effects import difficulty_adjusted_grades
 from gradehouse.models.grades import predict_course_failure, predict_grade_points
 from gradehouse.models.programs import infer_study_programs
+from gradehouse.operators import skew
 from gradehouse.plans import predictions
 from tests.builders import GRADE_BY_LETTER, rows_of, table, warehouse_of
 from tests.comparison import connect
@@ -147,6 +148,24 @@ def test_a_students_own_program_has_no_say(spark, stored, predicted):
     assert [row[-1] for row in rows_of(infer_study_programs(warehouse))] == predicted
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("salted", [False, True])
+def test_a_small_program_is_found_behind_many_larger_ones(spark, monkeypatch, salted):
+    if salted:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_FILE_BYTES", -1)
+    # Eight programs outnumber the small one in each course, but it alone takes all three.
+    members = [("Small", range(3))] * 2 + [(None, range(3))]
+    members += [(f"P{course}{n}", [course]) for course in range(3) for n in range(8)] * 3
+    results = [(key, c, 20211, "A") for key, (_, courses) in enumerate(members) for c in courses]
+    students = [(key, f"S{key:03d}", "", 2020, member[0]) for key, member in enumerate(members)]
+    dim_student = table(spark, "dim_student", students)
+    warehouse = replace(warehouse_of(spark, results), dim_student=dim_student)
+
+    predicted = [row[-1] for row in rows_of(infer_study_programs(warehouse))]
+    first_other = [f"P{course}{int(n == 0)}" for course in range(3) for n in range(8)]
+    assert predicted == ["Small"] * 3 + first_other * 3
+
+
 def test_clusters_explain_most_of_the_spread_in_profiles(spark, sample_dir):
     clustered = predictions.cluster_student_profiles(spark, sample_dir)
     rows = clustered.toPandas().set_index("student_id")
