@@ -2,7 +2,8 @@
 
 Fixed patterns find the well-known forms. For the rest, two character Markov models are compared:
 one of random strings and one of ordinary identifiers. A token that is far likelier under the first
-is a secret. Scanning and redacting are expressions on one row, and shuffle nothing.
+is a secret. Like an assigned value, it must have at least 12 characters to count as one. Scanning
+and redacting are expressions on one row, and shuffle nothing.
 """
 
 import math
@@ -22,13 +23,13 @@ ASSIGNMENT = (
 )
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_RUN = r"[0-9a-f]{16,}"
-MIN_ASSIGNED_LENGTH = 12
+MIN_SECRET_LENGTH = 12
 PATTERN_KINDS = ("assign", "access", "hex")
 
 # The characters that the models know, by class, and the tokens that they judge.
 CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+=", "/_-")
 ALPHABET = "".join(CLASSES)
-CANDIDATE = f"[{ALPHABET}]{{16,}}"
+CANDIDATE = f"[{ALPHABET}]{{{MIN_SECRET_LENGTH},}}"
 
 # State 0 is the start of a token or a foreign character; the others follow the alphabet.
 _CLASS_OF_STATE = [-1, *(number for number, members in enumerate(CLASSES) for _ in members)]
@@ -87,7 +88,7 @@ def secret_spans(text: Column, model: SecretModel, min_evidence: float = 12.0) -
     """The spans of kinds ``assign``, ``access``, ``hex`` and the learned ``random`` in a text."""
 
     def is_long_enough(assignment: Column) -> Column:
-        return F.length(F.regexp_extract(assignment, ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
+        return F.length(F.regexp_extract(assignment, ASSIGNMENT, 2)) >= MIN_SECRET_LENGTH
 
     def looks_random(token: Column) -> Column:
         return model.log_likelihood_ratio(token) >= min_evidence

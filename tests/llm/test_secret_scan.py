@@ -65,6 +65,16 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
     assert len(found) >= 0.98 * len(keys)
 
 
+def test_short_keys_are_masked_without_a_telling_name(spark, model):
+    keys = ["q7ZxK2vJ9wQ4zXj"[:length] for length in range(12, 16)]
+    forms = ["pwd: {} é", "Bearer {}"]
+    clean = ["getUserByName", "MAX_POOL_SIZE", "src/main/java", "international", "report_2024_05"]
+    texts = [form.format(key) for form in forms for key in keys] + clean
+    masked = redact_secrets(table(spark, list(enumerate(texts))), model, mask="#")
+    expected = [form.format("#") for form in forms for _ in keys] + clean
+    assert [row.text for row in masked.collect()] == expected
+
+
 def test_the_labels_decide(spark):
     rows = [("abababab", True), ("aabbaabb", False), (None, True), ("a", None), ("", False)] * 9
     model = fit_secret_model(table(spark, rows, "value string, is_secret boolean"))
