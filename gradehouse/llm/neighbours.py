@@ -135,7 +135,9 @@ def search_index(
     at_home = materialize(_route(_usable(queries, id_col, vector_col), index.cells))
     nearby = scratch_table(_best(search_cells(at_home.withColumn("bar", F.lit(-math.inf))), k))
     bars = nearby.where(F.col("rank") == k).select("query_id", "score").toDF("id", "bar")
-    onward = at_home.withColumnRenamed("cell", "home").join(bars, "id", "left").fillna(-1.0, "bar")
+    onward = at_home.withColumnRenamed("cell", "home").join(bars, "id", "left")
+    # Without a k-th neighbour there is no distance to prune against, so the reach is infinite.
+    onward = onward.fillna(-math.inf, "bar")
     elsewhere = _route(onward, index.cells, factor).where(F.col("cell") != F.col("home"))
     return _best(nearby.drop("rank").union(search_cells(materialize(elsewhere))), k)
 

@@ -82,6 +82,14 @@ def test_copies_and_ties_go_to_the_smaller_id(spark):
     assert_same(search_index(build_index(rows), rows), brute_force(vectors, vectors))
 
 
+def test_a_query_far_from_a_crowd_of_copies_still_gets_all_its_neighbours(spark):
+    remote = {1000: [0.0, 1.0], 1001: [-1.0, 0.0], 1002: [-1.0, 2.0]}
+    vectors = dict.fromkeys(range(1000), [1.0, 0.0]) | remote
+    rows = table(spark, list(vectors.items()), SCHEMA)
+    found = search_index(build_index(rows), rows.where("vec_id >= 1000"))
+    assert_same(found, brute_force(vectors, remote))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [0.0, 1e-300])]
