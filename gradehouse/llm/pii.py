@@ -38,6 +38,7 @@ from gradehouse.sources.scratch import materialize_measuring
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 LABELS = ("outside", *PATTERN_KINDS, "name")
+_NAME = LABELS.index("name")
 
 # The look-behinds and possessive repeats change no match, but keep the search linear.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -66,9 +67,12 @@ TEMPLATES = (
     [(WORD, -3), (WORD, -2), (SHAPE, -1), (SHAPE, 0)],
 )
 _REACH = 3
+_OWN_WORD = TEMPLATES.index([(WORD, 0)])
 
 # Capitalised words and numbers of this length are mentions. Words are alike if they start with the
-# same letters, ignoring case and accents, which ties a name to its inflected forms.
+# same letters, ignoring case and accents, which ties a name to its inflected forms. Shorter and
+# lower-case words become mentions once they repeat a name. Shorter numbers never do, or a country
+# code would turn every 1 in its text into a phone number.
 MIN_MENTION_LENGTH = 3
 STEM_LENGTH = 6
 
@@ -171,7 +175,22 @@ def _find_spans(
     chars = characters(texts)
     tokens = tokenize(chars)
     observed = _token_labels(chars, tokens, matches)
-    marginals = field.marginals(_numbered(_graph(chars, tokens), known), observed)
+    hashed = _graph(chars, tokens)
+    graph = _numbered(hashed, known)
+    marginals = field.marginals(graph, observed)
+
+    # A name that is found through a new tie may have repeats of its own.
+    repeats = np.zeros(len(observed), bool)
+    while (is_name := marginals[:, _NAME] >= min_probability).any():
+        words = mix(hashed.features[_OWN_WORD].view(np.uint64), tokens.text_no.astype(np.uint64))
+        alike = is_name | _may_be_name(chars, tokens, graph, field, marginals)
+        alike &= np.isin(words, words[is_name])
+        alike[alike] = pd.Index(words[alike]).duplicated(keep=False)
+        if not (alike & ~repeats & (graph.group < 0)).any():
+            break
+        repeats |= alike
+        graph = _graph(chars, tokens, repeats)._replace(features=graph.features)
+        marginals = field.marginals(graph, observed)
 
     unsure = np.flatnonzero((marginals[:, OUTSIDE] < 0.5) & (observed == OUTSIDE))
     row, label = np.nonzero(marginals[unsure] >= min_probability)
@@ -187,6 +206,21 @@ def _find_spans(
     return [sorted(own, key=lambda span: (span[1], LABELS.index(span[0]))) for own in found]
 
 
+def _may_be_name(
+    chars: Characters, tokens: Tokens, graph: Graph, field: Field, marginals: np.ndarray
+) -> np.ndarray:
+    """The words that are no other kind of personal data, and could repeat a name.
+
+    One that was learned as ordinary prose must be written like a name, so that Dr. Will and
+    Dr. A. Ito do not claim every "will" and "a".
+    """
+    weights = field.unary.take(graph.features[_OWN_WORD], axis=0)
+    is_prose = weights[:, _NAME] < weights[:, OUTSIDE]
+    like_name = chars.map(str.isupper, bool).take(tokens.start) & (tokens.end - tokens.start > 1)
+    is_free = np.isin(marginals.argmax(axis=1), [OUTSIDE, _NAME])
+    return (tokens.kind == LETTER) & is_free & (like_name | ~is_prose)
+
+
 def _token_labels(chars: Characters, tokens: Tokens, spans: Sequence[Sequence[Span]]) -> np.ndarray:
     labels = np.full(len(tokens.start), OUTSIDE)
     for offset, own in zip(chars.starts, spans, strict=True):
@@ -196,8 +230,8 @@ def _token_labels(chars: Characters, tokens: Tokens, spans: Sequence[Sequence[Sp
     return labels
 
 
-def _graph(chars: Characters, tokens: Tokens) -> Graph:
-    """The tokens' ties, and their features as hashes."""
+def _graph(chars: Characters, tokens: Tokens, repeats: np.ndarray | bool = False) -> Graph:
+    """The tokens' ties, and their features as hashes. ``repeats`` are mentions in any form."""
     start, end, kind, _ = tokens
     is_word, is_number = kind == LETTER, kind == DIGIT
     is_upper = chars.map(str.isupper, bool)
@@ -216,12 +250,12 @@ def _graph(chars: Characters, tokens: Tokens) -> Graph:
     words = np.where(is_number, shapes, spellings)
     features = _features(tokens, np.stack([words, shapes, classes]))
 
-    is_mention = (is_capital | is_number) & (end - start >= MIN_MENTION_LENGTH) & ~in_identifier
-    mentions = np.flatnonzero(is_mention)
+    is_mention = (is_capital | is_number) & (end - start >= MIN_MENTION_LENGTH)
+    mentions = np.flatnonzero((is_mention | repeats) & ~in_identifier)
     stem_end = np.where(is_word, np.minimum(end, start + STEM_LENGTH), end)
     stems = hash_of(start[mentions], stem_end[mentions])
     neighbours, group = connect(tokens.text_no, mentions, stems)
-    shared_label = np.where(is_number, LABELS.index("phone"), LABELS.index("name"))
+    shared_label = np.where(is_number, LABELS.index("phone"), _NAME)
     return Graph(features, neighbours, group, np.where(group >= 0, shared_label, OUTSIDE))
 
 

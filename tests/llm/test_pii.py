@@ -105,6 +105,26 @@ def test_a_label_reaches_every_mention_however_many(spark, model, name, n_bare):
     assert without == []
 
 
+@pytest.mark.parametrize(
+    ("name", "again"), [("Wu", "Wu"), ("Li", "Li"), ("Ng", "ng"), ("Okafor", "okafor")]
+)
+def test_a_label_reaches_short_and_lower_case_repeats(spark, model, name, again):
+    bare = " ".join(f"{prose(n, 8)}. we told {again} about it." for n in range(3))
+    with_cue, without = learned(spark, model, f"We met Dr. {name} there. {bare}", bare)
+    assert with_cue == [("name", name)] + [("name", again)] * 3
+    assert without == []
+
+
+def test_a_label_does_not_claim_ordinary_words_or_small_numbers(spark, model):
+    assert learned(
+        spark,
+        model,
+        f"We met Dr. Will there. {prose(1, 8)} and we will see.",
+        f"We met Dr. Okafor there. {prose(2, 8)} at okafor@example.org today.",
+        f"at +44 20 7946 0958 and {prose(3, 8)} or 20 later",
+    ) == [[("name", "Will")], [("name", "Okafor")], []]
+
+
 @pytest.mark.parametrize("number", ["555-0142", "1999-2004", "100 000", "250,000", "800-1200"])
 def test_repetition_alone_makes_no_phone_number(spark, model, number):
     text = " ".join(f"{prose(n, 8)} or {number} later." for n in range(20))
