@@ -57,19 +57,25 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_mounted(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``doc_id`` and ``n_bytes`` of the transcripts in a mounted folder, streamed by a task."""
+    """The ``doc_id`` and ``n_bytes`` of the transcripts in a mounted folder.
+
+    A directory cannot be read by range, so one task streams the names. The sizes, which cost a call
+    for each file, are fetched by many tasks.
+    """
 
     def pages(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with os.scandir(_open_folder(folder)[1]) as entries:
             transcripts = (
-                {"doc_id": entry.name, "n_bytes": entry.stat().st_size}
+                {"doc_id": entry.name}
                 for entry in entries
                 if entry.name.endswith(TRANSCRIPT_SUFFIX) and entry.is_file()
             )
             for page in itertools.batched(transcripts, FILES_PER_PAGE):
                 yield pa.RecordBatch.from_pylist(list(page))
 
-    return spark.range(1, numPartitions=1).mapInArrow(pages, _LISTING)
+    names = spark.range(1, numPartitions=1).mapInArrow(pages, "doc_id string")
+    spread = names.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return spread.mapInArrow(functools.partial(_measure_files, folder), _LISTING)
 
 
 def list_remote(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +121,13 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
 
 
+def _measure_files(folder: str, listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, path = _open_folder(folder)
+    for batch in listing:
+        found = files.get_file_info([f"{path}/{name}" for name in batch["doc_id"].to_pylist()])
+        yield batch.append_column("n_bytes", pa.array([file.size for file in found], pa.int64()))
+
+
 def _read_files(folder: str, listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, path = _open_folder(folder)
 

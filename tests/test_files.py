@@ -37,6 +37,17 @@ def test_scan_takes_exactly_the_lower_case_pdf_files_at_the_top(spark, tmp_path,
     assert rows_of(folders.list_remote(spark, str(tmp_path))) == sorted(row[:2] for row in expected)
 
 
+def test_sizes_in_a_mounted_folder_are_fetched_by_several_tasks(spark, tmp_path):
+    sizes = {f"{number:02d}.pdf": number for number in range(40)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(b"x" * size)
+
+    listing = folders.list_mounted(spark, str(tmp_path))
+
+    assert rows_of(listing) == list(sizes.items())
+    assert len(set(rows_of(listing.selectExpr("spark_partition_id() AS task")))) > 1
+
+
 def test_a_missing_folder_fails_the_job(spark, tmp_path):
     with pytest.raises(PythonException, match="FileNotFoundError"):
         read_folder(spark, str(tmp_path / "nowhere"))
