@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.functions.logic import any_of
-from gradehouse.operators.skew import fits_broadcast, measured_lookup_table
+from gradehouse.operators.skew import fits_broadcast, lookup_table, measured_lookup_table
 from gradehouse.sources.partitions import PartitionedTable
 from gradehouse.sources.scratch import materialize_measuring
 from gradehouse.sources.snapshots import Draft
@@ -130,3 +130,24 @@ def replace_rows(
         kept = stored.join(keys, list(key), "left_anti")
         table.replace(touched, rows.unionByName(kept), stored.count() + measured["n_rows"])
     return table.read(touched if table.n_partitions == n_partitions else None)
+
+
+def add_rows(draft: Draft, name: str, rows: DataFrame, key: str) -> None:
+    """Add ``rows``, which are read several times, to a table that is partitioned by ``key``."""
+    table = PartitionedTable(draft, name, key, rows.limit(0))
+    if n_rows := rows.count():
+        touched = table.touched_by(rows)
+        stored = table.read(touched)
+        table.replace(touched, rows.unionByName(stored), stored.count() + n_rows)
+
+
+def stored_partners(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A table's rows that share their ``key`` with any of the stored ``rows``, of the same schema.
+
+    Only the partitions in question, by the key's first column, are read.
+    """
+    table = PartitionedTable(draft, name, key[0], rows.limit(0))
+    if not table.entry:
+        return table.initial
+    keys = lookup_table(rows.select(*key).distinct())
+    return table.read(table.touched_by(keys)).join(keys, list(key), "left_semi")

@@ -7,8 +7,10 @@ from pyspark.sql.types import DoubleType
 
 from gradehouse.analysis.failures import count_failures, rates_by_course_name
 from gradehouse.functions.text import fold
-from gradehouse.operators.upsert import replace_rows
+from gradehouse.operators.skew import reduce_groups
+from gradehouse.operators.upsert import add_rows, replace_rows, stored_partners
 from gradehouse.schemas import ENROLLMENT_KEY, INT, LONG, RECORD_KEY, TEXT, struct_of
+from gradehouse.sources.scratch import scratch_table
 from gradehouse.sources.snapshots import Draft, SnapshotStore
 from gradehouse.streaming.runner import follow
 from gradehouse.warehouse import Warehouse
@@ -16,6 +18,7 @@ from gradehouse.warehouse import Warehouse
 COURSE_COUNTS = "course_counts"
 FAILURE_RATES = "failure_rates"
 GRADE_CONFLICTS = "grade_conflicts"
+GRADE_REPORTS = "grade_reports"
 
 FAILURE_RATES_SCHEMA = struct_of(
     course_name=TEXT, n_graded=LONG, n_failed=LONG, failure_rate=DoubleType()
@@ -50,26 +53,35 @@ def watch_grade_conflicts(
 ) -> StreamingQuery:
     """List in ``grade_conflicts`` the enrollments that were reported with different letters.
 
-    Letters are compared ignoring case and accents. The state is the key of each record, since a
-    copy may come any time later, and a summary of each enrollment. A batch writes only those it
-    changes.
+    Letters are compared ignoring case and accents. A copy of a record may come any time later, so
+    all are remembered: not in memory, but in ``grade_reports``, which is partitioned by student. A
+    batch judges only the enrollments that it names.
     """
 
-    def update(conflicts: DataFrame, draft: Draft) -> None:
-        replace_rows(draft, GRADE_CONFLICTS, conflicts, ENROLLMENT_KEY)
+    def update(arrived: DataFrame, draft: Draft) -> None:
+        earlier = stored_partners(draft, GRADE_REPORTS, arrived, ENROLLMENT_KEY)
+        conflicts = reduce_groups(arrived.unionByName(earlier), "student_id", _conflicts)
+        replace_rows(draft, GRADE_CONFLICTS, scratch_table(conflicts), ENROLLMENT_KEY)
+        add_rows(draft, GRADE_REPORTS, arrived.join(earlier, RECORD_KEY, "left_anti"), "student_id")
 
+    reports = records.select(*RECORD_KEY, *ENROLLMENT_KEY, "grade_letter")
+    return follow(reports, store, update, interval)
+
+
+def _conflicts(reports: DataFrame) -> DataFrame:
     report = F.struct(*RECORD_KEY, "grade_letter")
-    summaries = (
-        records.select(*RECORD_KEY, *ENROLLMENT_KEY, "grade_letter")
-        .dropDuplicates(RECORD_KEY)
+    return (
+        reports.distinct()
+        .groupBy(*ENROLLMENT_KEY, fold("grade_letter").alias("letter"))
+        .agg(F.count("*").alias("n"), F.min(report).alias("first"), F.max(report).alias("last"))
         .groupBy(*ENROLLMENT_KEY)
         .agg(
-            F.count("*").alias("n_records"),
-            F.size(F.collect_set(fold("grade_letter"))).alias("n_letters"),
-            F.min(report)["doc_id"].alias("first_doc_id"),
-            F.min(report)["grade_letter"].alias("first_letter"),
-            F.max(report)["doc_id"].alias("last_doc_id"),
-            F.max(report)["grade_letter"].alias("last_letter"),
+            F.sum("n").alias("n_records"),
+            F.count("*").cast("int").alias("n_letters"),
+            F.min("first")["doc_id"].alias("first_doc_id"),
+            F.min("first")["grade_letter"].alias("first_letter"),
+            F.max("last")["doc_id"].alias("last_doc_id"),
+            F.max("last")["grade_letter"].alias("last_letter"),
         )
+        .where(F.col("n_letters") > 1)
     )
-    return follow(summaries.where(F.col("n_letters") > 1), store, update, interval)
