@@ -1,7 +1,7 @@
 """Streams of transcript requests.
 
 A row that arrives again is ignored and a late one still counts, however much later. These streams
-therefore have no watermark, and Spark's state store remembers every key.
+therefore have no watermark, and remember every key.
 """
 
 import datetime
@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradehouse.analysis.progress import student_standings
 from gradehouse.operators.skew import lookup_table
+from gradehouse.operators.upsert import add_rows, stored_partners
 from gradehouse.schemas import LONG, RECORD_KEY, TABLES, TEXT, TIME, struct_of
+from gradehouse.sources.scratch import scratch_table
 from gradehouse.sources.snapshots import Draft, Snapshot, SnapshotStore
 from gradehouse.sources.tables import local_table
 from gradehouse.streaming.runner import follow
@@ -20,10 +22,14 @@ from gradehouse.warehouse import Warehouse
 
 ANSWERS = "answers"
 MATCHES = "matches"
+ARRIVALS = "arrivals"
 
 _MATCH_KEY = {"request_id": LONG, "doc_id": TEXT, "student_id": TEXT, "requested_at": TIME}
 _MATCH_SCHEMA = struct_of(**_MATCH_KEY, received_at=TIME, n_records=LONG)
 
+# An arrival is a request, or up to 64 records of a document as the ``bits`` of one ``word``.
+_ARRIVAL_KEY = ["student_id", "request_id", "requested_at", "doc_id", "received_at", "word"]
+
 
 def answer_requests(
     requests: DataFrame, store: SnapshotStore, warehouse: Warehouse, interval: str | None = None
@@ -57,39 +63,75 @@ def watch_outdated_requests(
 ) -> StreamingQuery:
     """Match requests with their student's records received soon after; see ``outdated_requests``.
 
-    The two streams are joined by student and period, so an arrival meets only the other side's rows
-    of about its own time. Records are dealt into ``lanes`` and the far fewer requests are copied to
-    each, which spreads a busy student. Both parameters must stay the same for the life of a store.
+    What either stream has brought is kept in ``arrivals``, partitioned by student, with one bit for
+    each record. A batch drops what is already there, and adds the matches that the rest make.
+
+    The sides are joined by student and period, so an arrival meets only the other side's rows of
+    about its own time. Documents are dealt into ``lanes`` and the requests are copied to each,
+    which spreads a busy student. ``within`` must stay the same for the life of a store.
     """
     span = within // datetime.timedelta(microseconds=1)
+
+    def update(arrived: DataFrame, draft: Draft) -> None:
+        offered = scratch_table(_as_bits(arrived))
+        earlier = stored_partners(draft, ARRIVALS, offered, ["student_id"])
+        fresh = scratch_table(_unseen(offered, earlier))
+        of_fresh_requests = _matches(fresh, fresh.unionByName(earlier), span, lanes)
+        matched = of_fresh_requests.unionByName(_matches(earlier, fresh, span, lanes))
+        draft.append(MATCHES, _per_document(matched))
+        add_rows(draft, ARRIVALS, fresh, "student_id")
+
+    both = requests.select("request_id", "student_id", "requested_at").unionByName(
+        records.select(*RECORD_KEY, "student_id", "received_at"), allowMissingColumns=True
+    )
+    named = both.where(F.col("student_id").isNotNull())
+    return follow(named, store, update, interval, output_mode="append")
+
+
+def outdated_requests(snapshot: Snapshot) -> DataFrame:
+    """One row per request and later document, even if the document came in several batches."""
+    return _per_document(snapshot.read_or_empty(MATCHES, _MATCH_SCHEMA))
+
+
+def _as_bits(arrived: DataFrame) -> DataFrame:
+    place = F.pmod(F.coalesce("row_no", F.lit(0)), 64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    in_words = arrived.withColumn("word", F.shiftright("row_no", 6))
+    return in_words.groupBy(*_ARRIVAL_KEY).agg(F.bit_or(bit).alias("bits"))
+
+
+def _unseen(offered: DataFrame, earlier: DataFrame) -> DataFrame:
+    unseen = F.bitwise_not(F.coalesce(F.bit_or("seen"), F.lit(0)))
+    return (
+        offered.unionByName(earlier.withColumnRenamed("bits", "seen"), allowMissingColumns=True)
+        .groupBy(*_ARRIVAL_KEY)
+        .agg(F.bit_or("bits").bitwiseAND(unseen).alias("bits"))
+        .where(F.col("bits") != 0)
+    )
+
+
+def _matches(asking: DataFrame, bringing: DataFrame, span: int, lanes: int) -> DataFrame:
+    """The requests among some arrivals, with the records among others up to ``span`` later."""
     asked_at, received_at = F.unix_micros("requested_at"), F.unix_micros("received_at")
 
     def period(instant: Column) -> Column:
         return instant - F.pmod(instant, F.lit(span))
 
     asked = (
-        requests.select("request_id", "student_id", "requested_at")
-        .dropDuplicates(["request_id"])
+        asking.where(F.col("requested_at").isNotNull())
+        .select("request_id", "student_id", "requested_at")
         .withColumn("period", F.explode(F.array(period(asked_at), period(asked_at) + span)))
         .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     )
-    received = (
-        records.select(*RECORD_KEY, "student_id", "received_at")
-        .dropDuplicates(RECORD_KEY)
-        .withColumns({"period": period(received_at), "lane": F.pmod(F.hash(*RECORD_KEY), lanes)})
+    received = bringing.where(F.col("received_at").isNotNull()).select(
+        *("doc_id", "student_id", "received_at"),
+        F.bit_count("bits").alias("n_records"),
+        period(received_at).alias("period"),
+        F.pmod(F.hash("doc_id", "word"), lanes).alias("lane"),
     )
-    pairs = asked.join(received, ["student_id", "period", "lane"])
-
-    def update(matched: DataFrame, draft: Draft) -> None:
-        draft.append(MATCHES, _per_document(matched.withColumn("n_records", F.lit(1))))
-
-    soon_after = pairs.where((received_at - asked_at).between(1, span))
-    return follow(soon_after, store, update, interval, output_mode="append")
-
-
-def outdated_requests(snapshot: Snapshot) -> DataFrame:
-    """One row per request and later document, even if the document came in several batches."""
-    return _per_document(snapshot.read_or_empty(MATCHES, _MATCH_SCHEMA))
+    # Size estimates leave out the requests' copies, and would let far too many be broadcast.
+    pairs = asked.hint("merge").join(received, ["student_id", "period", "lane"])
+    return pairs.where((received_at - asked_at).between(1, span))
 
 
 def _per_document(matches: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """What keeps the memory of a task bounded, and shuffles small, as the tables grow."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from gradehouse.operators import skew
 from gradehouse.plans import streams
 from gradehouse.sources.snapshots import STREAM_CHECKPOINT
 from tests.builders import (
+    NEW_YEAR,
     record,
     rows_of,
     session_settings,
@@ -36,3 +39,16 @@ def test_grade_conflicts_remember_earlier_records_on_disk(spark, tmp_path, store
         conflicts = streams.stream_grade_corrections(spark, data_dir, store.root)
     assert [row[3:] for row in rows_of(conflicts)] == [(3, 2, "a", "E", "c", "A")]
     assert not holds_state_in_executors(store)
+
+
+def test_a_document_sent_in_overlapping_parts_counts_each_record_once(spark, tmp_path, store):
+    later = NEW_YEAR + datetime.timedelta(days=1)
+    for request_ids, row_numbers in (([1], [-1, 0, 63, 63]), ([1, 2], [0, 1, 63, 64, 2**31 - 1])):
+        delivery = {
+            "transcript_requests": [(key, "5026231001", NEW_YEAR) for key in request_ids],
+            "course_records": [record("a", row_no, at=later) for row_no in row_numbers],
+        }
+        data_dir = write_tables(tmp_path, delivery)
+        outdated = streams.stream_outdated_requests(spark, data_dir, store.root)
+    assert rows_of(outdated, "request_id", "doc_id", "n_records") == [(1, "a", 6), (2, "a", 6)]
+    assert not holds_state_in_executors(store)
