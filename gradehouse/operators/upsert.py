@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.functions.logic import any_of
-from gradehouse.operators.skew import fits_broadcast, lookup_table, measured_lookup_table
+from gradehouse.operators.skew import (
+    fits_broadcast,
+    is_small,
+    lookup_table,
+    measured_lookup_table,
+    sift,
+)
 from gradehouse.sources.partitions import PartitionedTable
-from gradehouse.sources.scratch import materialize_measuring
+from gradehouse.sources.scratch import materialize_measuring, scratch_table
 from gradehouse.sources.snapshots import Draft
 
 # New rows are dealt into this many lanes, each with its own residue class of surrogate keys.
@@ -63,16 +69,21 @@ class Upsert:
         really changes are rewritten. Returns a part of the result that has every incoming key.
         """
         table = PartitionedTable(draft, name, self.natural_key[0], initial)
-        n_partitions, is_small = table.n_partitions, False
-        if n_partitions > 1:
-            incoming, measured = measured_lookup_table(incoming)
-            is_small = fits_broadcast(measured["n_bytes"])
+        n_partitions = table.n_partitions
+        is_large = n_partitions > 1 or not is_small(table.read())
+        if is_large:
+            incoming, measured = measured_lookup_table(incoming, scratch_table)
         touched = table.touched_by(incoming)
         stored = table.read(touched)
         n_stored, highest = stored.agg(F.count("*"), highest_key(self.surrogate_key)).first()
         highest = max(highest, table.entry.get("highest_key", 0))
 
-        partners = stored.join(incoming, self.natural_key, "left_semi") if is_small else stored
+        if not is_large:
+            partners = stored
+        elif fits_broadcast(measured["n_bytes"]):
+            partners = stored.join(incoming, self.natural_key, "left_semi")
+        else:
+            partners, _ = sift(stored, incoming, self.natural_key[0])
         changed, found = materialize_measuring(
             self._changes(partners, incoming, highest),
             n_added=F.count_if(~F.col("_altered")),
@@ -81,15 +92,17 @@ class Upsert:
             partitions=F.collect_set(table.partition()),
         )
         if found["partitions"] or not table.entry:
-            outdated = changed.where("_altered").select(self.surrogate_key)
-            if fits_broadcast(8 * found["n_altered"]):
-                outdated = F.broadcast(outdated)
             if set(found["partitions"]) != touched:
                 stored = table.read(found["partitions"])
                 n_stored = stored.count()
-            kept = stored.join(outdated, self.surrogate_key, "left_anti")
-            rows = changed.select(stored.columns).unionByName(kept)
-            table.replace(found["partitions"], rows, n_stored + found["n_added"])
+            rows = changed.select(stored.columns)
+            outdated = changed.where("_altered").select(self.surrogate_key)
+            if fits_broadcast(8 * found["n_altered"]):
+                kept = stored.join(F.broadcast(outdated), self.surrogate_key, "left_anti")
+            else:
+                doubtful, kept = sift(stored, outdated, self.surrogate_key)
+                rows = rows.unionByName(doubtful.join(outdated, self.surrogate_key, "left_anti"))
+            table.replace(found["partitions"], rows, kept, n_stored + found["n_added"])
         table.entry["highest_key"] = max(highest, found["highest"])
         return table.read(touched if table.n_partitions == n_partitions else None)
 
@@ -128,7 +141,9 @@ def replace_rows(
     if measured["n_rows"] or not table.entry:
         stored = table.read(touched)
         kept = stored.join(keys, list(key), "left_anti")
-        table.replace(touched, rows.unionByName(kept), stored.count() + measured["n_rows"])
+        if not fits_broadcast(measured["n_bytes"]):
+            rows, kept = rows.unionByName(kept), kept.limit(0)
+        table.replace(touched, rows, kept, stored.count() + measured["n_rows"])
     return table.read(touched if table.n_partitions == n_partitions else None)
 
 
@@ -138,7 +153,7 @@ def add_rows(draft: Draft, name: str, rows: DataFrame, key: str) -> None:
     if n_rows := rows.count():
         touched = table.touched_by(rows)
         stored = table.read(touched)
-        table.replace(touched, rows.unionByName(stored), stored.count() + n_rows)
+        table.replace(touched, rows, stored, stored.count() + n_rows)
 
 
 def stored_partners(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradehouse.operators import skew
+from gradehouse.operators.upsert import Upsert
 from gradehouse.plans import streams
 from gradehouse.sources.snapshots import STREAM_CHECKPOINT
 from tests.builders import (
@@ -52,3 +53,38 @@ def test_a_document_sent_in_overlapping_parts_counts_each_record_once(spark, tmp
         outdated = streams.stream_outdated_requests(spark, data_dir, store.root)
     assert rows_of(outdated, "request_id", "doc_id", "n_records") == [(1, "a", 6), (2, "a", 6)]
     assert not holds_state_in_executors(store)
+
+
+@pytest.mark.parametrize("n_words", [1, skew.SIEVE_WORDS])
+def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, n_words):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", n_words)
+    rows = spark.range(-200, 200).select(F.nullif("id", F.lit(1)).alias("id"))
+    others = spark.range(-200, 200, 10).select(F.col("id").cast("int"))
+    possible, absent = skew.sift(rows, others, "id")
+    assert set(rows_of(others)) <= set(rows_of(possible))
+    assert rows_of(possible.union(absent)) == rows_of(rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_batch_too_large_to_broadcast_moves_only_its_own_rows(spark, store, monkeypatch):
+    stored = spark.range(200).select("id", "id", "id").toDF("pk", "name", "value")
+    incoming = stored.where("pk % 10 = 1").select("name", (-F.col("value")).alias("value"))
+    draft, upsert = store.draft(), Upsert(["name"], "pk", ["value"])
+    upsert.write(draft, "table", incoming.limit(0), initial=stored)
+    moved, changes, hint = [], Upsert._changes, type(stored).hint
+
+    def counting_changes(self, partners, *arguments):
+        moved.append(partners.count())
+        return changes(self, partners, *arguments)
+
+    def counting_hint(self, *arguments):
+        moved.append(self.count())
+        return hint(self, *arguments)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_VALUE_BYTES", 0)
+    monkeypatch.setattr(Upsert, "_changes", counting_changes)
+    monkeypatch.setattr(type(stored), "hint", counting_hint)
+    upsert.write(draft, "table", incoming, initial=stored)
+
+    assert rows_of(draft.read("table")) == [(n, n, -n if n % 10 == 1 else n) for n in range(200)]
+    assert moved == [20, 20]
