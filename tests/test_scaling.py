@@ -1,16 +1,18 @@
 """What keeps the memory of a task bounded, and shuffles small, as the tables grow."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from gradehouse.operators import skew
 from gradehouse.operators.upsert import Upsert
-from gradehouse.plans import streams
+from gradehouse.plans import loading, streams
 from gradehouse.sources.snapshots import STREAM_CHECKPOINT
 from tests.builders import (
     NEW_YEAR,
+    executed_plans,
     record,
     rows_of,
     session_settings,
@@ -18,6 +20,17 @@ from tests.builders import (
 )
 
 
+def shuffles_of(spark, job, data_dir):
+    """The columns, keys and number of tasks of each of a job's hash shuffles."""
+    unhinted = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unhinted), executed_plans(spark) as plans:
+        job(spark, data_dir).write.format("noop").mode("append").save()
+    pattern = r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((.*), (\d+)\)"
+    names = re.compile(r"(\w+)#").findall
+    found = re.findall(pattern, "".join(plans))
+    return [(set(names(columns)), names(keys), int(tasks)) for columns, keys, tasks in found]
+
+
 def holds_state_in_executors(store):
     return store.exists(f"{STREAM_CHECKPOINT}/state")
 
@@ -88,3 +101,10 @@ def test_a_batch_too_large_to_broadcast_moves_only_its_own_rows(spark, store, mo
 
     assert rows_of(draft.read("table")) == [(n, n, -n if n % 10 == 1 else n) for n in range(200)]
     assert moved == [20, 20]
+
+
+@pytest.mark.parametrize("job", [loading.load_records])
+def test_a_load_shuffles_its_records_by_student_alone(spark, awkward_dir, job):
+    shuffles = shuffles_of(spark, job, awkward_dir)
+    of_records = [keys for columns, keys, _ in shuffles if {"student_id", "course_id"} <= columns]
+    assert set(map(tuple, of_records)) == {("student_id",)}
