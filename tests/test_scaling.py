@@ -108,3 +108,11 @@ def test_a_load_shuffles_its_records_by_student_alone(spark, awkward_dir, job):
     shuffles = shuffles_of(spark, job, awkward_dir)
     of_records = [keys for columns, keys, _ in shuffles if {"student_id", "course_id"} <= columns]
     assert set(map(tuple, of_records)) == {("student_id",)}
+
+
+@pytest.mark.parametrize("job", [loading.load_records_replacing_grades])
+def test_facts_are_shuffled_before_they_get_terms_and_grades(spark, awkward_dir, job):
+    shuffles = shuffles_of(spark, job, awkward_dir)
+    carried = set().union(*(columns for columns, keys, _ in shuffles if keys == ["student_sk"]))
+    assert "weighted_points" in carried
+    assert not carried & {"term_name", "semester", "grade_letter", "grade_points"}
