@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.operators import skew
 from gradehouse.operators.upsert import Upsert
-from gradehouse.plans import loading, streams
+from gradehouse.plans import loading, reports, streams
 from gradehouse.sources.snapshots import STREAM_CHECKPOINT
 from tests.builders import (
     NEW_YEAR,
@@ -110,7 +110,7 @@ def test_a_load_shuffles_its_records_by_student_alone(spark, awkward_dir, job):
     assert set(map(tuple, of_records)) == {("student_id",)}
 
 
-@pytest.mark.parametrize("job", [loading.load_records_replacing_grades])
+@pytest.mark.parametrize("job", [loading.load_records_replacing_grades, reports.enrollment_details])
 def test_facts_are_shuffled_before_they_get_terms_and_grades(spark, awkward_dir, job):
     shuffles = shuffles_of(spark, job, awkward_dir)
     carried = set().union(*(columns for columns, keys, _ in shuffles if keys == ["student_sk"]))
