@@ -103,7 +103,7 @@ def test_a_batch_too_large_to_broadcast_moves_only_its_own_rows(spark, store, mo
     assert moved == [20, 20]
 
 
-@pytest.mark.parametrize("job", [loading.load_records])
+@pytest.mark.parametrize("job", [loading.load_records, reports.gpa_rank_movement])
 def test_a_load_shuffles_its_records_by_student_alone(spark, awkward_dir, job):
     shuffles = shuffles_of(spark, job, awkward_dir)
     of_records = [keys for columns, keys, _ in shuffles if {"student_id", "course_id"} <= columns]
