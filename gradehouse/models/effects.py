@@ -6,10 +6,13 @@ which stay where they are, and aggregates. Only a few sums leave the executors.
 """
 
 import contextlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.operators.skew import (
@@ -17,6 +20,7 @@ from gradehouse.operators.skew import (
     max_group_rows,
     measured_lookup_table,
     shuffle_tasks,
+    tasks_for,
 )
 from gradehouse.sources.scratch import scratch_table
 from gradehouse.warehouse import Warehouse
@@ -83,6 +87,62 @@ def laid_out(results: DataFrame) -> Iterator[Layouts]:
         layouts.by_course.unpersist()
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Students dealt whole into blocks of bounded size, classmates together where possible.
+
+    A solver step exchanges one number per course and block, instead of one per result. How well the
+    blocks follow the classes decides only how many numbers that is.
+
+    Attributes:
+        results: ``block``, ``student_sk`` and ``course_sk``, cached by block.
+        routes: Each ``block`` and ``course_sk`` once, cached by course.
+        crowded: The students with too many results for a block, or None if there are none.
+    """
+
+    results: DataFrame
+    routes: DataFrame
+    crowded: DataFrame | None
+
+
+@contextlib.contextmanager
+def in_blocks(layouts: Layouts, students: DataFrame, courses: DataFrame) -> Iterator[Blocks]:
+    """Cache the results in blocks, given the number of results of each student and each course."""
+    spark, size = students.sparkSession, F.col("student_results")
+    limit = max_group_rows(spark)
+    totals = students.agg(F.sum(size), F.avg(size), F.max(size)).first()
+    n_results, usual_size, largest = (total or 1 for total in totals)
+
+    # A student's home is their largest course among those whose students would fit one block.
+    attendance = F.col("course_results")
+    rank = F.when(attendance * usual_size <= limit, attendance * 2**32 + F.hash("course_sk"))
+    home = F.coalesce(F.max(rank), F.col("student_sk"))
+    n_lanes = math.ceil(n_results / limit)
+    lane = F.pmod(F.xxhash64("home"), F.lit(n_lanes))
+    filled = F.sum(size).over(Window.partitionBy(lane).orderBy("home", "student_sk")) - size
+    members = (
+        layouts.joined("course", courses)
+        .groupBy("student_sk")
+        .agg(F.count("*").alias("student_results"), home.alias("home"))
+        .where(size <= limit)
+        .withColumn("block", lane + F.floor(filled / limit) * n_lanes)
+    )
+
+    def cached(rows: DataFrame, key: str) -> DataFrame:
+        dealt = rows.repartition(tasks_for(spark, n_results), key)
+        return dealt.sortWithinPartitions(key).persist()
+
+    placed = layouts.joined("student", lookup_table(members))
+    results = cached(placed.select("block", "student_sk", "course_sk"), "block")
+    routes = cached(scratch_table(results.select("block", "course_sk").distinct()), "course_sk")
+    crowded = students.where(size > limit).select("student_sk")
+    try:
+        yield Blocks(results, routes, lookup_table(crowded) if largest > limit else None)
+    finally:
+        routes.unpersist()
+        results.unpersist()
+
+
 def solve_effects(results: DataFrame, penalty: float, tolerance: float) -> Effects:
     """Find every effect to within ``tolerance`` of its value at the exact minimum.
 
@@ -98,11 +158,10 @@ def solve_effects(results: DataFrame, penalty: float, tolerance: float) -> Effec
 
 
 def _solve_courses(layouts: Layouts, penalty: float, tolerance: float) -> DataFrame:
-    # The step is the residual divided by the diagonal; an image is a product with the system.
-    step, diagonal = F.col("step"), F.col("course_results") + penalty
+    students = _student_effects(layouts, penalty)
     residual = F.sum(F.col("excess") - F.col("student_effect"))
     state = lookup_table(
-        layouts.joined("student", _student_effects(layouts, penalty))
+        layouts.joined("student", students)
         .groupBy("course_sk")
         .agg(
             F.count("*").alias("course_results"),
@@ -111,10 +170,19 @@ def _solve_courses(layouts: Layouts, penalty: float, tolerance: float) -> DataFr
             *(F.lit(0.0).alias(name) for name in ("course_effect", "direction", "direction_image")),
         )
     )
+    with in_blocks(layouts, students, state) as blocks:
+        return _descend(layouts, blocks, state, penalty, tolerance)
+
+
+def _descend(
+    layouts: Layouts, blocks: Blocks, state: DataFrame, penalty: float, tolerance: float
+) -> DataFrame:
+    # The step is the residual divided by the diagonal; an image is a product with the system.
+    step, diagonal = F.col("step"), F.col("course_results") + penalty
     last_energy = last_stride = float("inf")
     for _ in range(MAX_SOLVER_STEPS):
         state, sums = measured_lookup_table(
-            _with_step_image(layouts, state, penalty),
+            _with_step_image(layouts, blocks, state, penalty),
             energy=F.sum(diagonal * step * step),
             curvature=F.sum(F.col("step_image") * step),
             error_bound=F.coalesce(F.max(F.abs(diagonal * step) / F.col("margin")), F.lit(0.0)),
@@ -190,16 +258,43 @@ def _lanes(sizes: DataFrame, kind: str) -> Column:
     return F.ceil(F.col(f"{kind}_results") / max_group_rows(sizes.sparkSession))
 
 
-def _with_step_image(layouts: Layouts, state: DataFrame, penalty: float) -> DataFrame:
+def _with_step_image(
+    layouts: Layouts, blocks: Blocks, state: DataFrame, penalty: float
+) -> DataFrame:
     """Multiply ``step`` by the system: its diagonal part, less its echo in student effects."""
+    echoed = _echoed_by_blocks(blocks, state, penalty)
+    if blocks.crowded is not None:
+        echoed = echoed.union(_echoed_by_crowded(layouts, blocks.crowded, state, penalty))
+    own = state.withColumn("step_image", (F.col("course_results") + penalty) * F.col("step"))
+    # A course has one row of state, so the same sums that add up its image carry that row along.
+    sums = [F.sum(name).alias(name) for name in own.drop("course_sk").columns]
+    return own.unionByName(echoed, allowMissingColumns=True).groupBy("course_sk").agg(*sums)
+
+
+def _echoed_by_blocks(blocks: Blocks, state: DataFrame, penalty: float) -> DataFrame:
+    def echo(results: pa.Table, steps: pa.Table) -> pa.Table:
+        steps = steps.sort_by("course_sk")
+        course = np.searchsorted(steps["course_sk"].to_numpy(), results["course_sk"].to_numpy())
+        student = np.unique(results["student_sk"].to_numpy(), return_inverse=True)[1]
+        totals = np.bincount(student, steps["step"].to_numpy()[course])
+        echoes = -totals / (np.bincount(student) + penalty)
+        image = np.bincount(course, echoes[student])
+        return pa.table({"course_sk": steps["course_sk"], "step_image": image})
+
+    steps = blocks.routes.join(state, "course_sk").select("block", "course_sk", "step")
+    together = blocks.results.groupBy("block").cogroup(steps.groupBy("block"))
+    schema = steps.select("course_sk", F.col("step").alias("step_image")).schema
+    return together.applyInArrow(echo, schema)
+
+
+def _echoed_by_crowded(
+    layouts: Layouts, crowded: DataFrame, state: DataFrame, penalty: float
+) -> DataFrame:
     echo = -F.sum("step") / (F.count("*") + penalty)
     echoes = (
         layouts.joined("course", state)
+        .join(crowded, "student_sk", "left_semi")
         .groupBy("student_sk")
         .agg(F.count("*").alias("student_results"), echo.alias("step_image"))
     )
-    echoed = layouts.joined("student", echoes).select("course_sk", "step_image")
-    own = state.withColumn("step_image", (F.col("course_results") + penalty) * F.col("step"))
-    # A course has one row of state, so the same sums that add up its image carry that row along.
-    sums = [F.sum(name).alias(name) for name in own.drop("course_sk").columns]
-    return own.unionByName(echoed, allowMissingColumns=True).groupBy("course_sk").agg(*sums)
+    return layouts.joined("student", echoes).select("course_sk", "step_image")

@@ -3,9 +3,11 @@
 import datetime
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gradehouse.models import effects
 from gradehouse.operators import skew
 from gradehouse.operators.upsert import Upsert
 from gradehouse.plans import loading, reports, streams
@@ -116,3 +118,36 @@ def test_facts_are_shuffled_before_they_get_terms_and_grades(spark, awkward_dir,
     carried = set().union(*(columns for columns, keys, _ in shuffles if keys == ["student_sk"]))
     assert "weighted_points" in carried
     assert not carried & {"term_name", "semester", "grade_letter", "grade_points"}
+
+
+def test_classmates_share_a_block_so_that_a_solver_step_moves_few_rows(spark):
+    # Twenty classes of ten students each take five courses of their own.
+    student = F.floor(F.col("id") / 5).alias("student_sk")
+    course = (F.col("id") % 100).alias("course_sk")
+    results = spark.range(1000).select(student, course, F.lit(0.0).alias("excess"))
+    sizes = [
+        results.groupBy(f"{kind}_sk").agg(F.count("*").alias(f"{kind}_results"))
+        for kind in ("student", "course")
+    ]
+    with (
+        session_settings(spark, {skew.MAX_GROUP_ROWS_SETTING: "100"}),
+        effects.laid_out(results) as layouts,
+        effects.in_blocks(layouts, *sizes) as blocks,
+    ):
+        assert (blocks.results.count(), blocks.routes.count()) == (1000, 100)
+        assert max(rows_of(blocks.results.groupBy("block").count(), "count")) <= (100,)
+
+
+def test_effects_are_exact_with_a_student_too_large_for_a_block(spark):
+    pairs = [(0, n % 3) for n in range(9)] + [(1 + n // 2, n % 3) for n in range(8)]
+    points = np.arange(len(pairs)) % 5.0
+    rows = [(*pair, float(value)) for pair, value in zip(pairs, points, strict=True)]
+    results = spark.createDataFrame(rows, "student_sk long, course_sk long, points double")
+    with session_settings(spark, {skew.MAX_GROUP_ROWS_SETTING: "4"}):
+        fitted = effects.solve_effects(results, 5.0, 1e-9)
+
+    design = np.array([np.eye(8)[course] + np.eye(8)[3 + student] for student, course in pairs])
+    exact = np.linalg.solve(design.T @ design + 5 * np.eye(8), design.T @ (points - points.mean()))
+    found = rows_of(fitted.courses, "course_sk", "course_effect")
+    found += rows_of(fitted.students, "student_sk", "student_effect")
+    assert [effect for _, effect in found] == pytest.approx(exact, abs=1e-9)
