@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gradehouse.functions.measures import is_failure
@@ -46,13 +46,15 @@ def predict_course_failure(
     """
     effects, upcoming = _fit_before(warehouse, year, tolerance)
     weights = [F.col(f"{kind}_results") + PENALTY for kind in ("student", "course")]
-    past = _with_effects(effects.results, effects)
-    error = F.col("excess") - _advantage()
+    error, errors = F.col("excess") - _advantage(), Observation()
+    past = _with_effects(effects.results, effects).observe(
+        errors, F.coalesce(F.avg(error * error), F.lit(0.0)).alias("noise")
+    )
     left_out = _advantage() - error * sum(1 / (weight - 1) for weight in weights)
     curve = fit_logit(past.withColumn("advantage", left_out), ["advantage"], "failed")
 
     # Effects backed by few results are uncertain, which draws the odds towards even (MacKay, 1992).
-    noise = past.agg(F.avg(error * error)).first()[0] or 0.0
+    noise = errors.get["noise"]
     variance = curve.slopes["advantage"] ** 2 * noise * sum(1 / weight for weight in weights)
     risk = chance(curve.log_odds() / F.sqrt(1 + math.pi / 8 * variance))
     return upcoming.withColumn("advantage", _advantage()).select(

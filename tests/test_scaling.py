@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradehouse.models import effects
+from gradehouse.models import effects, grades
 from gradehouse.operators import skew
 from gradehouse.operators.upsert import Upsert
 from gradehouse.plans import loading, reports, streams
@@ -18,6 +18,7 @@ from tests.builders import (
     record,
     rows_of,
     session_settings,
+    warehouse_of,
     write_tables,
 )
 
@@ -151,3 +152,10 @@ def test_effects_are_exact_with_a_student_too_large_for_a_block(spark):
     found = rows_of(fitted.courses, "course_sk", "course_effect")
     found += rows_of(fitted.students, "student_sk", "student_effect")
     assert [effect for _, effect in found] == pytest.approx(exact, abs=1e-9)
+
+
+def test_past_results_are_joined_to_their_effects_once(spark):
+    results = [(1, 1, 20201, "A"), (2, 1, 20201, "E"), (1, 2, 20231, "A")]
+    with executed_plans(spark) as plans:
+        grades.predict_course_failure(warehouse_of(spark, results), 2023)
+    assert sum("nanvl(course_effect" in plan for plan in plans) == 1
