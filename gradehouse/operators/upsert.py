@@ -136,9 +136,13 @@ def replace_rows(
     the key's first column, are read and rewritten, and at least those are returned.
     """
     table = PartitionedTable(draft, name, key[0], rows.limit(0))
-    keys, measured = measured_lookup_table((rows if outdated is None else outdated).select(*key))
+    outdated = (rows if outdated is None else outdated).select(*key)
+    if not table.entry:
+        table.replace(table.touched_by(outdated), rows, table.initial, outdated.count())
+        return table.read()
+    keys, measured = measured_lookup_table(outdated)
     n_partitions, touched = table.n_partitions, table.touched_by(keys)
-    if measured["n_rows"] or not table.entry:
+    if measured["n_rows"]:
         stored = table.read(touched)
         kept = stored.join(keys, list(key), "left_anti")
         if not fits_broadcast(measured["n_bytes"]):

@@ -17,16 +17,15 @@ from gradehouse.operators.extraction import extract_records
 from gradehouse.operators.merge import (
     DIMENSION_UPSERTS,
     dimension_rows,
-    first_written,
-    last_written,
     merge_dimensions,
     merge_enrollments,
 )
-from gradehouse.operators.skew import broadcast_if_small, lookup_table
-from gradehouse.operators.upsert import replace_rows
+from gradehouse.operators.skew import broadcast_if_small, lookup_table, reduce_groups
+from gradehouse.operators.upsert import replace_rows, stored_partners
 from gradehouse.operators.validation import expected_status, screened_records
 from gradehouse.schemas import ENROLLMENT_KEY, LONG, MEASURES, RECORD_KEY, TEXT, struct_of
 from gradehouse.sources.decoders import Decoder, decode_any, decode_files
+from gradehouse.sources.scratch import scratch_table
 from gradehouse.sources.snapshots import Draft, SnapshotStore
 from gradehouse.streaming.runner import follow
 from gradehouse.warehouse import Warehouse
@@ -34,6 +33,7 @@ from gradehouse.warehouse import Warehouse
 UNREADABLE_FILES = "unreadable_files"
 REJECTED_ARRIVALS = "rejected_arrivals"
 NET_ENROLLMENTS = "net_enrollments"
+NET_DIMENSIONS = {"dim_student": "net_students", "dim_course": "net_courses"}
 STUDENT_GPA = "student_gpa"
 DAILY_OUTCOMES = "daily_outcomes"
 
@@ -42,13 +42,8 @@ STUDENT_GPA_SCHEMA = struct_of(
 )
 DAILY_OUTCOMES_SCHEMA = struct_of(day=DateType(), status=TEXT, n_documents=LONG, n_records=LONG)
 
-# What a record says something about: the columns that name each kind of subject, and describe it.
-_SUBJECTS = {
-    "enrollment": (ENROLLMENT_KEY, MEASURES),
-    "dim_student": (["student_id"], DIMENSION_UPSERTS["dim_student"].update),
-    "dim_course": (["course_id"], DIMENSION_UPSERTS["dim_course"].update),
-    "rejection": (["rejected_id"], ["faults"]),
-}
+# The writes that decide a key's values. Each is a struct that starts with its record's key.
+_DECIDING = {"first": F.min, "last": F.max}
 
 
 def stage_files(
@@ -78,26 +73,27 @@ def maintain_warehouse(
 ) -> StreamingQuery:
     """Merge arriving documents into the store's warehouse, or ``initial``, batch by batch.
 
-    The stream's state holds the first and last write to each key, with which a late document
+    The ``net_`` tables hold the first and last write to each key, with which a late document
     competes by ``doc_id``. It can thus never overwrite newer values, but may supply the first grade
     of an enrollment that the stream itself inserted. Invalid documents go to ``rejected_arrivals``.
     """
 
-    def update(changed: DataFrame, draft: Draft) -> None:
+    def update(arrived: DataFrame, draft: Draft) -> None:
         if "highest_initial_key" not in draft.notes:
             facts = Warehouse.from_snapshot(draft, initial).fact_enrollment
             draft.notes["highest_initial_key"] = facts.agg(F.max("enrollment_pk")).first()[0] or 0
         inserted_by_stream = F.col("enrollment_pk") > draft.notes["highest_initial_key"]
 
-        _report_rejections(draft, changed)
-        enrollments = _subjects(changed, "enrollment", "grade_sk")
-        incoming = {name: _subjects(changed, name) for name in ("dim_student", "dim_course")}
+        _report_rejections(draft, arrived)
+        writes = _batch_writes(arrived)
+        enrollments, _ = _net_enrollments(draft, writes)
+        incoming = {name: _net_dimension(draft, name, writes) for name in NET_DIMENSIONS}
         incoming["dim_term"] = dimension_rows("dim_term", enrollments)
         dimensions = merge_dimensions(draft, initial, incoming)
         merge_enrollments(draft, dimensions, enrollments, regrade=inserted_by_stream)
 
     dim_grade = Warehouse.from_snapshot(store.current(), initial).dim_grade
-    return follow(_net_writes(documents, dim_grade, layout), store, update, interval)
+    return follow(_records(documents, dim_grade, layout, *NET_DIMENSIONS), store, update, interval)
 
 
 def maintain_student_gpa(
@@ -114,13 +110,13 @@ def maintain_student_gpa(
     loaded as a failure.
     """
 
-    def update(changed: DataFrame, draft: Draft) -> None:
-        _report_rejections(draft, changed)
-        enrollments = _subjects(changed, "enrollment", "grade_sk")
-        affected = lookup_table(_subjects(changed, "dim_student"))
+    def update(arrived: DataFrame, draft: Draft) -> None:
+        _report_rejections(draft, arrived)
+        writes = _batch_writes(arrived)
+        _, enrollments = _net_enrollments(draft, writes)
+        affected = lookup_table(_net_dimension(draft, "dim_student", writes))
         standings = (
-            replace_rows(draft, NET_ENROLLMENTS, enrollments, ENROLLMENT_KEY)
-            .join(broadcast_if_small(dim_grade).where("is_passing"), "grade_sk")
+            enrollments.join(broadcast_if_small(dim_grade).where("is_passing"), "grade_sk")
             .groupBy("student_id")
             .agg(
                 F.count("*").alias("n_passed"),
@@ -132,7 +128,7 @@ def maintain_student_gpa(
         )
         replace_rows(draft, STUDENT_GPA, standings, ["student_id"], outdated=affected)
 
-    return follow(_net_writes(documents, dim_grade, layout), store, update, interval)
+    return follow(_records(documents, dim_grade, layout, "dim_student"), store, update, interval)
 
 
 def monitor_outcomes(
@@ -159,36 +155,62 @@ def monitor_outcomes(
     return follow(expected_status(documents, dim_grade, layout), store, update, interval)
 
 
-def _net_writes(documents: DataFrame, dim_grade: DataFrame, layout: Layout) -> DataFrame:
-    """A streaming aggregate with the first grade and the last description of every subject.
+def _records(
+    documents: DataFrame, dim_grade: DataFrame, layout: Layout, *dimensions: str
+) -> DataFrame:
+    """The screened records, with what they say about enrollments and the given dimensions."""
+    details = [column for name in dimensions for column in DIMENSION_UPSERTS[name].update]
+    columns = ["faults", *RECORD_KEY, *ENROLLMENT_KEY, *details, "grade_sk", *MEASURES]
+    return screened_records(documents, dim_grade, layout).select(*columns)
 
-    A stream can hold only one aggregate, so all kinds of subject share it, each with nulls in the
-    columns of the others. Its state is one small row per subject, however often that is written.
-    """
-    names = list(dict.fromkeys(name for key, _ in _SUBJECTS.values() for name in key))
-    details = [name for _, description in _SUBJECTS.values() for name in description]
 
-    def if_relevant(name: str) -> Column:
-        kinds = [kind for kind, (key, more) in _SUBJECTS.items() if name in (*key, *more)]
-        return F.when(F.col("kind").isin(kinds), F.col(name)).alias(name)
+def _batch_writes(arrived: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` of a batch's accepted writes to each enrollment, stored."""
+    accepted = arrived.where(F.col("faults").isNull()).drop("faults")
+    first = F.min(F.struct(*RECORD_KEY, "grade_sk")).alias("first")
+    last = F.max(F.struct(*accepted.drop(*ENROLLMENT_KEY, "grade_sk").columns)).alias("last")
+
+    def reduce(records: DataFrame) -> DataFrame:
+        return records.groupBy(*ENROLLMENT_KEY).agg(first, last)
+
+    return scratch_table(reduce_groups(accepted, "student_id", reduce))
+
+
+def _net_enrollments(draft: Draft, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The grade and measures of a batch's enrollments, and of at least all of its students'."""
+    offered = writes.select(*ENROLLMENT_KEY, "first", _last_of(*MEASURES))
+    net = _settled(draft, NET_ENROLLMENTS, offered, ENROLLMENT_KEY)
+    stored = replace_rows(draft, NET_ENROLLMENTS, net, ENROLLMENT_KEY)
+    columns = [*ENROLLMENT_KEY, "first.grade_sk", *(f"last.{name}" for name in MEASURES)]
+    return net.select(*columns), stored.select(*columns)
+
+
+def _net_dimension(draft: Draft, name: str, writes: DataFrame) -> DataFrame:
+    """The students or courses of a batch, as the last record of any batch describes each."""
+    key, details = DIMENSION_UPSERTS[name].natural_key, DIMENSION_UPSERTS[name].update
+    offered = scratch_table(_deciding(writes.select(*key, _last_of(*details)), key))
+    net = _settled(draft, NET_DIMENSIONS[name], offered, key)
+    replace_rows(draft, NET_DIMENSIONS[name], net, key)
+    return net.select(*key, "last.*").drop(*RECORD_KEY)
+
+
+def _settled(draft: Draft, name: str, offered: DataFrame, key: list[str]) -> DataFrame:
+    """The writes that decide each offered key, once a table's earlier ones have competed."""
+    if name not in draft.tables:
+        return offered
+    earlier = stored_partners(draft, name, offered, key)
+    return scratch_table(_deciding(offered.unionByName(earlier), key))
+
 
-    *accepted, rejected = _SUBJECTS
-    kinds = F.when(F.col("faults").isNull(), F.lit(accepted)).otherwise(F.lit([rejected]))
-    return (
-        screened_records(documents, dim_grade, layout)
-        .withColumns({"kind": F.explode(kinds), "rejected_id": F.col("doc_id")})
-        .select("kind", *RECORD_KEY, "grade_sk", *map(if_relevant, names + details))
-        .groupBy("kind", *names)
-        .agg(first_written("grade_sk").alias("first"), last_written(*details).alias("last"))
-        .select("kind", *names, "first.*", "last.*")
-    )
+def _deciding(writes: DataFrame, key: list[str]) -> DataFrame:
+    ends = writes.drop(*key).columns
+    return writes.groupBy(*key).agg(*(_DECIDING[end](end).alias(end) for end in ends))
 
 
-def _subjects(changed: DataFrame, kind: str, *more: str) -> DataFrame:
-    key, description = _SUBJECTS[kind]
-    return changed.where(F.col("kind") == kind).select(*key, *description, *more)
+def _last_of(*columns: str) -> Column:
+    return F.struct(*(f"last.{name}" for name in (*RECORD_KEY, *columns))).alias("last")
 
 
-def _report_rejections(draft: Draft, changed: DataFrame) -> None:
-    rejected = _subjects(changed, "rejection").withColumnRenamed("rejected_id", "doc_id")
-    draft.append(REJECTED_ARRIVALS, rejected.select("doc_id", "faults.*"))
+def _report_rejections(draft: Draft, arrived: DataFrame) -> None:
+    rejected = arrived.where(F.col("faults").isNotNull())
+    draft.append(REJECTED_ARRIVALS, rejected.select("doc_id", "faults.*").distinct())

@@ -7,17 +7,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gradehouse import schemas
 from gradehouse.models import effects, grades
 from gradehouse.operators import skew
 from gradehouse.operators.upsert import Upsert
 from gradehouse.plans import loading, reports, streams
 from gradehouse.sources.snapshots import STREAM_CHECKPOINT
 from tests.builders import (
+    GRADES,
     NEW_YEAR,
     executed_plans,
     record,
     rows_of,
     session_settings,
+    transcript,
     warehouse_of,
     write_tables,
 )
@@ -159,3 +162,15 @@ def test_past_results_are_joined_to_their_effects_once(spark):
     with executed_plans(spark) as plans:
         grades.predict_course_failure(warehouse_of(spark, results), 2023)
     assert sum("nanvl(course_effect" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("job", [streams.stream_ingest_documents])
+def test_arriving_documents_are_reduced_in_bounded_tasks(spark, tmp_path, store, job):
+    rows = [[f"IF100{n}", "Logika", "3", "2023/Gs", "A"] for n in range(3)]
+    documents = [transcript(f"{n}.pdf", *rows, student=f"502623{n:04d}") for n in range(30)]
+    empty = {**dict.fromkeys(schemas.WAREHOUSE_TABLES, []), "dim_grade": GRADES}
+    data_dir = write_tables(tmp_path, {**empty, "source_documents": documents})
+    with session_settings(spark, {skew.TASK_ROWS_SETTING: "10"}):
+        shuffles = shuffles_of(spark, lambda *given: job(*given, store.root), data_dir)
+    assert (["student_id"], 9) in [(keys, tasks) for _, keys, tasks in shuffles]
+    assert not holds_state_in_executors(store)
