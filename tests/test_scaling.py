@@ -164,7 +164,7 @@ def test_past_results_are_joined_to_their_effects_once(spark):
     assert sum("nanvl(course_effect" in plan for plan in plans) == 1
 
 
-@pytest.mark.parametrize("job", [streams.stream_ingest_documents])
+@pytest.mark.parametrize("job", [streams.stream_ingest_documents, streams.stream_student_gpa])
 def test_arriving_documents_are_reduced_in_bounded_tasks(spark, tmp_path, store, job):
     rows = [[f"IF100{n}", "Logika", "3", "2023/Gs", "A"] for n in range(3)]
     documents = [transcript(f"{n}.pdf", *rows, student=f"502623{n:04d}") for n in range(30)]
