@@ -11,7 +11,7 @@ from gradehouse import schemas
 from gradehouse.models import effects, grades
 from gradehouse.operators import skew
 from gradehouse.operators.upsert import Upsert
-from gradehouse.plans import loading, reports, streams
+from gradehouse.plans import loading, reports, streams, trends
 from gradehouse.sources.snapshots import STREAM_CHECKPOINT
 from tests.builders import (
     GRADES,
@@ -174,3 +174,13 @@ def test_arriving_documents_are_reduced_in_bounded_tasks(spark, tmp_path, store,
         shuffles = shuffles_of(spark, lambda *given: job(*given, store.root), data_dir)
     assert (["student_id"], 9) in [(keys, tasks) for _, keys, tasks in shuffles]
     assert not holds_state_in_executors(store)
+
+
+@pytest.mark.parametrize("job", [trends.retake_outcomes])
+@pytest.mark.parametrize("n_students", [30, 60])
+def test_more_enrollments_are_sorted_by_more_tasks(spark, tmp_path, job, n_students):
+    results = [(n, 1, term, "E") for n in range(n_students) for term in (20201, 20202)]
+    tables = warehouse_of(spark, results).tables()
+    data_dir = write_tables(tmp_path, {name: rows_of(rows) for name, rows in tables.items()})
+    with session_settings(spark, {skew.TASK_ROWS_SETTING: "10"}):
+        assert max(tasks for *_, tasks in shuffles_of(spark, job, data_dir)) == len(results) // 10
