@@ -11,7 +11,7 @@ from gradehouse import schemas
 from gradehouse.models import effects, grades
 from gradehouse.operators import skew
 from gradehouse.operators.upsert import Upsert
-from gradehouse.plans import loading, reports, streams, trends
+from gradehouse.plans import loading, publishing, reports, streams, trends
 from gradehouse.sources.snapshots import STREAM_CHECKPOINT
 from tests.builders import (
     GRADES,
@@ -176,7 +176,7 @@ def test_arriving_documents_are_reduced_in_bounded_tasks(spark, tmp_path, store,
     assert not holds_state_in_executors(store)
 
 
-@pytest.mark.parametrize("job", [trends.retake_outcomes])
+@pytest.mark.parametrize("job", [trends.retake_outcomes, publishing.export_transcripts])
 @pytest.mark.parametrize("n_students", [30, 60])
 def test_more_enrollments_are_sorted_by_more_tasks(spark, tmp_path, job, n_students):
     results = [(n, 1, term, "E") for n in range(n_students) for term in (20201, 20202)]
