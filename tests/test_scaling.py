@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradehouse import schemas
+from gradehouse import Warehouse, ingest, schemas
 from gradehouse.models import effects, grades
-from gradehouse.operators import skew
+from gradehouse.operators import merge, skew
 from gradehouse.operators.upsert import Upsert
 from gradehouse.plans import loading, publishing, reports, streams, trends
 from gradehouse.sources.snapshots import STREAM_CHECKPOINT
@@ -20,6 +20,7 @@ from tests.builders import (
     record,
     rows_of,
     session_settings,
+    table,
     transcript,
     warehouse_of,
     write_tables,
@@ -184,3 +185,57 @@ def test_more_enrollments_are_sorted_by_more_tasks(spark, tmp_path, job, n_stude
     data_dir = write_tables(tmp_path, {name: rows_of(rows) for name, rows in tables.items()})
     with session_settings(spark, {skew.TASK_ROWS_SETTING: "10"}):
         assert max(tasks for *_, tasks in shuffles_of(spark, job, data_dir)) == len(results) // 10
+
+
+def test_few_records_of_a_large_batch_carry_their_course_name(spark, store, monkeypatch):
+    def naming(n, course, credits=3):
+        student = (f"502623{n:04d}", "Sari", 2023)
+        return (f"{n:03d}", 1, *student, course, f"Name {n}", credits, "A", "Alih Kredit", NEW_YEAR)
+
+    # The last document of the early course is rejected, so a far older one names that course.
+    rows = [naming(n, "EARLY" if n < 20 else "LATE") for n in range(200)]
+    records = table(spark, "course_records", [*rows, naming(200, "EARLY", credits=None)])
+    carried = []
+
+    def counting_names(shuffled, *arguments):
+        carried.append(shuffled.where("course_name IS NOT NULL").count())
+        return skew.reduce_groups(shuffled, *arguments)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_FILE_BYTES", -1)
+    monkeypatch.setattr(merge, "reduce_groups", counting_names)
+    loaded = ingest.load_records(store.draft(), Warehouse.empty(spark), records)
+
+    names = rows_of(loaded.dim_course, "course_id", "course_name")
+    assert names == [("EARLY", "Name 19"), ("LATE", "Name 199")]
+    assert loaded.fact_enrollment.count() == 200
+    assert max(carried) <= 20
+
+
+@pytest.mark.parametrize("n_words", [1, skew.SIEVE_WORDS])
+def test_the_last_rows_of_every_key_contend_and_no_row_is_lost(spark, monkeypatch, n_words):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_FILE_BYTES", -1)
+    monkeypatch.setattr(skew, "SIEVE_WORDS", n_words)
+    last = [(None, "z"), ("a", "\U0001f600"), ("a", "\U0001f600"), ("b", None), ("c", "")]
+    earlier = [(key, f"{n:03d}") for n in range(100) for key in (None, "a")]
+    given = [*last, *earlier, ("a", "\uffff"), ("c", None)]
+    rows = spark.createDataFrame(given, "key string, place string")
+    marked = skew.mark_contenders(rows, "key", "place")
+    assert rows_of(marked, "key", "place") == rows_of(rows)
+    assert set(rows_of(marked.where(~F.col(skew.CONTENDS)), "key", "place")).isdisjoint(last)
+
+
+def test_a_large_merge_sorts_in_more_tasks_as_it_grows(spark, store, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_FILE_BYTES", -1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_VALUE_BYTES", 0)
+    stored = spark.range(200).select("id", "id", F.lit(0)).toDF("pk", "name", "value")
+
+    def job(*_):
+        rows = spark.range(100, 399).select(F.col("id").alias("name"), F.lit(0).alias("id"))
+        incoming = skew.join_crowded(rows, spark.range(1).withColumn("value", F.lit(1)), "id")
+        upsert = Upsert(["name"], "pk", ["value"])
+        return upsert.write(store.draft(), "table", incoming.drop("id"), stored)
+
+    with session_settings(spark, {skew.TASK_ROWS_SETTING: "25", skew.MAX_GROUP_ROWS_SETTING: "16"}):
+        shuffles = shuffles_of(spark, job, None)
+    last_keys = {(keys[-1], tasks) for _, keys, tasks in shuffles}
+    assert {("_right_lane", 12), ("name", 12), ("_lane", 12)} <= last_keys
