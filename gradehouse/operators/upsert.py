@@ -110,10 +110,12 @@ class Upsert:
             outdated = changed.where("_altered").select(self.surrogate_key)
             if fits_broadcast(8 * found["n_altered"]):
                 kept = stored.join(F.broadcast(outdated), self.surrogate_key, "left_anti")
+                n_kept = n_stored - found["n_altered"]
             else:
                 doubtful, kept = sift(stored, outdated, self.surrogate_key)
                 rows = rows.unionByName(doubtful.join(outdated, self.surrogate_key, "left_anti"))
-            table.replace(found["partitions"], rows, kept, n_stored + found["n_added"])
+                n_kept = kept.count() if n_partitions > 1 else 0
+            table.replace(found["partitions"], rows, kept, n_stored + found["n_added"], n_kept)
         table.entry["highest_key"] = max(highest, found["highest"])
         return table.read(touched if table.n_partitions == n_partitions else None)
 
@@ -160,10 +162,11 @@ def replace_rows(
     n_partitions, touched = table.n_partitions, table.touched_by(keys)
     if measured["n_rows"]:
         stored = table.read(touched)
-        kept = stored.join(keys, list(key), "left_anti")
+        kept, n_kept = stored.join(keys, list(key), "left_anti"), stored.count()
+        n_rows = n_kept + measured["n_rows"]
         if not fits_broadcast(measured["n_bytes"]):
-            rows, kept = rows.unionByName(kept), kept.limit(0)
-        table.replace(touched, rows, kept, stored.count() + measured["n_rows"])
+            rows, kept, n_kept = rows.unionByName(kept), kept.limit(0), 0
+        table.replace(touched, rows, kept, n_rows, n_kept)
     return table.read(touched if table.n_partitions == n_partitions else None)
 
 
@@ -173,7 +176,8 @@ def add_rows(draft: Draft, name: str, rows: DataFrame, key: str) -> None:
     if n_rows := rows.count():
         touched = table.touched_by(rows)
         stored = table.read(touched)
-        table.replace(touched, rows, stored, stored.count() + n_rows)
+        n_stored = stored.count()
+        table.replace(touched, rows, stored, n_stored + n_rows, n_stored)
 
 
 def stored_partners(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

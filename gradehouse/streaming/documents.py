@@ -20,7 +20,13 @@ from gradehouse.operators.merge import (
     merge_dimensions,
     merge_enrollments,
 )
-from gradehouse.operators.skew import broadcast_if_small, lookup_table, reduce_groups
+from gradehouse.operators.skew import (
+    CONTENDS,
+    broadcast_if_small,
+    lookup_table,
+    mark_contenders,
+    reduce_groups,
+)
 from gradehouse.operators.upsert import replace_rows, stored_partners
 from gradehouse.operators.validation import expected_status, screened_records
 from gradehouse.schemas import ENROLLMENT_KEY, LONG, MEASURES, RECORD_KEY, TEXT, struct_of
@@ -188,7 +194,14 @@ def _net_enrollments(draft: Draft, writes: DataFrame) -> tuple[DataFrame, DataFr
 def _net_dimension(draft: Draft, name: str, writes: DataFrame) -> DataFrame:
     """The students or courses of a batch, as the last record of any batch describes each."""
     key, details = DIMENSION_UPSERTS[name].natural_key, DIMENSION_UPSERTS[name].update
-    offered = scratch_table(_deciding(writes.select(*key, _last_of(*details)), key))
+    named = writes.select(*key, "last.*")
+    # Whatever competes is sorted. A document repeats its student, but seldom a course.
+    if name == "dim_student":
+        named = named.groupBy(*key, "doc_id", *details).agg(F.max("row_no").alias("row_no"))
+    else:
+        named = mark_contenders(named, *key, "doc_id").where(CONTENDS)
+    last = F.struct(*RECORD_KEY, *details).alias("last")
+    offered = scratch_table(_deciding(named.select(*key, last), key))
     net = _settled(draft, NET_DIMENSIONS[name], offered, key)
     replace_rows(draft, NET_DIMENSIONS[name], net, key)
     return net.select(*key, "last.*").drop(*RECORD_KEY)

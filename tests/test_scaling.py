@@ -12,7 +12,9 @@ from gradehouse.models import effects, grades
 from gradehouse.operators import merge, skew
 from gradehouse.operators.upsert import Upsert
 from gradehouse.plans import loading, publishing, reports, streams, trends
+from gradehouse.sources.partitions import PARTITION_ROWS_SETTING
 from gradehouse.sources.snapshots import STREAM_CHECKPOINT
+from gradehouse.streaming import documents as arrivals
 from tests.builders import (
     GRADES,
     NEW_YEAR,
@@ -239,3 +241,33 @@ def test_a_large_merge_sorts_in_more_tasks_as_it_grows(spark, store, monkeypatch
         shuffles = shuffles_of(spark, job, None)
     last_keys = {(keys[-1], tasks) for _, keys, tasks in shuffles}
     assert {("_right_lane", 12), ("name", 12), ("_lane", 12)} <= last_keys
+
+
+@pytest.mark.parametrize("n_students", [1, 30])
+def test_no_task_sorts_a_whole_partition_of_a_stream(spark, tmp_path, store, n_students):
+    rows = [[f"IF{1000 + n}", "Logika", "3", "2023/Gs", "A"] for n in range(300 // n_students)]
+    documents = [transcript(f"{n}.pdf", *rows, student=f"502623{n:04d}") for n in range(n_students)]
+    data_dir = write_tables(tmp_path, {"dim_grade": GRADES, "source_documents": documents})
+    with session_settings(spark, {skew.TASK_ROWS_SETTING: "25", PARTITION_ROWS_SETTING: "100"}):
+        standings = streams.stream_student_gpa(spark, data_dir, store.root)
+
+    assert rows_of(standings, "n_passed", "gpa") == [(len(rows), 4.0)] * n_students
+    files = store.current().read(arrivals.NET_ENROLLMENTS).groupBy(F.input_file_name()).count()
+    assert max(rows_of(files, "count")) <= (40,)
+
+
+def test_one_row_per_document_competes_for_a_students_name(spark, tmp_path, store, monkeypatch):
+    rows = [[f"IF{1000 + n}", "Logika", "3", "2023/Gs", "A"] for n in range(40)]
+    documents = [transcript("2.pdf", *rows[:5], name="Baru"), transcript("1.pdf", *rows[5:])]
+    data_dir = write_tables(tmp_path, {"dim_grade": GRADES, "source_documents": documents})
+    competing, deciding = [], arrivals._deciding
+
+    def counting_deciding(writes, key):
+        competing.append(writes.count())
+        return deciding(writes, key)
+
+    monkeypatch.setattr(arrivals, "_deciding", counting_deciding)
+    standings = streams.stream_student_gpa(spark, data_dir, store.root)
+
+    assert rows_of(standings, "student_name", "n_passed") == [("Baru", 40)]
+    assert competing == [2]
